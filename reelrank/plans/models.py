@@ -1,0 +1,73 @@
+"""The fitted models, as stages. Jobs that share an output folder share one fit of each."""
+
+from reelrank.concurrency import concurrently
+from reelrank.functions.ratings import is_training
+from reelrank.operators.embeddings import embed, learn_genre_vectors, mean_profiles
+from reelrank.operators.factors import fit_factors, training_set
+from reelrank.operators.segments import demographic_groups, fit_encoding, fit_segmentation
+from reelrank.plans.workspace import Workspace
+from reelrank.settings import Settings
+from reelrank.sources.store import Version
+
+
+def saved_genre_vectors(work: Workspace, settings: Settings) -> Version:
+    """Table ``genre_vectors``."""
+
+    def build(version: Version) -> None:
+        version.write("genre_vectors", learn_genre_vectors(work.table("movies"), settings.genre_vectors))
+
+    return work.stage("genre_vectors", build, work.paths("movies"), [settings.genre_vectors])
+
+
+def saved_movie_vectors(work: Workspace, settings: Settings) -> Version:
+    """Table ``movie_vectors``: the catalogue with a vector per movie."""
+    genres = saved_genre_vectors(work, settings)
+
+    def build(version: Version) -> None:
+        embedded = embed(work.table("movies"), genres.read("genre_vectors"), settings.genre_vectors.size)
+        version.write("movie_vectors", embedded)
+
+    return work.stage("movie_vectors", build, work.paths("movies"), [genres])
+
+
+def saved_profiles(work: Workspace, settings: Settings) -> Version:
+    """Table ``taste_profiles``, and a copy of the ``genre_vectors`` that give its numbers their meaning."""
+    movies = saved_movie_vectors(work, settings)
+
+    def build(version: Version) -> None:
+        profiles = mean_profiles(work.table("ratings"), movies.read("movie_vectors"), settings.genre_vectors.size)
+        version.write_all(taste_profiles=profiles, genre_vectors=work.store.read("genre_vectors"))
+
+    return work.stage("taste_profiles", build, work.paths("ratings"), [movies])
+
+
+def saved_segmentation(work: Workspace, settings: Settings) -> Version:
+    """A ``Segmentation`` of the stored users, and table ``user_segments``."""
+
+    def build(version: Version) -> None:
+        users = work.table("users")
+        groups = demographic_groups(users)
+        segmentation = fit_segmentation(groups, fit_encoding(groups), settings.segments)
+        members = segmentation.assign(users).select("user_id", "gender", "age", "occupation", "segment")
+        concurrently(work.spark, lambda: segmentation.save(version), lambda: version.write("user_segments", members))
+
+    return work.stage("segmentation", build, work.paths("users"), [settings.segments])
+
+
+def saved_rating_model(work: Workspace, settings: Settings) -> Version:
+    """A ``RatingModel`` of the training side alone, so that its error can be measured."""
+
+    def build(version: Version) -> None:
+        training = training_set(work.table("ratings").where(is_training(settings.split)))
+        fit_factors(training, settings.factors).save(version)
+
+    return work.stage("rating_model", build, work.paths("ratings"), [settings.split, settings.factors])
+
+
+def saved_full_rating_model(work: Workspace, settings: Settings) -> Version:
+    """A ``RatingModel`` of all ratings."""
+
+    def build(version: Version) -> None:
+        fit_factors(training_set(work.table("ratings")), settings.factors).save(version)
+
+    return work.stage("full_rating_model", build, work.paths("ratings"), [settings.factors])
