@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.demographics import GENDERS, N_FEATURES, features, is_encodable
 from reelrank.functions.vectors import nearest, per_axis
+from reelrank.operators.skew import shard_count
 from reelrank.settings import SegmentSettings
 from reelrank.sources.scratch import local_table, materialize
 from reelrank.sources.store import Version
 
 Centroids = Sequence[Sequence[float]]
 
+SEEDING_POINTS = 4000
+MAX_SEEDING_STEPS = 16
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -82,15 +86,22 @@ def fit_encoding(groups: DataFrame, age_scale: float = 1.0) -> Encoding:
 
 def fit_segmentation(groups: DataFrame, encoding: Encoding, settings: SegmentSettings) -> Segmentation:
     """k-means segments, numbered by ascending age. There are fewer only if the groups run out."""
-    n_segments = min(settings.count, groups.count())
-    points = encoding.apply(groups).select(array_to_vector("features").alias("features"), "n_users")
-    means = KMeans(k=settings.count, maxIter=settings.iterations, seed=settings.seed, weightCol="n_users")
-    centres = []
-    # A wildly wrong age can use up a whole seeding step, which leaves the usual two with too few centres.
-    for seeding_steps in (2, 4 * settings.count):
-        if len(centres) < n_segments:
-            centres = means.setInitSteps(seeding_steps).fit(points).clusterCenters()
-    return Segmentation(encoding, sorted(centre.tolist() for centre in centres))
+    n_groups, n_users = groups.agg(F.count("*"), F.sum("n_users")).first()
+    encoded = encoding.apply(groups)
+    if n_groups <= settings.count:
+        return Segmentation(encoding, sorted(group.features for group in encoded.collect()))
+    # MLlib's seeding ignores weights and would favour rare, mistyped ages. So large groups enter in pieces.
+    n_pieces = shard_count(F.col("n_users"), max(1, n_users / SEEDING_POINTS))
+    pieces = encoded.withColumn("weight", F.explode(F.array_repeat(F.col("n_users") / n_pieces, n_pieces)))
+    model = KMeans(
+        k=settings.count,
+        maxIter=settings.iterations,
+        seed=settings.seed,
+        weightCol="weight",
+        # One wildly wrong age can use up a whole seeding step, and MLlib fails with too few seeds.
+        initSteps=min(settings.count + 2, MAX_SEEDING_STEPS),
+    ).fit(pieces.select(array_to_vector("features").alias("features"), "weight"))
+    return Segmentation(encoding, sorted(centre.tolist() for centre in model.clusterCenters()))
 
 
 def refine(groups: DataFrame, start: Segmentation, iterations: int) -> Segmentation:

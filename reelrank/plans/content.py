@@ -106,7 +106,8 @@ def approx_audience(
     At every rank, the similarity is guaranteed to be within ``tolerance`` of the exact list's.
     """
     tables = read_tables(spark, input_dir, "new_movie_requests", "ratings", "movies")
-    return audiences.audiences_by_taste(*tables, settings.audience_size, tolerance, FINE_CELLS).drop("genres")
+    found = audiences.audiences_by_taste(*tables, settings.audience_size, tolerance, FINE_CELLS)
+    return found.withColumn("similarity", comparable("similarity")).drop("genres")
 
 
 def content_recommendations(spark: SparkSession, input_dir: Folders, *, settings: Settings = DEFAULTS) -> DataFrame:

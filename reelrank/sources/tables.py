@@ -62,9 +62,11 @@ def read_tables(spark: SparkSession, input_dir: Folders, *names: str) -> list[Da
 
 def paced_reader(spark: SparkSession, settings: StreamSettings) -> DataStreamReader:
     """A stream reader whose micro-batches are bounded in size."""
+    # By default, Spark silently skips a file whose date is a week older than the newest one's.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if settings.max_files:
-        return spark.readStream.option("maxFilesPerTrigger", settings.max_files)
-    return spark.readStream.option("maxBytesPerTrigger", settings.max_bytes)
+        return reader.option("maxFilesPerTrigger", settings.max_files)
+    return reader.option("maxBytesPerTrigger", settings.max_bytes)
 
 
 def stream_table(spark: SparkSession, input_dir: Folders, name: str, settings: StreamSettings) -> DataFrame:

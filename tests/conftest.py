@@ -5,7 +5,7 @@ import pytest
 
 from reelrank import build_session
 from tests.odd_tables import ODD_TABLES
-from tests.support import write_inputs
+from tests.support import Case, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +44,26 @@ def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"), **{table: [] for table in ODD_TABLES})
 
 
+@pytest.fixture(scope="session")
+def sample(spark, sample_dir, tmp_path_factory):
+    return Case(spark, sample_dir, str(tmp_path_factory.mktemp("sample_output")))
+
+
+@pytest.fixture(scope="session")
+def odd(spark, odd_dir, tmp_path_factory):
+    return Case(spark, odd_dir, str(tmp_path_factory.mktemp("odd_output")))
+
+
+@pytest.fixture(scope="session")
+def empty(spark, empty_dir, tmp_path_factory):
+    return Case(spark, empty_dir, str(tmp_path_factory.mktemp("empty_output")))
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def case(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")

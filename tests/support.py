@@ -4,12 +4,16 @@ import math
 import uuid
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 import reelrank
+from reelrank.sources import filesystem
+from reelrank.sources.store import Store
 from reelrank.sources.tables import SCHEMAS
 
 SQL_FILES = {path.stem: path for path in sorted(Path(reelrank.__file__).parent.rglob("*.sql"))}
@@ -23,6 +27,27 @@ _ARROW_TYPES = {
 }
 
 
+class Case:
+    """Input tables with one output folder, so that all tests on them share one fit of each model."""
+
+    def __init__(self, spark, folder, output_dir):
+        self.spark, self.folder, self.store = spark, folder, Store(spark, output_dir)
+
+    def run(self, job, **options):
+        return job(self.spark, self.folder, output_dir=self.store.root, **options)
+
+    def rows(self, table):
+        return tuples(read_input(self.folder, table))
+
+    def vectors(self, dataset, table, key, column):
+        """A stored table of vectors, as NumPy arrays by key."""
+        return {row[key]: np.array(row[column]) for row in self.store.read(dataset, table).collect()}
+
+    def factors(self, dataset):
+        """The user factors and the movie factors of a stored rating model."""
+        return [self.vectors(dataset, f"{side}_factors", f"{side}_id", "factors") for side in ("user", "movie")]
+
+
 def write_inputs(folder, **tables):
     """Add one Parquet file to each input table, from tuples or an Arrow table, and return the folder."""
     for name, rows in tables.items():
@@ -103,3 +128,30 @@ def session_settings(spark, settings):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+def stopping_before(dataset):
+    """Stop when the dataset's next version has been written but not yet marked as complete."""
+    return _stopping(dataset, marks_complete=False)
+
+
+def stopping_after(dataset):
+    """Stop right after the dataset's next version has been marked as complete."""
+    return _stopping(dataset, marks_complete=True)
+
+
+def _stopping(dataset, marks_complete):
+    create_text = filesystem.create_text
+
+    def create_or_stop(spark, path, text):
+        is_target = f"/{dataset}/" in path
+        if marks_complete or not is_target:
+            create_text(spark, path, text)
+        if is_target:
+            raise Stopped
+
+    return patch.object(filesystem, "create_text", create_or_stop)
