@@ -8,9 +8,6 @@ GENDERS = ("F", "M")
 AGE_BANDS = (1, 18, 25, 35, 45, 50, 56)
 OCCUPATIONS = range(21)
 
-# Age, then one indicator for every gender and every occupation but the last of each.
-N_FEATURES = 1 + (len(GENDERS) - 1) + (len(OCCUPATIONS) - 1)
-
 
 def has_gender() -> Column:
     """Whether the gender is exactly one of the codes; false for null."""
@@ -30,10 +27,3 @@ def is_encodable() -> Column:
 def age_band() -> Column:
     """The greatest age code not above the age; null without an age or below the first code."""
     return F.coalesce(*(F.when(F.col("age") >= code, code) for code in reversed(AGE_BANDS)))
-
-
-def features(commoner_gender: str, age_scale: float = 1.0) -> Column:
-    """The feature vector of an encodable person."""
-    indicators = [F.col("gender") == commoner_gender]
-    indicators += [F.col("occupation") == code for code in OCCUPATIONS[:-1]]
-    return F.array(F.col("age") / age_scale, *(indicator.cast("double") for indicator in indicators))

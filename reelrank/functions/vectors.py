@@ -3,6 +3,7 @@
 A dense vector is an ``array<double>``. A sparse one is a ``map<string, double>`` keyed by genre.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -20,7 +21,8 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _norm(values: Column | str) -> Column:
+def norm(values: Column | str) -> Column:
+    """The length of a dense vector."""
     return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
 
 
@@ -35,12 +37,12 @@ def dot(left: Column | str, right: Column | str) -> Column:
 
 def cosine(left: Column | str, right: Column | str) -> Column:
     """The cosine of two dense vectors; 0 if either is zero or null."""
-    return _ratio(dot(left, right), _norm(left) * _norm(right))
+    return _ratio(dot(left, right), norm(left) * norm(right))
 
 
 def unit(vector: Column) -> Column:
     """A dense vector scaled to length 1. A zero vector stays zero."""
-    return F.zip_with(vector, F.array_repeat(_norm(vector), F.size(vector)), _ratio)
+    return F.zip_with(vector, F.array_repeat(norm(vector), F.size(vector)), _ratio)
 
 
 def sparse_unit(vector: Column) -> Column:
@@ -56,21 +58,11 @@ def sparse_dot(shorter: Column, longer: Column) -> Column:
     return F.coalesce(_total(F.map_values(products)), F.lit(0.0))
 
 
+def constant(values: Sequence, data_type: str) -> Column:
+    """Lists of numbers as one literal. ``lit`` would build a column for every number."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def per_axis(template: str, size: int) -> Column:
     """An array of one SQL expression per axis, such as the aggregate ``avg(vector[{axis}])``."""
     return F.expr(f"array({', '.join(template.format(axis=axis) for axis in range(size))})")
-
-
-def nearest(vector: Column, centroids: Sequence[Sequence[float]]) -> Column:
-    """A struct of the ``squared_distance`` to the nearest centroid and its position, ``segment``.
-
-    Ties go to the lower position. Without centroids the struct is null.
-    """
-    rows = (", ".join(f"{float(value)!r}D" for value in centroid) for centroid in centroids)
-    literal = F.expr(f"array({', '.join(f'array({row})' for row in rows)})").cast("array<array<double>>")
-
-    def measured(centroid: Column, position: Column) -> Column:
-        distance = _total(F.zip_with(vector, centroid, lambda a, b: (a - b) * (a - b)))
-        return F.struct(comparable(distance).alias("squared_distance"), position.alias("segment"))
-
-    return F.array_min(F.transform(literal, measured))

@@ -4,21 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import has_stars
-from reelrank.operators.skew import every_shard, shard_count, with_shards
+from reelrank.operators.skew import join_lookup
 from reelrank.sources.scratch import materialize
 
-PAIRS_PER_SHARD = 500_000
-ITERATIONS_PER_CHECKPOINT = 2
+ITERATIONS_PER_PLAN = 4
 
 
-def fit_biases(
-    ratings: DataFrame, iterations: int, damping: float, pairs_per_shard: int = PAIRS_PER_SHARD
-) -> tuple[DataFrame, DataFrame]:
+def fit_biases(ratings: DataFrame, iterations: int, damping: float) -> tuple[DataFrame, DataFrame]:
     """(user_id, n_ratings, adjusted_mean) and the same for movies: the overall mean plus the bias.
 
     Each iteration sets the movie biases and then the user biases to the mean residual, counted as if there
-    were ``damping`` more ratings without one. The ratings are partitioned once by user and once by movie, with
-    hot ids cut into shards, so that an iteration moves only biases and partial sums.
+    were ``damping`` more ratings without one. Repeats are totalled first. Several iterations share one plan,
+    in which Spark shuffles the ratings once by user and once by movie and then reuses both shuffles.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
@@ -26,33 +23,17 @@ def fit_biases(
     pairs = materialize(pairs.agg(F.count("*").alias("n"), F.sum("rating").alias("stars")))
     mean = pairs.agg(F.try_divide(F.sum("stars"), F.sum("n"))).first()[0] or 0.0
 
-    def partitioned_by(key: str, other: str) -> DataFrame:
-        sharded = with_shards(pairs, key, other, pairs_per_shard).drop("n_shards")
-        return sharded.repartition(key, "shard").sortWithinPartitions(key, "shard").persist()
-
-    def biases_of(key: str, with_other_bias: DataFrame) -> DataFrame:
+    def solve_for(key: str, with_other_bias: DataFrame) -> DataFrame:
         residual = F.col("stars") - F.col("n") * (mean + F.col("bias"))
-        return with_other_bias.groupBy(key).agg(
-            F.sum("n").alias("n_ratings"),
-            shard_count(F.count("*"), pairs_per_shard).alias("n_shards"),
-            (F.sum(residual) / (F.sum("n") + damping)).alias("bias"),
-        )
-
-    def joined(partitioned: DataFrame, biases: DataFrame, key: str) -> DataFrame:
-        return partitioned.join(biases.select(key, every_shard().alias("shard"), "bias"), [key, "shard"])
-
-    by_user, by_movie = partitioned_by("user_id", "movie_id"), partitioned_by("movie_id", "user_id")
-    try:
-        movies = biases_of("movie_id", by_user.withColumn("bias", F.lit(0.0)))
-        for iteration in range(2, iterations + 1):
-            users = biases_of("user_id", joined(by_movie, movies, "movie_id"))
-            movies = biases_of("movie_id", joined(by_user, users, "user_id"))
-            if iteration % ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
-                movies = materialize(movies)
-        movies = materialize(movies)
-        users = materialize(biases_of("user_id", joined(by_movie, movies, "movie_id")))
-    finally:
-        by_user.unpersist()
-        by_movie.unpersist()
+        bias = F.sum(residual) / (F.sum("n") + damping)
+        return with_other_bias.groupBy(key).agg(F.sum("n").alias("n_ratings"), bias.alias("bias"))
+
+    with_user_bias = pairs.withColumn("bias", F.lit(0.0))
+    for remaining in reversed(range(iterations)):
+        movies = solve_for("movie_id", with_user_bias)
+        if remaining % ITERATIONS_PER_PLAN == 0:
+            movies = materialize(movies)
+        users = solve_for("user_id", join_lookup(pairs, movies, "movie_id"))
+        with_user_bias = join_lookup(pairs, users, "user_id")
     adjusted = (mean + F.col("bias")).alias("adjusted_mean")
     return users.select("user_id", "n_ratings", adjusted), movies.select("movie_id", "n_ratings", adjusted)

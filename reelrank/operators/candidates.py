@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.genres import genre_list
 from reelrank.functions.vectors import SCORE_DECIMALS, comparable, unit
+from reelrank.operators.cells import DirectionCells, LengthBands
 from reelrank.operators.search import best_matches, likely_best_matches
 from reelrank.operators.skew import join_lookup
 from reelrank.operators.tastes import requested_users
@@ -35,7 +36,7 @@ def highest_predictions(
     excluded = None
     if seen is not None:
         excluded = seen.select(F.col("user_id").alias("query_id"), F.col("movie_id").alias("item_id")).distinct()
-    matches = best_matches(*_search_inputs(user_factors, movie_factors), Ranking(k), excluded=excluded)
+    matches = best_matches(*_search_inputs(user_factors, movie_factors), Ranking(k), LengthBands, excluded=excluded)
     return matches.withColumnsRenamed(_RESULT_NAMES).select(*_RESULT_COLUMNS)
 
 
@@ -61,6 +62,7 @@ def closest_movies(movie_factors: DataFrame, k: int) -> DataFrame:
         movie_factors.select(movie_id.alias("query_id"), direction),
         movie_factors.select(movie_id.alias("item_id"), direction),
         Ranking(k, SCORE_DECIMALS),
+        DirectionCells,
         excluded=movie_factors.select(movie_id.alias("query_id"), movie_id.alias("item_id")),
     )
     return matches.select(

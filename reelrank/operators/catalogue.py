@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.genres import genre_list, genre_set, release_year
 from reelrank.operators.ranking import number_rows
-from reelrank.operators.skew import join_lookup
+from reelrank.operators.skew import join_lookup, join_salted
 
 
 def with_genres_and_year(movies: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def popular_movies(ratings: DataFrame, movies: DataFrame, popular_above: int) ->
 def rating_facts(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Each rating with its user's demographics and its movie's details; unknown ids give no row."""
     catalogue = with_genres_and_year(movies)
-    facts = join_lookup(join_lookup(ratings, users, "user_id"), catalogue, "movie_id")
+    facts = join_salted(join_salted(ratings, users, "user_id"), catalogue, "movie_id", sampled=ratings)
     return facts.select(*dict.fromkeys(ratings.columns + users.columns + catalogue.columns))
 
 

@@ -1,5 +1,6 @@
-"""Partition item vectors into cells, with an upper bound on what a query can score in each."""
+"""Two ways to partition item vectors into cells, each with an upper bound on what a query can score there."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,113 +10,147 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.matrices import nearest_rows, spread_centres, to_lists, to_matrix, true_columns
-from reelrank.functions.vectors import per_axis
+from reelrank.functions.vectors import constant, norm, per_axis
 from reelrank.operators.tiles import Routed
 from reelrank.sources.scratch import materialize
 
 # These bound what is collected and sent to tasks, whatever the size of the tables.
-MAX_CELLS = 4096
+MAX_CELLS = 2048
 MAX_SPARSE_AXES = 31
 SAMPLED_ITEMS_PER_CELL = 32
-SAMPLED_QUERIES = 2048
 
+# Bounds are raised by this share, far more than the error of the arithmetic.
+BOUND_HEADROOM = 1e-7
 
-def sample_rows(rows: DataFrame, id_column: str, n_rows: int, wanted: int) -> DataFrame:
-    """Up to ``wanted`` rows in random but repeatable order. Each task passes on only its share of them."""
-    draw = F.pmod(F.xxhash64(id_column, F.lit("sample")), F.lit(2**52)) / 2**52
-    return rows.where(draw < (2 * wanted + 50) / n_rows).orderBy(draw).limit(wanted)
+
+@dataclass(frozen=True)
+class Vectors:
+    """One side of a search: rows with an id and a ``vector`` that are cheap to read again, and their count."""
+
+    rows: DataFrame
+    id_column: str
+    count: int
+
+    @classmethod
+    def store(cls, rows: DataFrame, id_column: str) -> "Vectors":
+        stored = materialize(rows.select(id_column, "vector"))
+        return cls(stored, id_column, stored.count())
+
+    def in_first_cell(self) -> Routed:
+        return Routed(self.rows.withColumn("cells", F.array(F.lit(0))), {0: self.count} if self.count else {})
+
+    def sample(self, wanted: int) -> pa.Table:
+        """Up to ``wanted`` rows in random but repeatable order. Each task passes on only its share."""
+        draw = F.pmod(F.xxhash64(self.id_column, F.lit("sample")), F.lit(2**52)) / 2**52
+        return self.rows.where(draw < (2 * wanted + 50) / self.count).orderBy(draw).limit(wanted).toArrow()
 
 
 @dataclass(frozen=True)
-class CellIndex:
-    """A ball and a box around the items of each cell.
+class LengthBands:
+    """Dense items in bands of falling length, each as large as all before it.
 
-    The balls are measured after stretching the items along the directions in which queries point, and
-    shrinking the queries to match. That keeps every dot product, and makes the cells thin where it matters.
-    The boxes are on the original axes, where they are tight for queries that use few of them. Sparse vectors
-    must not be negative: their rare keys then share one axis, which can only raise a bound.
+    No dot product exceeds the product of the two lengths (Teflioudi, Gemulla and Mykytiuk, 2015). That suits
+    rating factors, where only movies that most people like have long vectors.
     """
 
+    longest: list[float]
+
+    @classmethod
+    def build(cls, items: Vectors, n_cells: int) -> tuple["LengthBands", Routed]:
+        """The first band holds one part in ``n_cells`` of the items."""
+        measured = materialize(items.rows.withColumn("length", norm("vector")))
+        shares_below = [1 - 2**band / n_cells for band in range(math.ceil(math.log2(n_cells)))]
+        most, edges = measured.agg(F.max("length"), F.percentile_approx("length", shares_below)).first()
+        band = F.size(F.filter(constant(edges, "array<double>"), lambda edge: F.col("length") < edge))
+        return cls([most, *edges]), Routed.counted(measured.select("item_id", "vector", F.array(band).alias("cells")))
+
+    def first_visits(self, queries: Vectors) -> Routed:
+        return queries.in_first_cell()
+
+    def able_to_reach(self, score: Column) -> Column:
+        """The cells in which ``vector`` might score that much."""
+        lengths = F.array_repeat(norm("vector") * (1 + BOUND_HEADROOM), len(self.longest))
+        bounds = F.zip_with(lengths, constant(self.longest, "array<double>"), lambda a, b: a * b)
+        return F.array_compact(F.transform(bounds, lambda bound, band: F.when(bound >= score, band)))
+
+
+@dataclass(frozen=True)
+class Extents:
+    """Per cell: a ball and a box around its items, and their greatest length. This is what tasks receive."""
+
     axes: pa.Array | None
-    shrink: np.ndarray
     centres: np.ndarray
     radii: np.ndarray
+    longest: np.ndarray
     lows: np.ndarray
     highs: np.ndarray
 
-    def most_promising(self, vector: str, count: int) -> Column:
-        """The ``count`` cells whose centres score highest."""
+    def most_promising(self, vectors: pa.Array) -> pa.Array:
+        """The two cells whose centres score highest."""
+        scores = to_matrix(vectors, self.axes) @ self.centres.T
+        n_cells = min(2, len(self.centres))
+        return to_lists(np.argpartition(scores, -n_cells, axis=1)[:, -n_cells:].astype(np.int32))
 
-        @F.arrow_udf("array<int>")
-        def promising_cells(vectors: pa.Array) -> pa.Array:
-            scores = to_matrix(vectors, self.axes) @ self.shrink @ self.centres.T
-            n_cells = min(count, len(self.centres))
-            return to_lists(np.argpartition(scores, -n_cells, axis=1)[:, -n_cells:].astype(np.int32))
+    def able_to_reach(self, vectors: pa.Array, scores: pa.Array) -> pa.Array:
+        """The ball bounds the distance to a query, and so the score. The box is tight for sparse queries."""
+        points = to_matrix(vectors, self.axes)
+        squares = (points**2).sum(axis=1, keepdims=True)
+        to_centres = squares - 2 * points @ self.centres.T + (self.centres**2).sum(axis=1)
+        gaps = np.maximum(np.sqrt(np.maximum(to_centres, 0)) - self.radii, 0)
+        ball = (squares + self.longest**2 - gaps**2) / 2
+        box = np.maximum(points, 0) @ self.highs.T + np.minimum(points, 0) @ self.lows.T
+        bounds = np.minimum(ball, box) + BOUND_HEADROOM * (squares + self.longest**2)
+        return true_columns(bounds >= scores.to_numpy()[:, None])
 
-        return promising_cells(vector)
 
-    def able_to_reach(self, vector: str, score: Column) -> Column:
-        """The cells that might hold an item with at least that score."""
+@dataclass(frozen=True)
+class DirectionCells:
+    """Items in clusters. That suits vectors of length 1, dense or sparse.
 
-        @F.arrow_udf("array<int>")
-        def reachable_cells(vectors: pa.Array, scores: pa.Array) -> pa.Array:
-            return true_columns(self.upper_bounds(vectors) >= scores.to_numpy()[:, None])
+    Sparse vectors must not be negative: their rare keys share one axis, which then only raises a bound.
+    """
 
-        return reachable_cells(vector, score)
+    extents: Extents
 
-    def upper_bounds(self, vectors: pa.Array) -> np.ndarray:
-        """Queries by cells, with a little room for the error of the arithmetic."""
-        points = to_matrix(vectors, self.axes)
-        shrunk = points @ self.shrink
-        ball = shrunk @ self.centres.T + np.outer(np.linalg.norm(shrunk, axis=1), self.radii)
-        box = np.maximum(points, 0) @ self.highs.T + np.minimum(points, 0) @ self.lows.T
-        magnitude = np.abs(points) @ np.maximum(self.highs, -self.lows).max(axis=0)
-        return np.minimum(ball, box) + 1e-9 * magnitude[:, None]
-
-
-def index_items(
-    items: DataFrame, n_items: int, queries: DataFrame, n_queries: int, n_cells: int
-) -> tuple[CellIndex, Routed]:
-    """Put every item in a cell. Samples only place the cells; the bounds are taken over all items."""
-    item_sample = _sample_vectors(items, "item_id", n_items, SAMPLED_ITEMS_PER_CELL * n_cells)
-    query_sample = _sample_vectors(queries, "query_id", n_queries, SAMPLED_QUERIES)
-    axes = _commonest_keys(item_sample) if pa.types.is_map(item_sample.type) else None
-    stretch, shrink = _stretch_towards(to_matrix(query_sample, axes))
-    centres = spread_centres(to_matrix(item_sample, axes) @ stretch, n_cells)
-
-    @F.arrow_udf("cell int, distance double, point array<double>")
-    def place(vectors: pa.Array) -> pa.Array:
-        points = to_matrix(vectors, axes)
-        cells = nearest_rows(points @ stretch, centres)
-        distances = np.linalg.norm(points @ stretch - centres[cells], axis=1)
-        return pa.StructArray.from_arrays([cells, distances, to_lists(points)], ["cell", "distance", "point"])
-
-    placed = materialize(items.withColumn("place", place("vector")).select("item_id", "vector", "place.*"))
-    width = centres.shape[1]
-    extents = placed.groupBy("cell").agg(
-        F.count("*"),
-        F.max("distance"),
-        per_axis("min(point[{axis}])", width).alias("low"),
-        per_axis("max(point[{axis}])", width).alias("high"),
-    )
-    sizes, radii, lows, highs = {}, np.zeros(len(centres)), np.zeros_like(centres), np.zeros_like(centres)
-    for cell, *extent in extents.collect():
-        sizes[cell], radii[cell], lows[cell], highs[cell] = extent
-    routed = Routed(placed.select("item_id", "vector", F.array("cell").alias("cells")), sizes)
-    return CellIndex(axes, shrink, centres, radii, lows, highs), routed
-
-
-def _sample_vectors(rows: DataFrame, id_column: str, n_rows: int, wanted: int) -> pa.Array:
-    return sample_rows(rows, id_column, n_rows, wanted).toArrow()["vector"].combine_chunks()
+    @classmethod
+    def build(cls, items: Vectors, n_cells: int) -> tuple["DirectionCells", Routed]:
+        """A sample only places the centres. The bounds are taken over all items."""
+        sample = items.sample(SAMPLED_ITEMS_PER_CELL * n_cells)["vector"].combine_chunks()
+        axes = _commonest_keys(sample) if pa.types.is_map(sample.type) else None
+        centres = spread_centres(to_matrix(sample, axes), n_cells)
+
+        @F.arrow_udf("cell int, distance double, length double, point array<double>")
+        def place(vectors: pa.Array) -> pa.Array:
+            points = to_matrix(vectors, axes)
+            cells = nearest_rows(points, centres)
+            measures = [np.linalg.norm(points - centres[cells], axis=1), np.linalg.norm(points, axis=1)]
+            return pa.StructArray.from_arrays([cells, *measures, to_lists(points)], ["cell", "distance", "length", "point"])
+
+        placed = materialize(items.rows.withColumn("place", place("vector")).select("item_id", "vector", "place.*"))
+        extents = placed.groupBy("cell").agg(
+            F.count("*"),
+            F.max("distance"),
+            F.max("length"),
+            per_axis("min(point[{axis}])", centres.shape[1]).alias("low"),
+            per_axis("max(point[{axis}])", centres.shape[1]).alias("high"),
+        )
+        sizes, (radii, longest), (lows, highs) = {}, np.zeros((2, len(centres))), np.zeros((2, *centres.shape))
+        for cell, *extent in extents.collect():
+            sizes[cell], radii[cell], longest[cell], lows[cell], highs[cell] = extent
+        routed = Routed(placed.select("item_id", "vector", F.array("cell").alias("cells")), sizes)
+        return cls(Extents(axes, centres, radii, longest, lows, highs)), routed
+
+    def first_visits(self, queries: Vectors) -> Routed:
+        return Routed.to_cells(queries.rows, F.arrow_udf(self.extents.most_promising, "array<int>")("vector"))
+
+    def able_to_reach(self, score: Column) -> Column:
+        """The cells in which ``vector`` might score that much."""
+        return F.arrow_udf(self.extents.able_to_reach, "array<int>")("vector", score)
+
+
+Index = type[LengthBands] | type[DirectionCells]
 
 
 def _commonest_keys(vectors: pa.MapArray) -> pa.Array:
     counted = pc.value_counts(vectors.keys)
     return counted.field("values").take(np.argsort(-counted.field("counts").to_numpy())[:MAX_SPARSE_AXES])
-
-
-def _stretch_towards(queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A linear map for items, and the one for queries that undoes it in a dot product."""
-    weights, directions = np.linalg.eigh(queries.T @ queries)
-    scales = np.maximum(weights / (weights.max() or 1.0), 1e-6) ** 0.25
-    return directions * scales, directions / scales

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.matrices import ranks_within
 from reelrank.functions.vectors import SCORE_DECIMALS, comparable, per_axis
+from reelrank.operators.cells import LengthBands
 from reelrank.operators.ranking import top_k
 from reelrank.operators.search import best_matches
-from reelrank.operators.skew import join_lookup, shard_count, shard_of
+from reelrank.operators.skew import deal_out, join_lookup, shard_count, shard_of, task_count
 from reelrank.operators.tiles import Ranking
 from reelrank.sources.scratch import local_table, materialize
 
@@ -70,7 +71,8 @@ def _best_counted_pairs(
         figure or 1 for figure in activity.agg(F.sum(size), F.sum(size * size), F.max(size)).first()
     )
     n_columns = math.ceil(most_likes / sizes.likes_per_array)
-    n_rows = math.ceil(n_pairs / n_columns / sizes.pairs_per_tile)
+    n_tasks = task_count(likes.sparkSession, n_pairs, sizes.pairs_per_tile / 8, sizes.pairs_per_tile)
+    n_rows = math.ceil(max(n_tasks, n_pairs / sizes.pairs_per_tile) / n_columns)
 
     entries = join_lookup(likes, movies, "movie_id")
     entries = entries.withColumn("n_shards", shard_count(F.col("n_fans"), n_likes / n_rows))
@@ -81,17 +83,11 @@ def _best_counted_pairs(
 
     owned = gathered(shard_of(F.struct("movie_id", shard_of("user_id")), F.lit(n_rows)).alias("row"), "owned")
     partners = gathered(shard_of("movie_id", F.lit(n_columns)).alias("column"), "partners")
-    n_tasks = min(n_rows * n_columns, 16 * likes.sparkSession.sparkContext.defaultParallelism)
-    task = ((F.col("row").cast("bigint") * n_columns + F.col("column")) % n_tasks).cast("int")
-    counts = (
-        join_lookup(owned, partners, "user_id")
-        .withColumn("task", task)
-        .repartitionById(n_tasks, "task")
-        .groupBy("task", "row", "column")
-        .applyInArrow(
-            lambda tile: _count_in_tile(tile, k),
-            ", ".join(f"{name} bigint" for name in (*_PAIR_COLUMNS, "n_counted", "n_masked")),
-        )
+    tile = F.col("row").cast("bigint") * n_columns + F.col("column")
+    tiles = join_lookup(owned, partners, "user_id").select(tile.alias("tile"), "owned", "partners")
+    counts = deal_out(tiles, "tile", n_tasks).applyInArrow(
+        lambda table: _count_in_tile(table, k),
+        ", ".join(f"{name} bigint" for name in (*_PAIR_COLUMNS, "n_counted", "n_masked")),
     )
     return counts.groupBy(*_PAIR_COLUMNS).agg((F.sum("n_counted") + F.max("n_masked")).alias("n_both"))
 
@@ -139,6 +135,7 @@ def _best_masked_pairs(movies: DataFrame, n_bits: int, k: int) -> DataFrame:
         kinds.select("query_id", "mask", "n_fans").distinct().select("query_id", vector),
         top_k(kinds, ["query_id"], ["movie_id"], k + 1).select(F.col("movie_id").alias("item_id"), vector),
         Ranking(k + 1, SCORE_DECIMALS, above=0.0),
+        LengthBands,
     )
     others = movies.select("movie_id", "n_fans", "mask").toDF("other_movie_id", "n_other_fans", "other_mask")
     found = join_lookup(matches.withColumnRenamed("item_id", "other_movie_id"), others, "other_movie_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.genres import genre_list
 from reelrank.functions.vectors import per_axis
-from reelrank.operators.skew import join_lookup
+from reelrank.operators.skew import join_lookup, join_salted
 from reelrank.settings import GenreVectorSettings
 from reelrank.sources.scratch import materialize
 
@@ -70,6 +70,6 @@ def embed(rows: DataFrame, genre_vectors: DataFrame, size: int) -> DataFrame:
 
 def mean_profiles(ratings: DataFrame, movie_vectors: DataFrame, size: int) -> DataFrame:
     """(user_id, n_ratings, profile): the plain mean vector of what a user rated, whatever the stars."""
-    rated = join_lookup(ratings, movie_vectors.select("movie_id", "vector"), "movie_id")
+    rated = join_salted(ratings, movie_vectors.select("movie_id", "vector"), "movie_id")
     profile = per_axis("avg(vector[{axis}])", size)
     return rated.groupBy("user_id").agg(F.count("*").alias("n_ratings"), profile.alias("profile"))

@@ -11,12 +11,12 @@ from reelrank.concurrency import concurrently
 from reelrank.functions.ratings import has_stars
 from reelrank.functions.vectors import dot, per_axis
 from reelrank.operators.ranking import number_rows
-from reelrank.operators.skew import every_shard, join_lookup, shard_count, shard_of
+from reelrank.operators.skew import every_shard, join_salted, shard_count, shard_of
 from reelrank.settings import FactorSettings
 from reelrank.sources.scratch import local_table, materialize
 from reelrank.sources.store import Version
 
-MAX_RATINGS_PER_SLOT = 1_000_000
+RATINGS_PER_SLOT = 100_000
 MIN_RATINGS_PER_BLOCK = 10_000
 MAX_RATINGS_PER_BLOCK = 20_000_000
 CHECKPOINT_INTERVAL = 5
@@ -39,15 +39,15 @@ class RatingModel:
 
         Pairs whose user or movie has no factors are dropped, or get null with ``keep_unknown``.
         """
-        how = "left" if keep_unknown else "inner"
+        how, joined = "left" if keep_unknown else "inner", pairs
         for side, table in (("user", self.user_factors), ("movie", self.movie_factors)):
             named = table.withColumnsRenamed({"n_ratings": f"n_{side}_ratings", "factors": f"{side}_factors"})
-            pairs = join_lookup(pairs, named, f"{side}_id", how)
+            joined = join_salted(joined, named, f"{side}_id", how, sampled=pairs)
         scores = {
             "prediction": dot("user_factors", "movie_factors"),
             "mean_rating": F.lit(self.mean_rating).cast("double"),
         }
-        return pairs.withColumns(scores).drop("user_factors", "movie_factors")
+        return joined.withColumns(scores).drop("user_factors", "movie_factors")
 
     def save(self, version: Version) -> None:
         version.notes["mean_rating"] = self.mean_rating
@@ -74,7 +74,7 @@ class TrainingSet:
     mean_rating: float | None
 
 
-def training_set(ratings: DataFrame, ratings_per_slot: int = MAX_RATINGS_PER_SLOT) -> TrainingSet:
+def training_set(ratings: DataFrame, ratings_per_slot: int = RATINGS_PER_SLOT) -> TrainingSet:
     """Prepare all rows that have stars, repeats included, for any number of fits."""
     rows = materialize(ratings.where(has_stars()).select("user_id", "movie_id", "rating"))
     user_slots, movie_slots, (n_ratings, mean_rating) = concurrently(
@@ -88,7 +88,7 @@ def training_set(ratings: DataFrame, ratings_per_slot: int = MAX_RATINGS_PER_SLO
     for key, slots in (("user_id", user_slots), ("movie_id", movie_slots)):
         firsts = slots.where(F.col("shard") == 0).select(key, "slot", "n_shards")
         slot = F.col("slot") + shard_of(F.struct("place", F.lit(key)))
-        slotted = join_lookup(slotted, firsts, key).withColumn(key, slot).drop("slot", "n_shards")
+        slotted = join_salted(slotted, firsts, key, sampled=rows).withColumn(key, slot).drop("slot", "n_shards")
     return TrainingSet(materialize(slotted.drop("place")), user_slots, movie_slots, n_ratings, mean_rating)
 
 

@@ -9,7 +9,7 @@ from reelrank.functions.demographics import AGE_BANDS, has_gender, has_occupatio
 from reelrank.functions.genres import genre_list, has_only_standard_genres, release_year
 from reelrank.functions.ratings import has_plausible_time, has_stars
 from reelrank.operators.catalogue import rating_counts
-from reelrank.operators.skew import join_lookup
+from reelrank.operators.skew import join_lookup, join_salted
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
@@ -99,8 +99,8 @@ def known_user_status(
     requests: DataFrame, users: DataFrame, ratings: DataFrame, movies: DataFrame
 ) -> DataFrame:
     """(request_id, status): whether the user has given stars to a catalogued movie, and if not, why."""
-    requested = join_lookup(ratings.where(has_stars()), requests.select("user_id").distinct(), "user_id")
-    raters = join_lookup(requested, movies.select("movie_id"), "movie_id").select("user_id").distinct()
+    catalogued = join_salted(ratings.where(has_stars()), movies.select("movie_id"), "movie_id")
+    raters = catalogued.select("user_id").distinct()
     marked = requests.select("request_id", "user_id").distinct()
     marked = join_lookup(marked, raters.withColumn("has_history", F.lit(True)), "user_id", "left")
     marked = join_lookup(marked, users.select("user_id", F.lit(True).alias("is_stored")), "user_id", "left")

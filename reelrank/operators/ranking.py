@@ -1,13 +1,13 @@
 """Ranking and numbering rows without bringing a whole group into one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.vectors import constant
 from reelrank.operators.skew import join_lookup
-from reelrank.sources.scratch import local_table, materialize
+from reelrank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -39,16 +39,17 @@ def number_rows(rows: DataFrame, name: str, order: Order = ()) -> tuple[DataFram
     """Number all rows consecutively from 0, in ``order`` or as they lie, and count them.
 
     Each partition numbers its own rows. Those numbers are stored, so that no retry can change them, and then
-    shifted by the sizes of the partitions before. Only one row per partition is collected and broadcast.
+    shifted by the sizes of the partitions before. Only one row per partition is collected.
     """
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     stored = materialize(rows.withColumns({"part": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
-    parts = sorted(stored.groupBy("part").agg(F.min(name).alias("first"), F.count("*").alias("size")).collect())
-    starts = list(accumulate((part.size for part in parts), initial=0))
-    shifts = [(part.part, start - part.first) for part, start in zip(parts, starts)]
-    shifted = stored.join(F.broadcast(local_table(rows.sparkSession, shifts, "part int, shift bigint")), "part")
-    return shifted.select(*rows.columns, (F.col(name) + F.col("shift")).alias(name)), starts[-1]
+    shifts, n_rows = [], 0
+    for part, first, size in sorted(stored.groupBy("part").agg(F.min(name), F.count("*")).collect()):
+        shifts += [0] * (part - len(shifts)) + [n_rows - first]
+        n_rows += size
+    shift = F.get(constant(shifts, "array<bigint>"), "part")
+    return stored.withColumn(name, F.col(name) + shift).drop("part"), n_rows
 
 
 def with_positions(rows: DataFrame, key: str, order: Order) -> DataFrame:

@@ -9,7 +9,7 @@ from reelrank.functions.demographics import has_gender
 from reelrank.functions.ratings import has_plausible_time, has_stars, is_liked, rated_on
 from reelrank.operators.catalogue import genre_sets, rating_counts
 from reelrank.operators.cold_start import with_age_band
-from reelrank.operators.skew import join_lookup
+from reelrank.operators.skew import join_lookup, join_salted
 from reelrank.sources.scratch import materialize
 
 ALL = "all"
@@ -23,7 +23,7 @@ QUANTILE_ACCURACY = 2_000
 
 def _per_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each rating once for every distinct genre of its movie; ``place`` is 0 for one of them."""
-    rated = join_lookup(ratings, genre_sets(movies), "movie_id")
+    rated = join_salted(ratings, genre_sets(movies), "movie_id")
     return rated.select(*ratings.columns, F.posexplode("genre_set").alias("place", "genre"))
 
 

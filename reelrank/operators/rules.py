@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.catalogue import genre_sets
-from reelrank.operators.skew import join_lookup
+from reelrank.operators.skew import join_lookup, shuffle_partitions
 from reelrank.sources.scratch import local_table, materialize
 
 
@@ -63,7 +63,7 @@ def small_frequent_sets(members: DataFrame, basket_id: str, min_support: float,
     common = members.groupBy("genre").agg(F.count("*").alias("n_holding")).where(is_frequent)
     baskets = join_lookup(members, common, "genre", "left_semi").groupBy(basket_id)
     baskets = baskets.agg(F.sort_array(F.collect_list("genre")).alias("later")).groupBy("later").count()
-    n_tasks = members.sparkSession.sparkContext.defaultParallelism
+    n_tasks = shuffle_partitions(members.sparkSession)
     growing = materialize(baskets).repartition(n_tasks, "later").withColumn("genres", F.array().cast("array<string>"))
 
     levels = []

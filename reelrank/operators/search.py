@@ -12,15 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.concurrency import concurrently
 from reelrank.functions.matrices import nearest_rows, spread_centres, to_matrix, true_columns
-from reelrank.functions.vectors import dot
-from reelrank.operators.cells import MAX_CELLS, index_items, sample_rows
+from reelrank.functions.vectors import constant, dot
+from reelrank.operators.cells import MAX_CELLS, Index, LengthBands, Vectors
 from reelrank.operators.skew import join_lookup
 from reelrank.operators.tiles import Ranking, Routed, score_in_tiles
-from reelrank.sources.scratch import local_table, materialize
+from reelrank.sources.scratch import materialize
 
 MIN_CELLS = 8
-CELLS_TRIED_FIRST = 2
 
 MAX_QUERY_GROUPS = 256
 QUERIES_PER_GROUP = 2048
@@ -29,16 +29,22 @@ SAMPLED_PER_GROUP = 256
 
 @dataclass(frozen=True)
 class SearchSizes:
-    """The most rows of either side in one task, and the fewest items that are worth a cell of their own."""
+    """How the work is cut. No value changes an exact result.
+
+    A task takes at most ``tile_rows`` of either side. A cell is worth having from ``cell_rows`` items, and up
+    to ``direct_pairs`` it is quicker to score all pairs than to build cells.
+    """
 
     tile_rows: int = 32_768
-    cell_rows: int = 16_384
+    cell_rows: int = 4096
+    direct_pairs: int = 2**30
 
 
 def best_matches(
     queries: DataFrame,
     items: DataFrame,
     ranking: Ranking,
+    index: Index,
     *,
     excluded: DataFrame | None = None,
     tolerance: float = 0.0,
@@ -46,30 +52,45 @@ def best_matches(
 ) -> DataFrame:
     """The exact best items of each query, leaving out the ``excluded`` (query_id, item_id) pairs.
 
-    Items are partitioned into cells. A query first visits its most promising cells, and then only those
-    whose upper bound reaches the k-th score found there. If either side is too small for cells to pay, all
-    items form one cell.
+    The ``index`` partitions the items into cells. A query first visits its most promising cells, and then
+    only those whose upper bound reaches the k-th score found there. If the search is too small for cells to
+    pay, all items form one cell.
 
     With a ``tolerance``, a cell must promise to beat that score by so much. Far fewer cells do, and the
     score at every rank is still within the tolerance of the exact one.
     """
-    queries, items = materialize(queries), materialize(items)
-    n_queries, n_items = queries.count(), items.count()
-    # Placing the items costs as much as one query per cell, so few queries get few cells.
-    n_cells = min(MAX_CELLS, n_items // sizes.cell_rows, n_queries // 4)
-    if n_cells < MIN_CELLS:
-        everyone, everything = Routed.to_one_cell(queries, n_queries), Routed.to_one_cell(items, n_items)
-        return score_in_tiles(everyone, everything, ranking, sizes.tile_rows, excluded)
+    return _search(*_stored(queries, items), ranking, index, sizes, excluded, tolerance)
+
+
+def _stored(queries: DataFrame, items: DataFrame) -> list[Vectors]:
+    return concurrently(
+        queries.sparkSession, lambda: Vectors.store(queries, "query_id"), lambda: Vectors.store(items, "item_id")
+    )
+
+
+def _search(
+    queries: Vectors,
+    items: Vectors,
+    ranking: Ranking,
+    index: Index,
+    sizes: SearchSizes,
+    excluded: DataFrame | None = None,
+    tolerance: float = 0.0,
+) -> DataFrame:
+    # Placing the items can cost as much as one query per cell, so few queries get few cells.
+    n_cells = min(MAX_CELLS, items.count // sizes.cell_rows, queries.count // 4)
+    if n_cells < MIN_CELLS or queries.count * items.count <= sizes.direct_pairs:
+        return score_in_tiles(queries.in_first_cell(), items.in_first_cell(), ranking, sizes.tile_rows, excluded)
 
     excluded = None if excluded is None else materialize(excluded)
-    index, placed = index_items(items, n_items, queries, n_queries, n_cells)
-    first_visits = Routed.to_cells(queries, index.most_promising("vector", CELLS_TRIED_FIRST))
+    cells, placed = index.build(items, n_cells)
+    first_visits = cells.first_visits(queries)
     found = materialize(score_in_tiles(first_visits, placed, ranking, sizes.tile_rows, excluded))
 
-    kth_scores = found.groupBy("query_id").agg(F.when(F.count("*") >= ranking.k, F.min("score")).alias("kth"))
-    waiting = first_visits.rows.join(kth_scores, "query_id", "left")
-    waiting = waiting.withColumn("floor", F.coalesce("kth", F.lit(-math.inf)))
-    reachable = index.able_to_reach("vector", F.col("floor") + (tolerance - ranking.margin))
+    kth_score = F.when(F.count("*") >= ranking.k, F.min("score"))
+    waiting = first_visits.rows.join(found.groupBy("query_id").agg(kth_score.alias("floor")), "query_id", "left")
+    waiting = waiting.fillna({"floor": -math.inf})
+    reachable = cells.able_to_reach(F.col("floor") + (tolerance - ranking.margin))
     second_visits = Routed.to_cells(waiting, F.array_except(reachable, "cells"))
     found_later = score_in_tiles(second_visits, placed, ranking, sizes.tile_rows, excluded)
     return ranking.cut(found.unionByName(found_later))
@@ -85,20 +106,10 @@ def likely_best_matches(
     cut. The cuts are calibrated on the exact results of a sample. Where the vectors have no structure, the
     shortlists simply grow towards all items. Scores are always the true dot products.
     """
-    queries, items = materialize(queries), materialize(items)
-    n_queries = queries.count()
-    if n_queries <= SAMPLED_PER_GROUP or items.isEmpty():
-        return best_matches(queries, items, Ranking(k), sizes=sizes)
-
-    n_groups = min(MAX_QUERY_GROUPS, math.ceil(n_queries / QUERIES_PER_GROUP))
-    sample = sample_rows(queries, "query_id", n_queries, SAMPLED_PER_GROUP * n_groups).toArrow()
-    points = to_matrix(sample["vector"].combine_chunks())
-    # Queries that placed a centre lie unusually close to it, so the other half of the sample calibrates.
-    centres = spread_centres(points[::2], n_groups)
-    calibration = sample.take(np.arange(1, len(sample), 2))
-    calibration = calibration.append_column("cell", pa.array(nearest_rows(points[1::2], centres)))
-    cuts = _shortlist_cuts(queries.sparkSession.createDataFrame(calibration), centres, items, k, recall, sizes)
-    centres, lowest = centres[list(cuts)], np.array(list(cuts.values()))
+    stored_queries, stored_items = _stored(queries, items)
+    if stored_queries.count <= SAMPLED_PER_GROUP or stored_items.count <= k:
+        return _search(stored_queries, stored_items, Ranking(k), LengthBands, sizes)
+    centres, cuts = _calibrate_shortlists(stored_queries, stored_items, k, recall, sizes)
 
     @F.arrow_udf("int")
     def group(vectors: pa.Array) -> pa.Array:
@@ -108,28 +119,42 @@ def likely_best_matches(
     def shortlists(vectors: pa.Array) -> pa.Array:
         matrix = to_matrix(vectors)
         noise = 1e-9 * (np.abs(matrix) @ np.abs(centres).T)
-        return true_columns(matrix @ centres.T + noise >= lowest)
+        return true_columns(matrix @ centres.T + noise >= cuts)
 
-    grouped = Routed.to_cells(queries, F.array(group("vector")))
-    return score_in_tiles(grouped, Routed.to_cells(items, shortlists("vector")), Ranking(k), sizes.tile_rows)
+    grouped, shortlisted = concurrently(
+        queries.sparkSession,
+        lambda: Routed.to_cells(stored_queries.rows, F.array(group("vector"))),
+        lambda: Routed.to_cells(stored_items.rows, shortlists("vector")),
+    )
+    return score_in_tiles(grouped, shortlisted, Ranking(k), sizes.tile_rows)
 
 
-def _shortlist_cuts(
-    sample: DataFrame, centres: np.ndarray, items: DataFrame, k: int, recall: float, sizes: SearchSizes
-) -> dict[int, float]:
-    """Per group with sampled queries, the centre's score that keeps ``recall`` of their exact matches.
+def _calibrate_shortlists(
+    queries: Vectors, items: Vectors, k: int, recall: float, sizes: SearchSizes
+) -> tuple[np.ndarray, np.ndarray]:
+    """The centres of the query groups, and for each the cut that keeps ``recall`` of its exact matches.
 
     A cut never exceeds the value that keeps one whole list, so every shortlist has at least ``k`` items.
     """
-    centre_rows = list(enumerate(centres.tolist()))
-    centre_table = local_table(sample.sparkSession, centre_rows, "cell int, centre array<double>")
-    exact = best_matches(sample.drop("cell"), items, Ranking(k), sizes=sizes)
-    scored = (
-        join_lookup(exact, items, "item_id")
-        .join(F.broadcast(sample.select("query_id", "cell").join(centre_table, "cell")), "query_id")
-        .select("cell", "query_id", dot("vector", "centre").alias("value"))
+    n_groups = min(MAX_QUERY_GROUPS, math.ceil(queries.count / QUERIES_PER_GROUP))
+    sample = queries.sample(SAMPLED_PER_GROUP * n_groups)
+    points = to_matrix(sample["vector"].combine_chunks())
+    # Queries that placed a centre lie unusually close to it, so the other half of the sample calibrates.
+    half = len(sample) // 2
+    centres = spread_centres(points[:half], n_groups)
+    tried = sample[half:].append_column("cell", pa.array(nearest_rows(points[half:], centres)))
+    tried_rows = queries.rows.sparkSession.createDataFrame(tried)
+
+    exact = _search(Vectors(tried_rows.drop("cell"), "query_id", len(tried)), items, Ranking(k), LengthBands, sizes)
+    by_centre = dot("vector", F.get(constant(centres.tolist(), "array<array<double>>"), "cell"))
+    cuts = (
+        join_lookup(exact, items.rows, "item_id")
+        .join(F.broadcast(tried_rows.drop("vector")), "query_id")
+        .groupBy("cell", "query_id")
+        .agg(F.collect_list(by_centre).alias("values"))
+        .select("cell", F.array_min("values").alias("least"), F.explode("values").alias("value"))
+        .groupBy("cell")
+        .agg(F.least(F.percentile_approx("value", 1 - recall), F.max("least")))
     )
-    lists = scored.groupBy("cell", "query_id").agg(F.collect_list("value").alias("values"))
-    values = lists.select("cell", F.array_min("values").alias("least"), F.explode("values").alias("value"))
-    cuts = values.groupBy("cell").agg(F.least(F.percentile_approx("value", 1 - recall), F.max("least")))
-    return dict(sorted(cuts.collect()))
+    cells, values = zip(*sorted(cuts.collect()))
+    return centres[list(cells)], np.array(values)

@@ -7,13 +7,14 @@ by their number of users. The users are read once, however many iterations follo
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.demographics import GENDERS, N_FEATURES, features, is_encodable
-from reelrank.functions.vectors import nearest, per_axis
+from reelrank.functions.demographics import GENDERS, OCCUPATIONS, is_encodable
+from reelrank.functions.vectors import comparable, constant, per_axis
 from reelrank.operators.skew import shard_count
 from reelrank.settings import SegmentSettings
 from reelrank.sources.scratch import local_table, materialize
@@ -24,6 +25,18 @@ Centroids = Sequence[Sequence[float]]
 SEEDING_POINTS = 4000
 MAX_SEEDING_STEPS = 16
 
+# For each combination of gender index and occupation: one indicator per value, but for the last of each.
+INDICATORS = np.array(
+    [[*gender[:-1], *occupation[:-1]] for gender in np.eye(len(GENDERS)) for occupation in np.eye(len(OCCUPATIONS))]
+)
+
+# A person's features are the age followed by the indicators.
+N_FEATURES = 1 + INDICATORS.shape[1]
+
+
+def _combination() -> Column:
+    return F.col("gender_index") * len(OCCUPATIONS) + F.col("occupation")
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -35,9 +48,9 @@ class Encoding:
     def apply(self, people: DataFrame) -> DataFrame:
         """The encodable people with ``gender_index`` and ``features`` added."""
         gender_index = (F.col("gender") != self.commoner_gender).cast("int")
-        return people.where(is_encodable()).withColumns(
-            {"gender_index": gender_index, "features": features(self.commoner_gender, self.age_scale)}
-        )
+        indicators = constant(INDICATORS.tolist(), "array<array<double>>")[_combination()]
+        features = F.array_prepend(indicators, F.col("age") / self.age_scale)
+        return people.where(is_encodable()).withColumn("gender_index", gender_index).withColumn("features", features)
 
     def save(self, version: Version) -> None:
         row = (self.commoner_gender, self.age_scale)
@@ -58,8 +71,18 @@ class Segmentation:
     def assign(self, people: DataFrame) -> DataFrame:
         """The encodable people with their ``features``, ``segment`` and ``squared_distance`` to it."""
         encoded = self.encoding.apply(people).where(F.lit(len(self.centroids) > 0))
-        placed = encoded.withColumn("nearest", nearest(F.col("features"), self.centroids))
-        return placed.select(*encoded.columns, "nearest.*")
+        return encoded.withColumn("nearest", self._nearest()).select(*encoded.columns, "nearest.*")
+
+    def _nearest(self) -> Column:
+        """Ties go to the lower segment. Only age is a real number, so the rest of a distance is looked up."""
+        table = [{"age": age, "rest": ((INDICATORS - rest) ** 2).sum(axis=1).tolist()} for age, *rest in self.centroids]
+
+        def measured(centroid: Column, segment: Column) -> Column:
+            distance = (F.col("age") / self.encoding.age_scale - centroid["age"]) ** 2 + centroid["rest"][_combination()]
+            return F.struct(comparable(distance).alias("squared_distance"), segment.alias("segment"))
+
+        centroids = constant(table, "array<struct<age: double, rest: array<double>>>")
+        return F.array_min(F.transform(centroids, measured))
 
     def save(self, version: Version) -> None:
         self.encoding.save(version)

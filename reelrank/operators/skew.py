@@ -1,10 +1,16 @@
 """Tools for keys that hold a large share of all rows: a blockbuster, a bot, a request sent in a loop."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.sources.scratch import local_table
+
+SAMPLED_SHARE = 0.01
+MAX_WAVES = 16
+
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -25,6 +31,40 @@ def _hide_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumns({key: F.greatest(key, F.lit(None)) for key in keys})
 
 
+def join_salted(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", sampled: DataFrame | None = None
+) -> DataFrame:
+    """``join_lookup`` for raw rows, among which one may have any number of exact copies.
+
+    Spark spots skew by compressed size, and copies compress to almost nothing. So unless the lookup is small
+    enough to be broadcast, a sample finds the keys with more than one partition's share of the rows. Their
+    facts are spread over salts, and their lookup rows are copied to each. There are fewer such keys than
+    partitions. ``sampled`` is a cheaper table to draw from, such as the facts before an earlier join.
+    """
+    if _is_small_enough_to_broadcast(lookup):
+        return facts.join(lookup, key, how)
+    spark = facts.sparkSession
+    n_partitions = shuffle_partitions(spark)
+    sample = (facts if sampled is None else sampled).select(key).dropna().sample(SAMPLED_SHARE, seed=0)
+    # The rollup's total comes first.
+    counts = sample.rollup(key).count().orderBy(F.desc("count"), key).take(1 + n_partitions)
+    spread = [(value, math.ceil(n_partitions * count / counts[0]["count"])) for value, count in counts[1:]]
+    schema = f"{key} {facts.schema[key].dataType.simpleString()}, n_salts int"
+    hot_keys = F.broadcast(local_table(spark, [row for row in spread if row[1] > 1], schema))
+
+    facts, lookup = (rows.join(hot_keys, key, "left").fillna({"n_salts": 1}) for rows in (facts, lookup))
+    # The salt comes from the row's partition, not from its place in it, so a retried task salts alike.
+    facts = facts.withColumn("salt", F.spark_partition_id() % F.col("n_salts")).drop("n_salts")
+    lookup = lookup.withColumn("salt", every_shard("n_salts")).drop("n_salts")
+    return join_lookup(facts, lookup, [key, "salt"], how).drop("salt")
+
+
+def _is_small_enough_to_broadcast(rows: DataFrame) -> bool:
+    """The planner's own check: its estimate of the size against the session's threshold."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def shard_count(n_rows: Column, rows_per_shard: float) -> Column:
     """Into how many shards a group of that size is cut. It is 1 for all but hot groups."""
     return F.ceil(n_rows / rows_per_shard).cast("int")
@@ -47,3 +87,23 @@ def with_shards(rows: DataFrame, key: str, spread_by: str, rows_per_shard: int)
     """
     sizes = rows.groupBy(key).agg(shard_count(F.count("*"), rows_per_shard).alias("n_shards"))
     return join_lookup(rows, sizes, key).withColumn("shard", shard_of(spread_by))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession, work: float, least_per_task: float, most_per_task: float) -> int:
+    """How many tasks share work that is heavy for its bytes: whole waves over the cores, if there is enough."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = min(math.ceil(work / most_per_task / cores), MAX_WAVES)
+    return max(1, min(waves * cores, math.ceil(work / least_per_task)))
+
+
+def deal_out(rows: DataFrame, number: str, n_tasks: int) -> GroupedData:
+    """Group rows by a running number, and deal the groups to tasks in turn.
+
+    Hashing would give some tasks several of these few large groups and others none.
+    """
+    dealt = rows.withColumn("task", (F.col(number) % n_tasks).cast("int"))
+    return dealt.repartitionById(n_tasks, "task").groupBy("task", number)

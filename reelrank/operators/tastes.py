@@ -10,7 +10,7 @@ from reelrank.functions.genres import genre_counts, genre_list
 from reelrank.functions.ratings import is_liked
 from reelrank.functions.vectors import sparse_unit
 from reelrank.operators.catalogue import genre_sets
-from reelrank.operators.skew import join_lookup
+from reelrank.operators.skew import join_salted
 
 
 def requested_users(requests: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def requested_users(requests: DataFrame) -> DataFrame:
 
 def ratings_of(ratings: DataFrame, requests: DataFrame) -> DataFrame:
     """The rating rows of the users that occur in ``requests``."""
-    return join_lookup(ratings, requested_users(requests), "user_id", "left_semi")
+    return join_salted(ratings, requested_users(requests), "user_id", "left_semi")
 
 
 def genre_weights(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def genre_weights(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     ``n_rows`` counts each rating row once, at its movie's first piece, so it adds up exactly per user.
     """
     lists = movies.where(F.col("genres").isNotNull()).select("movie_id", genre_list().alias("pieces"))
-    pieces = join_lookup(ratings, lists, "movie_id").select(
+    pieces = join_salted(ratings, lists, "movie_id").select(
         "user_id", (1 / F.size("pieces")).alias("weight"), F.posexplode("pieces").alias("place", "genre")
     )
     return pieces.groupBy("user_id", "genre").agg(
@@ -72,5 +72,5 @@ def genre_direction(pieces: Column) -> Column:
 
 def liked_genres(ratings: DataFrame, movies: DataFrame, liked_from: int) -> DataFrame:
     """The distinct (user_id, genre) of the movies that a user ever liked."""
-    liked = join_lookup(ratings.where(is_liked(liked_from)), genre_sets(movies), "movie_id")
+    liked = join_salted(ratings.where(is_liked(liked_from)), genre_sets(movies), "movie_id")
     return liked.select("user_id", F.explode("genre_set").alias("genre")).distinct()

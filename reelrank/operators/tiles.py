@@ -12,16 +12,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelrank.functions.matrices import dot_products, kth_largest_or_less, ranks_within
 from reelrank.operators.ranking import top_k
-from reelrank.operators.skew import every_shard, join_lookup, shard_of
+from reelrank.operators.skew import deal_out, every_shard, join_lookup, shard_of, task_count
 from reelrank.sources.scratch import local_table, materialize
 
-MIN_PAIRS_PER_TILE = 2**21
-MAX_TASKS_PER_CORE = 16
+# Fewer pairs than the first number don't pay for a task; more than the second are worth another wave.
+PAIRS_PER_TASK = (2**19, 2**28)
 
 
 @dataclass(frozen=True)
@@ -56,14 +56,13 @@ class Routed:
     sizes: Mapping[int, int]
 
     @classmethod
-    def to_one_cell(cls, rows: DataFrame, n_rows: int) -> "Routed":
-        return cls(rows.withColumn("cells", F.array(F.lit(0))), {0: n_rows} if n_rows else {})
+    def counted(cls, rows: DataFrame) -> "Routed":
+        return cls(rows, dict(rows.select(F.explode("cells").alias("cell")).groupBy("cell").count().collect()))
 
     @classmethod
     def to_cells(cls, rows: DataFrame, cells: Column) -> "Routed":
-        routed = materialize(rows.withColumn("cells", cells))
-        sizes = routed.select(F.explode("cells").alias("cell")).groupBy("cell").count()
-        return cls(routed, dict(sizes.collect()))
+        """Work the cells out once and store them, so that the counts hold for every later read."""
+        return cls.counted(materialize(rows.withColumn("cells", cells)))
 
 
 def score_in_tiles(
@@ -75,19 +74,17 @@ def score_in_tiles(
     below a query's ``floor`` if it has that column.
     """
     spark = queries.rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    grids = _plan_grids(queries.sizes, items.sizes, tile_rows, cores)
-    n_tiles = sum(n_shards * n_slices for _, _, n_shards, n_slices in grids)
-    n_tasks = max(1, min(n_tiles, MAX_TASKS_PER_CORE * cores))
+    n_pairs = sum(size * items.sizes.get(cell, 0) for cell, size in queries.sizes.items())
+    n_tasks = task_count(spark, n_pairs, *PAIRS_PER_TASK)
+    grids = _plan_grids(queries.sizes, items.sizes, tile_rows, n_pairs / n_tasks)
     layout = F.broadcast(local_table(spark, grids, "cell int, first_tile bigint, n_shards int, n_slices int"))
 
     def in_cells(rows: DataFrame) -> DataFrame:
         return rows.withColumn("cell", F.explode("cells")).join(layout, "cell")
 
-    def by_tile(rows: DataFrame, *columns: str):
+    def by_tile(rows: DataFrame, *columns: str) -> GroupedData:
         tile = F.col("first_tile") + F.col("shard").cast("bigint") * F.col("n_slices") + F.col("slice")
-        tiled = rows.select((tile % n_tasks).cast("int").alias("task"), tile.alias("tile"), *columns)
-        return tiled.repartitionById(n_tasks, "task").groupBy("task", "tile")
+        return deal_out(rows.select(tile.alias("tile"), *columns), "tile", n_tasks)
 
     shard, item_slice = shard_of("query_id"), shard_of("item_id", "n_slices")
     floor = F.col("floor") if "floor" in queries.rows.columns else F.lit(-math.inf)
@@ -113,13 +110,11 @@ def score_in_tiles(
 
 
 def _plan_grids(
-    n_queries: Mapping[int, int], n_items: Mapping[int, int], tile_rows: int, cores: int
+    n_queries: Mapping[int, int], n_items: Mapping[int, int], tile_rows: int, pairs_per_tile: float
 ) -> list[tuple[int, int, int, int]]:
-    """(cell, first tile, shards, slices) per cell. Small searches get smaller tiles, to use every core."""
-    cells = sorted(n_queries.keys() & n_items.keys())
-    pairs_per_tile = max(MIN_PAIRS_PER_TILE, sum(n_queries[cell] * n_items[cell] for cell in cells) / cores)
+    """(cell, first tile, shards, slices) for each cell that has both queries and items."""
     grids, first_tile = [], 0
-    for cell in cells:
+    for cell in sorted(n_queries.keys() & n_items.keys()):
         n_slices = math.ceil(n_items[cell] / tile_rows)
         shard_rows = min(tile_rows, math.ceil(pairs_per_tile * n_slices / n_items[cell]))
         n_shards = math.ceil(n_queries[cell] / shard_rows)

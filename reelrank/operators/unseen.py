@@ -7,6 +7,7 @@ from reelrank.concurrency import concurrently
 from reelrank.functions.genres import SEPARATOR, genre_list, genre_set, genre_text
 from reelrank.functions.vectors import SCORE_DECIMALS, comparable
 from reelrank.operators.catalogue import popular_movies
+from reelrank.operators.cells import DirectionCells
 from reelrank.operators.ranking import top_k, with_positions
 from reelrank.operators.search import best_matches
 from reelrank.operators.skew import join_lookup
@@ -48,6 +49,7 @@ def closest_to_taste(requests: DataFrame, ratings: DataFrame, movies: DataFrame,
         taste_directions(history, movies).toDF("query_id", "vector"),
         shelves.select("item_id", genre_direction(genre_list("shelf")).alias("vector")),
         Ranking(length, SCORE_DECIMALS, above=0.0, with_ties=True),
+        DirectionCells,
         excluded=exhausted.select(F.col("user_id").alias("query_id"), "item_id"),
     )
     visits = join_lookup(matches, shelves, "item_id").select(

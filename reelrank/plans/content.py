@@ -15,7 +15,7 @@ from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import Folders, read_tables
 
 # A tolerance lets tight cells be skipped, so the approximate search makes as many as pay.
-FINE_CELLS = SearchSizes(cell_rows=64)
+FINE_CELLS = SearchSizes(cell_rows=64, direct_pairs=0)
 
 
 def fit_genre_vectors(

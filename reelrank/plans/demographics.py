@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.concurrency import concurrently
-from reelrank.functions.demographics import AGE_BANDS, N_FEATURES
+from reelrank.functions.demographics import AGE_BANDS
 from reelrank.operators import cold_start, segments
-from reelrank.operators.segments import Centroids, Encoding, Segmentation
+from reelrank.operators.segments import N_FEATURES, Centroids, Encoding, Segmentation
 from reelrank.plans.models import saved_segmentation
 from reelrank.plans.workspace import Workspace
 from reelrank.settings import DEFAULTS, Settings

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelrank.concurrency import concurrently
 from reelrank.functions.ratings import rated_at
 from reelrank.operators.merges import add_totals, merge_opinions, merge_records, movie_totals
-from reelrank.operators.skew import join_lookup
+from reelrank.operators.skew import join_salted
 from reelrank.plans.workspace import Workspace
 from reelrank.settings import DEFAULTS, Settings
 from reelrank.sources.deliveries import (
@@ -152,7 +152,7 @@ def _apply_new_files(
     lines = read_lines(work.spark, work.input_dir, kind, settings.encoding)
     applied = work.store.read_appended(dataset, "files")
     if applied is not None:
-        lines = join_lookup(lines, applied, "file_name", "left_anti")
+        lines = join_salted(lines, applied, "file_name", "left_anti")
         if lines.isEmpty():
             return
     with work.store.publish(dataset) as version:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import is_liked
 from reelrank.operators import catalogue, quality
-from reelrank.operators.skew import join_lookup
+from reelrank.operators.skew import join_salted
 from reelrank.operators.tastes import ratings_of
 from reelrank.plans.workspace import Workspace
 from reelrank.settings import DEFAULTS, Settings
@@ -47,7 +47,7 @@ def profile_rating_facts(spark: SparkSession, input_dir: Folders) -> DataFrame:
 def user_histories(spark: SparkSession, input_dir: Folders, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Fetch the ratings, with titles, of every user who asked for recommendations."""
     requests, ratings, movies = read_tables(spark, input_dir, "known_user_requests", "ratings", "movies")
-    history = join_lookup(ratings_of(ratings, requests), movies, "movie_id")
+    history = join_salted(ratings_of(ratings, requests), movies, "movie_id", sampled=ratings)
     return history.select(*ratings.columns, "title", "genres", is_liked(settings.liked_from).alias("liked"))
 
 

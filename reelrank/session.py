@@ -10,8 +10,12 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Ratings compress to a few bytes per row, so even a small file is worth reading in several tasks.
+    # Ratings compress to a few bytes per row, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Iterations and micro-batches repeat the same stages, which can then share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column costs more than planning most of these queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,6 +9,7 @@ from reelrank.operators import tastes
 from reelrank.operators.catalogue import genre_sets
 from reelrank.operators.merges import OPINION_PRECEDENCE, PAIR
 from reelrank.operators.ranking import greatest_per_key
+from reelrank.operators.skew import join_lookup
 from reelrank.plans.workspace import Workspace
 from reelrank.settings import DEFAULTS, Settings
 from reelrank.sources import filesystem
@@ -74,11 +75,22 @@ def stream_daily_genres(
 ) -> DataFrame:
     """Count and average ratings per genre and day, counting copies once and correcting days for late rows."""
     work = Workspace(spark, input_dir, output_dir)
-    ratings = _ratings(work, settings).where(has_stars() & has_plausible_time()).dropDuplicates()
-    figures = _per_genre(ratings, work).groupBy(rated_on().alias("rated_on"), "genre").agg(
-        F.count("*").alias("n_ratings"), F.avg("rating").alias("avg_rating")
-    )
-    return _keep_current(figures, KeyedTable(work.store, "daily_genres", ("rated_on", "genre")), settings)
+    table = KeyedTable(work.store, "daily_genres", ("rated_on", "genre"))
+    genres = genre_sets(work.table("movies"))
+    sums = F.sum("n_ratings").alias("n_ratings"), F.sum("stars").alias("stars")
+
+    def apply(version: Version, batch: DataFrame) -> None:
+        per_movie = batch.groupBy(rated_on().alias("rated_on"), "movie_id")
+        added = version.write("added", per_movie.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("stars")))
+        added = join_lookup(added, genres, "movie_id").withColumn("genre", F.explode("genre_set"))
+        totals = added.groupBy(*table.keys).agg(*sums)
+        if (stored := table.read(only=totals)) is not None:
+            totals = totals.unionByName(stored.select(totals.columns)).groupBy(*table.keys).agg(*sums)
+        table.upsert(version, totals.withColumn("avg_rating", F.col("stars") / F.col("n_ratings")))
+
+    ratings = _first_copies(_ratings(work, settings).where(has_stars() & has_plausible_time()))
+    run_stream(ratings, work.store, table.dataset, apply, settings.streams, mode="update")
+    return table.read().select(*table.keys, "n_ratings", "avg_rating")
 
 
 def stream_taste_profiles(
@@ -112,6 +124,16 @@ def _ratings(work: Workspace, settings: Settings) -> DataFrame:
     return stream_table(work.spark, work.input_dir, "ratings", settings.streams)
 
 
+def _first_copies(stream: DataFrame) -> DataFrame:
+    """In update mode, each distinct row once: in the batch where it has been seen in no other batch yet.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregate reduces them before the shuffle.
+    """
+    copies = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    seen = copies.agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
+    return seen.where("is_first").drop("is_first")
+
+
 def _per_genre(ratings: DataFrame, work: Workspace) -> DataFrame:
     """Each streamed rating once for every distinct genre of its movie.
 

@@ -7,14 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import unseen
-from reelrank.operators.biases import fit_biases
 from reelrank.operators.co_likes import CoLikeSizes, most_co_liked
 from reelrank.operators.explanations import quotable_likes, with_match_counts
 from reelrank.operators.fold_in import fold_in, fold_in_newcomers
 from reelrank.operators.ranking import number_rows, with_positions
 from reelrank.plans import content
 from reelrank.sources.scratch import local_table
-from reelrank.sources.tables import read_table, read_tables
+from reelrank.sources.tables import read_tables
 from reelrank.streaming import aggregates
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, session_settings, tuples
@@ -82,12 +81,6 @@ def test_only_users_without_stored_ratings_are_newcomers(spark):
     assert_same_rows(tuples(fold_in_newcomers(delivered, stored, movie_factors, 1.0)), [(2, 1, [2.0, 0.0], 8.0)])
 
 
-def test_biases_do_not_depend_on_shards(spark, odd_dir):
-    ratings = read_table(spark, odd_dir, "ratings")
-    for sharded, whole in zip(fit_biases(ratings, 3, 10.0, pairs_per_shard=3), fit_biases(ratings, 3, 10.0)):
-        assert_same_rows(tuples(sharded), tuples(whole))
-
-
 def test_match_counts_do_not_depend_on_shards(spark, odd_dir):
     ratings, movies = read_tables(spark, odd_dir, "ratings", "movies")
     offers = ratings.select("user_id", "movie_id").distinct().join(movies, "movie_id")

@@ -5,15 +5,18 @@ import pyarrow as pa
 import pytest
 
 from reelrank.operators import search
+from reelrank.operators.cells import DirectionCells, LengthBands
 from reelrank.operators.search import SearchSizes, best_matches, likely_best_matches
 from reelrank.operators.tiles import Ranking
 from reelrank.sources.scratch import local_table
 from tests.support import assert_same_rows, ranked_lists, tuples
 
+SMALL_CELLS = SearchSizes(tile_rows=37, cell_rows=30, direct_pairs=0)
 LAYOUTS = {
-    "one_tile": SearchSizes(),
-    "grid": SearchSizes(tile_rows=37),
-    "cells": SearchSizes(tile_rows=37, cell_rows=30),
+    "one_tile": {"index": DirectionCells},
+    "grid": {"index": DirectionCells, "sizes": SearchSizes(tile_rows=37)},
+    "directions": {"index": DirectionCells, "sizes": SMALL_CELLS},
+    "lengths": {"index": LengthBands, "sizes": SMALL_CELLS},
 }
 
 
@@ -77,11 +80,11 @@ def test_dense_search_is_exact(spark, layout, ranking):
     excluded = {(int(query), item_id(int(place))) for query, place in random.integers((70, 520), size=(4000, 2))}
     excluded |= {(1, item_id(place)) for place in range(498)} | {(2, item_id(place)) for place in range(500)}
     excluded_table = local_table(spark, list(excluded), "query_id bigint, item_id bigint")
-    found = best_matches(*dense_tables(spark, queries, items), ranking, excluded=excluded_table, sizes=LAYOUTS[layout])
+    found = best_matches(*dense_tables(spark, queries, items), ranking, excluded=excluded_table, **LAYOUTS[layout])
     assert_same_rows(tuples(found), exact(queries, items, ranking, excluded))
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize("layout", ["one_tile", "grid", "directions"])
 @pytest.mark.parametrize("n_keys", [6, 700])
 def test_sparse_search_is_exact_for_any_number_of_keys(spark, layout, n_keys):
     random = np.random.default_rng(2)
@@ -89,7 +92,7 @@ def test_sparse_search_is_exact_for_any_number_of_keys(spark, layout, n_keys):
     vectors[[0, 100]] = 0
     vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
     queries, items, ranking = vectors[:60], vectors[60:], Ranking(10, decimals=9)
-    found = best_matches(*sparse_tables(spark, queries, items), ranking, sizes=LAYOUTS[layout])
+    found = best_matches(*sparse_tables(spark, queries, items), ranking, **LAYOUTS[layout])
     assert_same_rows(tuples(found), exact(queries, items, ranking))
 
 
@@ -97,7 +100,7 @@ def test_sparse_search_is_exact_for_any_number_of_keys(spark, layout, n_keys):
 def test_lists_are_short_or_missing_when_a_side_runs_out(spark, n_queries, n_items):
     queries, items = np.ones((n_queries, 3)), np.ones((n_items, 3))
     tables, expected = dense_tables(spark, queries, items), exact(queries, items, Ranking(4))
-    assert_same_rows(tuples(best_matches(*tables, Ranking(4))), expected)
+    assert_same_rows(tuples(best_matches(*tables, Ranking(4), LengthBands)), expected)
     assert_same_rows(tuples(likely_best_matches(*tables, k=4, recall=0.9)), expected)
 
 
@@ -107,14 +110,23 @@ def test_bounds_spare_most_pairs_and_a_tolerance_spares_more(spark, scored_pairs
     true_scores = -np.sort(-(queries @ items.T), axis=1)
     work = {}
     for tolerance in (0.0, 0.05):
-        tables, sizes = dense_tables(spark, queries, items), SearchSizes(cell_rows=80)
-        found = tuples(best_matches(*tables, Ranking(5), tolerance=tolerance, sizes=sizes))
+        tables, sizes = dense_tables(spark, queries, items), SearchSizes(cell_rows=80, direct_pairs=0)
+        found = tuples(best_matches(*tables, Ranking(5), DirectionCells, tolerance=tolerance, sizes=sizes))
         assert len(found) == 5 * len(queries)
         assert all(score >= true_scores[query, rank - 1] - tolerance - 1e-12 for query, _, score, rank in found)
         work[tolerance] = sum(scored_pairs[-2:]) / true_scores.size
     assert work[0.05] < work[0.0] < 0.35
 
 
+def test_length_bands_spare_most_pairs_when_some_items_suit_everyone(spark, scored_pairs):
+    random = np.random.default_rng(9)
+    queries, items = random.uniform(1, 2, (50, 20)), random.uniform(1, 2, (2000, 20)) * random.uniform(1, 5, (2000, 1))
+    sizes = SearchSizes(cell_rows=100, direct_pairs=0)
+    found = best_matches(*dense_tables(spark, queries, items), Ranking(5), LengthBands, sizes=sizes)
+    assert_same_rows(tuples(found), exact(queries, items, Ranking(5)))
+    assert sum(scored_pairs) < 0.2 * len(queries) * len(items)
+
+
 @pytest.mark.parametrize("offset, most_work", [(1.0, 0.25), (0.0, 1.2)], ids=["shared_taste", "no_structure"])
 def test_shortlists_reach_their_recall_whatever_the_vectors(spark, scored_pairs, offset, most_work):
     queries, items = np.split(offset + np.random.default_rng(4).uniform(-1, 1, (8000, 20)), [5000])
