@@ -9,10 +9,11 @@ import sys
 
 from pyspark import cloudpickle
 
+from reelrank.plans.recommender import Recommender
 from reelrank.session import build_session
 from reelrank.settings import Settings
 
-__all__ = ["Settings", "build_session"]
+__all__ = ["Recommender", "Settings", "build_session"]
 
 # The few functions that run inside tasks travel with them, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

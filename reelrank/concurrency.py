@@ -8,15 +8,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_THREADS = 8
 
-
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_most: int = 8) -> list[Any]:
     """Run the steps in threads that keep the caller's job group, and return their results in order.
 
     A failure is raised only after all steps have ended, so nothing is still writing by then.
     """
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(MAX_THREADS) as pool:
+    with ThreadPoolExecutor(at_most) as pool:
         futures = [pool.submit(copy_context().run, inherit(step)) for step in steps]
     return [future.result() for future in futures]

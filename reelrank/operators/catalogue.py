@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.genres import genre_list, genre_set, release_year
+from reelrank.functions.genres import STANDARD_GENRES, genre_list, genre_set, release_year
 from reelrank.operators.ranking import number_rows
 from reelrank.operators.skew import join_lookup, join_salted
 
@@ -20,6 +20,14 @@ def genre_sets(movies: DataFrame) -> DataFrame:
     return movies.where(F.col("genres").isNotNull()).select("movie_id", genre_set().alias("genre_set"))
 
 
+def genre_spellings(movies: DataFrame) -> DataFrame:
+    """(genre, n_movies, standard_name, is_standard), matching standard names but for case and outer spaces."""
+    spellings = movies.select(F.explode(genre_set()).alias("genre")).groupBy("genre")
+    matches = F.filter(F.lit(list(STANDARD_GENRES)), lambda name: F.lower(name) == F.lower(F.trim("genre")))
+    named = spellings.agg(F.count("*").alias("n_movies")).withColumn("standard_name", F.get(matches, 0))
+    return named.withColumn("is_standard", F.col("genre").eqNullSafe(F.col("standard_name")))
+
+
 def with_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the catalogue's ``title``. Do it last, so that titles aren't carried through the ranking."""
     return join_lookup(rows, movies.select("movie_id", "title"), "movie_id")

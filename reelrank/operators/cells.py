@@ -123,8 +123,9 @@ class DirectionCells:
         def place(vectors: pa.Array) -> pa.Array:
             points = to_matrix(vectors, axes)
             cells = nearest_rows(points, centres)
-            measures = [np.linalg.norm(points - centres[cells], axis=1), np.linalg.norm(points, axis=1)]
-            return pa.StructArray.from_arrays([cells, *measures, to_lists(points)], ["cell", "distance", "length", "point"])
+            distances, lengths = np.linalg.norm([points - centres[cells], points], axis=2)
+            columns = {"cell": cells, "distance": distances, "length": lengths, "point": to_lists(points)}
+            return pa.record_batch(columns).to_struct_array()
 
         placed = materialize(items.rows.withColumn("place", place("vector")).select("item_id", "vector", "place.*"))
         extents = placed.groupBy("cell").agg(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.ratings import has_stars
 from reelrank.operators.ranking import greatest_per_key
 
 PAIR = ("user_id", "movie_id")
@@ -17,6 +18,12 @@ def latest_lines(delivered: DataFrame, key: str) -> DataFrame:
     return winners.drop("received_at", "line_id")
 
 
+def latest_opinions(ratings: DataFrame) -> DataFrame:
+    """Each user's standing rating of each movie, among the rows that have stars."""
+    starred = ratings.where(has_stars()).select(*PAIR, "rating", "epoch_seconds")
+    return greatest_per_key(starred, PAIR, OPINION_PRECEDENCE)
+
+
 def merge_records(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
     """Let each id's latest delivered row replace the stored one, nulls included. Nothing is deleted."""
     values = F.struct(*(column for column in stored.columns if column != key))
@@ -32,7 +39,7 @@ def merge_opinions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     One aggregate finds both the overall winner and the stored one, so there is a single shuffle and no join.
     """
     opinion = F.struct(*OPINION_PRECEDENCE).alias("opinion")
-    rows = stored.where(F.col("rating").isNotNull()).select(*PAIR, opinion, F.lit(True).alias("is_stored"))
+    rows = stored.where(has_stars()).select(*PAIR, opinion, F.lit(True).alias("is_stored"))
     rows = rows.unionByName(delivered.select(*PAIR, opinion, F.lit(False).alias("is_stored")))
     merged = rows.groupBy(*PAIR).agg(
         F.max("opinion").alias("new"), F.max(F.when(F.col("is_stored"), F.col("opinion"))).alias("old")

@@ -85,6 +85,7 @@ def missing_genres(movies: DataFrame, rules: DataFrame) -> DataFrame:
     """
     pieces = genre_sets(movies).withColumn("first_genre", F.explode("genre_set"))
     met = join_lookup(pieces, rules.withColumn("first_genre", F.get("antecedent", 0)), "first_genre")
-    fits = (F.size(F.array_except("antecedent", "genre_set")) == 0) & ~F.array_contains("genre_set", F.col("consequent"))
-    suggestions = met.where(fits).groupBy("movie_id", F.col("consequent").alias("genre"))
+    has_antecedent = F.size(F.array_except("antecedent", "genre_set")) == 0
+    fitting = met.where(has_antecedent & ~F.array_contains("genre_set", F.col("consequent")))
+    suggestions = fitting.groupBy("movie_id", F.col("consequent").alias("genre"))
     return suggestions.agg(F.count("*").alias("n_rules"), F.max("confidence").alias("confidence"))

@@ -78,7 +78,8 @@ class Segmentation:
         table = [{"age": age, "rest": ((INDICATORS - rest) ** 2).sum(axis=1).tolist()} for age, *rest in self.centroids]
 
         def measured(centroid: Column, segment: Column) -> Column:
-            distance = (F.col("age") / self.encoding.age_scale - centroid["age"]) ** 2 + centroid["rest"][_combination()]
+            age_gap = F.col("age") / self.encoding.age_scale - centroid["age"]
+            distance = age_gap * age_gap + centroid["rest"][_combination()]
             return F.struct(comparable(distance).alias("squared_distance"), segment.alias("segment"))
 
         centroids = constant(table, "array<struct<age: double, rest: array<double>>>")

@@ -68,7 +68,8 @@ def most_rated_in_liked_genres(
     Each genre is a shelf of its popular movies, most rated first. Users who like nothing yet get the shelf of
     all popular movies.
     """
-    history = materialize(ratings_of(ratings, requests).groupBy("user_id", "movie_id").agg(F.max("rating").alias("rating")))
+    pairs = ratings_of(ratings, requests).groupBy("user_id", "movie_id")
+    history = materialize(pairs.agg(F.max("rating").alias("rating")))
     shelf = F.explode(F.array_append(F.coalesce(genre_set(), F.array()), ALL_GENRES)).alias("shelf")
     shelved = materialize(popular_movies(ratings, movies, popular_above).select("movie_id", "n_ratings", shelf))
     order = [F.desc("n_ratings"), "movie_id"]

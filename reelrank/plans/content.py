@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import comparable
-from reelrank.operators import audiences, explanations, tastes, unseen
+from reelrank.operators import audiences, tastes, unseen
 from reelrank.operators.catalogue import with_titles
 from reelrank.operators.embeddings import embed
 from reelrank.operators.search import SearchSizes
-from reelrank.plans.models import saved_genre_vectors, saved_movie_vectors, saved_profiles
+from reelrank.plans.recommender import Recommender
+from reelrank.plans.stages import saved_genre_vectors, saved_movie_vectors, saved_profiles
 from reelrank.plans.workspace import Workspace
 from reelrank.settings import DEFAULTS, Settings
-from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import Folders, read_tables
 
 # A tolerance lets tight cells be skipped, so the approximate search makes as many as pay.
@@ -54,30 +54,14 @@ def recommend_new_movie(
     spark: SparkSession, input_dir: Folders, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store for each new movie the users whose taste profile it suits best, each with a reason."""
-    work = Workspace(spark, input_dir, output_dir)
-    saved = saved_profiles(work, settings)
-
-    def compute() -> DataFrame:
-        found = audiences.audiences_by_profile(
-            work.table("new_movie_requests"),
-            saved.read("genre_vectors"),
-            saved.read("taste_profiles"),
-            settings.genre_vectors.size,
-            settings.audience_size,
-        )
-        offers = materialize(found)
-        likes = explanations.quotable_likes(work.table("ratings"), work.table("movies"), offers, settings.liked_from)
-        return explanations.with_evidence(offers, likes, settings.explanations.max_titles).select(
-            "request_id",
-            "rank",
-            "user_id",
-            comparable("similarity").alias("similarity"),
-            explanations.explanation(settings.explanations).alias("explanation"),
-        )
-
-    reads = work.paths("new_movie_requests", "ratings", "movies")
-    depends_on = [saved, settings.audience_size, settings.liked_from, settings.explanations]
-    return work.stored_table("audiences", compute, reads, depends_on)
+    recommender = Recommender(spark, input_dir, output_dir, settings)
+    work = recommender.work
+    return work.stored_table(
+        "audiences",
+        lambda: recommender.for_new_movies(work.table("new_movie_requests")),
+        reads=work.paths("new_movie_requests"),
+        depends_on=[recommender.profiles, settings.audience_size, settings.liked_from, settings.explanations],
+    )
 
 
 def preferred_genres(spark: SparkSession, input_dir: Folders, *, settings: Settings = DEFAULTS) -> DataFrame:

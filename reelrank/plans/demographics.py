@@ -11,7 +11,8 @@ from reelrank.concurrency import concurrently
 from reelrank.functions.demographics import AGE_BANDS
 from reelrank.operators import cold_start, segments
 from reelrank.operators.segments import N_FEATURES, Centroids, Encoding, Segmentation
-from reelrank.plans.models import saved_segmentation
+from reelrank.plans.recommender import Recommender
+from reelrank.plans.stages import saved_segmentation
 from reelrank.plans.workspace import Workspace
 from reelrank.settings import DEFAULTS, Settings
 from reelrank.sources.scratch import local_table
@@ -105,18 +106,34 @@ def recommend_cold_start(
     spark: SparkSession, input_dir: Folders, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store for each new user the best-rated movies of their demographic segment."""
+    recommender = Recommender(spark, input_dir, output_dir, settings)
+    work = recommender.work
+    return work.stored_table(
+        "cold_start_lists",
+        lambda: recommender.for_new_users(work.table("new_user_requests")),
+        reads=work.paths("new_user_requests", "ratings", "movies"),
+        depends_on=[recommender.segmentation, settings.lists.length, settings.cold_start],
+    )
+
+
+def segment_new_users(
+    spark: SparkSession, input_dir: Folders, *, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Place new users in the saved segments. A large distance shows someone whom no segment describes."""
     work = Workspace(spark, input_dir, output_dir)
-    saved = saved_segmentation(work, settings)
-    length, min_ratings = settings.lists.length, settings.cold_start.segment_min_ratings
+    segmentation = Segmentation.load(saved_segmentation(work, settings))
+    placed = segmentation.assign(work.table("new_user_requests").drop("requested_at").distinct())
+    return placed.select("request_id", "segment", "squared_distance")
 
-    def compute() -> DataFrame:
-        ratings, members, movies = work.table("ratings"), saved.read("user_segments"), work.table("movies")
-        lists = cold_start.best_rated(ratings, members, movies, "segment", length, min_ratings)
-        requests = Segmentation.load(saved).assign(work.table("new_user_requests"))
-        return cold_start.answer_by_group(requests, lists, "segment")
 
-    reads = work.paths("new_user_requests", "ratings", "movies")
-    return work.stored_table("cold_start_lists", compute, reads, [saved, length, min_ratings])
+def segment_movie_means(
+    spark: SparkSession, input_dir: Folders, *, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Average each movie's ratings within every learned segment."""
+    work = Workspace(spark, input_dir, output_dir)
+    members = saved_segmentation(work, settings).read("user_segments")
+    means = cold_start.group_means(work.table("ratings"), members, work.table("movies"), "segment")
+    return means.select("segment", "movie_id", "n_ratings", "avg_rating")
 
 
 def age_band_movie_means(spark: SparkSession, input_dir: Folders) -> DataFrame:

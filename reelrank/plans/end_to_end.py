@@ -1,29 +1,22 @@
 """The whole recommender in one restartable run."""
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.concurrency import concurrently
-from reelrank.operators.merges import latest_lines
 from reelrank.operators.quality import profile_columns
-from reelrank.plans import collaborative, content, demographics, evaluation, patterns, warehouse
-from reelrank.plans.workspace import Workspace
+from reelrank.plans.collaborative import recommend_hybrid
+from reelrank.plans.content import build_taste_profiles, preferred_genres, recommend_new_movie
+from reelrank.plans.demographics import recommend_cold_start
+from reelrank.plans.evaluation import train_rating_model
+from reelrank.plans.patterns import mine_genre_rules
+from reelrank.plans.recommender import Recommender
+from reelrank.plans.warehouse import STAR, build_rating_facts
 from reelrank.settings import DEFAULTS, Settings
-from reelrank.sources.deliveries import (
-    LINE_FORMATS,
-    MOVIES,
-    RATINGS,
-    USERS,
-    delivery_path,
-    invalid_lines,
-    read_lines,
-    valid_rows,
-)
 from reelrank.sources.scratch import local_table
-from reelrank.sources.store import Version
-from reelrank.sources.tables import Folders, as_list
+from reelrank.sources.tables import Folders, table_path
 
 
 def run_recommender(
@@ -34,36 +27,35 @@ def run_recommender(
     Returns one row with the sizes of the stored tables and the rating model's error. Every step is a stage of
     the workspace, so the jobs share one fit of each model, and a second run does only what is missing.
     """
-    loading = Workspace(spark, input_dir, output_dir)
-    loaded = _load_deliveries(loading, settings.encoding)
-    # The loaded tables come first, so they stand in for any stored ones; the requests are found behind them.
-    work = Workspace(spark, [loaded.path, *as_list(input_dir)], loading.store.root)
+    # A missing table should fail the run now, and not after hours of fitting.
+    for requests in ("known_user_requests", "new_user_requests", "new_movie_requests"):
+        table_path(spark, input_dir, requests)
+    work = Recommender.from_deliveries(spark, input_dir, output_dir, settings).work
+    loaded = work.paths(*STAR)
 
     def storing(job: Callable[..., DataFrame]) -> Callable[[], DataFrame]:
+        """A job that stores its own result."""
         return partial(job, spark, work.input_dir, output_dir=work.store.root, settings=settings)
 
-    def stored(dataset: str, job: Callable[..., DataFrame], *depends_on: object) -> Callable[[], DataFrame]:
+    def stored_as(dataset: str, job: Callable[..., DataFrame], *depends_on: object) -> Callable[[], DataFrame]:
+        """A job that only returns its result."""
         compute = partial(job, spark, work.input_dir, settings=settings)
-        return partial(work.stored_table, dataset, compute, [], [loaded, *depends_on])
+        return partial(work.stored_table, dataset, compute, loaded, depends_on)
 
-    def profiled_facts() -> DataFrame:
-        facts = warehouse.build_rating_facts(spark, work.input_dir, output_dir=work.store.root)
-        work.stored_table("rating_facts_profile", lambda: profile_columns(facts), [], [loaded])
-        return facts
-
-    facts, profiles, preferred, rules, errors, cold_start = concurrently(
+    facts = build_rating_facts(spark, work.input_dir, output_dir=work.store.root)
+    work.stored_table("rating_facts_profile", lambda: profile_columns(facts), loaded)
+    profiles, preferred, rules, errors, cold_start = concurrently(
         spark,
-        profiled_facts,
-        storing(content.build_taste_profiles),
-        stored("preferred_genres", content.preferred_genres, settings.liked_from),
-        stored("genre_rules", patterns.mine_genre_rules, settings.popular_above, settings.rules),
-        storing(evaluation.train_rating_model),
-        storing(demographics.recommend_cold_start),
+        storing(build_taste_profiles),
+        stored_as("preferred_genres", preferred_genres, settings.liked_from),
+        stored_as("genre_rules", mine_genre_rules, settings.popular_above, settings.rules),
+        storing(train_rating_model),
+        storing(recommend_cold_start),
     )
     # These two rest on the profiles and the rating model, which are saved by now.
-    hybrid, audiences = concurrently(spark, storing(collaborative.recommend_hybrid), storing(content.recommend_new_movie))
+    hybrid, audiences = concurrently(spark, storing(recommend_hybrid), storing(recommend_new_movie))
 
-    inputs = {f"n_{table}": loaded.read(table) for table in ("users", "movies", "ratings")}
+    inputs = {f"n_{table}": work.table(table) for table in ("users", "movies", "ratings")}
     analyses = {"n_facts": facts, "n_profiles": profiles, "n_preferred": preferred, "n_rules": rules}
     answers = {"n_hybrid": hybrid, "n_cold_start": cold_start, "n_audience": audiences}
     tables = inputs | analyses | answers
@@ -71,19 +63,3 @@ def run_recommender(
     schema = ", ".join([*(f"{name} bigint" for name in tables), "rmse double"])
     summary = local_table(spark, [(*counts, errors.first().rmse)], schema)
     return summary.select(*inputs, *analyses, "rmse", *answers)
-
-
-def _load_deliveries(work: Workspace, encoding: str) -> Version:
-    """Typed ``users``, ``movies`` and ``ratings``, and the ``quarantine``. An id's latest line wins."""
-
-    def build(version: Version) -> None:
-        lines = {kind: read_lines(work.spark, work.input_dir, kind, encoding) for kind in LINE_FORMATS}
-        version.write_all(
-            users=latest_lines(valid_rows(lines[USERS], USERS), "user_id"),
-            movies=latest_lines(valid_rows(lines[MOVIES], MOVIES), "movie_id"),
-            ratings=valid_rows(lines[RATINGS], RATINGS).select(*RATINGS.columns),
-            quarantine=reduce(DataFrame.unionByName, (invalid_lines(lines[kind], kind) for kind in LINE_FORMATS)),
-        )
-
-    paths = [delivery_path(work.spark, work.input_dir, kind) for kind in LINE_FORMATS]
-    return work.stage("loaded", build, paths, [encoding])

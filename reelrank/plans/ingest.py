@@ -5,7 +5,7 @@ file counts once, however often it is delivered and wherever a run was stopped.
 """
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from reelrank.concurrency import concurrently
 from reelrank.functions.ratings import rated_at
 from reelrank.operators.merges import add_totals, merge_opinions, merge_records, movie_totals
 from reelrank.operators.skew import join_salted
+from reelrank.operators.upserts import WRITTEN_IN, KeyedTable
 from reelrank.plans.workspace import Workspace
 from reelrank.settings import DEFAULTS, Settings
 from reelrank.sources.deliveries import (
@@ -22,12 +23,12 @@ from reelrank.sources.deliveries import (
     RATINGS,
     USERS,
     LineFormat,
+    all_invalid_lines,
     delivery_path,
     invalid_lines,
     read_lines,
     valid_rows,
 )
-from reelrank.sources.keyed_table import WRITTEN_IN, KeyedTable
 from reelrank.sources.store import Version
 from reelrank.sources.tables import Folders
 
@@ -58,13 +59,10 @@ def quarantine_lines(
     spark: SparkSession, input_dir: Folders, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store every line of the three deliveries that can't be loaded, with its origin and the reason."""
-
-    def compute() -> DataFrame:
-        parts = (invalid_lines(read_lines(spark, input_dir, kind, settings.encoding), kind) for kind in LINE_FORMATS)
-        return reduce(DataFrame.unionByName, parts)
-
+    work = Workspace(spark, input_dir, output_dir)
     paths = [delivery_path(spark, input_dir, kind) for kind in LINE_FORMATS]
-    return Workspace(spark, input_dir, output_dir).stored_table("quarantine", compute, paths, [settings.encoding])
+    compute = partial(all_invalid_lines, spark, input_dir, settings.encoding)
+    return work.stored_table("quarantine", compute, paths, [settings.encoding])
 
 
 def merge_ratings(

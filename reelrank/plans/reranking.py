@@ -44,9 +44,8 @@ def explain_candidates(spark: SparkSession, input_dir: Folders, *, settings: Set
     offers = materialize(join_lookup(offers, movies, "movie_id").select("request_id", "user_id", "movie_id", "genres"))
     likes = explanations.quotable_likes(ratings, movies, requests, settings.liked_from)
     counted = explanations.with_match_counts(offers, likes)
-    explained = explanations.with_evidence(counted, likes, settings.explanations.max_titles)
-    reason = explanations.explanation(settings.explanations)
-    return explained.select("request_id", "movie_id", "n_matches", reason.alias("explanation"))
+    explained = explanations.with_explanation(counted, likes, settings.explanations)
+    return explained.select("request_id", "movie_id", "n_matches", "explanation")
 
 
 def diversity_tradeoff(

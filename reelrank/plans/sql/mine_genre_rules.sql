@@ -23,11 +23,14 @@ frequent AS (
     FROM subsets, total GROUP BY genres, n_baskets HAVING count(*) * 20 >= n_baskets
 ),
 rules AS (
-    SELECT part.genres AS antecedent, single.genres[1] AS consequent, whole.n, whole.support,
+    SELECT part.genres AS antecedent, consequent, whole.n, whole.support,
            whole.n / part.n AS confidence, confidence / single.support AS lift
-    FROM frequent part
-    JOIN frequent single ON len(single.genres) = 1
-    JOIN frequent whole ON whole.genres = list_sort(part.genres || single.genres)
+    FROM (
+        SELECT *, [genre FOR genre IN genres IF genre <> consequent] AS others
+        FROM (SELECT *, unnest(genres) AS consequent FROM frequent)
+    ) whole
+    JOIN frequent part ON part.genres = others
+    JOIN frequent single ON single.genres = [consequent]
     WHERE whole.n * 5 >= part.n * 4
 )
 SELECT array_to_string(antecedent, '|') AS antecedent, consequent, n AS n_movies, support, confidence, lift

@@ -1,15 +1,42 @@
-"""The fitted models, as stages. Jobs that share an output folder share one fit of each."""
+"""The stages that several jobs need. Jobs that share an output folder share one fit of each model."""
 
 from reelrank.concurrency import concurrently
 from reelrank.functions.ratings import is_training
 from reelrank.operators.embeddings import embed, learn_genre_vectors, mean_profiles
 from reelrank.operators.factors import fit_factors, training_set
+from reelrank.operators.merges import latest_lines
 from reelrank.operators.segments import demographic_groups, fit_encoding, fit_segmentation
 from reelrank.plans.workspace import Workspace
 from reelrank.settings import Settings
+from reelrank.sources.deliveries import (
+    LINE_FORMATS,
+    MOVIES,
+    RATINGS,
+    USERS,
+    all_invalid_lines,
+    delivery_path,
+    read_lines,
+    valid_rows,
+)
 from reelrank.sources.store import Version
 
 
+def loaded_deliveries(work: Workspace, settings: Settings) -> Version:
+    """Typed tables ``users``, ``movies`` and ``ratings``, and the ``quarantine``. An id's latest line wins."""
+
+    def build(version: Version) -> None:
+        lines = {kind: read_lines(work.spark, work.input_dir, kind, settings.encoding) for kind in LINE_FORMATS}
+        version.write_all(
+            users=latest_lines(valid_rows(lines[USERS], USERS), "user_id"),
+            movies=latest_lines(valid_rows(lines[MOVIES], MOVIES), "movie_id"),
+            ratings=valid_rows(lines[RATINGS], RATINGS).select(*RATINGS.columns),
+            quarantine=all_invalid_lines(work.spark, work.input_dir, settings.encoding),
+        )
+
+    paths = [delivery_path(work.spark, work.input_dir, kind) for kind in LINE_FORMATS]
+    return work.stage("loaded", build, paths, [settings.encoding])
+
+
 def saved_genre_vectors(work: Workspace, settings: Settings) -> Version:
     """Table ``genre_vectors``."""
 

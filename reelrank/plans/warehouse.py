@@ -21,6 +21,21 @@ def prepare_catalogue(spark: SparkSession, input_dir: Folders) -> DataFrame:
     return catalogue.with_genres_and_year(read_table(spark, input_dir, "movies"))
 
 
+def genre_vocabulary(spark: SparkSession, input_dir: Folders) -> DataFrame:
+    """List every genre as it is written in the catalogue, with the standard name that it probably means."""
+    return catalogue.genre_spellings(read_table(spark, input_dir, "movies"))
+
+
+def movie_popularity(spark: SparkSession, input_dir: Folders, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count every catalogued movie's ratings and the different users behind them, unrated movies included."""
+    ratings, movies = read_tables(spark, input_dir, "ratings", "movies")
+    counts = ratings.groupBy("movie_id").agg(
+        F.count("*").alias("n_ratings"), F.count_distinct("user_id").alias("n_users")
+    )
+    counted = movies.select("movie_id", "title").join(counts, "movie_id", "left").fillna(0, ["n_ratings", "n_users"])
+    return counted.withColumn("is_popular", F.col("n_ratings") > settings.popular_above)
+
+
 def allocate_movie_ids(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Give a batch of new movies the next free catalogue ids, without changing the catalogue."""
     requests, movies = read_tables(spark, input_dir, "new_movie_requests", "movies")
@@ -51,6 +66,14 @@ def user_histories(spark: SparkSession, input_dir: Folders, *, settings: Setting
     return history.select(*ratings.columns, "title", "genres", is_liked(settings.liked_from).alias("liked"))
 
 
+def liked_ratings(spark: SparkSession, input_dir: Folders, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Fetch every rating that counts as a like, with its movie's title and genres."""
+    ratings, movies = read_tables(spark, input_dir, "ratings", "movies")
+    likes = ratings.where(is_liked(settings.liked_from))
+    described = join_salted(likes, catalogue.with_genres_and_year(movies), "movie_id")
+    return described.select(*ratings.columns, "title", "genre_list")
+
+
 def audit_tables(spark: SparkSession, input_dir: Folders, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Count what breaks the data's documented rules, including the rows that joins would silently lose."""
     return quality.audit(*read_tables(spark, input_dir, *STAR), settings.active_from)

@@ -8,6 +8,7 @@ A delivery lies in the input folder either as text files, such as ``ratings.dat`
 import codecs
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,23 +143,18 @@ def _has_field_count(line_format: LineFormat) -> Column:
     return removed == len(SEPARATOR) * (len(line_format.fields) - 1)
 
 
-def is_valid(line_format: LineFormat) -> Column:
-    """Whether ``raw_line`` can be loaded."""
+def _is_valid(line_format: LineFormat) -> Column:
     return _starts_with(line_format.fields) & _has_field_count(line_format)
 
 
-def parse_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
-    """The lines with their typed fields added. Empty fields, and those that don't fit their type, are null."""
+def valid_rows(lines: DataFrame, line_format: LineFormat) -> DataFrame:
+    """One typed row per valid line, with the line's id, file and time of arrival. Empty fields become null."""
+    cut = lines.where(_is_valid(line_format)).withColumn("pieces", F.split("raw_line", SEPARATOR, -1))
     typed = {
         field.name: F.nullif(F.get("pieces", position), F.lit("")).try_cast(field.type)
         for position, field in enumerate(line_format.fields)
     }
-    return lines.withColumn("pieces", F.split("raw_line", SEPARATOR, -1)).withColumns(typed).drop("pieces")
-
-
-def valid_rows(lines: DataFrame, line_format: LineFormat) -> DataFrame:
-    """One typed row per valid line, with the line's id, file and time of arrival."""
-    return parse_lines(lines.where(is_valid(line_format)), line_format).drop("raw_line")
+    return cut.withColumns(typed).drop("raw_line", "pieces")
 
 
 def invalid_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
@@ -168,10 +164,16 @@ def invalid_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
         .when(~_starts_with(line_format.ids), "bad_id")
         .otherwise("bad_value")
     )
-    return lines.where(~is_valid(line_format)).select(
+    return lines.where(~_is_valid(line_format)).select(
         F.lit(line_format.lines_table).alias("source_table"),
         "line_id",
         "file_name",
         "raw_line",
         reason.alias("reason"),
     )
+
+
+def all_invalid_lines(spark: SparkSession, input_dir: Folders, encoding: str) -> DataFrame:
+    """The ``invalid_lines`` of all three deliveries."""
+    parts = (invalid_lines(read_lines(spark, input_dir, kind, encoding), kind) for kind in LINE_FORMATS)
+    return reduce(DataFrame.unionByName, parts)

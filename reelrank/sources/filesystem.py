@@ -1,5 +1,7 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -57,13 +59,11 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 class TemporaryFolder:
-    """A folder that this object creates itself, and the only kind that the library ever removes."""
+    """A new folder that this object names and creates itself: the only kind that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
-        self._system, self._located = _locate(spark, path)
-        if self._system.exists(self._located):
-            raise FileExistsError(path)
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._system, self._located = _locate(spark, self.path)
         self._system.mkdirs(self._located)
 
     def remove(self) -> None:

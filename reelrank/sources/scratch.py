@@ -43,7 +43,7 @@ def unused_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables materialised inside the block when it ends. Whatever is to last must be stored."""
-    folder = TemporaryFolder(spark, unused_path(spark, "scratch"))
+    folder = TemporaryFolder(spark, shared_folder(spark))
     token = _scoped_folder.set(folder)
     try:
         yield
@@ -56,7 +56,7 @@ def _application_folder(spark: SparkSession) -> TemporaryFolder:
     """The scratch folder for tables that a returned DataFrame may read until the application ends."""
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
-        folder = TemporaryFolder(spark, unused_path(spark, "scratch"))
+        folder = TemporaryFolder(spark, shared_folder(spark))
         folder.remove_at_exit()
         _application_folders[application] = folder
     return _application_folders[application]

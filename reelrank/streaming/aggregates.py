@@ -1,19 +1,18 @@
 """Jobs that keep figures current as ratings stream in, against a fixed catalogue."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import has_plausible_time, has_stars, is_liked, rated_on
 from reelrank.functions.vectors import comparable
 from reelrank.operators import tastes
 from reelrank.operators.catalogue import genre_sets
-from reelrank.operators.merges import OPINION_PRECEDENCE, PAIR
-from reelrank.operators.ranking import greatest_per_key
+from reelrank.operators.merges import OPINION_PRECEDENCE, PAIR, latest_opinions
 from reelrank.operators.skew import join_lookup
+from reelrank.operators.upserts import WRITTEN_IN, KeyedTable
 from reelrank.plans.workspace import Workspace
 from reelrank.settings import DEFAULTS, Settings
 from reelrank.sources import filesystem
-from reelrank.sources.keyed_table import WRITTEN_IN, KeyedTable
 from reelrank.sources.store import Version
 from reelrank.sources.tables import Folders, stream_table
 from reelrank.streaming.runner import run_stream
@@ -32,13 +31,11 @@ def stream_latest_ratings(
     """
     work = Workspace(spark, input_dir, output_dir)
     table = KeyedTable(work.store, "latest_ratings", PAIR, OPINION_PRECEDENCE)
-    run_stream(
-        _ratings(work, settings).where(has_stars()),
-        work.store,
-        table.dataset,
-        lambda version, batch: table.upsert(version, greatest_per_key(batch, PAIR, OPINION_PRECEDENCE)),
-        settings.streams,
-    )
+
+    def apply(version: Version, batch: DataFrame) -> None:
+        table.upsert(version, latest_opinions(batch))
+
+    run_stream(_ratings(work, settings), work.store, table.dataset, apply, settings.streams)
     return table.read().drop(WRITTEN_IN)
 
 
@@ -47,14 +44,19 @@ def stream_popular_movies(
 ) -> DataFrame:
     """Keep the list of popular movies current, with their counts and mean ratings."""
     work = Workspace(spark, input_dir, output_dir)
-    figures = _ratings(work, settings).groupBy("movie_id").agg(
-        F.count("*").alias("n_ratings"),
-        F.count_if(is_liked(settings.liked_from)).alias("n_liked"),
-        F.avg("rating").alias("avg_rating"),
+    popular = (
+        _ratings(work, settings)
+        .groupBy("movie_id")
+        .agg(
+            F.count("*").alias("n_ratings"),
+            F.count_if(is_liked(settings.liked_from)).alias("n_liked"),
+            F.avg("rating").alias("avg_rating"),
+        )
+        # Counts only grow, so a movie that has entered the list never has to be taken out again.
+        .where(F.col("n_ratings") > settings.popular_above)
+        .join(work.table("movies"), "movie_id")
+        .select("movie_id", "title", "n_ratings", "n_liked", "avg_rating")
     )
-    # Counts only grow, so a movie that has entered the list never has to be taken out again.
-    popular = figures.where(F.col("n_ratings") > settings.popular_above).join(work.table("movies"), "movie_id")
-    popular = popular.select("movie_id", "title", "n_ratings", "n_liked", "avg_rating")
     return _keep_current(popular, KeyedTable(work.store, "popular_movies", ("movie_id",)), settings)
 
 
@@ -63,9 +65,11 @@ def stream_preferred_genres(
 ) -> DataFrame:
     """Keep each user's liked genres current, with how often and when they last liked each."""
     work = Workspace(spark, input_dir, output_dir)
-    likes = _per_genre(_ratings(work, settings).where(is_liked(settings.liked_from)), work)
-    figures = likes.groupBy("user_id", "genre").agg(
-        F.count("*").alias("n_liked"), F.max("epoch_seconds").alias("last_epoch_seconds")
+    figures = (
+        _with_genre_set(_ratings(work, settings).where(is_liked(settings.liked_from)), work)
+        .withColumn("genre", F.explode("genre_set"))
+        .groupBy("user_id", "genre")
+        .agg(F.count("*").alias("n_liked"), F.max("epoch_seconds").alias("last_epoch_seconds"))
     )
     return _keep_current(figures, KeyedTable(work.store, "liked_genres", ("user_id", "genre")), settings)
 
@@ -77,19 +81,22 @@ def stream_daily_genres(
     work = Workspace(spark, input_dir, output_dir)
     table = KeyedTable(work.store, "daily_genres", ("rated_on", "genre"))
     genres = genre_sets(work.table("movies"))
-    sums = F.sum("n_ratings").alias("n_ratings"), F.sum("stars").alias("stars")
+
+    def totals(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("n_ratings").alias("n_ratings"), F.sum("stars").alias("stars"))
 
     def apply(version: Version, batch: DataFrame) -> None:
-        per_movie = batch.groupBy(rated_on().alias("rated_on"), "movie_id")
-        added = version.write("added", per_movie.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("stars")))
-        added = join_lookup(added, genres, "movie_id").withColumn("genre", F.explode("genre_set"))
-        totals = added.groupBy(*table.keys).agg(*sums)
-        if (stored := table.read(only=totals)) is not None:
-            totals = totals.unionByName(stored.select(totals.columns)).groupBy(*table.keys).agg(*sums)
-        table.upsert(version, totals.withColumn("avg_rating", F.col("stars") / F.col("n_ratings")))
+        per_movie = version.write("added", totals(batch, "rated_on", "movie_id"))
+        per_genre = join_lookup(per_movie, genres, "movie_id").withColumn("genre", F.explode("genre_set"))
+        changed = totals(per_genre, *table.keys)
+        stored = table.read(only=changed)
+        if stored is not None:
+            changed = totals(changed.unionByName(stored.select(changed.columns)), *table.keys)
+        table.upsert(version, changed.withColumn("avg_rating", F.col("stars") / F.col("n_ratings")))
 
     ratings = _first_copies(_ratings(work, settings).where(has_stars() & has_plausible_time()))
-    run_stream(ratings, work.store, table.dataset, apply, settings.streams, mode="update")
+    dated = ratings.withColumns({"rated_on": rated_on(), "n_ratings": F.lit(1), "stars": F.col("rating")})
+    run_stream(dated, work.store, table.dataset, apply, settings.streams, mode="update")
     return table.read().select(*table.keys, "n_ratings", "avg_rating")
 
 
@@ -101,22 +108,25 @@ def stream_taste_profiles(
     One new rating changes all of its user's shares, so a batch rewrites the stored rows of its users whole.
     """
     work = Workspace(spark, input_dir, output_dir)
-    table, movies = KeyedTable(work.store, "genre_shares", ("user_id",)), work.table("movies")
+    table = KeyedTable(work.store, "genre_shares", ("user_id",))
+    movies = work.table("movies")
 
     def apply(version: Version, batch: DataFrame) -> None:
-        weights, stored = tastes.genre_weights(batch, movies), table.read(only=batch)
+        weights = tastes.genre_weights(batch, movies)
+        stored = table.read(only=batch)
         table.upsert(version, tastes.genre_shares(weights) if stored is None else tastes.add_weights(stored, weights))
 
+    def by_falling_share(entry: Column) -> Column:
+        return F.struct((-comparable(entry["value"])).alias("order"), entry.alias("entry"))
+
     run_stream(_ratings(work, settings).select(*PAIR), work.store, table.dataset, apply, settings.streams)
-    by_share = F.transform(
-        F.map_entries("shares"), lambda entry: F.struct((-comparable(entry["value"])).alias("order"), entry.alias("entry"))
-    )
-    return table.read().withColumn("top", F.array_min(by_share)["entry"]).select(
+    profiles = table.read().withColumn("top", F.array_min(F.transform(F.map_entries("shares"), by_falling_share)))
+    return profiles.select(
         "user_id",
         "n_ratings",
         F.size("shares").alias("n_genres"),
-        F.col("top.key").alias("top_genre"),
-        F.col("top.value").alias("top_share"),
+        F.col("top.entry.key").alias("top_genre"),
+        F.col("top.entry.value").alias("top_share"),
     )
 
 
@@ -125,28 +135,27 @@ def _ratings(work: Workspace, settings: Settings) -> DataFrame:
 
 
 def _first_copies(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row once: in the batch where it has been seen in no other batch yet.
+    """In update mode, each distinct row once: a row passes as long as all its copies came in the same batch.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregate reduces them before the shuffle.
+    In a stream, the current time is fixed per batch and kept in the checkpoint, so a replay sees the same.
     """
     copies = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
     seen = copies.agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
     return seen.where("is_first").drop("is_first")
 
 
-def _per_genre(ratings: DataFrame, work: Workspace) -> DataFrame:
-    """Each streamed rating once for every distinct genre of its movie.
+def _with_genre_set(ratings: DataFrame, work: Workspace) -> DataFrame:
+    """Join streamed ratings to their movie's distinct genres.
 
     Stateful streams run without adaptive execution, which would otherwise split a hot movie. So the catalogue
     is broadcast if its files are small, and if not, the join is salted by the partition a rating comes from.
     """
     genres = genre_sets(work.table("movies"))
     if filesystem.size_in_bytes(work.spark, *work.paths("movies")) <= MAX_BROADCAST_BYTES:
-        rated = ratings.join(F.broadcast(genres), "movie_id")
-    else:
-        copies = genres.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        rated = ratings.withColumn("salt", F.spark_partition_id() % SALTS).join(copies, ["movie_id", "salt"])
-    return rated.select(*ratings.columns, F.explode("genre_set").alias("genre"))
+        return ratings.join(F.broadcast(genres), "movie_id")
+    copies = genres.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return ratings.withColumn("salt", F.spark_partition_id() % SALTS).join(copies, ["movie_id", "salt"])
 
 
 def _keep_current(figures: DataFrame, table: KeyedTable, settings: Settings) -> DataFrame:

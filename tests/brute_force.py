@@ -83,6 +83,27 @@ def hybrid_list(cf_scores, profile, movie_vectors, genres, settings):
     return [(movie_id, cf_scores[movie_id], similar[movie_id], hybrid[movie_id]) for movie_id in picks]
 
 
+class Reasons:
+    def __init__(self, ratings, movies):
+        self.titles = {movie_id: title for movie_id, title, _ in movies if title is not None}
+        self.genres = {movie_id: set(pieces(genres)) for movie_id, _, genres in movies}
+        self.likes = defaultdict(dict)
+        for user_id, movie_id, rating in sorted(starred(ratings)):
+            if rating >= 4 and movie_id in self.titles:
+                self.likes[user_id][movie_id] = rating
+
+    def of(self, user_id, genres, offered_id=None):
+        matching = {
+            movie_id: rating
+            for movie_id, rating in self.likes[user_id].items()
+            if movie_id != offered_id and self.genres[movie_id].intersection(pieces(genres))
+        }
+        if not matching:
+            return "based on your general preferences"
+        titles = ", ".join(self.titles[movie_id] for movie_id in best(matching, 2))
+        return f"because you liked films such as {titles} in the same genre"
+
+
 def features(gender, age, occupation, commoner_gender):
     """A person's feature vector, or None if they can't be encoded."""
     if gender not in ("F", "M") or age is None or occupation not in range(21):

@@ -13,11 +13,15 @@ def test_job_matches_its_sql(spark, request, name, tables):
     assert_matches_sql(JOBS[name](spark, folder), folder, name)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["load_ratings", "genre_trends", "stream_daily_genres", "stream_load_ratings", "diversity_tradeoff", "explain_candidates"],
-)
-def test_result_ignores_time_zone_and_ansi_mode(spark, odd_dir, name):
-    settings = {"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.ansi.enabled": "false"}
+@pytest.mark.parametrize("name", SQL_FILES)
+def test_result_does_not_depend_on_the_session(spark, odd_dir, name):
+    """Without broadcasts, every join takes the path that it would take on large tables."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.sql.ansi.enabled": "false",
+    }
     with session_settings(spark, settings):
         assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, name)

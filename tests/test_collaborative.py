@@ -60,6 +60,33 @@ def test_hybrid_lists(case, lists):
     assert case.store.current("rating_model").number == 1
 
 
+def test_every_hybrid_pick_gets_its_reason(case):
+    result = tuples(case.run(collaborative.explain_hybrid))
+    reasons = brute_force.Reasons(case.rows("ratings"), case.rows("movies"))
+    genres = {movie_id: text for movie_id, _, text in case.rows("movies")}
+    expected = [
+        (*pick[:5], reasons.of(pick.user_id, genres[pick.movie_id], pick.movie_id))
+        for pick in case.run(collaborative.recommend_hybrid).collect()
+    ]
+    assert_same_rows(result, expected)
+
+
+def test_scored_candidates_are_the_catalogued_ones_by_falling_blend(case):
+    result = tuples(case.run(collaborative.score_hybrid_candidates))
+    users, movies = case.factors("rating_model")
+    vectors = case.vectors("movie_vectors", "movie_vectors", "movie_id", "vector")
+    profiles = brute_force.profiles(case.rows("ratings"), vectors)
+    genres = {movie_id: None if text is None else text.split("|") for movie_id, _, text in case.rows("movies")}
+    uncut = ListSettings(length=50, diversity_weight=0)
+    expected = []
+    for user_id in {user_id for _, user_id, _ in case.rows("known_user_requests")} & users.keys() & profiles.keys():
+        scores = brute_force.predictions(users[user_id], movies)
+        ranked = brute_force.hybrid_list(scores, profiles[user_id], vectors, dict.fromkeys(genres, []), uncut)
+        for rank, (movie_id, *figures) in enumerate(ranked, 1):
+            expected.append((user_id, rank, movie_id, genres[movie_id], *figures, rank <= 10))
+    assert_same_rows(result, expected)
+
+
 def test_everyone_gets_the_best_movies_they_have_not_rated(case):
     result = tuples(case.run(collaborative.recommend_unseen_for_all))
     users, movies = case.factors("full_rating_model")

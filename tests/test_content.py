@@ -1,6 +1,6 @@
 """Learned genre vectors, and the movie vectors, profiles and audiences that follow from them."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -79,25 +79,13 @@ def test_profiles_are_means_over_all_rating_rows(case):
 def test_audiences_and_their_reasons(case):
     result = tuples(case.run(content.recommend_new_movie))
     profiles, vectors = profiles_from_stored_genre_vectors(case), saved_genre_vectors(case)
-    titled = {movie_id: (title, {*pieces(genres)}) for movie_id, title, genres in case.rows("movies") if title is not None}
-    likes = defaultdict(dict)
-    for user_id, movie_id, rating in sorted(brute_force.starred(case.rows("ratings"))):
-        if rating >= 4 and movie_id in titled:
-            likes[user_id][movie_id] = rating
-
-    def reason(user_id, genres):
-        matching = {key: stars for key, stars in likes[user_id].items() if titled[key][1].intersection(pieces(genres))}
-        if not matching:
-            return "based on your general preferences"
-        titles = ", ".join(titled[movie_id][0] for movie_id in brute_force.best(matching, 2))
-        return f"because you liked films such as {titles} in the same genre"
-
+    reasons = brute_force.Reasons(case.rows("ratings"), case.rows("movies"))
     expected = []
     for request_id, _, genres, _ in case.rows("new_movie_requests"):
         vector = mean_vector(genres, vectors)
         scores = {user_id: brute_force.cosine(vector, profile) for user_id, profile in profiles.items()}
         for rank, user_id in enumerate([] if genres is None else brute_force.best(scores, 10, decimals=9), 1):
-            expected.append((request_id, rank, user_id, scores[user_id], reason(user_id, genres)))
+            expected.append((request_id, rank, user_id, scores[user_id], reasons.of(user_id, genres)))
     assert_same_rows(result, expected)
 
 

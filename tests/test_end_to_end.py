@@ -2,12 +2,23 @@
 
 import pytest
 
-from reelrank import cli
+from reelrank import Recommender, cli
+from reelrank.plans.collaborative import recommend_hybrid
+from reelrank.plans.content import recommend_new_movie
+from reelrank.plans.demographics import recommend_cold_start
 from reelrank.plans.end_to_end import run_recommender
 from reelrank.settings import DEFAULTS, FactorSettings, ListSettings, Settings
 from reelrank.sources.store import Store
 from tests.odd_tables import NOON, ODD_TABLES
-from tests.support import Stopped, assert_matches_sql, read_input, stopping_before, tuples, write_inputs
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    read_input,
+    stopping_before,
+    tuples,
+    write_inputs,
+)
 
 QUICK = Settings(factors=FactorSettings(rank=4, iterations=3), popular_above=5)
 REQUESTS = ("known_user_requests", "new_user_requests", "new_movie_requests")
@@ -43,7 +54,8 @@ def test_a_stopped_run_on_text_files_resumes_and_later_does_only_new_work(spark,
     stages, store = completed(tmp_path), Store(spark, output_dir)
     assert len(stages) == len(set(stages))
     assert {"segmentation", "genre_vectors", "rating_model"} <= set(stages)
-    assert {column: store.read(*table).count() for column, table in COUNTED.items()} == {key: summary[key] for key in COUNTED}
+    for column, table in COUNTED.items():
+        assert store.read(*table).count() == summary[column]
     assert summary.rmse == store.read("rating_model_errors").first().rmse
     loaded = store.current("loaded").path
     assert_matches_sql(store.read("rating_facts"), loaded, "build_rating_facts")
@@ -70,6 +82,18 @@ def test_requests_without_any_deliveries_get_no_answers(spark, empty_dir, tmp_pa
     assert tuples(run_recommender(spark, [requests, empty_dir])) == [(*[0] * 7, None, 0, 0, 0)]
 
 
+def test_requests_given_by_hand_get_the_answers_of_a_table(odd):
+    recommender = Recommender(odd.spark, odd.folder, odd.store.root)
+    pairs = [
+        (recommender.for_known_users([1]), odd.run(recommend_hybrid).where("request_id = 0")),
+        (recommender.for_new_users([(25, "M", 12)]), odd.run(recommend_cold_start).where("request_id = 0")),
+        (recommender.for_new_movies(["Action|Sci-Fi|Thriller"]), odd.run(recommend_new_movie).where("request_id = 50")),
+    ]
+    for by_hand, from_table in pairs:
+        assert not by_hand.isEmpty()
+        assert_same_rows(tuples(by_hand.drop("request_id")), tuples(from_table.drop("request_id")))
+
+
 def test_command_line_runs_a_job_with_settings_and_stores_its_result(spark, odd_dir, output_dir, capsys):
     cli.main(["diversify_candidates", "--input", odd_dir, "--output", output_dir, "--set", "lists.length=2"])
     stored = spark.read.parquet(capsys.readouterr().out.strip())
@@ -82,7 +106,9 @@ def test_overrides_reach_nested_settings():
     assert cli.with_overrides(DEFAULTS, overrides) == expected
 
 
-@pytest.mark.parametrize("override", ["lists.length=0", "lists.blend_weight=2", "lists.size=3", "lists=3", "liked_from=x"])
+@pytest.mark.parametrize(
+    "override", ["lists.length=0", "lists.blend_weight=2", "lists.size=3", "lists=3", "liked_from=x"]
+)
 def test_bad_overrides_are_refused_before_any_work(override, capsys):
     with pytest.raises(SystemExit):
         cli.main(["rerank_hybrid", "--input", "nowhere", "--set", override])

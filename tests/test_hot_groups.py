@@ -59,7 +59,8 @@ def test_folded_in_factors_are_the_constrained_minimum(spark, movies_per_shard,
     ratings = [(int(user), int(movie), int(stars)) for user, movie, stars in random.integers(1, (9, 40, 6), (80, 3))]
     ratings += [(2**40, 5, stars) for stars in (1, 5, 5, None)] + [(20, 0, 3), (21, 99, 5), (22, 1, None), (23, 1, -1)]
     movie_factors = local_table(spark, list(enumerate(factors.tolist())), "movie_id bigint, factors array<double>")
-    rows = fold_in(local_table(spark, ratings, RATINGS_SCHEMA), movie_factors, regularisation, movies_per_shard).collect()
+    table = local_table(spark, ratings, RATINGS_SCHEMA)
+    rows = fold_in(table, movie_factors, regularisation, movies_per_shard).collect()
 
     usable = [row for row in ratings if row[1] < 40 and row[2] is not None]
     assert sorted(row.user_id for row in rows) == sorted({row[0] for row in usable})
@@ -85,7 +86,8 @@ def test_match_counts_do_not_depend_on_shards(spark, odd_dir):
     ratings, movies = read_tables(spark, odd_dir, "ratings", "movies")
     offers = ratings.select("user_id", "movie_id").distinct().join(movies, "movie_id")
     likes = quotable_likes(ratings, movies, offers, liked_from=4)
-    assert_same_rows(tuples(with_match_counts(offers, likes, sets_per_shard=2)), tuples(with_match_counts(offers, likes)))
+    sharded = with_match_counts(offers, likes, sets_per_shard=2)
+    assert_same_rows(tuples(sharded), tuples(with_match_counts(offers, likes)))
 
 
 @pytest.mark.parametrize("job", [content.content_recommendations, content.popular_in_preferred_genres])

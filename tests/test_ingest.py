@@ -96,11 +96,17 @@ def test_text_files_are_loaded_whatever_their_line_ends(spark, tmp_path, output_
 
 @pytest.mark.parametrize(
     "encoding, title",
-    [("UTF-8", '"Échos", 映画: Two '), ("ISO-8859-1", '"Échos", ñ: Two '), ("cp1252", "“Œuvre” – €5"), ("koi8-r", "Эхо")],
+    [
+        ("UTF-8", '"Échos", 映画: Two '),
+        ("ISO-8859-1", '"Échos", ñ: Two '),
+        ("cp1252", "“Œuvre” – €5"),
+        ("koi8-r", "Эхо"),
+    ],
 )
 def test_titles_survive_in_any_supported_encoding(spark, tmp_path, encoding, title):
     (tmp_path / "movies.dat").write_text(f"1::{title}::Drama|War\n", encoding=encoding)
-    assert tuples(ingest.load_movies(spark, tmp_path, settings=Settings(encoding=encoding))) == [(1, title, "Drama|War")]
+    loaded = ingest.load_movies(spark, tmp_path, settings=Settings(encoding=encoding))
+    assert tuples(loaded) == [(1, title, "Drama|War")]
 
 
 def test_bytes_that_are_not_utf_8_do_not_fail_the_load(spark, tmp_path):

@@ -36,7 +36,8 @@ def dense_tables(spark, queries, items):
 def sparse_tables(spark, queries, items):
     def table(name, ids, matrix):
         maps = [[(f"key {axis}", row[axis]) for axis in np.flatnonzero(row)] for row in matrix]
-        return spark.createDataFrame(pa.table({name: ids, "vector": pa.array(maps, pa.map_(pa.string(), pa.float64()))}))
+        vectors = pa.array(maps, pa.map_(pa.string(), pa.float64()))
+        return spark.createDataFrame(pa.table({name: ids, "vector": vectors}))
 
     return table("query_id", np.arange(len(queries)), queries), table("item_id", item_id(np.arange(len(items))), items)
 

@@ -30,7 +30,8 @@ def nearest(points, centroids):
 
 def assert_converged(points, centroids):
     segments, distances = nearest(points, centroids)
-    around_means = sum(points[segments == segment].var(axis=0).sum() * (segments == segment).sum() for segment in {*segments})
+    groups = [points[segments == segment] for segment in set(segments)]
+    around_means = sum(group.var(axis=0).sum() * len(group) for group in groups)
     assert around_means >= 0.95 * distances.sum() - 1e-9
 
 
@@ -104,6 +105,27 @@ def test_new_users_get_their_segments_best_rated_movies(case, min_ratings):
     assert_same_rows(result, expected)
 
 
+def test_new_users_are_placed_by_the_saved_centroids(case):
+    result = tuples(case.run(demographics.segment_new_users))
+    model = Segmentation.load(case.store.current("segmentation"))
+    expected = []
+    for request_id, age, gender, occupation, _ in set(case.rows("new_user_requests")):
+        point = brute_force.features(gender, age, occupation, model.encoding.commoner_gender)
+        if point is not None:
+            expected.append((request_id, *(figure.item() for figure in nearest(point[None], model.centroids))))
+    assert_same_rows(result, expected)
+
+
+def test_movie_means_per_segment(case):
+    result = tuples(case.run(demographics.segment_movie_means))
+    segment_of = {row.user_id: row.segment for row in case.run(demographics.segment_users).collect()}
+    catalogued, stars = {row[0] for row in case.rows("movies")}, defaultdict(list)
+    for user_id, movie_id, rating in brute_force.starred(case.rows("ratings")):
+        if user_id in segment_of and movie_id in catalogued:
+            stars[segment_of[user_id], movie_id].append(rating)
+    assert_same_rows(result, [(*key, len(given), sum(given) / len(given)) for key, given in stars.items()])
+
+
 def test_refinement_starts_from_the_given_centroids(spark, tmp_path):
     users = [(1, "F", 25, 0, None), (2, "F", 35, 0, None), (3, "F", 25, 1, None), (4, "F", 35, 1, None)]
     folder = write_inputs(tmp_path, users=users)

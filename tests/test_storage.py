@@ -8,9 +8,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.operators.upserts import KeyedTable
 from reelrank.plans import evaluation, warehouse
 from reelrank.plans.workspace import Workspace
-from reelrank.sources.keyed_table import KeyedTable
 from reelrank.sources.scratch import local_table, materialize, scratch_scope, shared_folder
 from reelrank.sources.store import Store
 from tests.odd_tables import MOVIES, RATINGS, USERS
@@ -32,7 +32,8 @@ def test_an_unfinished_version_is_never_seen(spark, output_dir):
         version.write("numbers", spark.range(300))
     assert store.read("numbers").count() == 300
     assert store.read_appended("numbers", "numbers").count() == 301
-    assert [(version.number, version.notes) for version in store.history("numbers")] == [(3, {"remark": "héllo"}), (1, {})]
+    history = [(version.number, version.notes) for version in store.history("numbers")]
+    assert history == [(3, {"remark": "héllo"}), (1, {})]
 
 
 def test_keyed_table_compacts_changes_without_rewriting_a_large_base(spark, output_dir):
@@ -68,7 +69,8 @@ def test_a_rerun_on_changed_input_replaces_the_result(spark, tmp_path, output_di
     folder = write_inputs(tmp_path / "input", users=USERS, movies=MOVIES)
     for ratings in (RATINGS[:10], RATINGS[10:]):
         write_inputs(folder, ratings=ratings)
-        assert_matches_sql(warehouse.build_rating_facts(spark, folder, output_dir=output_dir), folder, "build_rating_facts")
+        facts = warehouse.build_rating_facts(spark, folder, output_dir=output_dir)
+        assert_matches_sql(facts, folder, "build_rating_facts")
 
 
 def test_the_sides_of_the_split_lie_in_separate_folders(odd):

@@ -128,7 +128,8 @@ def test_model_error_per_file(spark, small_dir, tmp_path, output_dir):
             files[file_name].append(tuple(map(int, match.groups())))
     expected = []
     for file_name, rows in files.items():
-        scored = [(stars, users[user] @ movies[movie]) for user, movie, stars in rows if user in users and movie in movies]
+        known = [row for row in rows if row[0] in users and row[1] in movies]
+        scored = [(stars, users[user_id] @ movies[movie_id]) for user_id, movie_id, stars in known]
         baseline = brute_force.root_mean_square(mean - stars for stars, _ in scored)
         error = brute_force.root_mean_square(prediction - stars for stars, prediction in scored)
         expected.append((file_name, len(rows), len(scored), baseline, error))
