@@ -38,6 +38,8 @@ def true_columns(mask: np.ndarray) -> pa.Array:
 
 def dot_products(queries: pa.Array, items: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """The queries-by-items matrix in chunks of rows, each with the number of its first row."""
+    if len(queries) == 0 or len(items) == 0:
+        return
     step = max(1, SCORES_PER_CHUNK // len(items))
     slabs = [None]
     if pa.types.is_map(queries.type):

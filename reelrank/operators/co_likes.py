@@ -10,9 +10,11 @@ become bits of a mask per movie, so their part of any count is the number of bit
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +28,12 @@ from reelrank.operators.tiles import Ranking
 from reelrank.sources.scratch import local_table, materialize
 
 _PAIR_COLUMNS = ("movie_id", "n_fans", "other_movie_id", "n_other_fans")
+_COUNT_COLUMNS = (*_PAIR_COLUMNS, "n_counted", "n_masked")
 
 
 @dataclass(frozen=True)
 class CoLikeSizes:
-    """How the work is cut. No value changes the result."""
+    """How the work is cut. No value changes the result. A mask is a bigint, so it has room for 63 users."""
 
     pairs_per_tile: int = 2_000_000
     likes_per_array: int = 50_000
@@ -46,14 +49,19 @@ def most_co_liked(likes: DataFrame, k: int, sizes: CoLikeSizes = CoLikeSizes())
     likes = materialize(likes)
     activity = materialize(likes.groupBy("user_id").agg(F.count("*").alias("n_likes")))
     busiest = activity.where(F.col("n_likes") > sizes.masked_above).orderBy(F.desc("n_likes"), "user_id")
-    bits = [(row.user_id, 1 << place) for place, row in enumerate(busiest.take(sizes.max_masked_users))]
+    bits = [(user.user_id, 1 << place) for place, user in enumerate(busiest.take(sizes.max_masked_users))]
     masked = F.broadcast(local_table(likes.sparkSession, bits, "user_id bigint, bit bigint"))
-    movies = likes.join(masked, "user_id", "left").groupBy("movie_id")
-    movies = materialize(movies.agg(F.count("*").alias("n_fans"), F.zeroifnull(F.bit_or("bit")).alias("mask")))
+    movies = materialize(
+        likes.join(masked, "user_id", "left")
+        .groupBy("movie_id")
+        .agg(F.count("*").alias("n_fans"), F.zeroifnull(F.bit_or("bit")).alias("mask"))
+    )
 
-    others_likes, others = (table.join(masked, "user_id", "left_anti") for table in (likes, activity))
-    pairs = _best_counted_pairs(others_likes, others, movies, k, sizes)
+    pairs = _best_counted_pairs(
+        likes.join(masked, "user_id", "left_anti"), activity.join(masked, "user_id", "left_anti"), movies, k, sizes
+    )
     if bits:
+        # Where both find a pair, the counted one has the full number.
         pairs = pairs.unionByName(_best_masked_pairs(movies, len(bits), k))
         pairs = pairs.groupBy(*_PAIR_COLUMNS).agg(F.max("n_both").alias("n_both"))
     similarity = F.col("n_both") / F.sqrt(F.col("n_fans").cast("double") * F.col("n_other_fans"))
@@ -65,62 +73,83 @@ def most_co_liked(likes: DataFrame, k: int, sizes: CoLikeSizes = CoLikeSizes())
 def _best_counted_pairs(
     likes: DataFrame, activity: DataFrame, movies: DataFrame, k: int, sizes: CoLikeSizes
 ) -> DataFrame:
-    """At least each movie's best ``k`` among the pairs with a common fan in ``likes``, with full counts."""
+    """At least each movie's best ``k`` among the pairs with a common fan in ``likes``, with full counts.
+
+    Tiles form a grid: a movie's row owns it, and its column takes it as a partner. There is more than one
+    column only if someone's likes wouldn't fit an array.
+    """
     size = F.col("n_likes").cast("double")
-    n_likes, n_pairs, most_likes = (
-        figure or 1 for figure in activity.agg(F.sum(size), F.sum(size * size), F.max(size)).first()
-    )
-    n_columns = math.ceil(most_likes / sizes.likes_per_array)
+    figures = activity.agg(F.sum(size), F.sum(size * size), F.max(size)).first()
+    n_likes, n_pairs, most_likes = (figure or 1 for figure in figures)
     n_tasks = task_count(likes.sparkSession, n_pairs, sizes.pairs_per_tile / 8, sizes.pairs_per_tile)
+    n_columns = math.ceil(most_likes / sizes.likes_per_array)
     n_rows = math.ceil(max(n_tasks, n_pairs / sizes.pairs_per_tile) / n_columns)
 
-    entries = join_lookup(likes, movies, "movie_id")
-    entries = entries.withColumn("n_shards", shard_count(F.col("n_fans"), n_likes / n_rows))
-    movie = F.struct("movie_id", "n_fans", "mask", (F.col("n_shards") > 1).alias("is_split"))
+    n_shards = shard_count(F.col("n_fans"), n_likes / n_rows)
+    entries = join_lookup(likes, movies.withColumn("n_shards", n_shards), "movie_id")
 
-    def gathered(block: Column, name: str) -> DataFrame:
-        return entries.groupBy("user_id", block).agg(F.collect_list(movie).alias(name))
+    def as_arrays(side: str, block: Column, *fields: str) -> DataFrame:
+        lists = entries.groupBy("user_id", block).agg(F.collect_list(F.struct(*fields)).alias("movies"))
+        return lists.withColumns({f"{side}_{field}": F.col("movies")[field] for field in fields}).drop("movies")
 
-    owned = gathered(shard_of(F.struct("movie_id", shard_of("user_id")), F.lit(n_rows)).alias("row"), "owned")
-    partners = gathered(shard_of("movie_id", F.lit(n_columns)).alias("column"), "partners")
+    row = shard_of(F.struct("movie_id", shard_of("user_id")), F.lit(n_rows)).alias("row")
+    column = shard_of("movie_id", F.lit(n_columns)).alias("column")
+    owned = as_arrays("owned", row, "movie_id", "n_fans", "mask", "n_shards")
+    partners = as_arrays("partner", column, "movie_id", "n_fans", "mask")
     tile = F.col("row").cast("bigint") * n_columns + F.col("column")
-    tiles = join_lookup(owned, partners, "user_id").select(tile.alias("tile"), "owned", "partners")
+    tiles = join_lookup(owned, partners, "user_id").withColumn("tile", tile).drop("user_id", "row", "column")
     counts = deal_out(tiles, "tile", n_tasks).applyInArrow(
-        lambda table: _count_in_tile(table, k),
-        ", ".join(f"{name} bigint" for name in (*_PAIR_COLUMNS, "n_counted", "n_masked")),
+        lambda table: _count_in_tile(table, k), ", ".join(f"{name} bigint" for name in _COUNT_COLUMNS)
     )
     return counts.groupBy(*_PAIR_COLUMNS).agg((F.sum("n_counted") + F.max("n_masked")).alias("n_both"))
 
 
+class _Side(NamedTuple):
+    """The distinct movies on one side of a tile, by ascending id, and each user's likes as numbers among them."""
+
+    movies: dict[str, np.ndarray]
+    likes: np.ndarray
+    n_likes: np.ndarray
+
+    @classmethod
+    def of(cls, tile: pa.Table, prefix: str) -> "_Side":
+        lists = {name.removeprefix(prefix): tile[name] for name in tile.column_names if name.startswith(prefix)}
+        flat = {field: pc.list_flatten(values).to_numpy() for field, values in lists.items()}
+        ids = np.sort(pc.unique(flat["movie_id"]).to_numpy())
+        likes = pc.index_in(flat["movie_id"], pa.array(ids)).to_numpy().astype(np.int64)
+        one_like_each = np.empty(len(ids), int)
+        one_like_each[likes] = np.arange(len(likes))
+        movies = {field: values[one_like_each] for field, values in flat.items()}
+        return cls(movies, likes, pc.list_value_length(lists["movie_id"]).to_numpy())
+
+
+def _common_fans(owned: _Side, partners: _Side) -> tuple[np.ndarray, ...]:
+    """The tile's matrix of counts as (row, column, count), sorted, without zeros."""
+    # Each owned like meets its user's run of partners. Lay those runs end to end.
+    widths = np.repeat(partners.n_likes, owned.n_likes)
+    run_ends = np.repeat(partners.n_likes.cumsum(), owned.n_likes)
+    places = np.arange(widths.sum()) + np.repeat(run_ends - widths.cumsum(), widths)
+    n_columns = len(partners.movies["movie_id"])
+    cells, counts = np.unique(np.repeat(owned.likes * n_columns, widths) + partners.likes[places], return_counts=True)
+    return *np.divmod(cells, n_columns), counts
+
+
 def _count_in_tile(tile: pa.Table, k: int) -> pa.Table:
-    """Count common fans. Keep the best pairs of whole movies, and all partial counts of split ones."""
-    movies, owned, owned_offsets = _numbered_movies(tile["owned"].combine_chunks())
-    others, partners, partner_offsets = _numbered_movies(tile["partners"].combine_chunks())
-    user = np.repeat(np.arange(len(tile)), np.diff(owned_offsets))
-    widths = np.diff(partner_offsets)[user]
-    places = np.arange(widths.sum()) + np.repeat(partner_offsets[user] - widths.cumsum() + widths, widths)
-    n_others = len(others["movie_id"])
-    cells, n_counted = np.unique(np.repeat(owned * n_others, widths) + partners[places], return_counts=True)
-    row, column = np.divmod(cells, n_others)
-
-    n_masked = np.bitwise_count(movies["mask"][row] & others["mask"][column]).astype(np.int64)
-    similarity = (n_counted + n_masked) / np.sqrt(movies["n_fans"][row] * others["n_fans"][column].astype(float))
+    """The best pairs of the movies that this tile counts alone, and all partial counts of the others."""
+    owned, partners = _Side.of(tile, "owned_"), _Side.of(tile, "partner_")
+    rows, columns, n_counted = _common_fans(owned, partners)
+    movie = {field: values[rows] for field, values in owned.movies.items()}
+    other = {field: values[columns] for field, values in partners.movies.items()}
+    n_masked = np.bitwise_count(movie["mask"] & other["mask"]).astype(np.int64)
+    similarity = (n_counted + n_masked) / np.sqrt(movie["n_fans"] * other["n_fans"].astype(float))
+
+    # One integer key sorts by row and then by falling similarity. Ties stay in the order of the partners' ids.
     scale = 10**SCORE_DECIMALS
-    order = np.argsort(row * (2 * scale) - np.rint(similarity * scale).astype(np.int64), kind="stable")
-    order = order[(movies["movie_id"][row] != others["movie_id"][column])[order]]
-    kept = order[(ranks_within(row[order]) <= k) | movies["is_split"][row[order]]]
-    row, column = row[kept], column[kept]
-    columns = movies["movie_id"][row], movies["n_fans"][row], others["movie_id"][column], others["n_fans"][column]
-    return pa.table([*columns, n_counted[kept], n_masked[kept]], names=[*_PAIR_COLUMNS, "n_counted", "n_masked"])
-
-
-def _numbered_movies(lists: pa.ListArray) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
-    """The distinct movies by ascending id, each list element's number among them, and the lists' offsets."""
-    elements = lists.flatten()
-    _, firsts, numbers = np.unique(elements.field("movie_id").to_numpy(), return_index=True, return_inverse=True)
-    movies = {field.name: elements.field(field.name).to_numpy(zero_copy_only=False)[firsts] for field in elements.type}
-    offsets = lists.offsets.to_numpy().astype(np.int64)
-    return movies, numbers, offsets - offsets[0]
+    order = np.argsort(rows * (2 * scale) - np.rint(similarity * scale).astype(np.int64), kind="stable")
+    order = order[(movie["movie_id"] != other["movie_id"])[order]]
+    kept = order[(ranks_within(rows[order]) <= k) | (movie["n_shards"][order] > 1)]
+    figures = movie["movie_id"], movie["n_fans"], other["movie_id"], other["n_fans"], n_counted, n_masked
+    return pa.table([values[kept] for values in figures], names=_COUNT_COLUMNS)
 
 
 def _best_masked_pairs(movies: DataFrame, n_bits: int, k: int) -> DataFrame:

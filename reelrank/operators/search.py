@@ -17,7 +17,7 @@ from reelrank.functions.matrices import nearest_rows, spread_centres, to_matrix,
 from reelrank.functions.vectors import constant, dot
 from reelrank.operators.cells import MAX_CELLS, Index, LengthBands, Vectors
 from reelrank.operators.skew import join_lookup
-from reelrank.operators.tiles import Ranking, Routed, score_in_tiles
+from reelrank.operators.tiles import Ranking, Routed, merge_matches, score_in_tiles
 from reelrank.sources.scratch import materialize
 
 MIN_CELLS = 8
@@ -32,12 +32,14 @@ class SearchSizes:
     """How the work is cut. No value changes an exact result.
 
     A task takes at most ``tile_rows`` of either side. A cell is worth having from ``cell_rows`` items, and up
-    to ``direct_pairs`` it is quicker to score all pairs than to build cells.
+    to ``direct_pairs`` it is quicker to score all pairs than to build cells. So it is if the bounds leave more
+    than a share of ``most_pairs_left``, because queries are copied less often to one large cell than to many.
     """
 
     tile_rows: int = 32_768
     cell_rows: int = 4096
     direct_pairs: int = 2**30
+    most_pairs_left: float = 0.75
 
 
 def best_matches(
@@ -77,10 +79,14 @@ def _search(
     excluded: DataFrame | None = None,
     tolerance: float = 0.0,
 ) -> DataFrame:
+    def in_one_cell() -> DataFrame:
+        return score_in_tiles(queries.in_first_cell(), items.in_first_cell(), ranking, sizes.tile_rows, excluded)
+
+    n_pairs = queries.count * items.count
     # Placing the items can cost as much as one query per cell, so few queries get few cells.
     n_cells = min(MAX_CELLS, items.count // sizes.cell_rows, queries.count // 4)
-    if n_cells < MIN_CELLS or queries.count * items.count <= sizes.direct_pairs:
-        return score_in_tiles(queries.in_first_cell(), items.in_first_cell(), ranking, sizes.tile_rows, excluded)
+    if n_cells < MIN_CELLS or n_pairs <= sizes.direct_pairs:
+        return in_one_cell()
 
     excluded = None if excluded is None else materialize(excluded)
     cells, placed = index.build(items, n_cells)
@@ -92,8 +98,10 @@ def _search(
     waiting = waiting.fillna({"floor": -math.inf})
     reachable = cells.able_to_reach(F.col("floor") + (tolerance - ranking.margin))
     second_visits = Routed.to_cells(waiting, F.array_except(reachable, "cells"))
+    if second_visits.pairs_with(placed) > sizes.most_pairs_left * n_pairs:
+        return in_one_cell()
     found_later = score_in_tiles(second_visits, placed, ranking, sizes.tile_rows, excluded)
-    return ranking.cut(found.unionByName(found_later))
+    return merge_matches(found.unionByName(found_later), ranking)
 
 
 def likely_best_matches(

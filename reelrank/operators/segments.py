@@ -6,6 +6,7 @@ by their number of users. The users are read once, however many iterations follo
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -13,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.concurrency import concurrently
 from reelrank.functions.demographics import GENDERS, OCCUPATIONS, is_encodable
 from reelrank.functions.vectors import comparable, constant, per_axis
 from reelrank.operators.skew import shard_count
@@ -22,7 +24,7 @@ from reelrank.sources.store import Version
 
 Centroids = Sequence[Sequence[float]]
 
-SEEDING_POINTS = 4000
+SEEDING_POINTS = 2000
 MAX_SEEDING_STEPS = 16
 
 # For each combination of gender index and occupation: one indicator per value, but for the last of each.
@@ -109,23 +111,29 @@ def fit_encoding(groups: DataFrame, age_scale: float = 1.0) -> Encoding:
 
 
 def fit_segmentation(groups: DataFrame, encoding: Encoding, settings: SegmentSettings) -> Segmentation:
-    """k-means segments, numbered by ascending age. There are fewer only if the groups run out."""
+    """k-means segments, numbered by ascending age. There are fewer only if the groups run out.
+
+    With ages in a few bands, a single run often ends in a poor local optimum, so the best of several is taken.
+    """
     n_groups, n_users = groups.agg(F.count("*"), F.sum("n_users")).first()
     encoded = encoding.apply(groups)
     if n_groups <= settings.count:
         return Segmentation(encoding, sorted(group.features for group in encoded.collect()))
     # MLlib's seeding ignores weights and would favour rare, mistyped ages. So large groups enter in pieces.
     n_pieces = shard_count(F.col("n_users"), max(1, n_users / SEEDING_POINTS))
-    pieces = encoded.withColumn("weight", F.explode(F.array_repeat(F.col("n_users") / n_pieces, n_pieces)))
-    model = KMeans(
-        k=settings.count,
-        maxIter=settings.iterations,
-        seed=settings.seed,
-        weightCol="weight",
+    weights = F.explode(F.array_repeat(F.col("n_users") / n_pieces, n_pieces))
+    points = encoded.select(array_to_vector("features").alias("features"), weights.alias("weight"))
+
+    def run(seed: int) -> tuple[float, Centroids]:
         # One wildly wrong age can use up a whole seeding step, and MLlib fails with too few seeds.
-        initSteps=min(settings.count + 2, MAX_SEEDING_STEPS),
-    ).fit(pieces.select(array_to_vector("features").alias("features"), "weight"))
-    return Segmentation(encoding, sorted(centre.tolist() for centre in model.clusterCenters()))
+        seeding_steps = min(settings.count + 1, MAX_SEEDING_STEPS)
+        means = KMeans(k=settings.count, maxIter=settings.iterations, initSteps=seeding_steps, weightCol="weight")
+        model = means.setSeed(seed).fit(points)
+        return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
+
+    runs = (partial(run, settings.seed + number) for number in range(settings.runs))
+    _, centroids = min(concurrently(groups.sparkSession, *runs))
+    return Segmentation(encoding, centroids)
 
 
 def refine(groups: DataFrame, start: Segmentation, iterations: int) -> Segmentation:

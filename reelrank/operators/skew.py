@@ -96,7 +96,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, work: float, least_per_task: float, most_per_task: float) -> int:
     """How many tasks share work that is heavy for its bytes: whole waves over the cores, if there is enough."""
     cores = spark.sparkContext.defaultParallelism
-    waves = min(math.ceil(work / most_per_task / cores), MAX_WAVES)
+    waves = min(math.ceil(work / most_per_task / cores), max(MAX_WAVES, shuffle_partitions(spark) // cores))
     return max(1, min(waves * cores, math.ceil(work / least_per_task)))
 
 

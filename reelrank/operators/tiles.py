@@ -6,14 +6,16 @@ a tile emits ``k`` rows per query instead of one per pair.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from reelrank.functions.matrices import dot_products, kth_largest_or_less, ranks_within
 from reelrank.operators.ranking import top_k
@@ -22,6 +24,7 @@ from reelrank.sources.scratch import local_table, materialize
 
 # Fewer pairs than the first number don't pay for a task; more than the second are worth another wave.
 PAIRS_PER_TASK = (2**19, 2**28)
+MAX_COPIES_IN_PLACE = 8
 
 
 @dataclass(frozen=True)
@@ -41,12 +44,6 @@ class Ranking:
         """How far apart two scores can be and still tie."""
         return 0.0 if self.decimals is None else 2 * 10.0**-self.decimals
 
-    def cut(self, matches: DataFrame) -> DataFrame:
-        """Rank matches that came from several tiles."""
-        score = F.col("score") if self.decimals is None else F.round("score", self.decimals)
-        order = [score.desc()] if self.with_ties else [score.desc(), "item_id"]
-        return top_k(matches.drop("rank"), ["query_id"], order, self.k, self.with_ties)
-
 
 @dataclass(frozen=True)
 class Routed:
@@ -64,6 +61,18 @@ class Routed:
         """Work the cells out once and store them, so that the counts hold for every later read."""
         return cls.counted(materialize(rows.withColumn("cells", cells)))
 
+    def pairs_with(self, other: "Routed") -> int:
+        return sum(size * other.sizes.get(cell, 0) for cell, size in self.sizes.items())
+
+
+class _Grid(NamedTuple):
+    """The tiles of one cell, numbered on from those of the cells before."""
+
+    cell: int
+    first_tile: int
+    n_shards: int
+    n_slices: int
+
 
 def score_in_tiles(
     queries: Routed, items: Routed, ranking: Ranking, tile_rows: int, excluded: DataFrame | None = None
@@ -74,27 +83,38 @@ def score_in_tiles(
     below a query's ``floor`` if it has that column.
     """
     spark = queries.rows.sparkSession
-    n_pairs = sum(size * items.sizes.get(cell, 0) for cell, size in queries.sizes.items())
+    n_pairs = queries.pairs_with(items)
     n_tasks = task_count(spark, n_pairs, *PAIRS_PER_TASK)
     grids = _plan_grids(queries.sizes, items.sizes, tile_rows, n_pairs / n_tasks)
     layout = F.broadcast(local_table(spark, grids, "cell int, first_tile bigint, n_shards int, n_slices int"))
+    own_shard, own_slice = shard_of("query_id"), shard_of("item_id", "n_slices")
 
     def in_cells(rows: DataFrame) -> DataFrame:
         return rows.withColumn("cell", F.explode("cells")).join(layout, "cell")
 
+    def ready_to_copy(rows: DataFrame, id_column: str, n_copies: Iterable[int]) -> DataFrame:
+        """A small side may lie in one file. If it is copied to very many tiles, all tasks share that work."""
+        is_much_copied = max(n_copies, default=0) > MAX_COPIES_IN_PLACE
+        return in_cells(rows.repartition(n_tasks, id_column) if is_much_copied else rows)
+
     def by_tile(rows: DataFrame, *columns: str) -> GroupedData:
         tile = F.col("first_tile") + F.col("shard").cast("bigint") * F.col("n_slices") + F.col("slice")
         return deal_out(rows.select(tile.alias("tile"), *columns), "tile", n_tasks)
 
-    shard, item_slice = shard_of("query_id"), shard_of("item_id", "n_slices")
-    floor = F.col("floor") if "floor" in queries.rows.columns else F.lit(-math.inf)
-    asked = in_cells(queries.rows).withColumns({"shard": shard, "floor": floor})
-    asked = asked.withColumn("slice", every_shard("n_slices")).withColumn("item_id", F.lit(None).cast("bigint"))
-    offered = in_cells(items.rows).withColumn("slice", item_slice).withColumn("shard", every_shard())
+    offered = ready_to_copy(items.rows, "item_id", (grid.n_shards for grid in grids))
+    offered = offered.withColumn("slice", own_slice).withColumn("shard", every_shard())
+    asked = ready_to_copy(queries.rows, "query_id", (grid.n_slices for grid in grids))
+    asked = asked.withColumn("shard", own_shard).withColumn("slice", every_shard("n_slices"))
+    asked = asked.withColumn("item_id", F.lit(None).cast("bigint"))
+    if "floor" not in asked.columns:
+        asked = asked.withColumn("floor", F.lit(-math.inf))
     if excluded is not None:
-        passed_over = in_cells(join_lookup(excluded, items.rows.select("item_id", "cells"), "item_id"))
-        passed_over = passed_over.withColumns({"shard": shard, "slice": item_slice})
-        asked = asked.unionByName(passed_over, allowMissingColumns=True)
+        # An excluded pair travels with the queries, as a row that names an item, to the one tile it concerns.
+        pairs = in_cells(join_lookup(excluded, items.rows.select("item_id", "cells"), "item_id"))
+        # Its vector is empty and not null, since Spark converts a run of null lists to Arrow in quadratic time.
+        no_vector = F.create_map() if isinstance(asked.schema["vector"].dataType, MapType) else F.array()
+        pairs = pairs.withColumns({"shard": own_shard, "slice": own_slice, "vector": no_vector})
+        asked = asked.unionByName(pairs, allowMissingColumns=True)
 
     id_type = queries.rows.schema["query_id"].dataType.simpleString()
     matches = (
@@ -105,47 +125,53 @@ def score_in_tiles(
             f"query_id {id_type}, item_id bigint, score double, rank int",
         )
     )
-    one_tile_per_query = [n_slices for *_, n_slices in grids] == [1]
-    return matches if one_tile_per_query and not ranking.with_ties else ranking.cut(matches)
+    one_tile_per_query = [grid.n_slices for grid in grids] == [1]
+    return matches if one_tile_per_query and not ranking.with_ties else merge_matches(matches, ranking)
+
+
+def merge_matches(matches: DataFrame, ranking: Ranking) -> DataFrame:
+    """Rank and cut matches that came from several tiles."""
+    score = F.col("score") if ranking.decimals is None else F.round("score", ranking.decimals)
+    order = [score.desc()] if ranking.with_ties else [score.desc(), "item_id"]
+    return top_k(matches.drop("rank"), ["query_id"], order, ranking.k, ranking.with_ties)
 
 
 def _plan_grids(
     n_queries: Mapping[int, int], n_items: Mapping[int, int], tile_rows: int, pairs_per_tile: float
-) -> list[tuple[int, int, int, int]]:
-    """(cell, first tile, shards, slices) for each cell that has both queries and items."""
+) -> list[_Grid]:
+    """A grid for each cell that has both queries and items."""
     grids, first_tile = [], 0
     for cell in sorted(n_queries.keys() & n_items.keys()):
         n_slices = math.ceil(n_items[cell] / tile_rows)
         shard_rows = min(tile_rows, math.ceil(pairs_per_tile * n_slices / n_items[cell]))
         n_shards = math.ceil(n_queries[cell] / shard_rows)
-        grids.append((cell, first_tile, n_shards, n_slices))
+        grids.append(_Grid(cell, first_tile, n_shards, n_slices))
         first_tile += n_shards * n_slices
     return grids
 
 
 def _best_in_tile(asked: pa.Table, offered: pa.Table, ranking: Ranking) -> pa.Table:
-    """Rows of ``asked`` are queries, or excluded pairs if they name an item."""
-    queries = asked.filter(asked["item_id"].is_null())
-    excluded = asked.filter(asked["item_id"].is_valid())
-    items = offered.sort_by("item_id")
-    query_ids, item_ids = queries["query_id"].combine_chunks(), items["item_id"].combine_chunks()
-    excluded_rows = pc.index_in(excluded["query_id"], query_ids).fill_null(-1).to_numpy()
-    excluded_columns = pc.index_in(excluded["item_id"], item_ids).to_numpy()
+    is_query = asked["item_id"].is_null()
+    queries, excluded, items = asked.filter(is_query), asked.filter(pc.invert(is_query)), offered.sort_by("item_id")
+    # An excluded pair whose query wasn't routed to this cell gets a row that no chunk has.
+    excluded_rows = pc.index_in(excluded["query_id"], queries["query_id"].combine_chunks()).fill_null(-1).to_numpy()
+    excluded_columns = pc.index_in(excluded["item_id"], items["item_id"].combine_chunks()).to_numpy()
     by_row = np.argsort(excluded_rows)
+    excluded_rows, excluded_columns = excluded_rows[by_row], excluded_columns[by_row]
     floors = np.maximum(queries["floor"].to_numpy() - ranking.margin, np.nextafter(ranking.above, np.inf))
 
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0, np.int32))]
-    vectors = queries["vector"].combine_chunks(), items["vector"].combine_chunks()
-    for start, scores in dot_products(*vectors) if len(queries) and len(items) else ():
+    for start, scores in dot_products(queries["vector"].combine_chunks(), items["vector"].combine_chunks()):
         stop = start + len(scores)
-        here = by_row[slice(*np.searchsorted(excluded_rows, [start, stop], sorter=by_row))]
+        here = slice(*np.searchsorted(excluded_rows, [start, stop]))
         scores[excluded_rows[here] - start, excluded_columns[here]] = -np.inf
         rows, columns, ranks = _best_in_rows(scores, floors[start:stop], ranking)
         found.append((rows + start, columns, scores[rows, columns], ranks))
 
-    rows, columns, best, ranks = map(np.concatenate, zip(*found))
+    rows, columns, best_scores, ranks = map(np.concatenate, zip(*found))
     return pa.table(
-        {"query_id": query_ids.take(rows), "item_id": item_ids.take(columns), "score": best, "rank": ranks}
+        [queries["query_id"].take(rows), items["item_id"].take(columns), best_scores, ranks],
+        names=["query_id", "item_id", "score", "rank"],
     )
 
 

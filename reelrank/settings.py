@@ -50,15 +50,16 @@ class GenreVectorSettings:
 
 @dataclass(frozen=True)
 class SegmentSettings:
-    """k-means on user demographics."""
+    """k-means on user demographics: the best of ``runs`` fits from different starts."""
 
     count: int = 5
     iterations: int = 20
+    runs: int = 4
     seed: int = 42
 
     def __post_init__(self) -> None:
         _require_between(self, 2, 1000, "count")
-        _require_between(self, 1, math.inf, "iterations")
+        _require_between(self, 1, math.inf, "iterations", "runs")
 
 
 @dataclass(frozen=True)

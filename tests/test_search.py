@@ -1,5 +1,7 @@
 """The vector search against brute force, with sizes so small that cells, slices and shards all come into play."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,12 +13,13 @@ from reelrank.operators.tiles import Ranking
 from reelrank.sources.scratch import local_table
 from tests.support import assert_same_rows, ranked_lists, tuples
 
-SMALL_CELLS = SearchSizes(tile_rows=37, cell_rows=30, direct_pairs=0)
+SMALL_CELLS = SearchSizes(tile_rows=37, cell_rows=30, direct_pairs=0, most_pairs_left=1)
 LAYOUTS = {
     "one_tile": {"index": DirectionCells},
     "grid": {"index": DirectionCells, "sizes": SearchSizes(tile_rows=37)},
     "directions": {"index": DirectionCells, "sizes": SMALL_CELLS},
     "lengths": {"index": LengthBands, "sizes": SMALL_CELLS},
+    "cells_given_up": {"index": LengthBands, "sizes": replace(SMALL_CELLS, most_pairs_left=0)},
 }
 
 
@@ -64,7 +67,7 @@ def scored_pairs(monkeypatch):
     counts, score_in_tiles = [], search.score_in_tiles
 
     def counting(queries, items, *arguments):
-        counts.append(sum(size * items.sizes.get(cell, 0) for cell, size in queries.sizes.items()))
+        counts.append(queries.pairs_with(items))
         return score_in_tiles(queries, items, *arguments)
 
     monkeypatch.setattr(search, "score_in_tiles", counting)
