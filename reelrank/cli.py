@@ -22,7 +22,6 @@ from reelrank.plans import (
 )
 from reelrank.session import build_session
 from reelrank.settings import DEFAULTS, Settings
-from reelrank.sources.store import Store
 from reelrank.streaming import aggregates, deliveries, serving
 
 _BATCH = (end_to_end, ingest, warehouse, demographics, content, collaborative, evaluation, reranking, patterns, reports)
@@ -61,8 +60,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs below")
     parser.add_argument("--input", required=True, action="append", help="input folder; repeat it to search several")
-    parser.add_argument("--output", help="folder for models and results; without it, the first rows are printed")
+    parser.add_argument("--output", help="folder for the models and tables that the job stores, and resumes from")
+    parser.add_argument("--result", help="new folder for the returned table; without it, its first rows are printed")
     parser.add_argument("--set", default=[], action="append", metavar="NAME=VALUE", help="such as lists.length=10")
+    parser.add_argument("--conf", default=[], action="append", metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 
@@ -74,13 +75,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except (TypeError, ValueError) as error:
         parser.error(f"--set: {error}")
 
-    job, spark = JOBS[options.job], build_session(f"reelrank {options.job}")
+    conf = {key: value for key, _, value in (setting.partition("=") for setting in options.conf)}
+    job, spark = JOBS[options.job], build_session(f"reelrank {options.job}", conf=conf)
     offered = {"output_dir": options.output, "settings": settings}
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    result = job(spark, options.input, **taken)
-    if options.output is None:
+    try:
+        result = job(spark, options.input, **taken)
+    except FileNotFoundError as error:
+        parser.error(str(error))
+    if options.result:
+        result.write.parquet(options.result)
+    else:
         result.show(truncate=60)
-        return
-    with Store(spark, f"{options.output.rstrip('/')}/results").publish(options.job) as version:
-        version.write(options.job, result)
-    print(version.table_path(options.job))

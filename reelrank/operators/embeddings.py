@@ -13,7 +13,7 @@ from reelrank.operators.skew import join_lookup, join_salted
 from reelrank.settings import GenreVectorSettings
 from reelrank.sources.scratch import materialize
 
-WORDS_PER_TASK = 5_000_000
+WORDS_PER_TASK = 250_000
 MAX_VOCABULARY = 2_000_000
 
 

@@ -23,7 +23,7 @@ from reelrank.operators.skew import deal_out, every_shard, join_lookup, shard_of
 from reelrank.sources.scratch import local_table, materialize
 
 # Fewer pairs than the first number don't pay for a task; more than the second are worth another wave.
-PAIRS_PER_TASK = (2**19, 2**28)
+PAIRS_PER_TASK = (2**16, 2**28)
 MAX_COPIES_IN_PLACE = 8
 
 

@@ -24,7 +24,7 @@ def run_recommender(
 ) -> DataFrame:
     """From the three text deliveries alone, fit and store every model and answer all three kinds of request.
 
-    Returns one row with the sizes of the stored tables and the rating model's error. Every step is a stage of
+    Stores one row with the sizes of the stored tables and the rating model's error. Every step is a stage of
     the workspace, so the jobs share one fit of each model, and a second run does only what is missing.
     """
     # A missing table should fail the run now, and not after hours of fitting.
@@ -61,5 +61,7 @@ def run_recommender(
     tables = inputs | analyses | answers
     counts = concurrently(spark, *(table.count for table in tables.values()))
     schema = ", ".join([*(f"{name} bigint" for name in tables), "rmse double"])
-    summary = local_table(spark, [(*counts, errors.first().rmse)], schema)
-    return summary.select(*inputs, *analyses, "rmse", *answers)
+    figures = (*counts, errors.first().rmse)
+    summary = local_table(spark, [figures], schema)
+    summary = summary.select(*inputs, *analyses, "rmse", *answers)
+    return work.stored_table("run_summary", lambda: summary, reads=[], depends_on=figures)

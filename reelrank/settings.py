@@ -1,86 +1,77 @@
-"""Every parameter of the jobs, with its default. Values out of range raise ``ValueError`` at once."""
+"""Every parameter of the jobs, with its default. A value of the wrong type or out of range is refused at once."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field, fields
+from typing import Any
 
 
-def _require_between(settings: object, low: float, high: float, *names: str) -> None:
-    for name in names:
-        value = getattr(settings, name)
-        if not low <= value <= high:
-            raise ValueError(f"{name} must be between {low} and {high}, not {value}")
+def _number(default: float | None, at_least: float = 1, at_most: float = math.inf) -> Any:
+    return field(default=default, metadata={"range": (at_least, at_most)})
+
+
+class _Checked:
+    def __post_init__(self) -> None:
+        for declared in fields(self):
+            value = getattr(self, declared.name)
+            if not isinstance(value, float | int if declared.type is float else declared.type):
+                raise TypeError(f"{declared.name} must be {getattr(declared.type, '__name__', declared.type)}")
+            if value is not None and "range" in declared.metadata:
+                low, high = declared.metadata["range"]
+                if not low <= value <= high:
+                    raise ValueError(f"{declared.name} must be between {low} and {high}, not {value}")
 
 
 @dataclass(frozen=True)
-class SplitSettings:
+class SplitSettings(_Checked):
     """Which ratings train the rating model and which are held out."""
 
-    train_percent: int = 80
+    train_percent: int = _number(80, at_most=100)
     seed: int = 42
 
-    def __post_init__(self) -> None:
-        _require_between(self, 1, 100, "train_percent")
-
 
 @dataclass(frozen=True)
-class FactorSettings:
+class FactorSettings(_Checked):
     """Non-negative matrix factorisation. The regularisation is per rating."""
 
-    rank: int = 50
-    iterations: int = 20
-    regularisation: float = 0.1
+    rank: int = _number(50)
+    iterations: int = _number(20)
+    regularisation: float = _number(0.1, at_least=1e-6)
     seed: int = 42
 
-    def __post_init__(self) -> None:
-        _require_between(self, 1, math.inf, "rank", "iterations")
-        _require_between(self, 1e-6, math.inf, "regularisation")
-
 
 @dataclass(frozen=True)
-class GenreVectorSettings:
+class GenreVectorSettings(_Checked):
     """Skip-gram vectors for genres."""
 
-    size: int = 5
-    window: int = 5
+    size: int = _number(5)
+    window: int = _number(5)
     seed: int = 42
 
-    def __post_init__(self) -> None:
-        _require_between(self, 1, math.inf, "size", "window")
-
 
 @dataclass(frozen=True)
-class SegmentSettings:
+class SegmentSettings(_Checked):
     """k-means on user demographics: the best of ``runs`` fits from different starts."""
 
-    count: int = 5
-    iterations: int = 20
-    runs: int = 4
+    count: int = _number(5, at_least=2, at_most=1000)
+    iterations: int = _number(20)
+    runs: int = _number(4)
     seed: int = 42
 
-    def __post_init__(self) -> None:
-        _require_between(self, 2, 1000, "count")
-        _require_between(self, 1, math.inf, "iterations", "runs")
-
 
 @dataclass(frozen=True)
-class ListSettings:
+class ListSettings(_Checked):
     """Lists of recommended movies.
 
     ``blend_weight`` is the share of the collaborative score in the hybrid score, the rest being genre
     similarity. ``diversity_weight`` is the share of novelty when the next movie is picked.
     """
 
-    length: int = 5
-    blend_weight: float = 0.7
-    diversity_weight: float = 0.3
-    n_candidates: int = 50
+    length: int = _number(5, at_most=500)
+    blend_weight: float = _number(0.7, at_least=0, at_most=1)
+    diversity_weight: float = _number(0.3, at_least=0, at_most=1)
+    n_candidates: int = _number(50, at_most=1000)
     exclude_seen: bool = False
 
-    def __post_init__(self) -> None:
-        _require_between(self, 1, 500, "length")
-        _require_between(self, 1, 1000, "n_candidates")
-        _require_between(self, 0, 1, "blend_weight", "diversity_weight")
-
     @property
     def pool_size(self) -> int:
         """How many of the best candidates a varied list is picked from."""
@@ -88,59 +79,46 @@ class ListSettings:
 
 
 @dataclass(frozen=True)
-class ColdStartSettings:
+class ColdStartSettings(_Checked):
     """How many ratings from a group of users a movie needs to enter that group's list."""
 
-    segment_min_ratings: int = 1
-    age_band_min_ratings: int = 5
-
-    def __post_init__(self) -> None:
-        _require_between(self, 1, math.inf, "segment_min_ratings", "age_band_min_ratings")
+    segment_min_ratings: int = _number(1)
+    age_band_min_ratings: int = _number(5)
 
 
 @dataclass(frozen=True)
-class ExplanationSettings:
+class ExplanationSettings(_Checked):
     """The sentence that tells a user why a movie was chosen. ``{titles}`` stands for the evidence."""
 
-    max_titles: int = 2
+    max_titles: int = _number(2, at_most=100)
     with_evidence: str = "because you liked films such as {titles} in the same genre"
     without_evidence: str = "based on your general preferences"
 
-    def __post_init__(self) -> None:
-        _require_between(self, 1, 100, "max_titles")
-
 
 @dataclass(frozen=True)
-class RuleSettings:
+class RuleSettings(_Checked):
     """Thresholds for frequent genre sets and association rules, both inclusive."""
 
-    min_support: float = 0.05
-    min_confidence: float = 0.8
-
-    def __post_init__(self) -> None:
-        _require_between(self, 1e-4, 1, "min_support")
-        _require_between(self, 0, 1, "min_confidence")
+    min_support: float = _number(0.05, at_least=1e-4, at_most=1)
+    min_confidence: float = _number(0.8, at_least=0, at_most=1)
 
 
 @dataclass(frozen=True)
-class StreamSettings:
+class StreamSettings(_Checked):
     """How streams are paced.
 
     Without ``trigger_seconds`` a stream works off what has arrived and stops; with it, it keeps running.
     A micro-batch takes ``max_files`` files if that is set, and otherwise up to ``max_bytes``.
     """
 
-    trigger_seconds: int | None = None
-    max_files: int | None = None
-    max_bytes: int = 64 * 2**30
-    retrain_after_ratings: int = 1
-
-    def __post_init__(self) -> None:
-        _require_between(self, 1, math.inf, "max_bytes", "retrain_after_ratings")
+    trigger_seconds: int | None = _number(None, at_least=0)
+    max_files: int | None = _number(None)
+    max_bytes: int = _number(64 * 2**30)
+    retrain_after_ratings: int = _number(1)
 
 
 @dataclass(frozen=True)
-class Settings:
+class Settings(_Checked):
     """All parameters together.
 
     A rating of ``liked_from`` stars or more is a like, a movie with more than ``popular_above`` ratings is
@@ -149,10 +127,10 @@ class Settings:
     """
 
     liked_from: int = 4
-    popular_above: int = 50
-    active_from: int = 20
-    audience_size: int = 10
-    n_similar: int = 10
+    popular_above: int = _number(50, at_least=0)
+    active_from: int = _number(20, at_least=0)
+    audience_size: int = _number(10, at_most=1000)
+    n_similar: int = _number(10, at_most=500)
     encoding: str = "UTF-8"
     split: SplitSettings = SplitSettings()
     factors: FactorSettings = FactorSettings()
@@ -164,10 +142,5 @@ class Settings:
     rules: RuleSettings = RuleSettings()
     streams: StreamSettings = StreamSettings()
 
-    def __post_init__(self) -> None:
-        _require_between(self, 0, math.inf, "popular_above", "active_from")
-        _require_between(self, 1, 1000, "audience_size")
-        _require_between(self, 1, 500, "n_similar")
-
 
 DEFAULTS = Settings()

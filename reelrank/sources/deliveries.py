@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.demographics import AGE_BANDS, GENDERS, OCCUPATIONS
 from reelrank.settings import Settings
-from reelrank.sources.tables import Folders, locate, paced_reader, read_table, stream_table
+from reelrank.sources.tables import Folders, as_list, locate, paced_reader, read_table, stream_table
 
 SEPARATOR = "::"
 
@@ -38,6 +38,10 @@ class LineFormat:
     ids: tuple[Field, ...]
     values: tuple[Field, ...]
 
+    @property
+    def text_files(self) -> str:
+        return f"{self.table}*.dat"
+
     @property
     def fields(self) -> tuple[Field, ...]:
         return self.ids + self.values
@@ -87,7 +91,7 @@ LINE_FORMATS = (RATINGS, MOVIES, USERS)
 
 def delivery_path(spark: SparkSession, input_dir: Folders, line_format: LineFormat) -> str:
     """Where the delivery lies. Landed lines go before text files."""
-    return locate(spark, input_dir, f"{line_format.lines_table}.parquet", f"{line_format.table}*.dat")
+    return locate(spark, input_dir, f"{line_format.lines_table}.parquet", line_format.text_files)
 
 
 def read_lines(spark: SparkSession, input_dir: Folders, line_format: LineFormat, encoding: str) -> DataFrame:
@@ -101,8 +105,14 @@ def read_lines(spark: SparkSession, input_dir: Folders, line_format: LineFormat,
 def stream_lines(
     spark: SparkSession, input_dir: Folders, line_format: LineFormat, settings: Settings
 ) -> DataFrame:
-    """The lines of a delivery as they arrive. Streamed text has no line ids."""
-    path = delivery_path(spark, input_dir, line_format)
+    """The lines of a delivery as they arrive. Streamed text has no line ids.
+
+    If nothing has come yet, the stream waits for text files in the first input folder.
+    """
+    try:
+        path = delivery_path(spark, input_dir, line_format)
+    except FileNotFoundError:
+        path = f"{as_list(input_dir)[0]}/{line_format.text_files}"
     if path.endswith(".parquet"):
         return stream_table(spark, input_dir, line_format.lines_table, settings.streams)
     text = paced_reader(spark, settings.streams).text(path)

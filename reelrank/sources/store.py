@@ -10,6 +10,7 @@ old versions are left to the owner's retention policy. A dataset has one writer
 
 import json
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -27,11 +28,15 @@ MARKER = "_COMPLETE"
 
 @dataclass(frozen=True)
 class Version:
-    """One version of a dataset: its tables, and a few ``notes`` that are kept in the marker."""
+    """One version of a dataset: its tables, and a few ``notes`` that are kept in the marker.
+
+    The ``token`` identifies it even if the folder is moved or its number is used again.
+    """
 
     spark: SparkSession = field(repr=False)
-    path: str
+    path: str = field(repr=False)
     number: int
+    token: str
     notes: dict[str, Any] = field(default_factory=dict, repr=False)
     schemas: dict[str, dict] = field(default_factory=dict, repr=False)
 
@@ -69,9 +74,9 @@ class Store:
     def publish(self, dataset: str, **notes: Any) -> Iterator[Version]:
         """Open the next version. It becomes visible only if the block ends without an error."""
         number = max(self._numbers(dataset), default=0) + 1
-        version = Version(self.spark, self._path(dataset, number), number, notes)
+        version = Version(self.spark, self._path(dataset, number), number, uuid.uuid4().hex, notes)
         yield version
-        marker = {"notes": version.notes, "schemas": version.schemas}
+        marker = {"token": version.token, "notes": version.notes, "schemas": version.schemas}
         filesystem.create_text(self.spark, f"{version.path}/{MARKER}", json.dumps(marker))
 
     def version(self, dataset: str, number: int) -> Version | None:

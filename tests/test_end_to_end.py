@@ -94,10 +94,9 @@ def test_requests_given_by_hand_get_the_answers_of_a_table(odd):
         assert_same_rows(tuples(by_hand.drop("request_id")), tuples(from_table.drop("request_id")))
 
 
-def test_command_line_runs_a_job_with_settings_and_stores_its_result(spark, odd_dir, output_dir, capsys):
-    cli.main(["diversify_candidates", "--input", odd_dir, "--output", output_dir, "--set", "lists.length=2"])
-    stored = spark.read.parquet(capsys.readouterr().out.strip())
-    assert {row.rank for row in stored.collect()} == {1, 2}
+def test_command_line_runs_a_job_with_settings_and_writes_its_result(spark, odd_dir, output_dir):
+    cli.main(["diversify_candidates", "--input", odd_dir, "--result", output_dir, "--set", "lists.length=2"])
+    assert {row.rank for row in spark.read.parquet(output_dir).collect()} == {1, 2}
 
 
 def test_overrides_reach_nested_settings():
@@ -107,7 +106,8 @@ def test_overrides_reach_nested_settings():
 
 
 @pytest.mark.parametrize(
-    "override", ["lists.length=0", "lists.blend_weight=2", "lists.size=3", "lists=3", "liked_from=x"]
+    "override",
+    ["lists.length=0", "lists.length=2.5", "lists.blend_weight=2", "lists.size=3", "lists=3", "liked_from=x"],
 )
 def test_bad_overrides_are_refused_before_any_work(override, capsys):
     with pytest.raises(SystemExit):

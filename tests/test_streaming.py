@@ -79,6 +79,7 @@ def test_text_files_are_streamed_even_if_they_carry_an_old_date(spark, tmp_path,
 def test_a_stream_without_files_gives_an_empty_table(spark, odd_dir, tmp_path):
     (tmp_path / "ratings.parquet").mkdir()
     assert tuples(aggregates.stream_popular_movies(spark, [str(tmp_path), odd_dir])) == []
+    assert tuples(deliveries.stream_load_ratings(spark, tmp_path)) == []
 
 
 def test_output_of_another_checkpoint_is_refused(spark, odd_dir, output_dir):
