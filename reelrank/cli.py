@@ -14,6 +14,7 @@ from reelrank.plans import (
     demographics,
     end_to_end,
     evaluation,
+    given_factors,
     ingest,
     patterns,
     reports,
@@ -24,13 +25,27 @@ from reelrank.session import build_session
 from reelrank.settings import DEFAULTS, Settings
 from reelrank.streaming import aggregates, deliveries, serving
 
-_BATCH = (end_to_end, ingest, warehouse, demographics, content, collaborative, evaluation, reranking, patterns, reports)
-_STREAMING = (deliveries, aggregates, serving)
+JOB_MODULES = (
+    end_to_end,
+    ingest,
+    warehouse,
+    demographics,
+    content,
+    collaborative,
+    given_factors,
+    evaluation,
+    reranking,
+    patterns,
+    reports,
+    deliveries,
+    aggregates,
+    serving,
+)
 
 # Every public function of the job modules is a job.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _BATCH + _STREAMING
+    for module in JOB_MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -14,6 +14,8 @@ from reelrank.operators.skew import join_lookup
 from reelrank.operators.tastes import requested_users
 from reelrank.operators.tiles import Ranking
 
+DEFAULT_RECALL = 0.97
+
 _RESULT_NAMES = {"query_id": "user_id", "item_id": "movie_id", "score": "cf_score"}
 _RESULT_COLUMNS = ("user_id", "rank", "movie_id", "cf_score")
 
@@ -48,7 +50,7 @@ def requested_predictions(
 
 
 def likely_highest_predictions(
-    user_factors: DataFrame, movie_factors: DataFrame, k: int, recall: float = 0.97
+    user_factors: DataFrame, movie_factors: DataFrame, k: int, recall: float = DEFAULT_RECALL
 ) -> DataFrame:
     """Like ``highest_predictions`` at a fraction of the work, finding about ``recall`` of the exact rows."""
     matches = likely_best_matches(*_search_inputs(user_factors, movie_factors), k, recall)

@@ -18,7 +18,7 @@ from reelrank.sources.store import Version
 
 RATINGS_PER_SLOT = 100_000
 MIN_RATINGS_PER_BLOCK = 10_000
-MAX_RATINGS_PER_BLOCK = 20_000_000
+MAX_RATINGS_PER_BLOCK = 5_000_000
 CHECKPOINT_INTERVAL = 5
 
 # Factors are stored as multiples of 2^-22, about the precision they are fitted in. Their dot products then

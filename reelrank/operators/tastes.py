@@ -67,7 +67,10 @@ def taste_directions(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def genre_direction(pieces: Column) -> Column:
     """A genre list as a sparse vector of length 1. Its dot product with a taste is their cosine."""
-    return sparse_unit(genre_counts(pieces))
+    n_pieces = F.array_size(pieces)
+    # Nearly all lists repeat no genre, and theirs is much cheaper to work out.
+    even = F.map_from_arrays(pieces, F.array_repeat(F.try_divide(F.lit(1.0), F.sqrt(n_pieces)), n_pieces))
+    return F.when(F.array_size(F.array_distinct(pieces)) == n_pieces, even).otherwise(sparse_unit(genre_counts(pieces)))
 
 
 def liked_genres(ratings: DataFrame, movies: DataFrame, liked_from: int) -> DataFrame:

@@ -4,7 +4,7 @@ WITH lines AS (
     UNION ALL SELECT 'movie_lines', 3, *, string_split(raw_line, '::') FROM movie_lines
     UNION ALL SELECT 'user_lines', 5, *, string_split(raw_line, '::') FROM user_lines
 ),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN len(f) <> n_fields THEN 'field_count'
         WHEN NOT regexp_full_match(f[1], '[0-9]{1,18}') THEN 'bad_id'
@@ -17,4 +17,4 @@ judged AS (
     END AS reason
     FROM lines
 )
-SELECT source_table, line_id, file_name, raw_line, reason FROM judged WHERE reason IS NOT NULL
+SELECT source_table, line_id, file_name, raw_line, reason FROM checked WHERE reason IS NOT NULL

@@ -1,5 +1,7 @@
 """The stages that several jobs need. Jobs that share an output folder share one fit of each model."""
 
+from pyspark.sql import DataFrame
+
 from reelrank.concurrency import concurrently
 from reelrank.functions.ratings import is_training
 from reelrank.operators.embeddings import embed, learn_genre_vectors, mean_profiles
@@ -53,6 +55,7 @@ def saved_movie_vectors(work: Workspace, settings: Settings) -> Version:
     def build(version: Version) -> None:
         embedded = embed(work.table("movies"), genres.read("genre_vectors"), settings.genre_vectors.size)
         version.write("movie_vectors", embedded)
+        version.notes["genre_vectors"] = genres.number
 
     return work.stage("movie_vectors", build, work.paths("movies"), [genres])
 
@@ -63,11 +66,17 @@ def saved_profiles(work: Workspace, settings: Settings) -> Version:
 
     def build(version: Version) -> None:
         profiles = mean_profiles(work.table("ratings"), movies.read("movie_vectors"), settings.genre_vectors.size)
-        version.write_all(taste_profiles=profiles, genre_vectors=work.store.read("genre_vectors"))
+        version.write_all(taste_profiles=profiles, genre_vectors=table_behind(work, movies, "genre_vectors"))
+        version.notes["movie_vectors"] = movies.number
 
     return work.stage("taste_profiles", build, work.paths("ratings"), [movies])
 
 
+def table_behind(work: Workspace, version: Version, dataset: str) -> DataFrame:
+    """An earlier stage's table as it was when ``version`` was made from it, whatever is current by now."""
+    return work.store.version(dataset, version.notes[dataset]).read(dataset)
+
+
 def saved_segmentation(work: Workspace, settings: Settings) -> Version:
     """A ``Segmentation`` of the stored users, and table ``user_segments``."""
 

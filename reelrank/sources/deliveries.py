@@ -121,9 +121,11 @@ def stream_lines(
 
 def _text_lines(text: DataFrame, line_id: Column, encoding: str) -> DataFrame:
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    # A delivery may be a folder of parts, whose names alone needn't differ from another delivery's.
+    name, name_in_folder = F.col("_metadata.file_name"), F.substring_index("_metadata.file_path", "/", -2)
     return text.select(
         line_id.alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name", metadata={}),
+        F.when(name.endswith(".dat"), name).otherwise(name_in_folder).alias("file_name"),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("received_at"),
         _decoded(F.col("value"), encoding).alias("raw_line"),
     )

@@ -69,11 +69,12 @@ class Store:
 
     spark: SparkSession
     root: str
+    _last_numbers: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @contextmanager
     def publish(self, dataset: str, **notes: Any) -> Iterator[Version]:
         """Open the next version. It becomes visible only if the block ends without an error."""
-        number = max(self._numbers(dataset), default=0) + 1
+        number = self._last_number(dataset) + 1
         version = Version(self.spark, self._path(dataset, number), number, uuid.uuid4().hex, notes)
         yield version
         marker = {"token": version.token, "notes": version.notes, "schemas": version.schemas}
@@ -89,7 +90,7 @@ class Store:
 
     def history(self, dataset: str) -> Iterator[Version]:
         """The complete versions, newest first."""
-        for number in sorted(self._numbers(dataset), reverse=True):
+        for number in range(self._last_number(dataset), 0, -1):
             if version := self.version(dataset, number):
                 yield version
 
@@ -112,6 +113,13 @@ class Store:
     def _path(self, dataset: str, number: int) -> str:
         return f"{self.root}/{dataset}/v{number:06d}"
 
-    def _numbers(self, dataset: str) -> list[int]:
-        names = filesystem.list_names(self.spark, f"{self.root}/{dataset}")
-        return [int(name[1:]) for name in names if re.fullmatch(r"v[0-9]+", name)]
+    def _last_number(self, dataset: str) -> int:
+        """The highest number in use. It counts on from the last one seen, since a stream's folder grows long."""
+        number = self._last_numbers.get(dataset, 0)
+        if not filesystem.exists(self.spark, self._path(dataset, number)):
+            names = filesystem.list_names(self.spark, f"{self.root}/{dataset}")
+            number = max((int(name[1:]) for name in names if re.fullmatch(r"v[0-9]+", name)), default=0)
+        while filesystem.exists(self.spark, self._path(dataset, number + 1)):
+            number += 1
+        self._last_numbers[dataset] = number
+        return number

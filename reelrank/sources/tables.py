@@ -29,6 +29,8 @@ SCHEMAS = {
     "new_movie_requests": "request_id bigint, title string, genres string, requested_at timestamp_ntz",
     "rerank_requests": "request_id bigint, user_id bigint, requested_at timestamp_ntz",
     "rerank_candidates": "request_id bigint, movie_id bigint, score double",
+    "user_factors": "user_id bigint, factors array<double>",
+    "movie_factors": "movie_id bigint, factors array<double>",
 }
 
 

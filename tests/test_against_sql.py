@@ -1,27 +1,47 @@
-"""Every job whose result SQL can state must agree with DuckDB, on realistic, odd and empty tables."""
+"""Every job whose result SQL can state must agree with DuckDB, on realistic, odd and empty tables.
+
+These jobs are too small to keep the cores busy, so all selected comparisons of a setup run side by side, and each
+test then reports the outcome of its own.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from reelrank.cli import JOBS
 from tests.support import SQL_FILES, assert_matches_sql, session_settings
 
+# Without broadcasts, every join takes the path that it would take on large tables.
+UNUSUAL_SESSION = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+    "spark.sql.ansi.enabled": "false",
+}
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", SQL_FILES)
-def test_job_matches_its_sql(spark, request, name, tables):
+SETUPS = {
+    "sample": ("sample_dir", {}),
+    "odd": ("odd_dir", {}),
+    "empty": ("empty_dir", {}),
+    "odd_in_unusual_session": ("odd_dir", UNUSUAL_SESSION),
+}
+
+
+@pytest.fixture(scope="module", params=SETUPS)
+def outcomes(spark, request):
+    tables, settings = SETUPS[request.param]
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, folder), folder, name)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, folder), folder, name)
+
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        names = [params["name"] for params in selected if params["outcomes"] == request.param]
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", SQL_FILES)
-def test_result_does_not_depend_on_the_session(spark, odd_dir, name):
-    """Without broadcasts, every join takes the path that it would take on large tables."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-        "spark.sql.ansi.enabled": "false",
-    }
-    with session_settings(spark, settings):
-        assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, name)
+def test_job_matches_its_sql(outcomes, name):
+    outcomes[name].result()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import is_training, rmse
 from reelrank.operators.factors import fit_factors, training_set
-from reelrank.plans import collaborative
+from reelrank.plans import collaborative, given_factors
 from reelrank.settings import DEFAULTS, FactorSettings, ListSettings, Settings
 from reelrank.sources.tables import read_table
 from tests import brute_force
@@ -36,6 +36,16 @@ def test_candidates_are_the_highest_predictions_to_the_last_bit(case):
     assert sorted(result) == sorted(expected)
 
 
+def test_a_saved_model_serves_as_given_factor_tables(odd):
+    candidates = tuples(odd.run(collaborative.factor_candidates).drop("already_rated"))
+    folders = [odd.store.current("rating_model").path, odd.folder]
+    assert_same_rows(tuples(given_factors.top_factor_scores(odd.spark, folders)), candidates)
+    assert set(tuples(given_factors.approx_factor_scores(odd.spark, folders))) > set(candidates)
+    # User 301 rated movie 99, which isn't catalogued but has factors.
+    newcomers = given_factors.fold_in_users(odd.spark, folders)
+    assert sorted(tuples(newcomers.select("user_id", "n_ratings"))) == [(300, 3), (301, 1)]
+
+
 @pytest.mark.parametrize(
     "lists",
     [ListSettings(), ListSettings(3, blend_weight=0.2, diversity_weight=0.9, n_candidates=8, exclude_seen=True)],

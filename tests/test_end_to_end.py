@@ -65,7 +65,7 @@ def test_a_stopped_run_on_text_files_resumes_and_later_does_only_new_work(spark,
     write_inputs(folder, new_movie_requests=[(10**9, "Made Up (2024)", "Action|Sci-Fi|Thriller", NOON)])
     later = run_recommender(spark, folder, output_dir=output_dir, settings=QUICK).first()
     assert later.asDict() == summary.asDict() | {"n_audience": summary.n_audience + 10}
-    assert completed(tmp_path) == sorted([*stages, "audiences"])
+    assert completed(tmp_path) == sorted([*stages, "audiences", "run_summary"])
 
 
 def test_only_deliveries_count_and_the_latest_line_of_an_id_wins(spark, odd_dir, output_dir):

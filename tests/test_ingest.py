@@ -130,6 +130,14 @@ def test_the_last_line_of_the_latest_text_file_wins(spark, tmp_path):
         assert tuples(ingest.merge_users(spark, tmp_path)) == [(1, "F", 25, 0, "00501", "inserted")]
 
 
+def test_folders_with_equally_named_parts_are_different_deliveries(spark, tmp_path, output_dir):
+    for n_delivered in (1, 2):
+        folder = tmp_path / f"ratings-{n_delivered}.dat"
+        folder.mkdir()
+        (folder / "part-0").write_text("1::2::3::4\n")
+        assert ingest.load_ratings(spark, tmp_path, output_dir=output_dir).count() == n_delivered
+
+
 def test_a_missing_delivery_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=r"rating_lines.parquet or ratings\*.dat"):
         read_lines(spark, tmp_path, RATINGS, "UTF-8")

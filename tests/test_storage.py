@@ -36,6 +36,15 @@ def test_an_unfinished_version_is_never_seen(spark, output_dir):
     assert history == [(3, {"remark": "héllo"}), (1, {})]
 
 
+def test_a_store_notices_versions_that_were_published_elsewhere(spark, output_dir):
+    reader, writer = Store(spark, output_dir), Store(spark, output_dir)
+    for expected in (2, 4):
+        for _ in range(2):
+            with writer.publish("models"):
+                pass
+        assert reader.current("models").number == expected
+
+
 def test_keyed_table_compacts_changes_without_rewriting_a_large_base(spark, output_dir):
     store = Store(spark, output_dir)
     table, draws = KeyedTable(store, "values", ("key",), max_parts=4), random.Random(7)
