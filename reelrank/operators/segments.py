@@ -50,7 +50,7 @@ class Encoding:
     def apply(self, people: DataFrame) -> DataFrame:
         """The encodable people with ``gender_index`` and ``features`` added."""
         gender_index = (F.col("gender") != self.commoner_gender).cast("int")
-        indicators = constant(INDICATORS.tolist(), "array<array<double>>")[_combination()]
+        indicators = F.get(constant(INDICATORS.tolist(), "array<array<double>>"), _combination())
         features = F.array_prepend(indicators, F.col("age") / self.age_scale)
         return people.where(is_encodable()).withColumn("gender_index", gender_index).withColumn("features", features)
 
@@ -81,7 +81,7 @@ class Segmentation:
 
         def measured(centroid: Column, segment: Column) -> Column:
             age_gap = F.col("age") / self.encoding.age_scale - centroid["age"]
-            distance = age_gap * age_gap + centroid["rest"][_combination()]
+            distance = age_gap * age_gap + F.get(centroid["rest"], _combination())
             return F.struct(comparable(distance).alias("squared_distance"), segment.alias("segment"))
 
         centroids = constant(table, "array<struct<age: double, rest: array<double>>>")

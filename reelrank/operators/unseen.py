@@ -11,13 +11,7 @@ from reelrank.operators.cells import DirectionCells
 from reelrank.operators.ranking import top_k, with_positions
 from reelrank.operators.search import best_matches
 from reelrank.operators.skew import join_lookup
-from reelrank.operators.tastes import (
-    genre_direction,
-    liked_genres,
-    ratings_of,
-    requested_users,
-    taste_directions,
-)
+from reelrank.operators.tastes import genre_direction, liked_genres, ratings_of, requested_users, taste_directions
 from reelrank.operators.tiles import Ranking
 from reelrank.sources.scratch import materialize
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from reelrank.concurrency import concurrently
 from reelrank.functions.ratings import rated_at
 from reelrank.operators.merges import add_totals, merge_opinions, merge_records, movie_totals
-from reelrank.operators.skew import join_salted
 from reelrank.operators.upserts import WRITTEN_IN, KeyedTable
 from reelrank.plans.workspace import Workspace
 from reelrank.settings import DEFAULTS, Settings
@@ -27,6 +26,7 @@ from reelrank.sources.deliveries import (
     delivery_path,
     invalid_lines,
     read_lines,
+    read_new_lines,
     valid_rows,
 )
 from reelrank.sources.store import Version
@@ -147,12 +147,13 @@ def _apply_new_files(
     work: Workspace, dataset: str, kind: LineFormat, apply: Callable[[Version, DataFrame], None], settings: Settings
 ) -> None:
     """Publish one version for the files that the dataset hasn't seen: their effect, bad lines and names."""
-    lines = read_lines(work.spark, work.input_dir, kind, settings.encoding)
     applied = work.store.read_appended(dataset, "files")
-    if applied is not None:
-        lines = join_salted(lines, applied, "file_name", "left_anti")
-        if lines.isEmpty():
-            return
+    if applied is None:
+        lines = read_lines(work.spark, work.input_dir, kind, settings.encoding)
+    else:
+        lines = read_new_lines(work.spark, work.input_dir, kind, settings.encoding, applied)
+    if lines is None:
+        return
     with work.store.publish(dataset) as version:
         concurrently(
             work.spark,

@@ -10,7 +10,7 @@ import pytest
 
 from reelrank.plans import ingest
 from reelrank.settings import Settings
-from reelrank.sources.deliveries import MOVIES, RATINGS, read_lines
+from reelrank.sources.deliveries import MOVIES, RATINGS, read_lines, read_new_lines
 from reelrank.sources.store import Store
 from tests.odd_tables import ODD_TABLES
 from tests.support import (
@@ -138,6 +138,19 @@ def test_folders_with_equally_named_parts_are_different_deliveries(spark, tmp_pa
         assert ingest.load_ratings(spark, tmp_path, output_dir=output_dir).count() == n_delivered
 
 
+def test_only_new_text_files_are_opened_whatever_their_names(spark, tmp_path, output_dir):
+    store = Store(spark, output_dir)
+    (tmp_path / "ratings old.dat").write_text("1::2::3::4\n")
+    ingest.load_ratings(spark, tmp_path, output_dir=output_dir)
+    (tmp_path / "ratings [new] {50%}.dat").write_text("5::6::1::7\n")
+    (tmp_path / "ratings-empty.dat").write_text("")
+    new = read_new_lines(spark, tmp_path, RATINGS, "UTF-8", store.read_appended("loaded_ratings", "files"))
+    assert len(new.inputFiles()) == 1
+    for _ in range(2):
+        assert ingest.load_ratings(spark, tmp_path, output_dir=output_dir).count() == 2
+    assert store.current("loaded_ratings").number == 2
+
+
 def test_a_missing_delivery_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=r"rating_lines.parquet or ratings\*.dat"):
         read_lines(spark, tmp_path, RATINGS, "UTF-8")
