@@ -44,10 +44,11 @@ def frequent_sets(baskets: DataFrame, min_support: float) -> FrequentSets:
     n_baskets = baskets.count()
     if n_baskets == 0:
         return FrequentSets(local_table(baskets.sparkSession, [], "genres array<string>, n_holding bigint"), 0)
-    # MLlib takes the ceiling of support times baskets, and in floating point 0.05 * 60 is just above 3.
+    # MLlib takes the ceiling of support times baskets, and in floating point 0.07 * 100 is just above 7.
     model = FPGrowth(itemsCol="basket", minSupport=min_support * (1 - 1e-12)).fit(baskets)
     sets = model.freqItemsets.where(F.col("freq") / n_baskets >= min_support)
-    return FrequentSets(materialize(sets.select(F.sort_array("items"), "freq").toDF("genres", "n_holding")), n_baskets)
+    sets = sets.select(F.sort_array("items").alias("genres"), F.col("freq").alias("n_holding"))
+    return FrequentSets(materialize(sets), n_baskets)
 
 
 def small_frequent_sets(members: DataFrame, basket_id: str, min_support: float, max_size: int) -> FrequentSets:
@@ -61,10 +62,16 @@ def small_frequent_sets(members: DataFrame, basket_id: str, min_support: float,
     n_baskets = members.select(basket_id).distinct().count()
     is_frequent = F.col("n_holding") / max(n_baskets, 1) >= min_support
     common = members.groupBy("genre").agg(F.count("*").alias("n_holding")).where(is_frequent)
-    baskets = join_lookup(members, common, "genre", "left_semi").groupBy(basket_id)
-    baskets = baskets.agg(F.sort_array(F.collect_list("genre")).alias("later")).groupBy("later").count()
-    n_tasks = shuffle_partitions(members.sparkSession)
-    growing = materialize(baskets).repartition(n_tasks, "later").withColumn("genres", F.array().cast("array<string>"))
+    baskets = materialize(
+        join_lookup(members, common, "genre", "left_semi")
+        .groupBy(basket_id)
+        .agg(F.sort_array(F.collect_list("genre")).alias("later"))
+        .groupBy("later")
+        .count()
+    )
+    # A row holds a set of ``genres`` from a basket, and the basket's ``later`` genres by which it can grow.
+    growing = baskets.repartition(shuffle_partitions(members.sparkSession), "later")
+    growing = growing.withColumn("genres", F.array().cast("array<string>"))
 
     levels = []
     for _ in range(max_size):
@@ -73,7 +80,8 @@ def small_frequent_sets(members: DataFrame, basket_id: str, min_support: float,
             F.slice("later", F.col("place") + 2, F.size("later")).alias("later"),
             "count",
         )
-        levels.append(materialize(growing.groupBy("genres").agg(F.sum("count").alias("n_holding")).where(is_frequent)))
+        counted = growing.groupBy("genres").agg(F.sum("count").alias("n_holding"))
+        levels.append(materialize(counted.where(is_frequent)))
         growing = join_lookup(growing, levels[-1], "genres", "left_semi")
     return FrequentSets(reduce(DataFrame.unionByName, levels), n_baskets)
 

@@ -1,32 +1,32 @@
 """The estimating reports against exact counts."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import UTC, datetime
 
 import numpy as np
 
 from reelrank.plans import reports
-from tests.support import ask_duckdb, tuples
+from tests.brute_force import pieces
+from tests.support import tuples
 
-EXACT_REACH = """
-    WITH likes AS (
-        SELECT user_id, unnest(list_distinct(string_split(genres, '|'))) AS genre,
-               strftime(make_timestamp(epoch_seconds * 1000000), '%Y-%m') AS label
-        FROM ratings JOIN movies USING (movie_id)
-        WHERE rating >= 4 AND epoch_seconds BETWEEN 1 AND 4102444799
-    )
-    SELECT genre, coalesce(label, 'all'), count(*), count(DISTINCT user_id) FROM likes GROUP BY genre, ROLLUP (label)
-"""
 
-
-def is_good_estimate(estimate, exact):
-    return abs(estimate - exact) <= max(0.05 * exact, 2)
+def assert_exact_rows_and_close_users(result, users_by_key):
+    """Result rows are a key, an exact number of rows and an estimated number of users."""
+    assert sorted(row[:-1] for row in result) == sorted((*key, len(users)) for key, users in users_by_key.items())
+    for *key, _, estimate in result:
+        exact = len(set(users_by_key[tuple(key)]))
+        assert abs(estimate - exact) <= max(0.05 * exact, 2)
 
 
 def test_genre_reach(case):
-    result = sorted(tuples(reports.approx_genre_reach(case.spark, case.folder)))
-    expected = sorted(tuples(ask_duckdb(case.folder, EXACT_REACH)))
-    assert [row[:3] for row in result] == [row[:3] for row in expected]
-    assert all(is_good_estimate(got[3], wanted[3]) for got, wanted in zip(result, expected))
+    genres = {movie_id: set(pieces(text)) for movie_id, _, text in case.rows("movies")}
+    likers = defaultdict(list)
+    for user_id, movie_id, rating, seconds in case.rows("ratings"):
+        if (rating or 0) >= 4 and 1 <= (seconds or 0) <= 4_102_444_799:
+            for genre in genres.get(movie_id, ()):
+                likers[genre, f"{datetime.fromtimestamp(seconds, UTC):%Y-%m}"].append(user_id)
+                likers[genre, "all"].append(user_id)
+    assert_exact_rows_and_close_users(tuples(reports.approx_genre_reach(case.spark, case.folder)), likers)
 
 
 def test_activity_quantiles(case):
@@ -42,11 +42,8 @@ def test_activity_quantiles(case):
 
 
 def test_heavy_movies(case):
-    result = sorted(tuples(reports.approx_heavy_movies(case.spark, case.folder)))
-    exact = """
-        SELECT movie_id, count(*), count(DISTINCT user_id) FROM ratings
-        GROUP BY movie_id HAVING count(*) >= 0.0015 * (SELECT count(*) FROM ratings)
-    """
-    expected = sorted(tuples(ask_duckdb(case.folder, exact)))
-    assert [row[:2] for row in result] == [row[:2] for row in expected]
-    assert all(is_good_estimate(got[2], wanted[2]) for got, wanted in zip(result, expected))
+    ratings, raters = case.rows("ratings"), defaultdict(list)
+    for user_id, movie_id, *_ in ratings:
+        raters[movie_id].append(user_id)
+    heavy = {(movie_id,): users for movie_id, users in raters.items() if len(users) / len(ratings) >= 0.0015}
+    assert_exact_rows_and_close_users(tuples(reports.approx_heavy_movies(case.spark, case.folder)), heavy)
