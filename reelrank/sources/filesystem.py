@@ -37,6 +37,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(located)]
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, located = _locate(spark, path)
+    if not system.rename(located, _locate(spark, new_path)[1]):
+        raise OSError(f"could not create {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, located = _locate(spark, path)
     stream = system.open(located)
@@ -54,8 +60,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not system.rename(partial, _locate(spark, path)[1]):
-        raise OSError(f"could not create {path}")
+    rename(spark, f"{path}.partial", path)
 
 
 class TemporaryFolder:

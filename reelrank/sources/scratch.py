@@ -62,7 +62,7 @@ def _application_folder(spark: SparkSession) -> TemporaryFolder:
     return _application_folders[application]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once and read them back from a scratch table.
 
     This cuts the lineage, and it tells the planner the real size, so that it broadcasts the table only if
@@ -70,7 +70,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{(_scoped_folder.get() or _application_folder(spark)).path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
