@@ -22,16 +22,28 @@ def spark(tmp_path_factory):
     return session
 
 
+def _given_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables: 90,000 ratings that follow tastes, with the usual dirt."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
     """The same at a tenth of the size."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _given_tables("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """The same at ten times the size."""
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
