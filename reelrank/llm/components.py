@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while n_edges := edges.count():
         contracted = _contract(edges, math.ceil(n_edges / edges_per_task), seed=len(passes))
         # A node has one row per task at most, so even a hub makes a small window.
-        tied = materialize(contracted.withColumn("parent", F.min("root").over(Window.partitionBy("node"))))
+        parent = F.min("root").over(Window.partitionBy("node"))
+        tied = materialize(contracted.withColumn("parent", parent).distinct())
         passes.append(tied.where(F.col("root") == F.col("parent")).select("node", "parent"))
         edges = _stored_edges(tied.select("root", "parent").toDF("node", "root"))
 

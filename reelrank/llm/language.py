@@ -63,7 +63,8 @@ class NGrams:
 class LanguageModel:
     """Codewords of +1 and -1, a linear classifier for each bit, and how much each bit counts for each language.
 
-    The ``weights`` are whole numbers, so a text scores the same in any batch.
+    The ``weights`` are whole numbers, so a text scores the same in any batch. After a column for each bit, their
+    last one is +1 for an n-gram that some language uses and -1 for the others.
     """
 
     languages: list[str]
@@ -77,8 +78,9 @@ class LanguageModel:
         """Add ``lang_pred``, ``score`` and ``ambiguous`` to every row, replacing columns of those names.
 
         The score is the share by which the best codeword's loss is below the second best's. Below ``min_score``
-        the text is ambiguous; an exact tie goes to the language that sorts first. A text that is null or has no
-        letter is ``und``, with score 0 and ambiguous, as is every text if no language was learned.
+        the text is ambiguous. A tie goes to the language that sorts first, with score 0, and so does a text most
+        of whose n-grams no language uses. A text that is null or has no letter is ``und``, with score 0 and
+        ambiguous, as is every text if no language was learned.
         """
 
         def start():
@@ -95,13 +97,14 @@ class LanguageModel:
         return documents.withColumns({"lang_pred": found["lang_pred"], "score": found["score"], "ambiguous": ambiguous})
 
     def margins(self, texts: pa.Array, ngrams: NGrams) -> np.ndarray:
-        """Each classifier's output for each text: about +1 or -1 for a typical text, and NaN without letters."""
+        """Each classifier's output for each text: typically +1 or -1, 0 if it is foreign, NaN without letters."""
         sums, n_letters = np.zeros((len(texts), self.weights.shape[1]), np.int64), np.zeros(len(texts))
         for rows, starts, letters, buckets in ngrams.stretches(texts):
             weights = sum(self.weights.take(of_order, axis=0) for of_order in buckets)
             sums[rows] += np.add.reduceat(weights, starts, dtype=np.int32)
             n_letters[rows] += np.add.reduceat(letters > 0, starts, dtype=np.int32)
-        return (sums / np.where(n_letters > 0, n_letters, np.nan)[:, None] - self.thresholds) / self.scales
+        per_letter = sums / np.where(n_letters > 0, n_letters, np.nan)[:, None]
+        return (per_letter[:, :-1] - self.thresholds) / self.scales * (per_letter[:, -1:] > 0)
 
     def decode(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of the nearest codeword, or one past the last for undetermined texts, and its score."""
@@ -110,6 +113,7 @@ class LanguageModel:
         outputs = np.nan_to_num(margins).clip(-LARGEST_MARGIN, LARGEST_MARGIN)
         by_language = zip(self.codewords, self.reliabilities, strict=True)
         losses = np.column_stack([(np.exp(-outputs * bits) * trust).sum(axis=1) for bits, trust in by_language])
+        losses = losses.round(12)
         ranked = np.sort(np.column_stack([losses, np.full(len(losses), np.inf)]), axis=1)
         known = ~np.isnan(margins[:, 0])
         return np.where(known, losses.argmin(axis=1), len(self.languages)), known * (1 - ranked[:, 0] / ranked[:, 1])
@@ -178,7 +182,8 @@ def _fit_classifiers(languages: list[str], counts: np.ndarray) -> LanguageModel:
     per_letter = (counts / counts[:, :1]).astype(np.float32)
     per_letter[:, 0] = 0
     n_bits = codewords.shape[1]
-    weights, thresholds, scales = np.zeros((2**BUCKET_BITS, n_bits), np.int16), np.zeros(n_bits), np.ones(n_bits)
+    weights, thresholds, scales = np.zeros((2**BUCKET_BITS, n_bits + 1), np.int16), np.zeros(n_bits), np.ones(n_bits)
+    weights[1:, -1] = np.where(per_letter[:, 1:].max(axis=0, initial=0) > SMOOTHING, 1, -1)
     for bit, is_set in enumerate(codewords.T > 0 if len(languages) > 1 else []):
         sides = per_letter[is_set].mean(axis=0), per_letter[~is_set].mean(axis=0)
         # A share of the other side's rate bounds what one n-gram can decide.

@@ -86,8 +86,8 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 def count_entries(examples: DataFrame) -> DataFrame:
     """Every word and stem of texts with a ``toxic`` label and a ``fold``, and its use in each label and fold.
 
-    Beside the number of texts, a 64-bit sketch records the different neighbours that an entry had. It tells a
-    word that many writers use from one that was merely copied many times.
+    Beside the number of texts, two 32-bit sketches record the different words before and after an entry. They
+    tell a word that many writers use from one that was merely copied many times.
     """
     counted = [f"{kind}_{group}" for kind in ("texts", "contexts") for group in _GROUPS]
 
@@ -117,12 +117,12 @@ def _count_words(texts: list[str], groups: np.ndarray) -> list[pa.Array | np.nda
     uses = uses[np.diff(uses, prepend=-1) > 0]
     np.add.at(n_texts, (groups[uses >> 32], uses & 0xFFFFFFFF), 1)
 
-    hashes = np.fromiter(map(zlib.crc32, distinct.to_pylist()), np.int64)[numbers]
+    bits = 1 << np.fromiter(map(zlib.crc32, distinct.to_pylist()), np.int64)[numbers] % 32
     neighbours, same_text = np.zeros(len(numbers), np.int64), owners[1:] == owners[:-1]
-    neighbours[1:] += hashes[:-1] * same_text
-    neighbours[:-1] += (hashes[1:] >> 8) * same_text
+    neighbours[1:] |= bits[:-1] * same_text << 32
+    neighbours[:-1] |= bits[1:] * same_text
     contexts = np.zeros_like(n_texts)
-    np.bitwise_or.at(contexts, (groups[owners], numbers), 1 << (neighbours % 64))
+    np.bitwise_or.at(contexts, (groups[owners], numbers), neighbours)
     return [distinct, *n_texts, *contexts]
 
 
@@ -142,10 +142,13 @@ def _content(entries: list[bytes]) -> bytes:
 
 
 def _uses(label: str, folds: Sequence[int]) -> Column:
-    """An entry's independent uses: its texts, or the different contexts that its sketch suggests if they are fewer."""
+    """An entry's independent uses: its texts, or fewer if its sketches show few different neighbours on a side."""
     n_texts = sum(F.col(f"texts_{label}_{fold}") for fold in folds)
-    n_bits = F.bit_count(reduce(Column.bitwiseOR, (F.col(f"contexts_{label}_{fold}") for fold in folds)))
-    return F.least(n_texts, F.when(n_bits < 64, F.round(-64 * F.log1p(-n_bits / 64)))).cast("bigint").alias(label)
+    sketches = reduce(lambda left, right: left.bitwiseOR(right), (F.col(f"contexts_{label}_{fold}") for fold in folds))
+    sides = (F.bit_count(shift(sketches, 32)) for shift in (F.shiftleft, F.shiftrightunsigned))
+    # A full sketch sets no limit. The factor allows for the common neighbours that independent texts share.
+    limits = (F.when(n_bits < 32, F.greatest(F.round(-64 * F.log1p(-n_bits / 32)) - 1, F.lit(1))) for n_bits in sides)
+    return F.least(n_texts, *limits).cast("bigint").alias(label)
 
 
 def _toxic_markers(uses: DataFrame) -> list[bytes]:
