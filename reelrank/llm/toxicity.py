@@ -144,13 +144,17 @@ def _calibrate(measured: DataFrame) -> tuple[int, tuple[float, ...]]:
     for step, threshold in enumerate(GAIN_THRESHOLDS):
         table = np.array(sorted([*cell.terms, cell.n, cell.n_toxic] for cell in cells if cell.step == step))
         loss, curve = _fit_curve(table[:, :-2], table[:, -2], table[:, -1])
+        # Length may only excuse toxic windows. If the examples say otherwise, they teach nothing about it.
+        if curve[-1] > 0:
+            loss, curve = _fit_curve(table[:, :-3], table[:, -2], table[:, -1])
+            curve += (0.0,)
         fits.append((loss, threshold, curve))
     return min(fits)[1:]
 
 
 def _fit_curve(terms: np.ndarray, n_texts: np.ndarray, n_toxic: np.ndarray) -> tuple[float, tuple[float, ...]]:
     """Logistic regression on counted cells by damped Newton steps, drawn towards the prior: its loss and weights."""
-    prior = np.array(PRIOR_CURVE)
+    prior = np.array(PRIOR_CURVE[: terms.shape[1]])
 
     def loss(weights: np.ndarray) -> float:
         log_odds = terms @ weights
