@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelrank.functions.matrices import kth_largest_or_less, ranks_within, to_lists
@@ -107,7 +107,12 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
 
 
 def _places(
-    items: DataFrame, queries: DataFrame, sample: np.ndarray, longest: float, n_items: int, settings: CurveSearchSettings
+    items: DataFrame,
+    queries: DataFrame,
+    sample: np.ndarray,
+    longest: float,
+    n_items: int,
+    settings: CurveSearchSettings,
 ) -> DataFrame:
     """The ``position`` of every item and query on every ``curve``: the number of items before it."""
     curves, dimension = draw_curves(lift_items(sample, longest), settings.curves, settings.seed), sample.shape[1]
@@ -166,7 +171,7 @@ def _score_windows(
     A stretch that many queries visit is copied to several lanes, which share those queries.
     """
 
-    def stretch_at(position: str):
+    def stretch_at(position: str) -> Column:
         return F.col("curve").cast("bigint") * (n_items // tile_rows + 1) + F.expr(f"({position}) DIV {tile_rows}")
 
     start = F.least(F.greatest(F.col("position") - window // 2, F.lit(0)), F.lit(n_items - window))
@@ -177,10 +182,9 @@ def _score_windows(
     residents = places.where(F.col("is_item") == 1).select("id", "position", stretch_at("position").alias("stretch"))
     residents = residents.join(lanes, "stretch").withColumn("lane", every_shard())
 
-    def by_tile(rows: DataFrame, vectors: DataFrame, place: str):
+    def by_tile(rows: DataFrame, vectors: DataFrame, place: str) -> GroupedData:
         fetched = rows.join(vectors, "id").select("stretch", "lane", "id", "vector", place)
-        renamed = fetched.toDF(*fetched.columns)
-        return over_all_tasks(renamed, "stretch", "lane").groupBy("stretch", "lane")
+        return over_all_tasks(fetched, "stretch", "lane").groupBy("stretch", "lane")
 
     def score(visitors: pa.Table, stretch: pa.Table) -> pa.Table:
         visitors, stretch = visitors.sort_by("start"), stretch.sort_by("position")
@@ -189,7 +193,8 @@ def _score_windows(
         query_vectors, vectors = (matrix_of(side["vector"], dimension) for side in (visitors, stretch))
         return pa.Table.from_batches(_best_in_windows(query_ids, query_vectors, starts, window, ids, vectors, k))
 
-    return by_tile(visits, queries, "start").cogroup(by_tile(residents, items, "position")).applyInArrow(score, _MATCHES)
+    tiles = by_tile(visits, queries, "start").cogroup(by_tile(residents, items, "position"))
+    return tiles.applyInArrow(score, _MATCHES)
 
 
 def _best_in_windows(

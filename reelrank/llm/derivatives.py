@@ -14,7 +14,6 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelrank.llm.batches import SLICE_SIZE, cuts, offsets_of, whole_text
 from reelrank.llm.warc import RECORD_SCHEMA, VERSION_LINE

@@ -6,6 +6,7 @@ variable ``TOKENIZER_DIR`` names.
 """
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def read_corpus_table(spark: SparkSession, input_dir: Folders, name: str) -> Dat
     return spark.read.parquet(table_path(spark, input_dir, name))
 
 
-def derive_archive(records: DataFrame, output_dir: str | None = None, carried_fields: tuple[str, ...] = ()) -> DataFrame:
+def derive_archive(records: DataFrame, output_dir: str | None = None, carried_fields: Sequence[str] = ()) -> DataFrame:
     """Write the metadata and text records of a web archive as WARC files, and list what those files hold."""
     spark = records.sparkSession
     folder = output_dir or unused_path(spark, "derivatives")
@@ -106,7 +107,8 @@ def export_token_stream(
 ) -> DataFrame:
     """Write the ids of all documents as compressed token files, and list each document as it is read back."""
     folder = output_dir or unused_path(spark, "tokens")
-    write_token_files(_tokenised(read_corpus_table(spark, input_dir, "documents"), STREAM_END_ID, tokenizer_dir), folder)
+    documents = read_corpus_table(spark, input_dir, "documents")
+    write_token_files(_tokenised(documents, STREAM_END_ID, tokenizer_dir), folder)
     return read_token_files(spark, folder).drop("ids")
 
 

@@ -62,7 +62,9 @@ def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
 
 
-def cut_into_pieces(documents: DataFrame, capacity: int, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
+def cut_into_pieces(
+    documents: DataFrame, capacity: int, id_column: str = "doc_id", ids_column: str = "ids"
+) -> DataFrame:
     """Cut each document's ids into pieces of ``capacity`` tokens; the last may be shorter.
 
     A piece has the document's id, its number ``piece``, its ``start`` in the document, ``length``, ``ids`` and

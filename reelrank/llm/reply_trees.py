@@ -27,7 +27,8 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     order = Window.partitionBy("conv_id").orderBy(*(F.asc_nulls_last(name) for name in ("turn", "role", "text")))
     number = F.row_number().over(order)
     unscored = F.lit(None).cast("double")
-    return turns.select("conv_id", number, F.when(number > 1, number - 1), "role", "text", unscored).toDF(*MESSAGE_COLUMNS)
+    messages = turns.select("conv_id", number, F.when(number > 1, number - 1), "role", "text", unscored)
+    return messages.toDF(*MESSAGE_COLUMNS)
 
 
 def format_best_branches(messages: DataFrame, branches: int = 1, template: ChatTemplate = ChatTemplate()) -> DataFrame:

@@ -165,7 +165,8 @@ def _toxic_markers(uses: DataFrame) -> list[bytes]:
 
     marking = uses.where(toxic / all_toxic > MIN_LIFT * ordinary / all_ordinary)
     marking = marking.withColumn("evidence", surprise(toxic, all_toxic) + surprise(ordinary, all_ordinary))
-    strongest = marking.where(F.col("evidence") > math.log(n_tested + 10)).orderBy(F.desc("evidence"), "entry", "is_word")
+    significant = marking.where(F.col("evidence") > math.log(n_tested + 10))
+    strongest = significant.orderBy(F.desc("evidence"), "entry", "is_word")
     return [GAP + row.entry + GAP * row.is_word for row in reversed(strongest.take(MAX_ENTRIES))]
 
 
@@ -182,7 +183,7 @@ def _look_alikes(uses: DataFrame, markers: list[bytes]) -> list[bytes]:
         for batch in batches:
             for word, count in zip(batch["entry"].to_pylist(), batch["ordinary"].to_pylist(), strict=True):
                 entry = GAP + word + GAP
-                if wanted.isdisjoint([entry[at : at + SHORTEST_MATCH] for at in range(len(entry) - SHORTEST_MATCH + 1)]):
+                if wanted.isdisjoint([entry[at : at + SHORTEST_MATCH] for at in range(len(word))]):
                     continue
                 # A marker that slipped into an ordinary text must not cancel itself.
                 if whole.isdisjoint(shared := wanted.intersection(parts_of(entry))):

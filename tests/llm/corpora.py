@@ -21,7 +21,8 @@ CLASHING = ["id", "key", "node", "salt", "score", "ids", "row", "count", "origin
 
 def prose(seed, n_words):
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices(["th", "e", "an", "or", "ing", "ly"], k=draw.randint(1, 5))) for _ in range(n_words))
+    syllables = ["th", "e", "an", "or", "ing", "ly"]
+    return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 5))) for _ in range(n_words))
 
 
 ODD_TEXTS = [

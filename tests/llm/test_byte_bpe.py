@@ -39,7 +39,8 @@ def coders(tokenizer_dir):
 def test_round_trip_matches_tiktoken(spark, corpus, coders):
     _, encode = coders[GPT2_PATTERN]
     texts = [(doc_id, text or "") for doc_id, text in input_rows(corpus, "documents", "doc_id", "text")]
-    expected = [(doc_id, len(ids := encode(text)), sha256(" ".join(map(str, ids))), sha256(text)) for doc_id, text in texts]
+    encoded = [(doc_id, encode(text), text) for doc_id, text in texts]
+    expected = [(doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(text)) for doc_id, ids, text in encoded]
     assert_same_rows(tuples(jobs.byte_bpe_round_trip(spark, corpus)), expected)
 
 

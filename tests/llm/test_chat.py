@@ -57,7 +57,7 @@ def test_turns_and_trained_text_are_read_back_from_the_output(spark, sample_dir,
 @pytest.mark.parametrize("template", [ChatTemplate(), HEADER_TEMPLATE])
 def test_no_text_can_pose_as_a_marker(spark, template):
     draw = random.Random(0)
-    fragments = [*template.control_strings, "\\", "\\\\", "\n", "<", "|", ">", "/s>", "#", "$1", "\\E", "é🙂", "assistant"]
+    fragments = [*template.control_strings, *"\\\n<|>#", "\\\\", "/s>", "$1", "\\E", "é🙂", "assistant"]
 
     def nasty():
         return "".join(draw.choices(fragments, k=draw.randint(0, 6)))
@@ -67,7 +67,8 @@ def test_no_text_can_pose_as_a_marker(spark, template):
     formatted = template.format(local_table(spark, rows, "key int, position int, role string, text string"), ["key"])
     for row in formatted.withColumn("turns", template.parse("text")).collect():
         assert list(map(tuple, row.turns)) == said[row.key]
-        assert row.text.count(template.turn_end.strip()) == 4 and not any(text in row.text for text in template.reserved)
+        assert row.text.count(template.turn_end.strip()) == 4
+        assert not any(text in row.text for text in template.reserved)
         trained = [text for role, text in said[row.key] if role == "assistant"]
         for span, text in zip(row.loss_mask, trained, strict=True):
             under_mask = row.text[span.start : span.end]
@@ -79,7 +80,9 @@ def test_the_best_branches_are_those_of_a_walk_through_every_tree(spark):
     draw, messages, expected = random.Random(1), [], []
     for conv_id, size in enumerate([1, 2, 9, 30, 60, 400]):
         # In the largest tree, a third of all messages reply to the root.
-        parents = [None] + [0 if draw.random() < size / 1200 else draw.randrange(max(0, at - 3), at) for at in range(1, size)]
+        parents = [None]
+        for at in range(1, size):
+            parents.append(0 if draw.random() < size / 1200 else draw.randrange(max(0, at - 3), at))
         scores = [draw.choice([None, 0.0, 1.0, 2.0]) for _ in parents]
         messages += [(conv_id, at, parents[at], "user", str(at), scores[at]) for at in range(size)]
         branches = []

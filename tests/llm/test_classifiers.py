@@ -43,14 +43,16 @@ def insult_model(spark):
 @pytest.fixture(scope="module")
 def many_languages(spark):
     rows = [(speech(language, seed), f"l{language:02d}") for language in range(12) for seed in range(3 + 10 * language)]
-    return fit_language_model(local_table(spark, [*rows, ("123", "digits"), (None, "none")], "text string, lang string"))
+    rows += [("123", "digits"), (None, "none")]
+    return fit_language_model(local_table(spark, rows, "text string, lang string"))
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, large_dir):
     labels = dict(input_rows(large_dir, "labels", "doc_id", "toxic"))
     rows = jobs.score_toxicity(spark, large_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
-    truth, predicted = np.array([(labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels]).T
+    judged = [(labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels]
+    truth, predicted = np.array(judged).T
     assert predicted[truth == 1].mean() > 0.9 and predicted[truth == 0].mean() < 0.01
 
 

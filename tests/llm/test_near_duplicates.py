@@ -60,7 +60,7 @@ def test_no_link_is_lost_in_crowded_buckets_or_along_chains(spark, distance, seg
     ids, signed = random.permutation(len(prints)).tolist(), np.array(prints, np.uint64).view(np.int64).tolist()
     rows = local_table(spark, list(zip(ids, signed)), "id bigint, node bigint")
     with session_settings(spark, NO_BROADCASTS):
-        found = tuples(group_fingerprints(rows, SimHashSettings(max_distance=distance, segments=segments, block_rows=8)))
+        found = tuples(group_fingerprints(rows, SimHashSettings(3, distance, segments, block_rows=8)))
     assert_same_rows(found, list(zip(ids, signed, smallest_reachable(ids, within(prints, distance)))))
 
 
@@ -74,7 +74,8 @@ def test_one_whole_row_of_each_group_stays(spark, odd_corpus):
 
 
 def test_components_of_a_chain_and_a_hub_survive_many_small_tasks(spark):
-    edges = [(node, node + 1) for node in range(-40, 40)] + [(1000, node) for node in range(100, 180)] * 2 + [(5000, 5000)]
+    chain, hub = [(node, node + 1) for node in range(-40, 40)], [(1000, node) for node in range(100, 180)]
+    edges = [*chain, *hub, *hub, (5000, 5000)]
     roots = connected_components(local_table(spark, edges, "a bigint, b bigint"), edges_per_task=30)
     expected = [(node, -40) for node in range(-40, 41)] + [(node, 100) for node in [*range(100, 180), 1000]]
     assert sorted(tuples(roots)) == expected

@@ -61,9 +61,11 @@ class VisibleText(HTMLParser):
 
 def test_every_page_gets_linked_records_with_its_text_and_digests(spark, sample_dir, output_dir):
     pages = input_rows(sample_dir, "pages", "page_id", "url", "html")
-    pages += [(-1, None, None), (-2, "http://a/\r\nWARC-Type: forged", ""), (-3, "http://é/", f"<p>{prose(0, 600_000)}")]
+    pages += [(-1, None, None), (-2, "http://a/\r\nWARC-Type: forged", "")]
+    pages += [(-3, "http://é/", f"<p>{prose(0, 600_000)}")]
     captures = local_table(spark, pages, "id bigint, url string, body string").repartition(3)
-    captures = captures.withColumns({"date": F.lit("2024-01-01T00:00:00Z"), "http_head": F.lit(HTML), "block": F.lit(1)})
+    made_up = {"date": F.lit("2024-01-01T00:00:00Z"), "http_head": F.lit(HTML), "block": F.lit(1)}
+    captures = captures.withColumns(made_up)
     responses = response_records(captures, "id", {"Page": F.col("id")})
     source_ids = dict(tuples(responses.select(field("Page"), field("WARC-Record-ID"))))
     rows = jobs.derive_archive(responses, output_dir, ("Page",)).collect()
@@ -92,7 +94,8 @@ def test_written_files_hold_one_gzip_member_per_record(spark, output_dir):
 
 def test_foreign_files_are_read_by_their_lengths_past_junk_and_up_to_a_cut(spark, tmp_path):
     nested = serialised(*record(9, b"an archived archive"))
-    records = [record(0, b"software: test\r\n", "warcinfo"), record(1, nested), record(2, np.random.default_rng(0).bytes(9000))]
+    noise = np.random.default_rng(0).bytes(9000)
+    records = [record(0, b"software: test\r\n", "warcinfo"), record(1, nested), record(2, noise)]
     first, second, third = (serialised(*given) for given in records)
     (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, (first, second, third))))
     (tmp_path / "b.warc").write_bytes(first + b"junk WARC/1.0\r\nNo: length\r\n\r\n" + second + third[:-104])
@@ -101,7 +104,7 @@ def test_foreign_files_are_read_by_their_lengths_past_junk_and_up_to_a_cut(spark
         rows = sorted(tuples(read_warc(spark, str(tmp_path))))
     assert [row[2:] for row in rows] == [*records, *records[:2], (records[2][0], records[2][1][:-100])]
     assert [row[1] for row in rows[:3]] == [0, len(first), len(first + second)]
-    assert read_warc(spark, str(tmp_path / "a.warc.gz")).count() == read_warc(spark, str(tmp_path / "b.warc")).count() == 3
+    assert [read_warc(spark, str(tmp_path / name)).count() for name in ("a.warc.gz", "b.warc")] == [3, 3]
 
 
 def test_only_responses_are_converted_and_their_faults_are_reported(spark):
@@ -117,7 +120,8 @@ def test_only_responses_are_converted_and_their_faults_are_reported(spark):
     derived = build_derivatives(local_table(spark, records, RECORD_SCHEMA).coalesce(1))
     rows = tuples(derived.select(field("WARC-Refers-To"), field("WARC-Type"), "head", "block"))
     kinds = [(0, "metadata"), (0, "conversion")] * 2 + [(1, "metadata"), (2, "metadata"), (4, "metadata")]
-    assert [row[:2] for row in rows] == [(f"<urn:test:{number}>", kind) for number, kind in kinds] and rows[:2] == rows[2:4]
+    assert [row[:2] for row in rows] == [(f"<urn:test:{number}>", kind) for number, kind in kinds]
+    assert rows[:2] == rows[2:4]
     wrong, image, damaged, empty = (json.loads(rows[number][3]) for number in (0, 4, 5, 6))
     assert wrong["block_digest_matches"] is False and ["X-Note", "folded over two lines"] in wrong["warc_headers"]
     assert (image["http_status"], image["block_digest_matches"], image["payload_digest_matches"]) == (404, True, None)
@@ -152,7 +156,8 @@ def test_a_page_gives_its_lines_title_meta_values_and_links():
         <i>link</i></a><img src=x.png><style>never closed"""
     )
     assert (page.text, page.title, page.metas) == ("one two\n1 < 2 <p>\na link", "A & B", {"robots": "none"})
-    assert page.links == [{"element": "a", "url": "/?a=1&copy=2&b", "text": "a link"}, {"element": "img", "url": "x.png"}]
+    anchor, image = {"element": "a", "url": "/?a=1&copy=2&b", "text": "a link"}, {"element": "img", "url": "x.png"}
+    assert page.links == [anchor, image]
 
 
 @pytest.mark.parametrize("unit", ["<", "<a ", "<a b='", "<!--", "<script>", "<a href=x>y", "&#9", "9", "<a =   "])
