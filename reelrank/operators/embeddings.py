@@ -1,10 +1,8 @@
 """Learned content vectors: for genres, then for movies, then for users."""
 
-import math
-
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.genres import genre_list
@@ -13,7 +11,6 @@ from reelrank.operators.skew import join_lookup, join_salted
 from reelrank.settings import GenreVectorSettings
 from reelrank.sources.scratch import materialize
 
-WORDS_PER_TASK = 250_000
 MAX_VOCABULARY = 2_000_000
 
 
@@ -22,8 +19,7 @@ def learn_genre_vectors(
 ) -> DataFrame:
     """(genre, n_occurrences, vector) by skip-gram, with each movie's genre list as a sentence.
 
-    MLlib broadcasts its vocabulary. If there are more genres than ``max_vocabulary``, they are hashed to that
-    many words, and genres that share a word are set slightly apart.
+    MLlib collects and broadcasts its vocabulary, so more genres than ``max_vocabulary`` are an error.
     """
     sentences = movies.where(F.col("genres").isNotNull()).select(genre_list().alias("pieces"))
     occurrences = sentences.select(F.explode("pieces").alias("genre")).groupBy("genre")
@@ -31,24 +27,19 @@ def learn_genre_vectors(
     n_genres, n_words = genres.agg(F.count("*"), F.sum("n_occurrences")).first()
     if n_genres == 0:
         return genres.withColumn("vector", F.lit(None).cast("array<double>"))
-    hashed = n_genres > max_vocabulary
-
-    def word(genre: Column) -> Column:
-        return F.pmod(F.xxhash64(genre), F.lit(max_vocabulary)).cast("string") if hashed else genre
+    if n_genres > max_vocabulary:
+        raise ValueError(f"the catalogue has {n_genres} genres, and vectors can be learned for {max_vocabulary}")
 
     model = Word2Vec(
-        inputCol="words",
+        inputCol="pieces",
         vectorSize=settings.size,
         windowSize=settings.window,
         minCount=0,
-        numPartitions=math.ceil(n_words / WORDS_PER_TASK),
+        numPartitions=settings.partitions,
         seed=settings.seed,
-    ).fit(sentences.select(F.transform("pieces", word).alias("words")))
-    learned = join_lookup(genres.withColumn("word", word(F.col("genre"))), model.getVectors(), "word")
-    vector = vector_to_array("vector")
-    if hashed:
-        vector = F.transform(vector, lambda value, axis: value + F.xxhash64("genre", axis) / 2.0**73)
-    return learned.select("genre", "n_occurrences", vector.alias("vector"))
+    ).fit(sentences)
+    learned = join_lookup(genres, model.getVectors().withColumnRenamed("word", "genre"), "genre")
+    return learned.select("genre", "n_occurrences", vector_to_array("vector").alias("vector"))
 
 
 def embed(rows: DataFrame, genre_vectors: DataFrame, size: int) -> DataFrame:

@@ -41,10 +41,15 @@ class FactorSettings(_Checked):
 
 @dataclass(frozen=True)
 class GenreVectorSettings(_Checked):
-    """Skip-gram vectors for genres."""
+    """Skip-gram vectors for genres.
+
+    Several ``partitions`` of the catalogue train side by side and are then merged. That is quicker for a huge
+    catalogue, and gives other values.
+    """
 
     size: int = _number(5)
     window: int = _number(5)
+    partitions: int = _number(1)
     seed: int = 42
 
 
@@ -108,12 +113,14 @@ class StreamSettings(_Checked):
     """How streams are paced.
 
     Without ``trigger_seconds`` a stream works off what has arrived and stops; with it, it keeps running.
-    A micro-batch takes ``max_files`` files if that is set, and otherwise up to ``max_bytes``.
+    A micro-batch takes ``max_files`` files if that is set, and otherwise up to ``max_bytes``. Live models are
+    retrained once they are ``retrain_every_seconds`` old, if ``retrain_after_ratings`` have come since.
     """
 
     trigger_seconds: int | None = _number(None, at_least=0)
     max_files: int | None = _number(None)
     max_bytes: int = _number(64 * 2**30)
+    retrain_every_seconds: int = _number(24 * 3600, at_least=0)
     retrain_after_ratings: int = _number(1)
 
 
@@ -123,7 +130,7 @@ class Settings(_Checked):
 
     A rating of ``liked_from`` stars or more is a like, a movie with more than ``popular_above`` ratings is
     popular, and a user with at least ``active_from`` ratings is active. ``encoding`` is that of delivered
-    text files.
+    text files. With ``serve_only``, jobs use the newest saved models as they are, and fail rather than fit one.
     """
 
     liked_from: int = 4
@@ -132,6 +139,7 @@ class Settings(_Checked):
     audience_size: int = _number(10, at_most=1000)
     n_similar: int = _number(10, at_most=500)
     encoding: str = "UTF-8"
+    serve_only: bool = False
     split: SplitSettings = SplitSettings()
     factors: FactorSettings = FactorSettings()
     genre_vectors: GenreVectorSettings = GenreVectorSettings()

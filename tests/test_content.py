@@ -30,15 +30,17 @@ def test_every_genre_gets_its_own_vector(case):
     assert_one_distinct_vector_per_genre(case.run(content.fit_genre_vectors).collect(), case.rows("movies"))
 
 
-def test_genres_beyond_the_vocabulary_bound_still_get_their_own_vector(spark, odd):
-    learned = learn_genre_vectors(read_table(spark, odd.folder, "movies"), GenreVectorSettings(), max_vocabulary=4)
-    assert_one_distinct_vector_per_genre(learned.collect(), odd.rows("movies"))
+def test_more_genres_than_can_be_learned_are_refused(spark, odd_dir):
+    with pytest.raises(ValueError, match="can be learned for 4"):
+        learn_genre_vectors(read_table(spark, odd_dir, "movies"), GenreVectorSettings(), max_vocabulary=4)
 
 
-def test_genres_that_occur_together_end_up_close(spark):
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_genres_that_occur_together_end_up_close(spark, partitions):
     families = "CASE WHEN id % 2 = 0 THEN array('A', 'B', 'C', 'D') ELSE array('W', 'X', 'Y', 'Z') END"
     movies = spark.range(4000).selectExpr(f"array_join(shuffle({families}, 1), '|') AS genres")
-    vectors = {row.genre: np.array(row.vector) for row in learn_genre_vectors(movies, GenreVectorSettings()).collect()}
+    learned = learn_genre_vectors(movies, GenreVectorSettings(partitions=partitions))
+    vectors = {row.genre: np.array(row.vector) for row in learned.collect()}
     together = np.mean([brute_force.cosine(vectors[a], vectors[b]) for a, b in ("AB", "CD", "AC", "WX", "YZ", "WY")])
     apart = np.mean([brute_force.cosine(vectors[a], vectors[b]) for a in "ABCD" for b in "WXYZ"])
     assert together > apart + 0.3
