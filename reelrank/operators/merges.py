@@ -1,4 +1,7 @@
-"""Combine stored rows with delivered ones. Merged rows get an ``outcome``: inserted, updated or kept."""
+"""Combine stored rows with delivered ones.
+
+Merged rows get an ``outcome``, which is inserted, updated or kept, and ``is_changed`` if they must be stored anew.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +14,13 @@ PAIR = ("user_id", "movie_id")
 # Which of a user's ratings of one movie stands: the latest, and within one second the highest.
 OPINION_PRECEDENCE = ("epoch_seconds", "rating")
 
+# Which of the lines for one user or movie stands.
+LINE_PRECEDENCE = ("received_at", "line_id")
+
 
 def latest_lines(delivered: DataFrame, key: str) -> DataFrame:
     """For each id the row that arrived last, without the columns that describe its line."""
-    winners = greatest_per_key(delivered.drop("file_name"), [key], ["received_at", "line_id"])
-    return winners.drop("received_at", "line_id")
+    return greatest_per_key(delivered.drop("file_name"), [key], LINE_PRECEDENCE).drop(*LINE_PRECEDENCE)
 
 
 def latest_opinions(ratings: DataFrame) -> DataFrame:
@@ -25,12 +30,20 @@ def latest_opinions(ratings: DataFrame) -> DataFrame:
 
 
 def merge_records(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    """Let each id's latest delivered row replace the stored one, nulls included. Nothing is deleted."""
-    values = F.struct(*(column for column in stored.columns if column != key))
-    old = stored.select(key, values.alias("old"))
-    new = latest_lines(delivered, key).select(key, values.alias("new"))
-    merged = old.join(new, key, "full").withColumn("new", F.coalesce("new", "old"))
-    return merged.select(key, "new.*", _outcome().alias("outcome"))
+    """Let each id's latest delivered row replace the stored one, nulls included. Nothing is deleted.
+
+    A merged row keeps the ``LINE_PRECEDENCE`` of the line that stands, even if that line only repeated its
+    values. So an older line loses in a later merge, just as it would in the same one.
+    """
+    latest = greatest_per_key(delivered.drop("file_name"), [key], LINE_PRECEDENCE)
+    values, line = F.struct(*latest.drop(key, *LINE_PRECEDENCE).columns), F.struct(*LINE_PRECEDENCE)
+    # A row that no line has touched has a null precedence, which is the lowest.
+    old = stored.unionByName(latest.limit(0), allowMissingColumns=True).select(key, values, line)
+    both = old.toDF(key, "old", "old_line").join(latest.select(key, values, line).toDF(key, "new", "line"), key, "full")
+    wins = F.coalesce(F.col("line") > F.col("old_line"), F.col("old").isNull())
+    standing = {"new": F.when(wins, F.col("new")).otherwise(F.col("old")), "line": F.greatest("line", "old_line")}
+    merged = both.withColumns({**standing, "is_changed": wins})
+    return merged.select(key, "new.*", "line.*", _outcome().alias("outcome"), "is_changed")
 
 
 def merge_opinions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -44,7 +57,8 @@ def merge_opinions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     merged = rows.groupBy(*PAIR).agg(
         F.max("opinion").alias("new"), F.max(F.when(F.col("is_stored"), F.col("opinion"))).alias("old")
     )
-    return merged.select(*PAIR, "new.rating", "new.epoch_seconds", _outcome().alias("outcome"))
+    is_changed = (_outcome() != "kept").alias("is_changed")
+    return merged.select(*PAIR, "new.rating", "new.epoch_seconds", _outcome().alias("outcome"), is_changed)
 
 
 def _outcome() -> Column:

@@ -1,7 +1,7 @@
 """Jobs that take delivered text in: load it, merge it into stored tables, or set it aside.
 
-Each dataset keeps the names of the files applied to it, and publishes them together with their effect. So a
-file counts once, however often it is delivered and wherever a run was stopped.
+Each dataset records the lines applied to it, and publishes that record together with their effect. So a
+line counts once, however often it is delivered and wherever a run was stopped.
 """
 
 from collections.abc import Callable
@@ -16,6 +16,7 @@ from reelrank.operators.merges import add_totals, merge_opinions, merge_records,
 from reelrank.operators.upserts import WRITTEN_IN, KeyedTable
 from reelrank.plans.workspace import Workspace
 from reelrank.settings import DEFAULTS, Settings
+from reelrank.sources.arrivals import new_arrival
 from reelrank.sources.deliveries import (
     LINE_FORMATS,
     MOVIES,
@@ -25,10 +26,9 @@ from reelrank.sources.deliveries import (
     all_invalid_lines,
     delivery_path,
     invalid_lines,
-    read_lines,
-    read_new_lines,
     valid_rows,
 )
+from reelrank.sources.scratch import scratch_scope
 from reelrank.sources.store import Version
 from reelrank.sources.tables import Folders
 
@@ -101,7 +101,7 @@ def refresh_movie_stats(
     def apply(version: Version, delivered: DataFrame) -> None:
         version.write(dataset, add_totals(work.store.read(dataset), movie_totals(delivered, delivered=True)))
 
-    _apply_new_files(work, dataset, RATINGS, apply, settings)
+    _apply_new_lines(work, dataset, RATINGS, apply, settings)
     before, after = F.col("n_stored"), F.col("n_stored") + F.col("n_delivered")
     return work.store.read(dataset).select(
         "movie_id",
@@ -118,7 +118,7 @@ def _load(work: Workspace, kind: LineFormat, settings: Settings) -> DataFrame:
     def apply(version: Version, delivered: DataFrame) -> None:
         version.write(kind.table, delivered.select(*kind.columns))
 
-    _apply_new_files(work, dataset, kind, apply, settings)
+    _apply_new_lines(work, dataset, kind, apply, settings)
     return work.store.read_appended(dataset, kind.table)
 
 
@@ -134,30 +134,27 @@ def _merge(
     def apply(version: Version, delivered: DataFrame) -> None:
         touched = table.read(only=delivered)
         if touched is None:
-            table.upsert(version, merge(work.table(kind.table), delivered))
+            table.upsert(version, merge(work.table(kind.table), delivered).drop("is_changed"))
         else:
-            table.upsert(version, merge(touched.select(*kind.columns), delivered).where(F.col("outcome") != "kept"))
+            table.upsert(version, merge(touched, delivered).where("is_changed").drop("is_changed"))
 
-    _apply_new_files(work, table.dataset, kind, apply, settings)
+    _apply_new_lines(work, table.dataset, kind, apply, settings)
     is_fresh = F.col(WRITTEN_IN) == work.store.current(table.dataset).number
     return table.read().select(*kind.columns, F.when(is_fresh, F.col("outcome")).otherwise("kept").alias("outcome"))
 
 
-def _apply_new_files(
+def _apply_new_lines(
     work: Workspace, dataset: str, kind: LineFormat, apply: Callable[[Version, DataFrame], None], settings: Settings
 ) -> None:
-    """Publish one version for the files that the dataset hasn't seen: their effect, bad lines and names."""
-    applied = work.store.read_appended(dataset, "files")
-    if applied is None:
-        lines = read_lines(work.spark, work.input_dir, kind, settings.encoding)
-    else:
-        lines = read_new_lines(work.spark, work.input_dir, kind, settings.encoding, applied)
-    if lines is None:
-        return
-    with work.store.publish(dataset) as version:
-        concurrently(
-            work.spark,
-            lambda: apply(version, valid_rows(lines, kind)),
-            lambda: version.write("quarantine", invalid_lines(lines, kind)),
-            lambda: version.write("files", lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))),
-        )
+    """Publish one version for the lines that the dataset hasn't seen: their effect, the bad ones and the record."""
+    with scratch_scope(work.spark):
+        arrival = new_arrival(work.store, dataset, work.input_dir, kind, settings.encoding)
+        if arrival is None:
+            return
+        quarantine = invalid_lines(arrival.lines, kind)
+        with work.store.publish(dataset) as version:
+            concurrently(
+                work.spark,
+                lambda: apply(version, valid_rows(arrival.lines, kind)),
+                lambda: version.write_all(quarantine=quarantine, sources=arrival.sources, receipts=arrival.receipts),
+            )

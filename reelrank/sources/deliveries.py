@@ -6,7 +6,6 @@ A delivery lies in the input folder either as text files, such as ``ratings.dat`
 """
 
 import codecs
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -100,25 +99,7 @@ def read_lines(spark: SparkSession, input_dir: Folders, line_format: LineFormat,
     path = delivery_path(spark, input_dir, line_format)
     if path.endswith(".parquet"):
         return read_table(spark, input_dir, line_format.lines_table)
-    return _text_lines(spark.read.text(path), F.monotonically_increasing_id(), encoding)
-
-
-def read_new_lines(
-    spark: SparkSession, input_dir: Folders, line_format: LineFormat, encoding: str, known_files: DataFrame
-) -> DataFrame | None:
-    """The lines of the files whose ``file_name`` isn't among the known ones, or None if there are none.
-
-    Known text files aren't opened. Only the names of the new files are collected, as for any read.
-    """
-    path = delivery_path(spark, input_dir, line_format)
-    if path.endswith(".parquet"):
-        landed = read_table(spark, input_dir, line_format.lines_table)
-        new = landed.select("file_name").distinct().join(known_files, "file_name", "left_anti").collect()
-        return landed.where(F.col("file_name").isin([file.file_name for file in new])) if new else None
-    files = spark.read.format("binaryFile").load(path).select("path", _file_name())
-    new = files.join(known_files, "file_name", "left_anti").collect()
-    without_wildcards = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in new]
-    return _text_lines(spark.read.text(without_wildcards), F.monotonically_increasing_id(), encoding) if new else None
+    return text_lines(spark.read.text(path), F.monotonically_increasing_id(), encoding)
 
 
 def stream_lines(
@@ -135,7 +116,7 @@ def stream_lines(
     if path.endswith(".parquet"):
         return stream_table(spark, input_dir, line_format.lines_table, settings.streams)
     text = paced_reader(spark, settings.streams).text(path)
-    return _text_lines(text, F.lit(None).cast("bigint"), settings.encoding)
+    return text_lines(text, F.lit(None).cast("bigint"), settings.encoding)
 
 
 def _file_name() -> Column:
@@ -144,13 +125,15 @@ def _file_name() -> Column:
     return F.when(name.endswith(".dat"), name).otherwise(name_in_folder).alias("file_name")
 
 
-def _text_lines(text: DataFrame, line_id: Column, encoding: str) -> DataFrame:
+def text_lines(text: DataFrame, line_id: Column, encoding: str, *others: Column) -> DataFrame:
+    """The rows of a text source as delivered lines, followed by any ``others`` of its columns."""
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return text.select(
         line_id.alias("line_id"),
         _file_name(),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("received_at"),
         _decoded(F.col("value"), encoding).alias("raw_line"),
+        *others,
     )
 
 

@@ -22,14 +22,16 @@ _application_folders: dict[str, TemporaryFolder] = {}
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints, which is also made MLlib's checkpoint folder.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder until the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="reelrank-")
+        own = TemporaryFolder(spark, tempfile.gettempdir())
+        own.remove_at_exit()
+        folder = own.path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

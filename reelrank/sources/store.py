@@ -6,12 +6,14 @@
 The marker is written last, and readers ignore a version without it. So the tables of a version appear
 together, and a stopped run leaves the previous version in force. Nothing is ever overwritten or deleted;
 old versions are left to the owner's retention policy. A dataset has one writer at a time.
+
+A marker also lists which complete versions hold each table, so no reader has to open the older markers.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -30,7 +32,8 @@ MARKER = "_COMPLETE"
 class Version:
     """One version of a dataset: its tables, and a few ``notes`` that are kept in the marker.
 
-    The ``token`` identifies it even if the folder is moved or its number is used again.
+    The ``token`` identifies it even if the folder is moved or its number is used again. For each table, the
+    ``manifest`` has the first and last number of each unbroken run of versions, up to this one, that hold it.
     """
 
     spark: SparkSession = field(repr=False)
@@ -39,6 +42,7 @@ class Version:
     token: str
     notes: dict[str, Any] = field(default_factory=dict, repr=False)
     schemas: dict[str, dict] = field(default_factory=dict, repr=False)
+    manifest: dict[str, list[list[int]]] = field(default_factory=dict, repr=False)
 
     def table_path(self, table: str) -> str:
         return f"{self.path}/{table}.parquet"
@@ -54,13 +58,7 @@ class Version:
         concurrently(self.spark, *(partial(self.write, table, rows) for table, rows in tables.items()))
 
     def read(self, table: str) -> DataFrame:
-        return read_together([self], table)
-
-
-def read_together(versions: Sequence[Version], table: str) -> DataFrame:
-    """The rows that several versions hold in the same table."""
-    reader = versions[-1].spark.read.schema(StructType.fromJson(versions[-1].schemas[table]))
-    return reader.parquet(*(version.table_path(table) for version in versions))
+        return self.spark.read.schema(StructType.fromJson(self.schemas[table])).parquet(self.table_path(table))
 
 
 @dataclass(frozen=True)
@@ -74,10 +72,14 @@ class Store:
     @contextmanager
     def publish(self, dataset: str, **notes: Any) -> Iterator[Version]:
         """Open the next version. It becomes visible only if the block ends without an error."""
-        number = self._last_number(dataset) + 1
-        version = Version(self.spark, self._path(dataset, number), number, uuid.uuid4().hex, notes)
+        previous, number = self.current(dataset), self._last_number(dataset) + 1
+        manifest = previous.manifest if previous else {}
+        version = Version(self.spark, self._path(dataset, number), number, uuid.uuid4().hex, notes, manifest=manifest)
         yield version
-        marker = {"token": version.token, "notes": version.notes, "schemas": version.schemas}
+        for table in version.schemas:
+            runs = manifest.setdefault(table, [])
+            runs.append([runs.pop()[0] if runs and runs[-1][1] == number - 1 else number, number])
+        marker = {"token": version.token, "notes": version.notes, "schemas": version.schemas, "manifest": manifest}
         filesystem.create_text(self.spark, f"{version.path}/{MARKER}", json.dumps(marker))
 
     def version(self, dataset: str, number: int) -> Version | None:
@@ -107,8 +109,13 @@ class Store:
 
     def read_appended(self, dataset: str, table: str) -> DataFrame | None:
         """A table to which every version adds rows, or None if none has it."""
-        versions = [version for version in self.history(dataset) if table in version.schemas]
-        return read_together(versions[::-1], table) if versions else None
+        current = self.current(dataset)
+        runs = current.manifest.get(table) if current else None
+        if not runs:
+            return None
+        schema = StructType.fromJson(self.version(dataset, runs[-1][1]).schemas[table])
+        folders = (self._path(dataset, number) for first, last in runs for number in range(first, last + 1))
+        return self.spark.read.schema(schema).parquet(*(f"{folder}/{table}.parquet" for folder in folders))
 
     def _path(self, dataset: str, number: int) -> str:
         return f"{self.root}/{dataset}/v{number:06d}"

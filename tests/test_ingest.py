@@ -5,12 +5,16 @@ The lines here, the broken ones too, are made up for the tests.
 
 import os
 from datetime import datetime
+from functools import partial
+from itertools import permutations
 
 import pytest
 
+from reelrank.concurrency import concurrently
 from reelrank.plans import ingest
 from reelrank.settings import Settings
-from reelrank.sources.deliveries import MOVIES, RATINGS, read_lines, read_new_lines
+from reelrank.sources import arrivals
+from reelrank.sources.deliveries import MOVIES, RATINGS, read_lines
 from reelrank.sources.store import Store
 from tests.odd_tables import ODD_TABLES
 from tests.support import (
@@ -65,6 +69,58 @@ def test_each_file_counts_once_whatever_happens(spark, tmp_path, output_dir, job
     assert_same_rows(tuples(store.read_appended(dataset, "quarantine")), expected)
 
 
+@pytest.mark.parametrize("job, lines_table, dataset", DELIVERY_JOBS)
+def test_files_that_land_in_overlapping_parts_count_once(spark, odd_dir, tmp_path, job, lines_table, dataset):
+    lines, output_dir = ODD_TABLES[lines_table], str(tmp_path / "output")
+    for part in (lines[::2], lines[1::2] + lines[:1]):
+        result = job(spark, [write_inputs(tmp_path, **{lines_table: part}), odd_dir], output_dir=output_dir)
+    columns = [column for column in result.columns if column != "outcome"]
+    at_once = ask_duckdb(odd_dir, SQL_FILES[job.__name__].read_text())
+    assert_same_rows(tuples(result.select(columns)), tuples(at_once.select(columns)))
+    bad_lines = tuples(ask_duckdb(odd_dir, SQL_FILES["quarantine_lines"].read_text()))
+    quarantined = tuples(Store(spark, output_dir).read_appended(dataset, "quarantine"))
+    assert_same_rows(quarantined, [row for row in bad_lines if row[0] == lines_table])
+
+
+@pytest.mark.parametrize("most_listed", [10, 0])
+def test_a_known_name_is_loaded_skipped_or_refused(spark, tmp_path, output_dir, monkeypatch, most_listed):
+    monkeypatch.setattr(arrivals, "MAX_LISTED_FILES", most_listed)
+
+    def load(folder, text):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / "ratings.dat").write_text(text)
+        loaded = ingest.load_ratings(spark, tmp_path / folder, output_dir=output_dir)
+        return sorted(row.rating for row in loaded.collect())
+
+    assert load("monday", "1::2::3::4\n") == load("monday", "1::2::3::4\n") == load("copy", "1::2::3::4\n") == [3]
+    assert load("tuesday", "1::2::5::4\n") == [3, 5]
+    with pytest.raises(arrivals.ChangedDeliveryError, match="monday/ratings.dat"):
+        load("monday", "1::2::3::4\n7::7::1::7\n7::7::1::7\n")
+
+
+@pytest.mark.parametrize(
+    "job, kind, stored, line",
+    [
+        (ingest.merge_movies, "movie", (1, "Stored", "War"), "{}::{}::War"),
+        (ingest.merge_users, "user", (1, "F", 25, 0, "Stored"), "{}::F::25::0::{}"),
+    ],
+)
+def test_the_latest_line_wins_in_whatever_order_the_files_are_merged(spark, tmp_path, job, kind, stored, line):
+    # For id 1, the latest line only repeats the stored values.
+    files = {10: ("Oldest", "First"), 15: ("Between", "Second"), 20: ("Stored", "Third")}
+
+    def merged_in(order):
+        folder = write_inputs(tmp_path / "-".join(map(str, order)), **{f"{kind}s": [stored]})
+        for day in order:
+            texts = [line.format(key, value) for key, value in enumerate(files[day], 1)]
+            landed = [(100 - 2 * day + at, f"{day}.dat", datetime(2024, 1, day), text) for at, text in enumerate(texts)]
+            result = job(spark, write_inputs(folder, **{f"{kind}_lines": landed}), output_dir=f"{folder}/output")
+        return sorted(tuples(result.drop("outcome")))
+
+    expected = [stored, tuple({1: 2, "Stored": "Third"}.get(value, value) for value in stored)]
+    assert concurrently(spark, *(partial(merged_in, order) for order in permutations(files))) == [expected] * 6
+
+
 def test_a_later_merge_writes_only_what_changed(spark, tmp_path, output_dir):
     write_inputs(tmp_path, ratings=[(1, movie_id, 3, 100) for movie_id in range(4)])
     (tmp_path / "ratings-1.dat").write_text("1::0::4::200\n")
@@ -144,8 +200,8 @@ def test_only_new_text_files_are_opened_whatever_their_names(spark, tmp_path, ou
     ingest.load_ratings(spark, tmp_path, output_dir=output_dir)
     (tmp_path / "ratings [new] {50%}.dat").write_text("5::6::1::7\n")
     (tmp_path / "ratings-empty.dat").write_text("")
-    new = read_new_lines(spark, tmp_path, RATINGS, "UTF-8", store.read_appended("loaded_ratings", "files"))
-    assert len(new.inputFiles()) == 1
+    new = arrivals.new_arrival(store, "loaded_ratings", tmp_path, RATINGS, "UTF-8").lines
+    assert len([file for file in new.inputFiles() if file.endswith(".dat")]) == 1
     for _ in range(2):
         assert ingest.load_ratings(spark, tmp_path, output_dir=output_dir).count() == 2
     assert store.current("loaded_ratings").number == 2

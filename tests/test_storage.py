@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from reelrank.operators.upserts import KeyedTable
 from reelrank.plans import evaluation, warehouse
 from reelrank.plans.workspace import Workspace
+from reelrank.sources import filesystem
 from reelrank.sources.scratch import local_table, materialize, scratch_scope, shared_folder
 from reelrank.sources.store import Store
 from tests.odd_tables import MOVIES, RATINGS, USERS
-from tests.support import Stopped, assert_matches_sql, tuples, write_inputs
+from tests.support import Stopped, assert_matches_sql, session_settings, tuples, write_inputs
 
 
 def test_an_unfinished_version_is_never_seen(spark, output_dir):
@@ -60,6 +62,38 @@ def test_keyed_table_compacts_changes_without_rewriting_a_large_base(spark, outp
     assert tuples(table.read(only=local_table(spark, [(2,), (2,)], "key int")).select("value")) == [(expected[2],)]
 
 
+def test_a_lookup_opens_only_its_buckets_and_a_full_read_leaves_the_base_unshuffled(spark, output_dir):
+    store = Store(spark, output_dir)
+    table = KeyedTable(store, "values", ("key",), rows_per_bucket=100)
+    for n_rows, value in ((1000, "old"), (3, "new")):
+        with store.publish("values") as version:
+            table.upsert(version, spark.range(n_rows).select(F.col("id").alias("key"), F.lit(value).alias("value")))
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        whole = table.read()
+        assert dict(whole.groupBy("value").count().collect()) == {"old": 997, "new": 3}
+        untouched_branch = whole._jdf.queryExecution().executedPlan().toString().partition("FileScan")[0]
+    assert "LeftAnti" in untouched_branch and "Exchange" not in untouched_branch
+
+    base = store.version("values", 1)
+    own_folder = f"key_bucket={base.read('rows').where('key = 500').first().key_bucket}"
+    others = [file for file in Path(base.table_path("rows")).glob("*/*.parquet") if file.parent.name != own_folder]
+    for file in others:
+        file.write_text("damage that is made up for the test")
+    found = table.read(only=local_table(spark, [(500,)], "key bigint"))
+    assert len(others) == 15 and tuples(found.select("key", "value")) == [(500, "old")]
+
+
+def test_reading_an_appended_table_opens_no_older_markers(spark, output_dir):
+    for number in range(12):
+        with Store(spark, output_dir).publish("log") as version:
+            if number % 4:
+                version.write("numbers", spark.range(1, numPartitions=1))
+    with patch.object(filesystem, "read_text", wraps=filesystem.read_text) as read_text:
+        assert Store(spark, output_dir).read_appended("log", "numbers").count() == 9
+    assert {call.args[1] for call in read_text.call_args_list} == {f"{version.path}/_COMPLETE"}
+
+
 def test_a_stage_is_rebuilt_only_when_its_files_or_settings_change(spark, tmp_path, output_dir):
     folder, built = write_inputs(tmp_path / "input", users=USERS[:2]), []
 
