@@ -4,20 +4,16 @@ People with equal demographics have equal features, so every fit runs on the dis
 by their number of users. The users are read once, however many iterations follow.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.concurrency import concurrently
 from reelrank.functions.demographics import GENDERS, OCCUPATIONS, is_encodable
 from reelrank.functions.vectors import comparable, constant, per_axis
-from reelrank.operators.skew import shard_count
 from reelrank.settings import SegmentSettings
 from reelrank.sources.scratch import local_table, materialize
 from reelrank.sources.store import Version
@@ -25,7 +21,10 @@ from reelrank.sources.store import Version
 Centroids = Sequence[Sequence[float]]
 
 SEEDING_POINTS = 2000
-MAX_SEEDING_STEPS = 16
+SEEDING_TRIALS = 8
+
+# Starts stop moving once no step lowers a cost by this share.
+SETTLED_BELOW = 1e-3
 
 # For each combination of gender index and occupation: one indicator per value, but for the last of each.
 INDICATORS = np.array(
@@ -73,9 +72,9 @@ class Segmentation:
     def assign(self, people: DataFrame) -> DataFrame:
         """The encodable people with their ``features``, ``segment`` and ``squared_distance`` to it."""
         encoded = self.encoding.apply(people).where(F.lit(len(self.centroids) > 0))
-        return encoded.withColumn("nearest", self._nearest()).select(*encoded.columns, "nearest.*")
+        return encoded.withColumn("nearest", self.nearest()).select(*encoded.columns, "nearest.*")
 
-    def _nearest(self) -> Column:
+    def nearest(self) -> Column:
         """Ties go to the lower segment. Only age is a real number, so the rest of a distance is looked up."""
         table = [{"age": age, "rest": ((INDICATORS - rest) ** 2).sum(axis=1).tolist()} for age, *rest in self.centroids]
 
@@ -115,40 +114,57 @@ def fit_segmentation(groups: DataFrame, encoding: Encoding, settings: SegmentSet
 
     With ages in a few bands, a single run often ends in a poor local optimum, so the best of several is taken.
     """
-    n_groups, n_users = groups.agg(F.count("*"), F.sum("n_users")).first()
-    encoded = encoding.apply(groups)
-    if n_groups <= settings.count:
-        return Segmentation(encoding, sorted(group.features for group in encoded.collect()))
-    # MLlib's seeding ignores weights and would favour rare, mistyped ages. So large groups enter in pieces.
-    n_pieces = shard_count(F.col("n_users"), max(1, n_users / SEEDING_POINTS))
-    weights = F.explode(F.array_repeat(F.col("n_users") / n_pieces, n_pieces))
-    points = encoded.select(array_to_vector("features").alias("features"), weights.alias("weight"))
-
-    def run(seed: int) -> tuple[float, Centroids]:
-        # One wildly wrong age can use up a whole seeding step, and MLlib fails with too few seeds.
-        seeding_steps = min(settings.count + 1, MAX_SEEDING_STEPS)
-        means = KMeans(k=settings.count, maxIter=settings.iterations, initSteps=seeding_steps, weightCol="weight")
-        model = means.setSeed(seed).fit(points)
-        return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
-
-    runs = (partial(run, settings.seed + number) for number in range(settings.runs))
-    _, centroids = min(concurrently(groups.sparkSession, *runs))
-    return Segmentation(encoding, centroids)
+    # Ordering by an exponential draw over the weight samples groups in proportion to their users.
+    draw = (F.pmod(F.xxhash64("gender", "age", "occupation", F.lit(settings.seed)), F.lit(2**52)) + 1) / 2**52
+    sample = encoding.apply(groups).orderBy(-F.log(draw) / F.col("n_users")).take(SEEDING_POINTS)
+    if len(sample) <= settings.count:
+        return Segmentation(encoding, sorted(group.features for group in sample))
+    points, weights = np.array([group.features for group in sample]), np.array([group.n_users for group in sample])
+    random = np.random.default_rng(settings.seed % 2**64)
+    starts = [Segmentation(encoding, _seeds(points, weights, settings.count, random)) for _ in range(settings.runs)]
+    _, best = min(_advance(groups, starts, settings.iterations, SETTLED_BELOW), key=lambda run: run[0])
+    return replace(best, centroids=sorted(best.centroids))
+
+
+def _seeds(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> Centroids:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): of a few far points, add the one that helps most."""
+    seeds = [points[random.choice(len(points), p=weights / weights.sum())]]
+    distances = ((points - seeds[0]) ** 2).sum(axis=1)
+    while len(seeds) < count:
+        trials = points[random.choice(len(points), SEEDING_TRIALS, p=weights * distances / (weights @ distances))]
+        lowered = np.minimum(distances, ((points - trials[:, None]) ** 2).sum(axis=2))
+        best = (lowered @ weights).argmin()
+        seeds, distances = [*seeds, trials[best]], lowered[best]
+    return [seed.tolist() for seed in seeds]
 
 
 def refine(groups: DataFrame, start: Segmentation, iterations: int) -> Segmentation:
-    """Move given centroids to the means of their users, again and again. One without users stays.
+    """Move given centroids to the means of their users, again and again. One without users stays."""
+    ((_, refined),) = _advance(groups, [start], iterations)
+    return refined
+
+
+def _advance(
+    groups: DataFrame, runs: list[Segmentation], iterations: int, settled_below: float = -math.inf
+) -> list[tuple[float, Segmentation]]:
+    """Lloyd's iterations for several starts at once. Each comes back with its cost before the last move.
 
-    MLlib's k-means can't start from given centroids. Each iteration collects one row per segment.
+    An iteration is one aggregate, which collects a row per start and segment.
     """
-    current = start
+    encoded, costs = runs[0].encoding.apply(groups), np.full(len(runs), math.inf)
+    cost = F.sum(F.col("n_users") * F.col("nearest.squared_distance")).alias("cost")
     for _ in range(iterations):
-        means = dict(current.assign(groups).groupBy("segment").agg(_mean_features()).collect())
-        moved = [means.get(segment, centroid) for segment, centroid in enumerate(current.centroids)]
-        if moved == current.centroids:
+        placed = encoded.select("*", F.posexplode(F.array(*(run.nearest() for run in runs))).alias("run", "nearest"))
+        centroids, lowered = [list(run.centroids) for run in runs], np.zeros(len(runs))
+        for row in placed.groupBy("run", "nearest.segment").agg(_mean_features(), cost).collect():
+            centroids[row.run][row.segment] = row.mean
+            lowered[row.run] += row.cost
+        gained_little = (costs - lowered < settled_below * (1 + lowered)).all()
+        is_settled = gained_little or centroids == [run.centroids for run in runs]
+        runs, costs = [replace(run, centroids=moved) for run, moved in zip(runs, centroids)], lowered
+        if is_settled:
             break
-        current = replace(current, centroids=moved)
-    return current
+    return list(zip(costs, runs))
 
 
 def single_segment(groups: DataFrame, encoding: Encoding) -> Segmentation:
