@@ -1,15 +1,19 @@
 """Tools for keys that hold a large share of all rows: a blockbuster, a bot, a request sent in a loop."""
 
 import math
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.sources import filesystem
 from reelrank.sources.scratch import local_table
 
 SAMPLED_SHARE = 0.01
 MAX_WAVES = 16
+MAX_MEASURED_FILES = 64
 
 
 def join_lookup(
@@ -32,22 +36,32 @@ def _hide_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def join_salted(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", sampled: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    sampled: DataFrame | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """``join_lookup`` for raw rows, among which one may have any number of exact copies.
 
     Spark spots skew by compressed size, and copies compress to almost nothing. So unless the lookup is small
     enough to be broadcast, a sample finds the keys with more than one partition's share of the rows. Their
     facts are spread over salts, and their lookup rows are copied to each. There are fewer such keys than
-    partitions. ``sampled`` is a cheaper table to draw from, such as the facts before an earlier join.
+    partitions. ``sampled`` is a cheaper table to draw from, such as the facts before an earlier join. If the
+    lookup has each key's rows ``counted_in`` a column, no sample is drawn.
     """
     if _is_small_enough_to_broadcast(lookup):
-        return facts.join(lookup, key, how)
+        return facts.join(F.broadcast(lookup), key, how)
     spark = facts.sparkSession
     n_partitions = shuffle_partitions(spark)
-    sample = (facts if sampled is None else sampled).select(key).dropna().sample(SAMPLED_SHARE, seed=0)
+    if counted_in:
+        sizes = lookup.rollup(key).agg(F.sum(counted_in).alias("count"))
+    else:
+        sample = (facts if sampled is None else sampled).select(key).dropna().sample(SAMPLED_SHARE, seed=0)
+        sizes = sample.rollup(key).count()
     # The rollup's total comes first.
-    counts = sample.rollup(key).count().orderBy(F.desc("count"), key).take(1 + n_partitions)
+    counts = sizes.orderBy(F.desc("count"), key).take(1 + n_partitions)
     spread = [(value, math.ceil(n_partitions * count / counts[0]["count"])) for value, count in counts[1:]]
     schema = f"{key} {facts.schema[key].dataType.simpleString()}, n_salts int"
     hot_keys = F.broadcast(local_table(spark, [row for row in spread if row[1] > 1], schema))
@@ -60,9 +74,14 @@ def join_salted(
 
 
 def _is_small_enough_to_broadcast(rows: DataFrame) -> bool:
-    """The planner's own check: its estimate of the size against the session's threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether a lookup comes from a few files that together stay within the session's threshold."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?[0-9]+)\s*([kmgtp]?)", setting.lower()).groups()
+    threshold = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    if not 0 < len(files) <= MAX_MEASURED_FILES:
+        return False
+    return sum(filesystem.size_in_bytes(spark, unquote(file)) for file in files) <= threshold
 
 
 def shard_count(n_rows: Column, rows_per_shard: float) -> Column:

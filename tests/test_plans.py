@@ -94,3 +94,12 @@ def test_copies_of_one_row_are_spread_over_tasks(spark, how):
         assert salted.columns == plain.columns
         assert salted.exceptAll(plain).isEmpty() and plain.exceptAll(salted).isEmpty()
         assert largest_share(salted) < largest_share(plain) / 2
+
+
+def test_stored_counts_find_the_hot_keys_without_a_sample(spark, monkeypatch):
+    facts = spark.range(120_000, numPartitions=12).selectExpr("if(id % 3 = 0, 1, id % 1001) AS key")
+    monkeypatch.setattr(type(facts), "sample", None)
+    settings = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, NO_BROADCASTS | settings):
+        salted = join_salted(facts, facts.groupBy("key").count(), "key", counted_in="count")
+        assert salted.count() == 120_000 and largest_share(salted) < 1 / 6
