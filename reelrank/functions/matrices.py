@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 
 SCORES_PER_CHUNK = 2**21
 AXES_PER_SLAB = 256
+GUESSING_STEPS = 16
+GUESSING_MOMENTUM = 0.9
 
 
 def to_matrix(vectors: pa.Array, axes: pa.Array | None = None) -> np.ndarray:
@@ -95,18 +97,34 @@ def spread_centres(sample: np.ndarray, count: int, iterations: int = 5) -> np.nd
     return centres
 
 
-def minimise_non_negative(quadratic: np.ndarray, linear: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    """For each of a stack of problems, the x >= 0 that minimises x'Qx - 2 l'x.
+def minimise_non_negative(quadratic: np.ndarray, linear: np.ndarray) -> np.ndarray:
+    """For each of a stack of problems, the x >= 0 that minimises x'Qx - 2 l'x, for positive definite Q.
 
-    ``curvature`` is a positive lower bound on the eigenvalues of Q. Projected gradient descent with
-    Nesterov's constant momentum then has a known rate, and runs until that has shrunk the gap by 1e-12.
+    A few projected gradient steps guess which components are positive. Block principal pivoting (Kim and Park,
+    2011) then solves for those exactly, and moves the components that turn out to be on the wrong side.
     """
-    steepness = np.linalg.norm(quadratic, axis=(1, 2))[:, None]
-    condition_root = np.sqrt(steepness / curvature[:, None])
-    momentum = (condition_root - 1) / (condition_root + 1)
+    rank = linear.shape[1]
+    step = 1 / np.trace(quadratic, axis1=1, axis2=2)[:, None]
     solution = ahead = np.zeros_like(linear)
-    for _ in range(int(np.log(1e12) * condition_root.max()) + 1):
-        gradient = (quadratic @ ahead[:, :, None])[:, :, 0] - linear
-        stepped = np.maximum(ahead - gradient / steepness, 0)
-        solution, ahead = stepped, stepped + momentum * (stepped - solution)
-    return solution
+    for _ in range(GUESSING_STEPS):
+        stepped = np.maximum(ahead - step * ((quadratic @ ahead[:, :, None])[:, :, 0] - linear), 0)
+        solution, ahead = stepped, stepped + GUESSING_MOMENTUM * (stepped - solution)
+
+    unsolved, is_free = np.arange(len(linear)), solution > 0
+    fewest_wrong, chances = np.full(len(linear), rank + 1), np.zeros(len(linear), int)
+    while len(unsolved):
+        system = np.where(is_free[:, :, None], quadratic, np.eye(rank))
+        trial = np.linalg.solve(system, (linear * is_free)[:, :, None])[:, :, 0] * is_free
+        slopes = (quadratic @ trial[:, :, None])[:, :, 0] - linear
+        noise = 1e-11 * np.abs(linear).max(axis=1, keepdims=True)
+        is_wrong = np.where(is_free, trial < 0, slopes < -noise)
+        solution[unsolved] = trial
+
+        # Moving all wrong components can cycle. After three moves without progress, only the last one moves.
+        n_wrong = is_wrong.sum(axis=1)
+        chances, fewest_wrong = np.where(n_wrong < fewest_wrong, 3, chances - 1), np.minimum(n_wrong, fewest_wrong)
+        is_free = is_free ^ (is_wrong & ((chances[:, None] >= 0) | (is_wrong.cumsum(axis=1) == n_wrong[:, None])))
+        unsolved, quadratic, linear, is_free, fewest_wrong, chances = (
+            values[n_wrong > 0] for values in (unsolved, quadratic, linear, is_free, fewest_wrong, chances)
+        )
+    return np.abs(solution)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.genres import genre_list
 from reelrank.functions.vectors import SCORE_DECIMALS, comparable, unit
 from reelrank.operators.cells import DirectionCells, LengthBands
-from reelrank.operators.search import best_matches, likely_best_matches
+from reelrank.operators.search import SearchIndex, best_matches, likely_best_matches
 from reelrank.operators.skew import join_lookup
 from reelrank.operators.tastes import requested_users
 from reelrank.operators.tiles import Ranking
@@ -20,33 +20,42 @@ _RESULT_NAMES = {"query_id": "user_id", "item_id": "movie_id", "score": "cf_scor
 _RESULT_COLUMNS = ("user_id", "rank", "movie_id", "cf_score")
 
 
+def _vectors(factors: DataFrame, key: str, name: str) -> DataFrame:
+    return factors.select(F.col(key).cast("bigint"), F.col("factors").cast("array<double>")).toDF(name, "vector")
+
+
 def _search_inputs(user_factors: DataFrame, movie_factors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    vector = F.col("factors").cast("array<double>").alias("vector")
-    return (
-        user_factors.select(F.col("user_id").alias("query_id"), vector),
-        movie_factors.select(F.col("movie_id").cast("bigint").alias("item_id"), vector),
-    )
+    return _vectors(user_factors, "user_id", "query_id"), _vectors(movie_factors, "movie_id", "item_id")
+
+
+def index_movies(movie_factors: DataFrame) -> SearchIndex:
+    """The movies, arranged for any number of calls of ``highest_predictions``."""
+    return SearchIndex.build(_vectors(movie_factors, "movie_id", "item_id"), LengthBands)
 
 
 def highest_predictions(
-    user_factors: DataFrame, movie_factors: DataFrame, k: int, seen: DataFrame | None = None
+    user_factors: DataFrame, movies: DataFrame | SearchIndex, k: int, seen: DataFrame | None = None
 ) -> DataFrame:
     """(user_id, rank, movie_id, cf_score): each user's exact top ``k``, ties by lower movie id.
 
-    Pairs in ``seen`` are left out before the cut, so a list stays full however much the user has rated.
+    ``movies`` is a factor table or its index. Pairs in ``seen`` are left out before the cut, so a list stays
+    full however much the user has rated.
     """
     excluded = None
     if seen is not None:
         excluded = seen.select(F.col("user_id").alias("query_id"), F.col("movie_id").alias("item_id")).distinct()
-    matches = best_matches(*_search_inputs(user_factors, movie_factors), Ranking(k), LengthBands, excluded=excluded)
+    if isinstance(movies, SearchIndex):
+        matches = movies.search(_vectors(user_factors, "user_id", "query_id"), Ranking(k), excluded=excluded)
+    else:
+        matches = best_matches(*_search_inputs(user_factors, movies), Ranking(k), LengthBands, excluded=excluded)
     return matches.withColumnsRenamed(_RESULT_NAMES).select(*_RESULT_COLUMNS)
 
 
 def requested_predictions(
-    requests: DataFrame, user_factors: DataFrame, movie_factors: DataFrame, k: int
+    requests: DataFrame, user_factors: DataFrame, movies: DataFrame | SearchIndex, k: int
 ) -> DataFrame:
     """``highest_predictions`` for each distinct requested user who has factors."""
-    return highest_predictions(user_factors.join(requested_users(requests), "user_id", "left_semi"), movie_factors, k)
+    return highest_predictions(user_factors.join(requested_users(requests), "user_id", "left_semi"), movies, k)
 
 
 def likely_highest_predictions(

@@ -1,7 +1,7 @@
 """Two ways to partition item vectors into cells, each with an upper bound on what a query can score there."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +64,13 @@ class LengthBands:
         band = F.size(F.filter(constant(edges, "array<double>"), lambda edge: F.col("length") < edge))
         return cls([most, *edges]), Routed.counted(measured.select("item_id", "vector", F.array(band).alias("cells")))
 
+    def describe(self) -> dict:
+        return {"longest": self.longest}
+
+    @classmethod
+    def described_by(cls, description: dict) -> "LengthBands":
+        return cls(description["longest"])
+
     def first_visits(self, queries: Vectors) -> Routed:
         return queries.in_first_cell()
 
@@ -141,6 +148,15 @@ class DirectionCells:
         routed = Routed(placed.select("item_id", "vector", F.array("cell").alias("cells")), sizes)
         return cls(Extents(axes, centres, radii, longest, lows, highs)), routed
 
+    def describe(self) -> dict:
+        values = {declared.name: getattr(self.extents, declared.name) for declared in fields(Extents)}
+        return {name: None if value is None else value.tolist() for name, value in values.items()}
+
+    @classmethod
+    def described_by(cls, description: dict) -> "DirectionCells":
+        axes = None if description["axes"] is None else pa.array(description["axes"], pa.string())
+        return cls(Extents(axes, *(np.array(description[declared.name]) for declared in fields(Extents)[1:])))
+
     def first_visits(self, queries: Vectors) -> Routed:
         return Routed.to_cells(queries.rows, F.arrow_udf(self.extents.most_promising, "array<int>")("vector"))
 
@@ -149,7 +165,7 @@ class DirectionCells:
         return F.arrow_udf(self.extents.able_to_reach, "array<int>")("vector", score)
 
 
-Index = type[LengthBands] | type[DirectionCells]
+CellKind = type[LengthBands] | type[DirectionCells]
 
 
 def _commonest_keys(vectors: pa.MapArray) -> pa.Array:

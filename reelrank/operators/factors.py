@@ -1,25 +1,27 @@
-"""The collaborative rating model: non-negative user and movie factors, fitted with MLlib's ALS."""
+"""The collaborative rating model: non-negative user and movie factors, fitted by alternating least squares."""
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.concurrency import concurrently
 from reelrank.functions.ratings import has_stars
-from reelrank.functions.vectors import dot, per_axis
-from reelrank.operators.ranking import number_rows
-from reelrank.operators.skew import every_shard, join_salted, shard_count, shard_of
+from reelrank.functions.vectors import dot
+from reelrank.operators.alternating import Side, alternate, build_blocks, with_blocks
+from reelrank.operators.candidates import index_movies
+from reelrank.operators.search import SearchIndex
+from reelrank.operators.skew import join_salted
 from reelrank.settings import FactorSettings
 from reelrank.sources.scratch import local_table, materialize
 from reelrank.sources.store import Version
 
-RATINGS_PER_SLOT = 100_000
-MIN_RATINGS_PER_BLOCK = 10_000
-MAX_RATINGS_PER_BLOCK = 5_000_000
-CHECKPOINT_INTERVAL = 5
+KEYS = ("user_id", "movie_id")
+MIN_PAIRS_PER_BLOCK = 10_000
+MAX_PAIRS_PER_BLOCK = 1_000_000
+PAIRS_PER_SHARD = 100_000
 
 # Factors are stored as multiples of 2^-22, about the precision they are fitted in. Their dot products then
 # fit a double exactly, so a score doesn't depend on the order of summation or on the batch it was part of.
@@ -28,23 +30,31 @@ FACTOR_GRID = 2.0**22
 
 @dataclass(frozen=True)
 class RatingModel:
-    """Tables of (user_id or movie_id, n_ratings, factors), and the mean of the training ratings."""
+    """Tables of (user_id or movie_id, n_ratings, factors), and the mean of the training ratings.
+
+    A saved model also has the ``movie_index`` that serving searches.
+    """
 
     user_factors: DataFrame
     movie_factors: DataFrame
     mean_rating: float | None
+    movie_index: SearchIndex | None = None
 
-    def predict(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
+    def predict(self, pairs: DataFrame, keep_unknown: bool = False, like_training: bool = False) -> DataFrame:
         """Add the unclipped ``prediction``, the ``mean_rating`` and each side's number of training rows.
 
-        Pairs whose user or movie has no factors are dropped, or get null with ``keep_unknown``.
+        Pairs whose user or movie has no factors are dropped, or get null with ``keep_unknown``. If the pairs are
+        spread over the ids ``like_training``, the stored counts tell the hot ones and nothing is sampled.
         """
         how, joined = "left" if keep_unknown else "inner", pairs
         for side, table in (("user", self.user_factors), ("movie", self.movie_factors)):
-            named = table.withColumnsRenamed({"n_ratings": f"n_{side}_ratings", "factors": f"{side}_factors"})
-            joined = join_salted(joined, named, f"{side}_id", how, sampled=pairs)
+            # Factors on the grid are exact as floats, which halves what the joins carry.
+            named = table.select(f"{side}_id", "n_ratings", F.col("factors").cast("array<float>"))
+            named = named.toDF(f"{side}_id", f"n_{side}_ratings", f"{side}_factors")
+            counted_in = f"n_{side}_ratings" if like_training else None
+            joined = join_salted(joined, named, f"{side}_id", how, sampled=pairs, counted_in=counted_in)
         scores = {
-            "prediction": dot("user_factors", "movie_factors"),
+            "prediction": dot(F.col("user_factors").cast("array<double>"), "movie_factors"),
             "mean_rating": F.lit(self.mean_rating).cast("double"),
         }
         return joined.withColumns(scores).drop("user_factors", "movie_factors")
@@ -52,90 +62,59 @@ class RatingModel:
     def save(self, version: Version) -> None:
         version.notes["mean_rating"] = self.mean_rating
         version.write_all(user_factors=self.user_factors, movie_factors=self.movie_factors)
+        index_movies(version.read("movie_factors")).save(version, "movie_index")
 
     @classmethod
     def load(cls, version: Version) -> "RatingModel":
-        return cls(version.read("user_factors"), version.read("movie_factors"), version.notes["mean_rating"])
+        tables = version.read("user_factors"), version.read("movie_factors")
+        return cls(*tables, version.notes["mean_rating"], SearchIndex.load(version, "movie_index"))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Ratings between numbered slots, as ALS needs them, and the ids that own the slots.
+    """For the users and for the movies: the ratings in blocks, and each id's ``n_ratings``."""
 
-    Slots solve two problems. ALS takes only 32-bit ids, and hashing wider ones would merge people. And it
-    holds all ratings of an id in one task, so a hot id gets several slots with a random share of its ratings
-    each. Every slot then estimates the same factors from ample data, and their mean stands for the id.
-    """
-
-    ratings: DataFrame
-    user_slots: DataFrame
-    movie_slots: DataFrame
-    n_ratings: int
+    sides: list[Side]
+    counts: list[DataFrame]
     mean_rating: float | None
 
 
-def training_set(ratings: DataFrame, ratings_per_slot: int = RATINGS_PER_SLOT) -> TrainingSet:
-    """Prepare all rows that have stars, repeats included, for any number of fits."""
-    rows = materialize(ratings.where(has_stars()).select("user_id", "movie_id", "rating"))
-    user_slots, movie_slots, (n_ratings, mean_rating) = concurrently(
-        rows.sparkSession,
-        lambda: _assign_slots(rows, "user_id", ratings_per_slot),
-        lambda: _assign_slots(rows, "movie_id", ratings_per_slot),
-        rows.agg(F.count("*"), F.avg("rating")).first,
-    )
-    # A row's place in the stored table tells even identical copies apart, and is the same in a retry.
-    slotted = rows.withColumn("place", F.monotonically_increasing_id())
-    for key, slots in (("user_id", user_slots), ("movie_id", movie_slots)):
-        firsts = slots.where(F.col("shard") == 0).select(key, "slot", "n_shards")
-        slot = F.col("slot") + shard_of(F.struct("place", F.lit(key)))
-        slotted = join_salted(slotted, firsts, key, sampled=rows).withColumn(key, slot).drop("slot", "n_shards")
-    return TrainingSet(materialize(slotted.drop("place")), user_slots, movie_slots, n_ratings, mean_rating)
+def training_set(ratings: DataFrame, pairs_per_shard: int = PAIRS_PER_SHARD) -> TrainingSet:
+    """Prepare all rows that have stars for any number of fits.
 
+    Repeats count, as the weight of their pair. No block holds much more than ``pairs_per_shard`` pairs of one
+    id. That spreads the work, and doesn't change the factors.
+    """
+    spark = ratings.sparkSession
+    totals = F.count("*").alias("n"), F.sum("rating").cast("double").alias("stars")
+    pairs = materialize(ratings.where(has_stars()).groupBy(*KEYS).agg(*totals))
+
+    def count_by(key: str) -> tuple[DataFrame, int]:
+        counted = materialize(pairs.groupBy(key).agg(F.sum("n").alias("n_ratings"), F.count("*").alias("n_pairs")))
+        return counted, counted.agg(F.max("n_pairs")).first()[0] or 0
+
+    overall = pairs.agg(F.count("*"), F.sum("stars") / F.sum("n"))
+    *counted, (n_pairs, mean_rating) = concurrently(spark, *(partial(count_by, key) for key in KEYS), overall.first)
+    counts, most_pairs = zip(*counted)
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_pairs / MIN_PAIRS_PER_BLOCK))
+    n_blocks = max(1, busy_cores, math.ceil(n_pairs / MAX_PAIRS_PER_BLOCK))
 
-def _assign_slots(ratings: DataFrame, key: str, ratings_per_slot: int) -> DataFrame:
-    """(key, n_ratings, n_shards, shard, slot), where the slots of one id are consecutive."""
-    counts = ratings.groupBy(key).agg(F.count("*").alias("n_ratings")).sortWithinPartitions(key)
-    counts = counts.withColumn("n_shards", shard_count(F.col("n_ratings"), ratings_per_slot))
-    slots, n_slots = number_rows(counts.withColumn("shard", every_shard()), "slot")
-    if n_slots > 2**31:
-        raise ValueError(f"ALS can't tell {n_slots} values of {key} apart")
-    return slots.withColumn("slot", F.col("slot").cast("int"))
+    for key, table in zip(KEYS, counts):
+        pairs = with_blocks(pairs, key, table, n_blocks, pairs_per_shard)
+    blocks = concurrently(spark, *(partial(build_blocks, pairs, *keys, n_blocks) for keys in (KEYS, KEYS[::-1])))
+    sides = [Side(rows, n_blocks, most > pairs_per_shard) for rows, most in zip(blocks, most_pairs)]
+    return TrainingSet(sides, list(counts), mean_rating)
 
 
 def fit_factors(training: TrainingSet, settings: FactorSettings) -> RatingModel:
-    """Fit the model. Its tables rest on cached blocks, so save it before using it more than once."""
-    spark = training.ratings.sparkSession
-    if training.n_ratings == 0:
-        by_user = by_movie = local_table(spark, [], "id int, features array<float>")
+    """Fit the model. Its tables rest on scratch tables, so save it if it is to last."""
+    if training.mean_rating is None:
+        fitted = [local_table(table.sparkSession, [], "id bigint, factors array<float>") for table in training.counts]
     else:
-        n_blocks = max(
-            min(spark.sparkContext.defaultParallelism, math.ceil(training.n_ratings / MIN_RATINGS_PER_BLOCK)),
-            math.ceil(training.n_ratings / MAX_RATINGS_PER_BLOCK),
-        )
-        fitted = ALS(
-            userCol="user_id",
-            itemCol="movie_id",
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularisation,
-            nonnegative=True,
-            seed=settings.seed,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-            checkpointInterval=CHECKPOINT_INTERVAL,
-        ).fit(training.ratings)
-        by_user, by_movie = fitted.userFactors, fitted.itemFactors
-    return RatingModel(
-        _factors_by_id(by_user, training.user_slots, "user_id", settings.rank),
-        _factors_by_id(by_movie, training.movie_slots, "movie_id", settings.rank),
-        training.mean_rating,
+        fitted = alternate(*training.sides, settings)
+    on_grid = F.transform("factors", lambda value: F.rint(value * FACTOR_GRID) / FACTOR_GRID).alias("factors")
+    tables = (
+        counts.join(factors.withColumnRenamed("id", key), key).select(key, "n_ratings", on_grid)
+        for key, counts, factors in zip(KEYS, training.counts, fitted)
     )
-
-
-def _factors_by_id(fitted: DataFrame, slots: DataFrame, key: str, rank: int) -> DataFrame:
-    fitted = fitted.select(F.col("id").alias("slot"), F.col("features").cast("array<double>").alias("factors"))
-    whole = slots.where(F.col("n_shards") == 1).join(fitted, "slot").select(key, "n_ratings", "factors")
-    shared = slots.where(F.col("n_shards") > 1).join(fitted, "slot").groupBy(key, "n_ratings")
-    factors = whole.unionByName(shared.agg(per_axis("avg(factors[{axis}])", rank).alias("factors")))
-    on_grid = F.transform("factors", lambda value: F.rint(value * FACTOR_GRID) / FACTOR_GRID)
-    return factors.withColumn("factors", on_grid)
+    return RatingModel(*tables, training.mean_rating)

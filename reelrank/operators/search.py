@@ -4,6 +4,7 @@
 and never null. Results are (query_id, item_id, score, rank). For cosines, pass vectors of length 1.
 """
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 from reelrank.concurrency import concurrently
 from reelrank.functions.matrices import nearest_rows, spread_centres, to_matrix, true_columns
 from reelrank.functions.vectors import constant, dot
-from reelrank.operators.cells import MAX_CELLS, Index, LengthBands, Vectors
+from reelrank.operators.cells import BOUND_HEADROOM, MAX_CELLS, CellKind, DirectionCells, LengthBands, Vectors
 from reelrank.operators.skew import join_lookup
 from reelrank.operators.tiles import Ranking, Routed, merge_matches, score_in_tiles
+from reelrank.sources import filesystem
 from reelrank.sources.scratch import materialize
+from reelrank.sources.store import Version
 
-MIN_CELLS = 8
+CELL_KINDS = {kind.__name__: kind for kind in (LengthBands, DirectionCells)}
 
 MAX_QUERY_GROUPS = 256
 QUERIES_PER_GROUP = 2048
@@ -31,36 +34,104 @@ SAMPLED_PER_GROUP = 256
 class SearchSizes:
     """How the work is cut. No value changes an exact result.
 
-    A task takes at most ``tile_rows`` of either side. A cell is worth having from ``cell_rows`` items, and up
-    to ``direct_pairs`` it is quicker to score all pairs than to build cells. So it is if the bounds leave more
-    than a share of ``most_pairs_left``, because queries are copied less often to one large cell than to many.
+    A task takes at most ``tile_rows`` of either side. A cell is worth having from ``cell_rows`` items, and cells
+    from ``min_cells`` of them. For a single exact search of up to ``direct_pairs``, it is quicker to score all
+    pairs than to build cells. If the bounds leave more than a share of ``most_pairs_left``, the second pass
+    treats all cells as one, because queries are copied less often to one large cell than to many.
     """
 
     tile_rows: int = 32_768
     cell_rows: int = 4096
+    min_cells: int = 8
     direct_pairs: int = 2**30
     most_pairs_left: float = 0.75
 
 
+@dataclass(frozen=True)
+class SearchIndex:
+    """Items that are ``placed`` in ``cells``, ready for any number of searches. A few items form a single cell."""
+
+    cells: LengthBands | DirectionCells | None
+    placed: Routed
+
+    @classmethod
+    def build(cls, items: DataFrame | Vectors, kind: CellKind, sizes: SearchSizes = SearchSizes()) -> "SearchIndex":
+        """The number of cells follows from the items alone."""
+        stored = items if isinstance(items, Vectors) else Vectors.store(items, "item_id")
+        n_cells = min(MAX_CELLS, stored.count // sizes.cell_rows)
+        return cls(*kind.build(stored, n_cells)) if n_cells >= sizes.min_cells else cls(None, stored.in_first_cell())
+
+    def save(self, version: Version, name: str) -> None:
+        """Store the items in a folder per cell, so that a search opens only the cells that it visits."""
+        rows = self.placed.rows.select("item_id", "vector", F.col("cells")[0].alias("cell"))
+        version.write(name, rows.hint("rebalance", "cell"), partition_by="cell")
+        description = {
+            "sizes": list(self.placed.sizes.items()),
+            "kind": self.cells and type(self.cells).__name__,
+            "cells": self.cells and self.cells.describe(),
+        }
+        filesystem.create_text(version.spark, f"{version.path}/{name}.json", json.dumps(description))
+
+    @classmethod
+    def load(cls, version: Version, name: str) -> "SearchIndex":
+        description = json.loads(filesystem.read_text(version.spark, f"{version.path}/{name}.json"))
+        cells = description["kind"] and CELL_KINDS[description["kind"]].described_by(description["cells"])
+        rows = version.read(name).select("item_id", "vector", F.array("cell").alias("cells"))
+        return cls(cells, Routed(rows, dict(description["sizes"])))
+
+    def search(
+        self,
+        queries: DataFrame | Vectors,
+        ranking: Ranking,
+        *,
+        excluded: DataFrame | None = None,
+        tolerance: float = 0.0,
+        sizes: SearchSizes = SearchSizes(),
+    ) -> DataFrame:
+        """The exact best items of each query, leaving out the ``excluded`` (query_id, item_id) pairs.
+
+        A query first visits its most promising cells, and then only those whose upper bound reaches the k-th
+        score found there. With a ``tolerance``, a cell must promise to beat that score by so much. Far fewer
+        cells do, and the score at every rank is still within the tolerance of the exact one.
+        """
+        asked = queries if isinstance(queries, Vectors) else Vectors.store(queries, "query_id")
+        if self.cells is None:
+            return score_in_tiles(asked.in_first_cell(), self.placed, ranking, sizes.tile_rows, excluded)
+        excluded = None if excluded is None else materialize(excluded)
+
+        def visit(visits: Routed) -> DataFrame:
+            visited = Routed(self.placed.rows.where(F.col("cells")[0].isin(list(visits.sizes))), self.placed.sizes)
+            return score_in_tiles(visits, visited, ranking, sizes.tile_rows, excluded)
+
+        first_visits = self.cells.first_visits(asked)
+        found = materialize(visit(first_visits))
+        kth_score = F.when(F.count("*") >= ranking.k, F.min("score"))
+        waiting = first_visits.rows.join(found.groupBy("query_id").agg(kth_score.alias("floor")), "query_id", "left")
+        waiting = waiting.fillna({"floor": -math.inf})
+        reachable = self.cells.able_to_reach(F.col("floor") + (tolerance - ranking.margin))
+        second_visits = Routed.to_cells(waiting, F.array_except(reachable, "cells"))
+
+        n_items = sum(self.placed.sizes.values())
+        if tolerance or second_visits.pairs_with(self.placed) <= sizes.most_pairs_left * asked.count * n_items:
+            return merge_matches(found.unionByName(visit(second_visits)), ranking)
+        # The floors of the first pass still spare the tiles nearly all their output. They are lowered a little,
+        # since the items that set them are scored again.
+        floored = second_visits.rows.withColumn("floor", F.col("floor") - BOUND_HEADROOM * (1 + F.abs("floor")))
+        sides = Vectors(floored, "query_id", asked.count), Vectors(self.placed.rows, "item_id", n_items)
+        return score_in_tiles(*(side.in_first_cell() for side in sides), ranking, sizes.tile_rows, excluded)
+
+
 def best_matches(
     queries: DataFrame,
     items: DataFrame,
     ranking: Ranking,
-    index: Index,
+    index: CellKind,
     *,
     excluded: DataFrame | None = None,
     tolerance: float = 0.0,
     sizes: SearchSizes = SearchSizes(),
 ) -> DataFrame:
-    """The exact best items of each query, leaving out the ``excluded`` (query_id, item_id) pairs.
-
-    The ``index`` partitions the items into cells. A query first visits its most promising cells, and then
-    only those whose upper bound reaches the k-th score found there. If the search is too small for cells to
-    pay, all items form one cell.
-
-    With a ``tolerance``, a cell must promise to beat that score by so much. Far fewer cells do, and the
-    score at every rank is still within the tolerance of the exact one.
-    """
+    """``SearchIndex.search`` for items that are searched only once, in the kind of cells that ``index`` names."""
     return _search(*_stored(queries, items), ranking, index, sizes, excluded, tolerance)
 
 
@@ -74,34 +145,16 @@ def _search(
     queries: Vectors,
     items: Vectors,
     ranking: Ranking,
-    index: Index,
+    kind: CellKind,
     sizes: SearchSizes,
     excluded: DataFrame | None = None,
     tolerance: float = 0.0,
 ) -> DataFrame:
-    def in_one_cell() -> DataFrame:
-        return score_in_tiles(queries.in_first_cell(), items.in_first_cell(), ranking, sizes.tile_rows, excluded)
-
-    n_pairs = queries.count * items.count
-    # Placing the items can cost as much as one query per cell, so few queries get few cells.
-    n_cells = min(MAX_CELLS, items.count // sizes.cell_rows, queries.count // 4)
-    if n_cells < MIN_CELLS or n_pairs <= sizes.direct_pairs:
-        return in_one_cell()
-
-    excluded = None if excluded is None else materialize(excluded)
-    cells, placed = index.build(items, n_cells)
-    first_visits = cells.first_visits(queries)
-    found = materialize(score_in_tiles(first_visits, placed, ranking, sizes.tile_rows, excluded))
-
-    kth_score = F.when(F.count("*") >= ranking.k, F.min("score"))
-    waiting = first_visits.rows.join(found.groupBy("query_id").agg(kth_score.alias("floor")), "query_id", "left")
-    waiting = waiting.fillna({"floor": -math.inf})
-    reachable = cells.able_to_reach(F.col("floor") + (tolerance - ranking.margin))
-    second_visits = Routed.to_cells(waiting, F.array_except(reachable, "cells"))
-    if second_visits.pairs_with(placed) > sizes.most_pairs_left * n_pairs:
-        return in_one_cell()
-    found_later = score_in_tiles(second_visits, placed, ranking, sizes.tile_rows, excluded)
-    return merge_matches(found.unionByName(found_later), ranking)
+    # Placing the items can cost as much as one query per cell.
+    cells_pay = queries.count * items.count > sizes.direct_pairs and queries.count >= 4 * sizes.min_cells
+    in_one_cell = SearchIndex(None, items.in_first_cell())
+    index = SearchIndex.build(items, kind, sizes) if cells_pay or tolerance else in_one_cell
+    return index.search(queries, ranking, excluded=excluded, tolerance=tolerance, sizes=sizes)
 
 
 def likely_best_matches(
@@ -115,7 +168,7 @@ def likely_best_matches(
     shortlists simply grow towards all items. Scores are always the true dot products.
     """
     stored_queries, stored_items = _stored(queries, items)
-    if stored_queries.count <= SAMPLED_PER_GROUP or stored_items.count <= k:
+    if not stored_queries.count or not stored_items.count:
         return _search(stored_queries, stored_items, Ranking(k), LengthBands, sizes)
     centres, cuts = _calibrate_shortlists(stored_queries, stored_items, k, recall, sizes)
 
@@ -147,10 +200,10 @@ def _calibrate_shortlists(
     n_groups = min(MAX_QUERY_GROUPS, math.ceil(queries.count / QUERIES_PER_GROUP))
     sample = queries.sample(SAMPLED_PER_GROUP * n_groups)
     points = to_matrix(sample["vector"].combine_chunks())
-    # Queries that placed a centre lie unusually close to it, so the other half of the sample calibrates.
-    half = len(sample) // 2
-    centres = spread_centres(points[:half], n_groups)
-    tried = sample[half:].append_column("cell", pa.array(nearest_rows(points[half:], centres)))
+    # Queries that placed a centre lie unusually close to it, so the other end of the sample calibrates.
+    half = SAMPLED_PER_GROUP * n_groups // 2
+    centres, first_tried = spread_centres(points[:half], n_groups), max(0, len(sample) - half)
+    tried = sample[first_tried:].append_column("cell", pa.array(nearest_rows(points[first_tried:], centres)))
     tried_rows = queries.rows.sparkSession.createDataFrame(tried)
 
     exact = _search(Vectors(tried_rows.drop("cell"), "query_id", len(tried)), items, Ranking(k), LengthBands, sizes)

@@ -7,16 +7,14 @@ from reelrank.functions.vectors import comparable
 from reelrank.operators import audiences, tastes, unseen
 from reelrank.operators.catalogue import with_titles
 from reelrank.operators.embeddings import embed
-from reelrank.operators.search import SearchSizes
+from reelrank.operators.search import SearchIndex
 from reelrank.plans.recommender import Recommender
 from reelrank.plans.stages import saved_genre_vectors, saved_movie_vectors, saved_profiles
 from reelrank.plans.workspace import Workspace
 from reelrank.settings import DEFAULTS, Settings
+from reelrank.sources.store import Version
 from reelrank.sources.tables import Folders, read_tables
 
-# A tolerance lets tight cells be skipped, so the approximate search makes as many as pay.
-FINE_CELLS = SearchSizes(cell_rows=64, direct_pairs=0)
-
 
 def fit_genre_vectors(
     spark: SparkSession, input_dir: Folders, *, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -83,14 +81,28 @@ def audience_by_genre_shares(spark: SparkSession, input_dir: Folders, *, setting
 
 
 def approx_audience(
-    spark: SparkSession, input_dir: Folders, *, settings: Settings = DEFAULTS, tolerance: float = 0.05
+    spark: SparkSession,
+    input_dir: Folders,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    tolerance: float = 0.05,
 ) -> DataFrame:
     """Find nearly the closest users of each new movie, without comparing it with every user.
 
-    At every rank, the similarity is guaranteed to be within ``tolerance`` of the exact list's.
+    At every rank, the similarity is guaranteed to be within ``tolerance`` of the exact list's. The users' index is
+    saved, so later requests read only the cells that they can reach.
     """
-    tables = read_tables(spark, input_dir, "new_movie_requests", "ratings", "movies")
-    found = audiences.audiences_by_taste(*tables, settings.audience_size, tolerance, FINE_CELLS)
+    work = Workspace(spark, input_dir, output_dir)
+
+    def build(version: Version) -> None:
+        version.write("genres", audiences.catalogued_genres(work.table("movies")))
+        audiences.index_tastes(work.table("ratings"), work.table("movies")).save(version, "taste_index")
+
+    saved = work.model("taste_index", build, ("ratings", "movies"), [], settings)
+    requests, index = work.table("new_movie_requests"), SearchIndex.load(saved, "taste_index")
+    genres = saved.read("genres")
+    found = audiences.likely_audiences_by_taste(requests, genres, index, settings.audience_size, tolerance)
     return found.withColumn("similarity", comparable("similarity")).drop("genres")
 
 

@@ -111,8 +111,8 @@ def recommend_cold_start(
     return work.stored_table(
         "cold_start_lists",
         lambda: recommender.for_new_users(work.table("new_user_requests")),
-        reads=work.paths("new_user_requests", "ratings", "movies"),
-        depends_on=[recommender.segmentation, settings.lists.length, settings.cold_start],
+        reads=work.paths("new_user_requests"),
+        depends_on=[recommender.segment_lists, settings.lists.length],
     )
 
 

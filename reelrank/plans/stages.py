@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from reelrank.concurrency import concurrently
 from reelrank.functions.ratings import is_training
+from reelrank.operators.audiences import index_profiles
+from reelrank.operators.cold_start import best_rated
 from reelrank.operators.embeddings import embed, learn_genre_vectors, mean_profiles
 from reelrank.operators.factors import fit_factors, training_set
 from reelrank.operators.merges import latest_lines
@@ -45,7 +47,7 @@ def saved_genre_vectors(work: Workspace, settings: Settings) -> Version:
     def build(version: Version) -> None:
         version.write("genre_vectors", learn_genre_vectors(work.table("movies"), settings.genre_vectors))
 
-    return work.stage("genre_vectors", build, work.paths("movies"), [settings.genre_vectors])
+    return work.model("genre_vectors", build, ["movies"], [settings.genre_vectors], settings)
 
 
 def saved_movie_vectors(work: Workspace, settings: Settings) -> Version:
@@ -57,19 +59,20 @@ def saved_movie_vectors(work: Workspace, settings: Settings) -> Version:
         version.write("movie_vectors", embedded)
         version.notes["genre_vectors"] = genres.number
 
-    return work.stage("movie_vectors", build, work.paths("movies"), [genres])
+    return work.model("movie_vectors", build, ["movies"], [genres], settings)
 
 
 def saved_profiles(work: Workspace, settings: Settings) -> Version:
-    """Table ``taste_profiles``, and a copy of the ``genre_vectors`` that give its numbers their meaning."""
+    """Table ``taste_profiles`` with its ``profile_index``, and the ``genre_vectors`` that give it its meaning."""
     movies = saved_movie_vectors(work, settings)
 
     def build(version: Version) -> None:
         profiles = mean_profiles(work.table("ratings"), movies.read("movie_vectors"), settings.genre_vectors.size)
         version.write_all(taste_profiles=profiles, genre_vectors=table_behind(work, movies, "genre_vectors"))
-        version.notes["movie_vectors"] = movies.number
+        index_profiles(version.read("taste_profiles")).save(version, "profile_index")
+        version.notes.update(movie_vectors=movies.number, vector_size=settings.genre_vectors.size)
 
-    return work.stage("taste_profiles", build, work.paths("ratings"), [movies])
+    return work.model("taste_profiles", build, ["ratings"], [movies], settings)
 
 
 def table_behind(work: Workspace, version: Version, dataset: str) -> DataFrame:
@@ -87,7 +90,20 @@ def saved_segmentation(work: Workspace, settings: Settings) -> Version:
         members = segmentation.assign(users).select("user_id", "gender", "age", "occupation", "segment")
         concurrently(work.spark, lambda: segmentation.save(version), lambda: version.write("user_segments", members))
 
-    return work.stage("segmentation", build, work.paths("users"), [settings.segments])
+    return work.model("segmentation", build, ["users"], [settings.segments], settings)
+
+
+def saved_segment_lists(work: Workspace, settings: Settings) -> Version:
+    """Table ``segment_lists``, the best-rated movies of each segment of the ``segmentation`` in its notes."""
+    segments = saved_segmentation(work, settings)
+    length, min_ratings = settings.lists.length, settings.cold_start.segment_min_ratings
+
+    def build(version: Version) -> None:
+        ratings, members, movies = work.table("ratings"), segments.read("user_segments"), work.table("movies")
+        version.write("segment_lists", best_rated(ratings, members, movies, "segment", length, min_ratings))
+        version.notes["segmentation"] = segments.number
+
+    return work.model("segment_lists", build, ["ratings", "movies"], [segments, length, min_ratings], settings)
 
 
 def saved_rating_model(work: Workspace, settings: Settings) -> Version:
@@ -97,7 +113,7 @@ def saved_rating_model(work: Workspace, settings: Settings) -> Version:
         training = training_set(work.table("ratings").where(is_training(settings.split)))
         fit_factors(training, settings.factors).save(version)
 
-    return work.stage("rating_model", build, work.paths("ratings"), [settings.split, settings.factors])
+    return work.model("rating_model", build, ["ratings"], [settings.split, settings.factors], settings)
 
 
 def saved_full_rating_model(work: Workspace, settings: Settings) -> Version:
@@ -106,4 +122,4 @@ def saved_full_rating_model(work: Workspace, settings: Settings) -> Version:
     def build(version: Version) -> None:
         fit_factors(training_set(work.table("ratings")), settings.factors).save(version)
 
-    return work.stage("full_rating_model", build, work.paths("ratings"), [settings.factors])
+    return work.model("full_rating_model", build, ["ratings"], [settings.factors], settings)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.settings import Settings
 from reelrank.sources.scratch import scratch_scope, unused_path
 from reelrank.sources.store import Store, Version
 from reelrank.sources.tables import Folders, fingerprint, read_table, table_path
@@ -41,6 +42,21 @@ class Workspace:
             return current
         return self._publish(dataset, build, made_from=made_from)
 
+    def model(
+        self,
+        dataset: str,
+        build: Callable[[Version], object],
+        tables: Sequence[str],
+        depends_on: Sequence,
+        settings: Settings,
+    ) -> Version:
+        """A ``stage`` that learns from input tables. Serving only, it is whatever was saved last, or an error."""
+        if not settings.serve_only:
+            return self.stage(dataset, build, self.paths(*tables), depends_on)
+        if saved := self.store.current(dataset):
+            return saved
+        raise FileNotFoundError(f"{self.store.root} holds no {dataset}, and serve_only forbids fitting it")
+
     def once(self, dataset: str, build: Callable[[Version], object]) -> Version:
         """The dataset's current version, whatever it was made from. ``build`` runs only if there is none."""
         return self.store.current(dataset) or self._publish(dataset, build)

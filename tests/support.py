@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 import reelrank
 from reelrank.sources import filesystem
-from reelrank.sources.store import Store
+from reelrank.sources.store import MARKER, Store
 from reelrank.sources.tables import SCHEMAS
 
 SQL_FILES = {path.stem: path for path in sorted(Path(reelrank.__file__).parent.rglob("*.sql"))}
@@ -148,7 +148,7 @@ def _stopping(dataset, marks_complete):
     create_text = filesystem.create_text
 
     def create_or_stop(spark, path, text):
-        is_target = f"/{dataset}/" in path
+        is_target = f"/{dataset}/" in path and path.endswith(MARKER)
         if marks_complete or not is_target:
             create_text(spark, path, text)
         if is_target:

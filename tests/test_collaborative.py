@@ -1,5 +1,6 @@
 """The rating model and what is served from it, against brute force over the saved factors."""
 
+import io
 from collections import Counter
 
 import numpy as np
@@ -124,23 +125,24 @@ def test_similar_movies_are_the_closest_popular_ones(case):
     assert_same_rows(result, expected)
 
 
-def test_hot_ids_are_split_into_slots_at_little_cost_in_accuracy(spark, sample_dir):
-    ratings = read_table(spark, sample_dir, "ratings").dropna(subset="rating")
-    # A made-up bot that repeats one rating until it holds a third of the training rows.
-    bot = spark.range(36_000).selectExpr("-1L AS user_id", "-1L AS movie_id", "5 AS rating", "0L AS epoch_seconds")
-    training = ratings.where(is_training(DEFAULTS.split)).unionByName(bot)
-    held_out = ratings.where(~is_training(DEFAULTS.split))
+def test_hot_ids_are_split_over_blocks_and_get_the_same_factors(spark, sample_dir):
+    ratings = read_table(spark, sample_dir, "ratings").where(is_training(DEFAULTS.split))
+    # Two made-up bots: one rates a long run of movies, the other one movie over and over.
+    bot_columns = "-1 - id % 2 AS user_id", "if(id % 2 = 0, id DIV 6, 7) AS movie_id", "5 AS rating"
+    bots = spark.range(36_000).selectExpr(*bot_columns)
+    training, settings = ratings.unionByName(bots, allowMissingColumns=True), FactorSettings(rank=10, iterations=10)
+    whole, split = training_set(training), training_set(training, pairs_per_shard=500)
 
-    def error(model, rows):
-        return model.predict(rows).agg(rmse(F.col("prediction"))).first()[0]
+    def most_pairs_of_an_id_in_a_block(side):
+        return max(np.diff(np.load(io.BytesIO(block.content))["offsets"]).max() for block in side.blocks.collect())
 
-    split = training_set(training, ratings_per_slot=2000)
-    for side in ("user_id", "movie_id"):
-        assert split.ratings.groupBy(side).count().agg(F.max("count")).first()[0] < 2300
-    assert split.ratings.count() == training.count()
+    assert most_pairs_of_an_id_in_a_block(whole.sides[0]) == 6000
+    assert most_pairs_of_an_id_in_a_block(split.sides[0]) < 1.2 * max(500, 6000 / split.sides[0].n_blocks)
+    assert all(side.has_split_ids for side in split.sides)
 
-    settings = FactorSettings(rank=10, iterations=10)
-    whole_model, split_model = fit_factors(training_set(training), settings), fit_factors(split, settings)
-    assert split_model.user_factors.count() == training.select("user_id").distinct().count()
-    assert error(split_model, held_out) < 1.02 * error(whole_model, held_out)
-    assert error(split_model, bot) < 0.2
+    whole_model, split_model = fit_factors(whole, settings), fit_factors(split, settings)
+    for table in ("user_factors", "movie_factors"):
+        expected, found = (sorted(tuples(getattr(model, table))) for model in (whole_model, split_model))
+        assert [row[:2] for row in found] == [row[:2] for row in expected]
+        assert np.abs(np.array([row[2] for row in found]) - [row[2] for row in expected]).max() < 1e-4
+    assert split_model.predict(bots).agg(rmse(F.col("prediction"))).first()[0] < 0.2

@@ -3,6 +3,7 @@
 import pytest
 
 from reelrank import Recommender, cli
+from reelrank.operators.search import SearchIndex
 from reelrank.plans.collaborative import recommend_hybrid
 from reelrank.plans.content import recommend_new_movie
 from reelrank.plans.demographics import recommend_cold_start
@@ -94,6 +95,28 @@ def test_requests_given_by_hand_get_the_answers_of_a_table(odd):
         assert_same_rows(tuples(by_hand.drop("request_id")), tuples(from_table.drop("request_id")))
 
 
+def test_serving_never_fits_and_rebuilds_no_index_when_the_input_changes(spark, tmp_path, output_dir, monkeypatch):
+    folder = write_inputs(tmp_path / "input", **ODD_TABLES)
+    with pytest.raises(FileNotFoundError, match="serve_only"):
+        Recommender.serving(spark, folder, output_dir).for_known_users([1])
+    fitted = Recommender(spark, folder, output_dir, QUICK).fit()
+    models = completed(tmp_path)
+
+    write_inputs(folder, ratings=[(1, 3, 1, 1_700_000_000)])
+    monkeypatch.delattr(SearchIndex, "build")
+    # Lists need no input at all, and an audience needs it only for its reasons.
+    without_input, with_input = (Recommender.serving(spark, tables, output_dir) for tables in ("nowhere", folder))
+    for serving, method, request in [
+        (without_input, Recommender.for_known_users, 1),
+        (without_input, Recommender.for_new_users, (25, "M", 12)),
+        (with_input, Recommender.for_new_movies, "Action|Sci-Fi"),
+    ]:
+        assert tuples(method(serving, [request])) == tuples(method(fitted, [request])) != []
+    for job in (recommend_hybrid, recommend_cold_start, recommend_new_movie):
+        assert not job(spark, folder, output_dir=output_dir, settings=Settings(serve_only=True)).isEmpty()
+    assert completed(tmp_path) == sorted([*models, "hybrid_lists", "cold_start_lists", "audiences"])
+
+
 def test_command_line_runs_a_job_with_settings_and_writes_its_result(spark, odd_dir, output_dir):
     cli.main(["diversify_candidates", "--input", odd_dir, "--result", output_dir, "--set", "lists.length=2"])
     assert {row.rank for row in spark.read.parquet(output_dir).collect()} == {1, 2}

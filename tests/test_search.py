@@ -1,6 +1,7 @@
 """The vector search against brute force, with sizes so small that cells, slices and shards all come into play."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +9,13 @@ import pytest
 
 from reelrank.operators import search
 from reelrank.operators.cells import DirectionCells, LengthBands
-from reelrank.operators.search import SearchSizes, best_matches, likely_best_matches
+from reelrank.operators.search import SearchIndex, SearchSizes, best_matches, likely_best_matches
 from reelrank.operators.tiles import Ranking
+from reelrank.plans.content import approx_audience
 from reelrank.sources.scratch import local_table
-from tests.support import assert_same_rows, ranked_lists, tuples
+from reelrank.sources.store import Store
+from tests.odd_tables import NOON
+from tests.support import assert_same_rows, ranked_lists, tuples, write_inputs
 
 SMALL_CELLS = SearchSizes(tile_rows=37, cell_rows=30, direct_pairs=0, most_pairs_left=1)
 LAYOUTS = {
@@ -122,6 +126,28 @@ def test_bounds_spare_most_pairs_and_a_tolerance_spares_more(spark, scored_pairs
     assert work[0.05] < work[0.0] < 0.35
 
 
+@pytest.mark.parametrize("kind", [LengthBands, DirectionCells])
+def test_a_saved_index_answers_one_query_exactly_from_a_few_of_its_cells(spark, output_dir, kind):
+    random = np.random.default_rng(5)
+    query, items = random.uniform(1, 2, (1, 4)), random.uniform(1, 2, (800, 4)) * random.uniform(1, 5, (800, 1))
+    query_table, item_table = dense_tables(spark, query, items)
+    with Store(spark, output_dir).publish("model") as version:
+        SearchIndex.build(item_table, kind, SearchSizes(cell_rows=50)).save(version, "index")
+    worst = version.read("index").where(f"item_id = {item_id(int((items @ query[0]).argmin()))}").first()
+    for file in Path(version.table_path("index")).glob(f"cell={worst.cell}/*.parquet"):
+        file.write_text("damage that is made up for the test")
+    found = SearchIndex.load(Store(spark, output_dir).current("model"), "index").search(query_table, Ranking(5))
+    assert_same_rows(tuples(found), exact(query, items, Ranking(5)))
+
+
+def test_a_single_new_movie_is_compared_with_few_users(spark, sample_dir, tmp_path, output_dir, scored_pairs):
+    for request_id in range(2):
+        folder = write_inputs(tmp_path / str(request_id), new_movie_requests=[(request_id, "", "Horror|War", NOON)])
+        assert approx_audience(spark, [folder, sample_dir], output_dir=output_dir).count() == 10
+    (saved,) = Store(spark, output_dir).history("taste_index")
+    assert sum(scored_pairs[-2:]) < 0.3 * saved.read("taste_index").count()
+
+
 def test_length_bands_spare_most_pairs_when_some_items_suit_everyone(spark, scored_pairs):
     random = np.random.default_rng(9)
     queries, items = random.uniform(1, 2, (50, 20)), random.uniform(1, 2, (2000, 20)) * random.uniform(1, 5, (2000, 1))
