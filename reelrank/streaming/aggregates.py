@@ -1,5 +1,7 @@
 """Jobs that keep figures current as ratings stream in, against a fixed catalogue."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +14,9 @@ from reelrank.operators.skew import join_lookup
 from reelrank.operators.upserts import WRITTEN_IN, KeyedTable
 from reelrank.plans.workspace import Workspace
 from reelrank.settings import DEFAULTS, Settings
-from reelrank.sources import filesystem
 from reelrank.sources.store import Version
 from reelrank.sources.tables import Folders, stream_table
-from reelrank.streaming.runner import run_stream
-
-MAX_BROADCAST_BYTES = 32 * 2**20
-SALTS = 16
+from reelrank.streaming.runner import first_copies, run_stream
 
 
 def stream_latest_ratings(
@@ -65,13 +63,20 @@ def stream_preferred_genres(
 ) -> DataFrame:
     """Keep each user's liked genres current, with how often and when they last liked each."""
     work = Workspace(spark, input_dir, output_dir)
-    figures = (
-        _with_genre_set(_ratings(work, settings).where(is_liked(settings.liked_from)), work)
-        .withColumn("genre", F.explode("genre_set"))
-        .groupBy("user_id", "genre")
-        .agg(F.count("*").alias("n_liked"), F.max("epoch_seconds").alias("last_epoch_seconds"))
-    )
-    return _keep_current(figures, KeyedTable(work.store, "liked_genres", ("user_id", "genre")), settings)
+    table = KeyedTable(work.store, "liked_genres", ("user_id", "genre"))
+    genres = genre_sets(work.table("movies"))
+
+    def totals(rows: DataFrame, *keys: str) -> DataFrame:
+        last = F.max("last_epoch_seconds").alias("last_epoch_seconds")
+        return rows.groupBy(*keys).agg(F.sum("n_liked").alias("n_liked"), last)
+
+    def apply(version: Version, batch: DataFrame) -> None:
+        table.upsert(version, _added_by_genre(totals(batch, *PAIR), genres, table, totals))
+
+    likes = _ratings(work, settings).where(is_liked(settings.liked_from))
+    counted = likes.withColumns({"n_liked": F.lit(1), "last_epoch_seconds": F.col("epoch_seconds")})
+    run_stream(counted, work.store, table.dataset, apply, settings.streams)
+    return table.read().drop(WRITTEN_IN)
 
 
 def stream_daily_genres(
@@ -87,16 +92,12 @@ def stream_daily_genres(
 
     def apply(version: Version, batch: DataFrame) -> None:
         per_movie = version.write("added", totals(batch, "rated_on", "movie_id"))
-        per_genre = join_lookup(per_movie, genres, "movie_id").withColumn("genre", F.explode("genre_set"))
-        changed = totals(per_genre, *table.keys)
-        stored = table.read(only=changed)
-        if stored is not None:
-            changed = totals(changed.unionByName(stored.select(changed.columns)), *table.keys)
+        changed = _added_by_genre(per_movie, genres, table, totals)
         table.upsert(version, changed.withColumn("avg_rating", F.col("stars") / F.col("n_ratings")))
 
-    ratings = _first_copies(_ratings(work, settings).where(has_stars() & has_plausible_time()))
+    ratings = first_copies(_ratings(work, settings).where(has_stars() & has_plausible_time()))
     dated = ratings.withColumns({"rated_on": rated_on(), "n_ratings": F.lit(1), "stars": F.col("rating")})
-    run_stream(dated, work.store, table.dataset, apply, settings.streams, mode="update")
+    run_stream(dated, work.store, table.dataset, apply, settings.streams)
     return table.read().select(*table.keys, "n_ratings", "avg_rating")
 
 
@@ -134,28 +135,14 @@ def _ratings(work: Workspace, settings: Settings) -> DataFrame:
     return stream_table(work.spark, work.input_dir, "ratings", settings.streams)
 
 
-def _first_copies(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row once: a row passes as long as all its copies came in the same batch.
-
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate reduces them before the shuffle.
-    In a stream, the current time is fixed per batch and kept in the checkpoint, so a replay sees the same.
-    """
-    copies = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    seen = copies.agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
-    return seen.where("is_first").drop("is_first")
-
-
-def _with_genre_set(ratings: DataFrame, work: Workspace) -> DataFrame:
-    """Join streamed ratings to their movie's distinct genres.
-
-    Stateful streams run without adaptive execution, which would otherwise split a hot movie. So the catalogue
-    is broadcast if its files are small, and if not, the join is salted by the partition a rating comes from.
-    """
-    genres = genre_sets(work.table("movies"))
-    if filesystem.size_in_bytes(work.spark, *work.paths("movies")) <= MAX_BROADCAST_BYTES:
-        return ratings.join(F.broadcast(genres), "movie_id")
-    copies = genres.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return ratings.withColumn("salt", F.spark_partition_id() % SALTS).join(copies, ["movie_id", "salt"])
+def _added_by_genre(
+    per_movie: DataFrame, genres: DataFrame, table: KeyedTable, totals: Callable[..., DataFrame]
+) -> DataFrame:
+    """The table's rows that a batch changes. It comes totalled by movie, so repeats never reach the join."""
+    per_genre = join_lookup(per_movie, genres, "movie_id").withColumn("genre", F.explode("genre_set"))
+    added = totals(per_genre, *table.keys)
+    stored = table.read(only=added)
+    return added if stored is None else totals(added.unionByName(stored.select(added.columns)), *table.keys)
 
 
 def _keep_current(figures: DataFrame, table: KeyedTable, settings: Settings) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +23,20 @@ STATE_DEFAULTS = {
 }
 
 
+def first_copies(stream: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Each distinct row once, however far apart its copies arrive. ``keys`` may name columns that identify it.
+
+    ``dropDuplicates`` alone would send all copies of a row to one task, so each task first drops its own.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates(keys or stream.columns)
+
+
 def start_stream(
     stream: DataFrame, store: Store, dataset: str, apply: Apply, settings: StreamSettings, mode: str = "append"
 ) -> StreamingQuery:
@@ -54,12 +69,16 @@ def start_stream(
         return writer.start()
 
 
-def await_streams(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+def await_streams(*queries: StreamingQuery, meanwhile: Callable[[], object] = lambda: None) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error.
+
+    ``meanwhile`` is called again and again, the last time after they have ended. They don't wait for it.
+    """
     running = list(queries)
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+            meanwhile()
     finally:
         for query in queries:
             query.stop()

@@ -97,8 +97,7 @@ def test_unseen_movies_do_not_depend_on_pages(spark, small_dir, monkeypatch, job
 
 
 @pytest.mark.parametrize("job", [aggregates.stream_preferred_genres, aggregates.stream_daily_genres])
-def test_streams_can_do_without_broadcasting_the_catalogue(spark, odd_dir, monkeypatch, job):
-    monkeypatch.setattr(aggregates, "MAX_BROADCAST_BYTES", 0)
+def test_streams_can_do_without_broadcasting_the_catalogue(spark, odd_dir, job):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_sql(job(spark, odd_dir), odd_dir, job.__name__)
 

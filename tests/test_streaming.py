@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 from collections import defaultdict
 from dataclasses import replace
 
@@ -11,11 +12,12 @@ from pyspark.errors import StreamingQueryException
 
 from reelrank.settings import FactorSettings, ListSettings, Settings, StreamSettings
 from reelrank.sources.store import Store
-from reelrank.streaming import aggregates, deliveries, serving
+from reelrank.streaming import aggregates, deliveries, runner, serving
 from tests import brute_force
 from tests.odd_tables import NOON, lines
 from tests.support import (
     Case,
+    Stopped,
     assert_matches_sql,
     assert_same_rows,
     read_input,
@@ -135,11 +137,12 @@ def test_model_error_per_file(spark, small_dir, tmp_path, output_dir):
         error = brute_force.root_mean_square(prediction - stars for stars, prediction in scored)
         expected.append((file_name, len(rows), len(scored), baseline, error))
     assert_same_rows(tuples(result), expected)
+    assert sum(row.n_scored * (row.rmse**2 - row.baseline_rmse**2) for row in result.collect() if row.n_scored) < 0
 
 
 def test_a_retrained_version_takes_over_without_changing_earlier_answers(spark, odd_dir, tmp_path, output_dir):
     case, inbox = Case(spark, odd_dir, output_dir), str(tmp_path / "inbox")
-    settings = replace(FILE_BY_FILE, streams=StreamSettings(retrain_after_ratings=2))
+    settings = replace(FILE_BY_FILE, streams=StreamSettings(retrain_every_seconds=0, retrain_after_ratings=2))
     newcomer = 300
 
     def run(requests, raw_lines):
@@ -149,7 +152,7 @@ def test_a_retrained_version_takes_over_without_changing_earlier_answers(spark,
     early, late = [(1, 1, NOON), (2, newcomer, NOON)], [(3, 1, NOON), (4, newcomer, NOON)]
     run(early, [f"{newcomer}::1::5::1704000000", "a made-up broken line"])
     assert case.store.current("live_models").number == 1
-    with stopping_after("live_models"), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stopping_after("live_models"), pytest.raises(Stopped):
         run([], [f"{newcomer}::3::1::1704000000"])
     answers = tuples(run(early + late, []))
 
@@ -160,6 +163,43 @@ def test_a_retrained_version_takes_over_without_changing_earlier_answers(spark,
     assert {row[0]: len(row[2]) for row in answers} == {1: 5, 2: 0, 3: 5, 4: 5}
     assert second.read("user_factors").where(f"user_id = {newcomer}").first().n_ratings == 2
     assert case.store.read_appended("live_ratings", "quarantine").count() == 1
+    assert sorted(tuples(second.read("genre_vectors"))) == sorted(tuples(first.read("genre_vectors")))
+
+
+def test_retraining_keeps_to_its_schedule_and_holds_up_no_delivery(spark, odd_dir, tmp_path, output_dir, monkeypatch):
+    store, inbox = Store(spark, output_dir), str(tmp_path / "inbox")
+
+    def deliver(user_id):
+        write_inputs(inbox, rating_lines=lines(f"{user_id}::1::5::1704000000"))
+
+    def n_merged():
+        return store.current("live_ratings").notes["n_delivered"]
+
+    for user_id in range(3):
+        deliver(user_id)
+    serving.stream_retrain_and_serve(spark, [inbox, odd_dir], output_dir=output_dir, settings=FILE_BY_FILE)
+    assert (n_merged(), store.current("live_models").number) == (3, 1)
+
+    def slow_fit(*_):
+        deliver(3)
+        deadline = time.monotonic() + 60
+        while n_merged() < 4 and time.monotonic() < deadline:
+            time.sleep(0.2)
+        raise Stopped
+
+    monkeypatch.setattr(serving, "_fit_models", slow_fit)
+    running = replace(FILE_BY_FILE, streams=StreamSettings(trigger_seconds=0, retrain_every_seconds=0))
+    with pytest.raises(Stopped):
+        serving.stream_retrain_and_serve(spark, [inbox, odd_dir], output_dir=output_dir, settings=running)
+    assert n_merged() == 4
+
+
+def test_retries_are_reduced_before_they_meet_in_one_task(spark, monkeypatch):
+    columns = "if(id % 3 = 0, -1, id) AS request_id", "int(NULL) AS age"
+    requests = spark.range(30_000, numPartitions=6).selectExpr(*columns)
+    assert runner.first_copies(requests, ["request_id"]).count() == 20_001
+    monkeypatch.setattr(type(requests), "dropDuplicates", lambda rows, keys: rows)
+    assert runner.first_copies(requests, ["request_id"]).where("request_id = -1").count() == 6
 
 
 @pytest.mark.parametrize(
