@@ -13,7 +13,11 @@ from reelrank.llm.batches import as_lists, concatenate_runs, cuts, offsets_from,
 
 REMEMBERED_BYTES = 2**26
 CHARACTERS_PER_CALL = 2048
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**23
+
+# No Unicode normal form joins these letters with each other, or with a closing mark.
+LATIN_LETTERS = "".join(letter for letter in map(chr, range(0x250)) if letter.lower().isalpha())
+CLOSING_MARKS = ".,;:!?"
 
 # Words, marks and numbers around every kind of ASCII white space.
 _PROBE = " The cat's\t'll  sat,\n\n12 34\r\n. .\x0bof the\x0cÉté  a \n"
@@ -48,6 +52,7 @@ class TextEncoder:
         self._end_id = end_id
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
         self._goes_by_words = self._tokenizer.pre_tokenizer is not None and self._ignores_white_space()
+        self._spelling = self._learn_spelling() if self._goes_by_words else {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._goes_by_words:
@@ -62,15 +67,29 @@ class TextEncoder:
         offsets = offsets_of(ids)
         return as_lists(np.insert(ids.flatten().to_numpy(), offsets[1:], self._end_id), offsets + range(len(offsets)))
 
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer = self._tokenizer.normalizer
+        normal = normalizer.normalize_str(text) if normalizer is not None else text
+        return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    def _added_tokens(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+
     def _ignores_white_space(self) -> bool:
-        def pre_tokens(text: str) -> list[str]:
-            normalizer = self._tokenizer.normalizer
-            normal = normalizer.normalize_str(text) if normalizer is not None else text
-            return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+        by_words = [piece for word in _PROBE.split() for piece in self._pre_tokens(word)]
+        return self._pre_tokens(_PROBE) == by_words and all(token.split() == [token] for token in self._added_tokens())
 
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        by_words = [piece for word in _PROBE.split() for piece in pre_tokens(word)]
-        return pre_tokens(_PROBE) == by_words and all(token.split() == [token] for token in added)
+    def _learn_spelling(self) -> dict[int, str]:
+        """How each letter and closing mark reaches the model; nothing if that depends on the letters around it.
+
+        With this, a plain word goes straight to the model, which spares half of the library's work on it.
+        """
+        spelling = {ord(letter): " ".join(self._pre_tokens(letter)) for letter in LATIN_LETTERS}
+        spelling |= {ord(mark): " " + " ".join(self._pre_tokens(mark)) for mark in CLOSING_MARKS}
+        probes = [letters + mark for letters in (LATIN_LETTERS, LATIN_LETTERS[::-1]) for mark in CLOSING_MARKS]
+        holds = all(self._pre_tokens(probe) == probe.translate(spelling).split(" ") for probe in probes)
+        hides_no_token = all(token.strip(LATIN_LETTERS + CLOSING_MARKS) for token in self._added_tokens())
+        return spelling if holds and hides_no_token else {}
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words."""
@@ -78,13 +97,27 @@ class TextEncoder:
         found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        word_ids = pa.concat_arrays([self._word_ids, self._tokenise(new_words.to_pylist())])
+        new = np.flatnonzero(places < 0)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(new), f"^[{LATIN_LETTERS}]+[{CLOSING_MARKS}]?$"))
+        is_plain = is_plain & bool(self._spelling)
+        places[np.concatenate([new[is_plain], new[~is_plain]])] = len(self._words) + np.arange(len(new))
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        word_ids = pa.concat_arrays([self._word_ids, self._tokenise_plain(plain), self._tokenise(others.to_pylist())])
         if self._words.nbytes + word_ids.nbytes < REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
+            self._words, self._word_ids = pa.concat_arrays([self._words, plain, others]), word_ids
         return word_ids.take(places)
 
+    def _tokenise_plain(self, words: pa.Array) -> pa.Array:
+        """Give the model the pre-tokens of Latin words, each distinct one once."""
+        spelled = "\n".join(words.to_pylist()).translate(self._spelling).split("\n")[: len(words)]
+        pieces = pc.split_pattern(pa.array(spelled, pa.string()), " ")
+        numbered = pieces.flatten().dictionary_encode()
+        ids, offsets = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, numbered.dictionary.to_pylist()):
+            ids += [token.id for token in tokens]
+            offsets.append(len(ids))
+        return concatenate_runs(as_lists(np.array(ids, np.int32), offsets).take(numbered.indices), offsets_of(pieces))
+
     def _tokenise(self, words: list[str]) -> pa.Array:
         """Tokenise many words per call, each after a space, and tell their tokens apart by where they start."""
         sizes = np.fromiter(map(len, words), np.int64) + 1
