@@ -34,9 +34,17 @@ PACKING_END_ID = 0
 SEQUENCE_TOKENS = 2048
 TOXIC_FROM = 0.3
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 * 2**20
+
 
 def read_corpus_table(spark: SparkSession, input_dir: Folders, name: str) -> DataFrame:
-    """An input table with all the columns it has."""
+    """An input table with all the columns it has.
+
+    Texts are large rows, so unless the session says otherwise, they now reach Python in small batches.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return spark.read.parquet(table_path(spark, input_dir, name))
 
 

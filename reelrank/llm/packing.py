@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrank.llm.batches import SLICE_SIZE, as_lists, cuts, offsets_from, offsets_of, ranges
+from reelrank.llm.batches import as_lists, offsets_from, offsets_of, ranges, sliced_udf
 from reelrank.llm.tokenizing import checksums
 from reelrank.sources.scratch import materialize
 
@@ -73,23 +73,22 @@ def cut_into_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    rows = documents.select(id_column, F.col(ids_column).cast("array<int>")).toDF("id", "ids")
-    added = StructType.fromDDL("piece int, start bigint, length bigint, ids array<int>, ids_crc32 bigint")
-    schema = StructType([rows.schema["id"], *added])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            all_sizes = np.diff(offsets_of(batch["ids"]))
-            for run in cuts(all_sizes, SLICE_SIZE):
-                sizes, ids = all_sizes[run], batch["ids"][run].flatten().to_numpy()
-                n_pieces = -(-sizes // capacity)
-                owners, pieces = np.repeat(np.arange(len(sizes)), n_pieces), ranges(0, n_pieces)
-                lengths = np.minimum(sizes[owners] - pieces * capacity, capacity)
-                offsets = offsets_from(lengths)
-                places = [batch["id"][run].take(owners), pieces.astype(np.int32), pieces * capacity, lengths]
-                yield pa.record_batch([*places, as_lists(ids, offsets), checksums(ids, offsets)], names=schema.names)
-
-    return rows.mapInArrow(cut, schema).withColumnRenamed("id", id_column)
+    def cut(lists: pa.Array) -> pa.Array:
+        sizes, ids = np.diff(offsets_of(lists)), lists.flatten().to_numpy()
+        n_pieces = -(-sizes // capacity)
+        starts = ranges(0, n_pieces) * capacity
+        lengths = np.minimum(np.repeat(sizes, n_pieces) - starts, capacity)
+        offsets = offsets_from(lengths)
+        places = {"piece": (starts // capacity).astype(np.int32), "start": starts, "length": lengths}
+        pieces = pa.record_batch({**places, "ids": as_lists(ids, offsets), "ids_crc32": checksums(ids, offsets)})
+        return as_lists(pieces.to_struct_array(), offsets_from(n_pieces))
+
+    # As a column function, this shares one Python worker with a tokenizer that computes the ids.
+    piece_type = "struct<piece: int, start: bigint, length: bigint, ids: array<int>, ids_crc32: bigint>"
+    listed = sliced_udf(lambda: cut, f"array<{piece_type}>")(F.col(ids_column).cast("array<int>"))
+    rows = documents.select(id_column, listed).toDF("id", "pieces")
+    return rows.select(F.col("id").alias(id_column), F.inline_outer("pieces")).where(F.col("length") > 0)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, max_open: int = 4096) -> DataFrame:
