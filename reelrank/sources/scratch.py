@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         own = TemporaryFolder(spark, tempfile.gettempdir())
         own.remove_at_exit()
@@ -72,7 +72,8 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{(_scoped_folder.get() or _application_folder(spark)).path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path, compression=compression)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
