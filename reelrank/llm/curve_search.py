@@ -184,7 +184,8 @@ def _score_windows(
 
     def by_tile(rows: DataFrame, vectors: DataFrame, place: str) -> GroupedData:
         fetched = rows.join(vectors, "id").select("stretch", "lane", "id", "vector", place)
-        return over_all_tasks(fetched, "stretch", "lane").groupBy("stretch", "lane")
+        # Both sides come from the same places, and Spark tells their columns apart only once they are named anew.
+        return over_all_tasks(fetched.toDF(*fetched.columns), "stretch", "lane").groupBy("stretch", "lane")
 
     def score(visitors: pa.Table, stretch: pa.Table) -> pa.Table:
         visitors, stretch = visitors.sort_by("start"), stretch.sort_by("position")
