@@ -26,6 +26,7 @@ from reelrank.llm.batches import (
     as_lists,
     bytes_of,
     concatenate_runs,
+    cuts,
     offsets_from,
     offsets_of,
     sliced_udf,
@@ -86,11 +87,16 @@ class ByteBpe:
         return np.diff(np.concatenate(sure))
 
     def encode_pieces(self, texts: pa.Array, lengths: list[np.ndarray]) -> pa.Array:
-        """The ids of texts whose piece lengths are known."""
-        data = bytes_of(texts)
-        character_starts = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-        pieces = as_binary(data, character_starts[offsets_from(np.concatenate(lengths))])
-        return concatenate_runs(self.merges.encode(pieces), offsets_from([len(of_text) for of_text in lengths]))
+        """The ids of texts whose piece lengths are known. The pieces are merged in runs of a bounded size."""
+        data, all_lengths, ids = bytes_of(texts), np.concatenate(lengths), [pa.array([], pa.list_(pa.int32()))]
+        for run in cuts(all_lengths, SLICE_SIZE):
+            bounds = offsets_from(all_lengths[run])
+            # A character takes up to four bytes, and only its first is not of the form 10xxxxxx.
+            ahead = data[: 4 * bounds[-1]]
+            offsets = np.append(np.flatnonzero(ahead & 0xC0 != 0x80), len(ahead))[bounds]
+            ids.append(self.merges.encode(as_binary(ahead, offsets)))
+            data = data[offsets[-1] :]
+        return concatenate_runs(pa.concat_arrays(ids), offsets_from([len(of_text) for of_text in lengths]))
 
     def _as_scanned(self, text: str) -> str:
         return text if text.isascii() else self.newer_characters.sub("\N{REPLACEMENT CHARACTER}", text)

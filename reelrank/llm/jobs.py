@@ -1,8 +1,8 @@
 """The corpus operators applied to the tables of an input folder.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic) and ``embeddings`` (vec_id,
-embedding). Tokenizer files are looked up in ``tokenizer_dir``, by default the folder that the environment
-variable ``TOKENIZER_DIR`` names.
+The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``embeddings`` (vec_id,
+embedding) and ``conversations`` (conv_id, turn, role, text). Tokenizer files are looked up in ``tokenizer_dir``,
+by default the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 import os
@@ -48,6 +48,11 @@ def read_corpus_table(spark: SparkSession, input_dir: Folders, name: str) -> Dat
     return spark.read.parquet(table_path(spark, input_dir, name))
 
 
+def derive_warc_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the metadata and text records of all WARC files in a folder, and list them."""
+    return derive_archive(read_warc(spark, input_dir), output_dir)
+
+
 def derive_archive(records: DataFrame, output_dir: str | None = None, carried_fields: Sequence[str] = ()) -> DataFrame:
     """Write the metadata and text records of a web archive as WARC files, and list what those files hold."""
     spark = records.sparkSession
@@ -91,6 +96,11 @@ def nearest_embeddings(spark: SparkSession, input_dir: Folders, query_every: int
     return search.neighbours.withColumns(measured)
 
 
+def format_chats(spark: SparkSession, input_dir: Folders) -> DataFrame:
+    """Format every conversation as training text with a loss mask."""
+    return format_best_branches(as_reply_chains(read_corpus_table(spark, input_dir, "conversations")))
+
+
 def audit_chat_format(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format conversations, and digest the turns and the trained text that can be read back from the output."""
     read_back = format_best_branches(as_reply_chains(turns), template=template).select(

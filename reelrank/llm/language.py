@@ -6,10 +6,11 @@ Radeva, 2008): a bit counts for a language as far as its classifier is right abo
 texts, and the codeword with the least weighted loss wins. All training texts are counted, whole.
 """
 
+import io
 import math
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.matrices import to_lists
 from reelrank.llm.batches import SLICE_SIZE, cuts, offsets_from, offsets_of, sliced_udf, whole_text
+from reelrank.sources.scratch import local_table
+from reelrank.sources.store import Version
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -96,6 +99,16 @@ class LanguageModel:
         ambiguous = (found["score"] < min_score) | (found["score"] == 0)
         return documents.withColumns({"lang_pred": found["lang_pred"], "score": found["score"], "ambiguous": ambiguous})
 
+    def save(self, version: Version) -> None:
+        arrays, content = asdict(self), io.BytesIO()
+        version.notes["languages"] = arrays.pop("languages")
+        np.savez_compressed(content, **arrays)
+        version.write("language_model", local_table(version.spark, [(content.getvalue(),)], "arrays binary"))
+
+    @classmethod
+    def load(cls, version: Version) -> "LanguageModel":
+        return cls(version.notes["languages"], **np.load(io.BytesIO(version.read("language_model").first().arrays)))
+
     def margins(self, texts: pa.Array, ngrams: NGrams) -> np.ndarray:
         """Each classifier's output for each text: typically +1 or -1, 0 if it is foreign, NaN without letters."""
         sums, n_letters = np.zeros((len(texts), self.weights.shape[1]), np.int64), np.zeros(len(texts))
@@ -137,7 +150,12 @@ def fit_language_model(examples: DataFrame, text_column: str = "text", label_col
 def keep_identified(
     documents: DataFrame, model: LanguageModel, text_column: str = "text", min_score: float = 0.05
 ) -> DataFrame:
-    """The rows whose language is neither undetermined nor ambiguous, with their columns as they were."""
+    """The rows whose language is neither undetermined nor ambiguous, with their columns as they were.
+
+    A model that knows no language can't judge, and drops only the texts without a letter.
+    """
+    if not model.languages:
+        return documents.where(F.col(text_column).rlike(r"\p{L}"))
     rows = documents.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
     return model.identify(rows, "text", min_score).where(~F.col("ambiguous")).select("row.*")
 

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from reelrank.concurrency import concurrently
 from reelrank.functions.matrices import to_lists
 from reelrank.llm.batches import sliced_udf, whole_text
-from reelrank.llm.spread import join_spread
 from reelrank.llm.toxic_dictionaries import N_FOLDS, Dictionaries, count_entries, train_dictionaries
-from reelrank.sources.scratch import materialize, scratch_scope
+from reelrank.operators.skew import join_salted
+from reelrank.sources.scratch import local_table, materialize, scratch_scope
+from reelrank.sources.store import Version
 
 GAIN_THRESHOLDS = (1, 2, 3, 4, 5, 6)
 BROADCAST_LABELS = 1_000_000
@@ -50,6 +51,16 @@ class ToxicityModel:
         score = 1 / (1 + F.exp(-log_odds))
         return documents.withColumns({"n_windows": n_windows, "n_toxic_windows": n_toxic, "score": score})
 
+    def save(self, version: Version) -> None:
+        row = (self.dictionaries.toxic, self.dictionaries.ordinary, self.window_words, self.min_gain, self.curve)
+        schema = "toxic binary, ordinary binary, window_words int, min_gain int, curve array<double>"
+        version.write("toxicity_model", local_table(version.spark, [row], schema))
+
+    @classmethod
+    def load(cls, version: Version) -> "ToxicityModel":
+        toxic, ordinary, window_words, min_gain, curve = version.read("toxicity_model").first()
+        return cls(Dictionaries(bytes(toxic), bytes(ordinary)), window_words, min_gain, tuple(curve))
+
 
 def labelled_texts(
     documents: DataFrame,
@@ -67,9 +78,7 @@ def labelled_texts(
     texts = documents.select(id_column, text_column).toDF("id", "text")
     if verdicts.count() <= BROADCAST_LABELS:
         return texts.join(F.broadcast(verdicts), "id").select("text", "toxic")
-    # Only a stored origin is sure to be the same in both reads of the join.
-    texts = materialize(texts.where(F.col("id").isNotNull()).withColumn("origin", F.spark_partition_id()))
-    return materialize(join_spread(texts, verdicts, "id", "origin").select("text", "toxic"))
+    return materialize(join_salted(texts.where(F.col("id").isNotNull()), verdicts, "id").select("text", "toxic"))
 
 
 def fit_toxicity_model(

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from reelrank.llm import jobs
+from reelrank.llm import byte_bpe, jobs
 from reelrank.llm.byte_bpe import GPT2_PATTERN, ByteBpe, decoded_bytes, encode_texts
 from reelrank.sources.scratch import local_table
 from tests.llm.corpora import input_rows, sha256
@@ -52,7 +52,8 @@ def test_tiny_chunks_in_many_tasks_give_the_same_ids(spark, odd_corpus, coders):
 
 
 @pytest.mark.parametrize("pattern", [GPT2_PATTERN, DIGIT_GROUPS])
-def test_stitching_is_exact_wherever_chunks_are_cut(coders, pattern):
+def test_stitching_is_exact_wherever_chunks_are_cut(coders, pattern, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "SLICE_SIZE", 30)
     bpe, encode = coders[pattern]
 
     @settings(max_examples=400, deadline=None, database=None)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from reelrank.llm import jobs, toxicity
 from reelrank.llm.language import LanguageModel, NGrams, fit_language_model, keep_identified, make_codewords
 from reelrank.sources.scratch import local_table
+from reelrank.sources.store import Store
 from tests.llm.corpora import ODD_DOCUMENTS, input_rows, prose
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, session_settings, tuples
 
 # Invented insults.
 INSULTS = ["grobnik", "snarfle", "vexmuck", "drubwit"]
@@ -76,7 +77,8 @@ def test_labels_too_many_to_broadcast_find_the_same_texts(spark, odd_corpus, mon
     tables = [jobs.read_corpus_table(spark, odd_corpus, name) for name in ("documents", "labels")]
     broadcast = tuples(toxicity.labelled_texts(*tables))
     monkeypatch.setattr(toxicity, "BROADCAST_LABELS", 0)
-    assert_same_rows(tuples(toxicity.labelled_texts(*tables)), broadcast)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(tuples(toxicity.labelled_texts(*tables)), broadcast)
     assert sorted(label for _, label in broadcast) == [0, 0, 1, 1, 5, 5]
 
 
@@ -112,6 +114,23 @@ def test_texts_without_letters_or_in_an_unknown_script_are_dropped(spark, many_l
     assert tuples(keep_identified(table, many_languages)) == [(texts[0], "mine")]
 
 
+def test_without_any_language_labels_only_texts_without_letters_are_dropped(spark):
+    table = local_table(spark, [("words", None), ("123", None), (None, None)], "text string, lang string")
+    model = fit_language_model(table)
+    assert {row.lang_pred for row in model.identify(table).collect()} == {"und"}
+    assert tuples(keep_identified(table, model)) == [("words", None)]
+
+
+def test_saved_models_judge_like_the_fitted_ones(spark, output_dir, insult_model, many_languages):
+    with Store(spark, output_dir).publish("filters") as version:
+        insult_model.save(version)
+        many_languages.save(version)
+    saved = Store(spark, output_dir).current("filters")
+    table = local_table(spark, [(speech(language, 77),) for language in range(12)], "text string")
+    assert toxicity.ToxicityModel.load(saved) == insult_model
+    assert tuples(LanguageModel.load(saved).identify(table)) == tuples(many_languages.identify(table))
+
+
 def test_a_text_scores_the_same_beside_any_others_and_is_read_to_its_end(many_languages):
     texts = [speech(0, 1), "", f"{speech(1, 1, 7000)} {speech(2, 1, 30_000)}", "İ", speech(3, 1)]
     ngrams = NGrams()
