@@ -9,8 +9,6 @@ import pyarrow.compute as pc
 
 SCORES_PER_CHUNK = 2**21
 AXES_PER_SLAB = 256
-GUESSING_STEPS = 16
-GUESSING_MOMENTUM = 0.9
 
 
 def to_matrix(vectors: pa.Array, axes: pa.Array | None = None) -> np.ndarray:
@@ -100,17 +98,11 @@ def spread_centres(sample: np.ndarray, count: int, iterations: int = 5) -> np.nd
 def minimise_non_negative(quadratic: np.ndarray, linear: np.ndarray) -> np.ndarray:
     """For each of a stack of problems, the x >= 0 that minimises x'Qx - 2 l'x, for positive definite Q.
 
-    A few projected gradient steps guess which components are positive. Block principal pivoting (Kim and Park,
-    2011) then solves for those exactly, and moves the components that turn out to be on the wrong side.
+    Block principal pivoting (Kim and Park, 2011) solves exactly for the components that it takes to be positive,
+    and moves those that turn out to be on the wrong side, until none is.
     """
-    rank = linear.shape[1]
-    step = 1 / np.trace(quadratic, axis1=1, axis2=2)[:, None]
-    solution = ahead = np.zeros_like(linear)
-    for _ in range(GUESSING_STEPS):
-        stepped = np.maximum(ahead - step * ((quadratic @ ahead[:, :, None])[:, :, 0] - linear), 0)
-        solution, ahead = stepped, stepped + GUESSING_MOMENTUM * (stepped - solution)
-
-    unsolved, is_free = np.arange(len(linear)), solution > 0
+    rank, solution = linear.shape[1], np.zeros_like(linear)
+    unsolved, is_free = np.arange(len(linear)), linear > 0
     fewest_wrong, chances = np.full(len(linear), rank + 1), np.zeros(len(linear), int)
     while len(unsolved):
         system = np.where(is_free[:, :, None], quadratic, np.eye(rank))
