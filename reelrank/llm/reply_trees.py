@@ -83,14 +83,17 @@ def root_to_leaf_paths(links: DataFrame) -> DataFrame:
     leaves = links.join(jumps.select("node").distinct(), "node", "left_anti")
     paths = [materialize(leaves.select("node", "node", F.lit(0).cast("bigint")).toDF("origin", "node", "height"))]
 
-    stride, n_jumps, n_before = 1, jumps.count(), None
+    climbers, stride, n_jumps, n_before = paths[0], 1, jumps.count(), None
     # Without cycles, each doubling leaves fewer nodes that can still jump.
     while n_jumps not in (0, n_before):
-        climbers = reduce(DataFrame.union, paths).unionByName(jumps, allowMissingColumns=True)
-        joined = join_spread(climbers, jumps.toDF("node", "target"), "node", "origin")
-        climbed = materialize(joined.select("origin", "target", F.col("height") + stride).toDF(*climbers.columns))
-        paths.append(climbed.where(F.col("height").isNotNull()))
-        jumps = climbed.where(F.col("height").isNull()).drop("height")
+        # One join extends the paths and doubles the jumps, which are the rows without a height.
+        both = climbers.unionByName(jumps, allowMissingColumns=True)
+        joined = materialize(join_spread(both, jumps.toDF("node", "target"), "node", "origin"))
+        jumps = joined.where(F.col("height").isNull()).select("origin", F.col("target").alias("node"))
+        moved = joined.where(F.col("height").isNotNull())
+        paths.append(moved.select("origin", "target", F.col("height") + stride).toDF(*climbers.columns))
+        # A node that couldn't make this jump can't make a longer one.
+        climbers = moved.select(climbers.columns).union(paths[-1])
         stride, n_jumps, n_before = 2 * stride, jumps.count(), n_jumps
 
     found = reduce(DataFrame.union, paths)
