@@ -109,8 +109,10 @@ def drop_near_duplicates(
     key = F.struct(identifier.isNull().alias("unnamed"), identifier.alias("id"), F.xxhash64(text_column).alias("text"))
     groups = near_duplicate_groups(documents.select(key, text_column).toDF("key", "text"), "key", "text", settings)
     kept = groups.where(F.col("key") == F.col("component_id")).select("key").distinct()
-    keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
-    return top_k(keyed, ["key"], ["key"], 1).join(kept, "key", "left_semi").select("row.*")
+    # The texts are shuffled once only if both keys have the very same type, and the join is no semi join, which
+    # would be moved below the cut to one row per key.
+    keyed = documents.select(key.cast(kept.schema["key"].dataType).alias("key"), F.struct("*").alias("row"))
+    return top_k(keyed, ["key"], ["key"], 1).join(kept, "key").select("row.*")
 
 
 def _spanning_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:
