@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 SLICE_SIZE = 2**21
 
 
-def whole_text(text: Column | str) -> Column:
-    """A text as tasks can take it: null becomes empty, and bytes that aren't UTF-8 become U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
-
-
 def sliced_udf(
     start: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str, slice_size: int = SLICE_SIZE
 ) -> Callable[[Column | str], Column]:

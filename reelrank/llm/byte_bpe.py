@@ -30,9 +30,9 @@ from reelrank.llm.batches import (
     offsets_from,
     offsets_of,
     sliced_udf,
-    whole_text,
 )
 from reelrank.llm.pair_merging import MergeTable
+from reelrank.llm.texts import whole_text
 
 # The split pattern of the GPT-2 family of vocabularies.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.batches import whole_text
+from reelrank.llm.texts import whole_text
+
 
 
 def _literal(text: str) -> str:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from reelrank.functions.matrices import kth_largest_or_less, ranks_within, to_lists
 from reelrank.llm.batches import sliced_udf
 from reelrank.llm.hilbert import draw_curves, lift_items, lift_queries
-from reelrank.llm.spread import join_spread, over_all_tasks, with_running_total
+from reelrank.llm.running_totals import with_running_total
+from reelrank.llm.spread import join_spread, over_all_tasks
 from reelrank.llm.vectors import bounded_sample, embedding_rows, is_usable, matrix_of, usual_dimension
 from reelrank.operators.ranking import top_k
 from reelrank.operators.skew import every_shard, shard_count, shard_of

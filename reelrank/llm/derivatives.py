@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelrank.llm.batches import SLICE_SIZE, cuts, offsets_of, whole_text
+from reelrank.llm.batches import SLICE_SIZE, cuts, offsets_of
+from reelrank.llm.texts import whole_text
 from reelrank.llm.warc import RECORD_SCHEMA, VERSION_LINE
 from reelrank.llm.web_content import Response, first_values, named_fields
 

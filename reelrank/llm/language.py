@@ -9,7 +9,7 @@ texts, and the codeword with the least weighted loss wins. All training texts ar
 import io
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.matrices import to_lists
-from reelrank.llm.batches import SLICE_SIZE, cuts, offsets_from, offsets_of, sliced_udf, whole_text
+from reelrank.llm.batches import SLICE_SIZE, cuts, offsets_from, offsets_of, sliced_udf
+from reelrank.llm.texts import whole_text
 from reelrank.sources.scratch import local_table
 from reelrank.sources.store import Version
 
@@ -82,11 +83,12 @@ class LanguageModel:
 
         The score is the share by which the best codeword's loss is below the second best's. Below ``min_score``
         the text is ambiguous. A tie goes to the language that sorts first, with score 0, and so does a text most
-        of whose n-grams no language uses. A text that is null or has no letter is ``und``, with score 0 and
-        ambiguous, as is every text if no language was learned.
+        of whose n-grams no language uses. A lone language has no rival, and scores 1. A text that is null or has
+        no letter is ``und``, with score 0 and ambiguous, as is every text if no language was learned. Repeated
+        rows score alike, and an empty table stays empty.
         """
 
-        def start():
+        def start() -> Callable[[pa.Array], pa.Array]:
             ngrams, names = NGrams(), pa.array([*self.languages, UNDETERMINED])
 
             def identify(texts: pa.Array) -> pa.Array:
@@ -216,7 +218,7 @@ def _fit_classifiers(languages: list[str], counts: np.ndarray) -> LanguageModel:
 def _measure_reliabilities(model: LanguageModel, rows: DataFrame) -> np.ndarray:
     """For each language, the share of its texts that each classifier gets right, scaled to add up to one."""
 
-    def start():
+    def start() -> Callable[[pa.Array], pa.Array]:
         ngrams = NGrams()
         return lambda texts: to_lists(np.sign(np.nan_to_num(model.margins(texts, ngrams))).astype(np.int8))
 

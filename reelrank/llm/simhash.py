@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import constant
-from reelrank.llm.batches import cuts, offsets_of, ranges, sliced_udf, whole_text
+from reelrank.llm.batches import cuts, offsets_of, ranges, sliced_udf
 from reelrank.llm.components import EDGE_SCHEMA, stars, with_component_ids
 from reelrank.llm.spread import fetch_tiles, gather_blocks, join_spread
+from reelrank.llm.texts import whole_text
 from reelrank.operators.ranking import top_k
 from reelrank.sources.scratch import materialize
 

@@ -1,14 +1,8 @@
-"""Joins, groups and running totals in which no key, however hot, ends up in one task."""
+"""Joins and groups in which no key, however hot, ends up in one task."""
 
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from reelrank.functions.vectors import constant
-from reelrank.llm.batches import offsets_from
 from reelrank.operators.skew import shard_count, shard_of, shuffle_partitions
 from reelrank.sources.scratch import materialize
 
@@ -53,33 +47,3 @@ def fetch_tiles(matches: DataFrame, blocks: DataFrame) -> DataFrame:
     blocks = blocks.select("key", "block", "members")
     others = blocks.toDF("other_key", "other_block", "other_members")
     return over_all_tasks(matches.join(blocks, TILE[:2]).join(others, TILE[2:]), *TILE)
-
-
-def with_running_total(rows: DataFrame, order: Sequence[str], weight: str, name: str) -> DataFrame:
-    """Add the total ``weight`` of all rows that come earlier in ``order``.
-
-    Each range partition sums its own rows. The sums are stored, so that no retry can change them, and then
-    shifted by the totals of the ranges before.
-    """
-
-    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            totals = total + offsets_from(batch[weight].to_numpy())
-            total = totals[-1]
-            yield batch.append_column(name, pa.array(totals[:-1]))
-
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    summed = ordered.mapInArrow(sum_up, StructType(list(rows.schema)).add(name, "long"))
-    stored = materialize(summed.withColumn("part", F.spark_partition_id()))
-    return stored.withColumn(name, F.col(name) + part_start(part_starts(stored, weight))).drop("part")
-
-
-def part_starts(rows: DataFrame, weight: str) -> list[int]:
-    """For each number in the column ``part``, the total weight of the parts before. A part is a task's output."""
-    totals = dict(rows.groupBy("part").agg(F.sum(weight)).collect())
-    return offsets_from([totals.get(part, 0) for part in range(max(totals, default=0))]).tolist()
-
-
-def part_start(starts: list[int]) -> Column:
-    return F.get(constant(starts, "array<bigint>"), "part")

@@ -16,18 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.batches import (
-    SLICE_SIZE,
-    as_binary,
-    as_lists,
-    bytes_of,
-    cuts,
-    offsets_from,
-    offsets_of,
-    sliced_udf,
-)
+from reelrank.llm.batches import SLICE_SIZE, as_binary, as_lists, bytes_of, cuts, offsets_from, offsets_of, sliced_udf
 from reelrank.llm.rans import MAX_ID, Coder, CorruptBlockError, scale_counts
-from reelrank.llm.spread import part_start, part_starts
+from reelrank.llm.running_totals import part_start, part_starts
 from reelrank.llm.tokenizing import checksums
 from reelrank.sources import filesystem
 from reelrank.sources.scratch import materialize, scratch_scope

@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from reelrank.llm.batches import as_lists, concatenate_runs, cuts, offsets_from, offsets_of, sliced_udf, whole_text
+from reelrank.llm.batches import as_lists, concatenate_runs, cuts, offsets_from, offsets_of, sliced_udf
+from reelrank.llm.texts import whole_text
 
 REMEMBERED_BYTES = 2**26
 CHARACTERS_PER_CALL = 2048

@@ -5,7 +5,7 @@ toxic if the first saves enough bytes, and a logistic curve turns the toxic wind
 threshold and the curve are calibrated on all training texts, each measured with dictionaries that never saw it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from reelrank.concurrency import concurrently
 from reelrank.functions.matrices import to_lists
-from reelrank.llm.batches import sliced_udf, whole_text
+from reelrank.llm.batches import sliced_udf
+from reelrank.llm.texts import whole_text
 from reelrank.llm.toxic_dictionaries import N_FOLDS, Dictionaries, count_entries, train_dictionaries
 from reelrank.operators.skew import join_salted
 from reelrank.sources.scratch import local_table, materialize, scratch_scope
@@ -118,7 +119,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float, tex
 def _window_counts(text: str, dictionaries: Dictionaries, window_words: int, thresholds: Sequence[int]) -> Column:
     """A text's ``n_windows``, and in ``n_toxic`` how many of them reach each threshold."""
 
-    def start():
+    def start() -> Callable[[pa.Array], pa.Array]:
         measure = dictionaries.measurer(window_words)
 
         def count(texts: pa.Array) -> pa.Array:
