@@ -80,7 +80,7 @@ def test_a_lookup_opens_only_its_buckets_and_a_full_read_leaves_the_base_unshuff
     others = [file for file in Path(base.table_path("rows")).glob("*/*.parquet") if file.parent.name != own_folder]
     for file in others:
         file.write_text("damage that is made up for the test")
-    found = table.read(only=local_table(spark, [(500,)], "key bigint"))
+    found = table.read(only=local_table(spark, [(500,)], "key int"))
     assert len(others) == 15 and tuples(found.select("key", "value")) == [(500, "old")]
 
 
