@@ -7,7 +7,7 @@ import pytest
 
 from reelrank.operators.segments import Segmentation
 from reelrank.plans import demographics
-from reelrank.settings import ColdStartSettings, Settings
+from reelrank.settings import ColdStartSettings, SegmentSettings, Settings
 from tests import brute_force
 from tests.support import assert_same_rows, tuples, write_inputs
 
@@ -60,6 +60,16 @@ def test_five_segments_explain_most_of_the_spread(sample):
     assert cost < points.var(axis=0).sum() * len(points) / 3
 
 
+def test_more_starts_share_their_spark_jobs(spark, sample_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "segmenting")
+    try:
+        demographics.segment_users(spark, sample_dir, settings=Settings(segments=SegmentSettings(runs=8)))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("segmenting")) < 30
+
+
 @pytest.mark.parametrize(
     "ages, n_segments",
     [([25] * 9, 1), ([18, 18, 56], 2), ([1, 18, 25, 35, 300, 100_000, 2_000_000_000], 5)],
