@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 
 def embedding_rows(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """The ``id`` and the ``vector``, in double precision, of every row."""
-    return table.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
+    """The ``id`` and the ``vector`` of every row. Floats stay floats until a task computes with them."""
+    rows = table.select(id_column, vector_column).toDF("id", "vector")
+    stored_as = "array<float>" if rows.dtypes[1][1] == "array<float>" else "array<double>"
+    return rows.withColumn("vector", F.col("vector").cast(stored_as))
 
 
 def is_usable(dimension: int | None = None) -> Column:
@@ -34,9 +36,9 @@ def bounded_sample(rows: DataFrame, key: str, n_rows: int, size: int) -> pa.Tabl
 
 
 def matrix_of(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    """One row per vector."""
+    """One row per vector, in double precision."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return vectors.flatten().to_numpy().reshape(-1, dimension)
+    return vectors.flatten().to_numpy().astype(float, copy=False).reshape(-1, dimension)
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
