@@ -1,6 +1,6 @@
 """Non-negative alternating least squares that gives the same factors however the ratings are cut up.
 
-Each side's ids are dealt to blocks, which hold their ratings. In a half-round, a block receives the factors
+Each side's ids are dealt to blocks, which hold their ratings. In a step, a block receives the factors
 that its ratings refer to, solves its own ids and sends their factors to the blocks of the other side that need
 them. An id with very many ratings is split over several blocks. Its least-squares problem depends only on sums
 over its ratings, so those blocks send their sums to one place, where they are added up and solved once.
@@ -22,7 +22,7 @@ from reelrank.settings import FactorSettings
 from reelrank.sources.scratch import materialize
 
 IDS_PER_SOLVE = 128
-HALF_ROUNDS_PER_CHECKPOINT = 8
+STEPS_PER_CHECKPOINT = 8
 
 # What a message holds: factors for a block of the other side, sums of split ids, or finished factors.
 FACTORS, SUMS, RESULT = range(3)
@@ -31,7 +31,7 @@ _MESSAGE = "kind int, block int, ids binary, numbers binary, readers binary"
 
 @dataclass(frozen=True)
 class Side:
-    """The users' or the movies' ``blocks``: a row each, with all that the block keeps between rounds."""
+    """The users' or the movies' ``blocks``: a row each, with all that the block keeps between steps."""
 
     blocks: DataFrame
     n_blocks: int
@@ -67,7 +67,7 @@ def alternate(users: Side, movies: Side, settings: FactorSettings) -> tuple[Data
             sent = blocks.applyInArrow(lambda block: solve(block, None), _MESSAGE)
         else:
             sent = blocks.cogroup(_by_block(messages, side.n_blocks)).applyInArrow(lambda a, b: solve(a, b), _MESSAGE)
-        if side.has_split_ids or is_last or (step + 1) % HALF_ROUNDS_PER_CHECKPOINT == 0:
+        if side.has_split_ids or is_last or (step + 1) % STEPS_PER_CHECKPOINT == 0:
             sent = materialize(sent)
         if side.has_split_ids:
             sums = _by_block(sent.where(_is(SUMS)), side.n_blocks)
@@ -120,7 +120,7 @@ def _starting_factors(ids: np.ndarray, settings: FactorSettings) -> np.ndarray:
 
 
 def _solve_block(row: pa.Table, received: pa.Table | None, settings: FactorSettings, is_last: bool) -> pa.Table:
-    """One block's half-round. The first one has received nothing, and works from the starting factors."""
+    """One block's step. The first one has received nothing, and works from the starting factors."""
     block, rank = dict(np.load(io.BytesIO(row["content"][0].as_py()))), settings.rank
     ids, offsets, columns, homes = block["ids"], block["offsets"].tolist(), block["columns"], block["homes"]
     if received is None:
