@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences: drop toxic, unidentified and repeated texts, then pack the rest.
 
-Each stage takes the session, the documents that the stage before it kept, and the input folder.
+Each stage takes the session, the documents that the stage before it kept, and the input folder. All read whole
+texts of any length, take null as the empty text, and give no rows for no rows. The filters return the rows they
+keep unchanged, whatever other columns those have. Repeated rows share their fate until one of them stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
