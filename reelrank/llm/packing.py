@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelrank.llm.batches import as_lists, offsets_from, offsets_of, ranges, sliced_udf
 from reelrank.llm.tokenizing import checksums
@@ -108,20 +107,23 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_open: int = 4096) -> DataF
     if n_fitting < n_pieces:
         raise ValueError(f"{n_pieces - n_fitting} lengths are null or not between 1 and {capacity}")
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only the lengths go to Python. A partition is one shard, so a task's bins last for just that shard.
+    @F.arrow_udf("number bigint, offset bigint")
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bins = OpenBins(capacity, max_open)
-        for batch in batches:
-            numbers, offsets = np.array([bins.place(length) for length in batch["length"].to_pylist()]).T
-            sequence_ids = (batch["shard"].to_numpy().astype(np.int64) << 32) + numbers
-            yield pa.record_batch([batch["row"], sequence_ids, offsets.copy()], names=["row", "sequence_id", "offset"])
+        for lengths in batches:
+            places = [bins.place(length) for length in lengths.to_pylist()]
+            yield pa.array(places, pa.struct({"number": pa.int64(), "offset": pa.int64()}))
 
     n_waves = max(1, math.ceil(n_pieces / max_open))
     n_shards = math.ceil(n_waves / WAVES_PER_SHARD)
     wave = F.pmod("lot", F.lit(n_waves))
     dealt = stored.withColumn("shard", (wave % n_shards).cast("int")).repartitionById(n_shards, "shard")
-    schema = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    placed = dealt.sortWithinPartitions(wave, F.desc("length"), "lot").mapInArrow(place, schema)
-    return placed.select("row.*", "sequence_id", "offset")
+    # A place depends on the rows before it. Calling it nondeterministic keeps later filters from moving ahead of it.
+    arriving = dealt.sortWithinPartitions(wave, F.desc("length"), "lot")
+    placed = arriving.withColumn("place", place.asNondeterministic()("length"))
+    sequence_id = F.shiftleft(F.col("shard").cast("bigint"), 32) + F.col("place.number")
+    return placed.select("row.*", sequence_id.alias("sequence_id"), "place.offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Tokenising, token files and packing, against the tokenizers library and by round trips."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
 
@@ -137,6 +137,11 @@ def test_equal_rows_are_spread_over_shards_and_other_columns_are_kept(spark):
     assert len(pieces) == 6000 and len({piece.sequence_id >> 32 for piece in pieces if piece.length == 30}) == 6
     assert len({piece.sequence_id for piece in pieces}) < 1.04 * sum(piece.length for piece in pieces) / 100
 
+    # Neither a later filter nor a later aggregate changes where a piece goes.
+    assert sorted(packed.where("length < 9").collect()) == sorted(piece for piece in pieces if piece.length < 9)
+    counted = packed.groupBy("sequence_id").count().orderBy("sequence_id")
+    assert dict(counted.collect()) == Counter(piece.sequence_id for piece in pieces)
+
 
 def test_sequences_are_assembled_from_their_pieces(spark):
     documents = [(1, [1, 2, 3, 4, 5, 6, 7]), (2, [8]), (3, []), (4, None), (5, [9, 9, 9, 9])]
