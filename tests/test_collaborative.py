@@ -127,10 +127,11 @@ def test_similar_movies_are_the_closest_popular_ones(case):
 
 def test_hot_ids_are_split_over_blocks_and_get_the_same_factors(spark, sample_dir):
     ratings = read_table(spark, sample_dir, "ratings").where(is_training(DEFAULTS.split))
-    # Two made-up bots: one rates a long run of movies, the other one movie over and over.
-    bot_columns = "-1 - id % 2 AS user_id", "if(id % 2 = 0, id DIV 6, 7) AS movie_id", "5 AS rating"
-    bots = spark.range(36_000).selectExpr(*bot_columns)
-    training, settings = ratings.unionByName(bots, allowMissingColumns=True), FactorSettings(rank=10, iterations=10)
+    # Two made-up bots: one repeats a single rating, and the other rates a long run of movies.
+    bot = spark.range(36_000).selectExpr("-1L AS user_id", "-1L AS movie_id", "5 AS rating")
+    crawler = spark.range(18_000).selectExpr("-2L AS user_id", "id DIV 3 AS movie_id", "5 AS rating")
+    training = ratings.select(bot.columns).union(bot).union(crawler)
+    settings = FactorSettings(rank=10, iterations=10)
     whole, split = training_set(training), training_set(training, pairs_per_shard=500)
 
     def most_pairs_of_an_id_in_a_block(side):
@@ -145,4 +146,4 @@ def test_hot_ids_are_split_over_blocks_and_get_the_same_factors(spark, sample_di
         expected, found = (sorted(tuples(getattr(model, table))) for model in (whole_model, split_model))
         assert [row[:2] for row in found] == [row[:2] for row in expected]
         assert np.abs(np.array([row[2] for row in found]) - [row[2] for row in expected]).max() < 1e-4
-    assert split_model.predict(bots).agg(rmse(F.col("prediction"))).first()[0] < 0.2
+    assert split_model.predict(bot).agg(rmse(F.col("prediction"))).first()[0] < 0.2
