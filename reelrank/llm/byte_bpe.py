@@ -49,14 +49,6 @@ class ByteBpe:
     pattern: "regex.Pattern"
     newer_characters: re.Pattern
 
-    @classmethod
-    def from_rank_file(cls, path: str, pattern: str = GPT2_PATTERN) -> "ByteBpe":
-        """Read lines of a token in base64 and its rank. Only the submitting machine needs the file."""
-        with open(path, "rb") as lines:
-            fields = [line.split() for line in lines if line.strip()]
-        ranks = {base64.b64decode(token): int(rank) for token, rank in fields}
-        return cls(MergeTable.from_ranks(ranks), regex.compile(pattern), _newer_characters())
-
     def piece_lengths(self, text: str) -> np.ndarray:
         """The number of characters in each pre-token."""
         lengths = np.fromiter(map(len, self.pattern.findall(self._as_scanned(text))), np.int32)
@@ -110,6 +102,14 @@ class ByteBpe:
                 return
 
 
+def load_rank_file(path: str, pattern: str = GPT2_PATTERN) -> ByteBpe:
+    """Read lines of a token in base64 and its rank. Only the submitting machine needs the file."""
+    with open(path, "rb") as lines:
+        fields = [line.split() for line in lines if line.strip()]
+    ranks = {base64.b64decode(token): int(rank) for token, rank in fields}
+    return ByteBpe(MergeTable.from_ranks(ranks), regex.compile(pattern), _newer_characters())
+
+
 def encode_texts(
     documents: DataFrame,
     bpe: ByteBpe,

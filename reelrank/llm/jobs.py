@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.byte_bpe import ByteBpe, decoded_bytes, encode_texts
+from reelrank.llm.byte_bpe import decoded_bytes, encode_texts, load_rank_file
 from reelrank.llm.chat_template import ChatTemplate
 from reelrank.llm.curve_search import search_curves
 from reelrank.llm.derivatives import build_derivatives
@@ -79,7 +79,7 @@ def dedup_embeddings(spark: SparkSession, input_dir: Folders) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, input_dir: Folders, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with a byte-level vocabulary and decode it again, with a digest of both results."""
-    bpe = ByteBpe.from_rank_file(_tokenizer_file(tokenizer_dir, BYTE_RANKS_FILE))
+    bpe = load_rank_file(_tokenizer_file(tokenizer_dir, BYTE_RANKS_FILE))
     return encode_texts(read_corpus_table(spark, input_dir, "documents"), bpe).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from reelrank.llm import byte_bpe, jobs
-from reelrank.llm.byte_bpe import GPT2_PATTERN, ByteBpe, decoded_bytes, encode_texts
+from reelrank.llm.byte_bpe import GPT2_PATTERN, decoded_bytes, encode_texts, load_rank_file
 from reelrank.sources.scratch import local_table
 from tests.llm.corpora import input_rows, sha256
 from tests.support import assert_same_rows, tuples
@@ -29,7 +29,7 @@ def coders(tokenizer_dir):
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
     return {
         pattern: (
-            ByteBpe.from_rank_file(path, pattern),
+            load_rank_file(path, pattern),
             tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary,
         )
         for pattern in (GPT2_PATTERN, DIGIT_GROUPS)
