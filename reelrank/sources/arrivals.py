@@ -35,14 +35,19 @@ class Arrival:
     receipts: DataFrame
 
 
-def new_arrival(store: Store, dataset: str, input_dir: Folders, kind: LineFormat, encoding: str) -> Arrival | None:
-    """What the input folder holds for the dataset, or None if that is nothing new."""
+def new_arrival(
+    store: Store, dataset: str, input_dir: Folders, kind: LineFormat, encoding: str, ledger_prefix: str = ""
+) -> Arrival | None:
+    """What the input folder holds for the dataset, or None if that is nothing new.
+
+    A dataset that takes in several kinds of delivery keeps their ledgers apart by a ``ledger_prefix``.
+    """
     path = delivery_path(store.spark, input_dir, kind)
-    lines = _unread_lines(store.spark, path, kind, encoding, store.read_appended(dataset, "sources"))
+    lines = _unread_lines(store.spark, path, kind, encoding, store.read_appended(dataset, f"{ledger_prefix}sources"))
     if lines is None:
         return None
     sift = _sift_landed if path.endswith(".parquet") else _sift_text
-    known = store.read_appended(dataset, "receipts")
+    known = store.read_appended(dataset, f"{ledger_prefix}receipts")
     new, receipts = sift(lines, known)
     if known is not None and new.isEmpty():
         return None

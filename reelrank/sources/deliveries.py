@@ -94,6 +94,15 @@ def delivery_path(spark: SparkSession, input_dir: Folders, line_format: LineForm
     return locate(spark, input_dir, f"{line_format.lines_table}.parquet", line_format.text_files)
 
 
+def is_delivered(spark: SparkSession, input_dir: Folders, line_format: LineFormat) -> bool:
+    """Whether the input holds a delivery of this kind at all."""
+    try:
+        delivery_path(spark, input_dir, line_format)
+    except FileNotFoundError:
+        return False
+    return True
+
+
 def read_lines(spark: SparkSession, input_dir: Folders, line_format: LineFormat, encoding: str) -> DataFrame:
     """All lines of a delivery. Lines of a text file get ids that grow from its start to its end."""
     path = delivery_path(spark, input_dir, line_format)

@@ -44,6 +44,11 @@ class Version:
     schemas: dict[str, dict] = field(default_factory=dict, repr=False)
     manifest: dict[str, list[list[int]]] = field(default_factory=dict, repr=False)
 
+    @property
+    def address(self) -> tuple[str, int]:
+        """The dataset and the number, by which the notes of another version can point to this one."""
+        return self.path.split("/")[-2], self.number
+
     def table_path(self, table: str) -> str:
         return f"{self.path}/{table}.parquet"
 
@@ -100,12 +105,17 @@ class Store:
         """The newest complete version."""
         return next(self.history(dataset), None)
 
+    def require(self, dataset: str, number: int | None = None) -> Version:
+        """The complete version with that number, by default the current one. It is an error if there is none."""
+        version = self.current(dataset) if number is None else self.version(dataset, number)
+        if version is None:
+            wanted = "version" if number is None else f"version {number}"
+            raise FileNotFoundError(f"{self.root} holds no complete {wanted} of {dataset}")
+        return version
+
     def read(self, dataset: str, table: str | None = None) -> DataFrame:
         """A table of the current version; by default the one named like the dataset."""
-        version = self.current(dataset)
-        if version is None:
-            raise FileNotFoundError(f"{self.root} holds no complete version of {dataset}")
-        return version.read(table or dataset)
+        return self.require(dataset).read(table or dataset)
 
     def read_appended(self, dataset: str, table: str) -> DataFrame | None:
         """A table to which every version adds rows, or None if none has it."""

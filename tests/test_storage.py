@@ -56,7 +56,7 @@ def test_keyed_table_compacts_changes_without_rewriting_a_large_base(spark, outp
         with store.publish("values") as version:
             table.upsert(version, local_table(spark, list(changes.items()), "key int, value double"))
         expected |= changes
-        parts = store.current("values").notes["parts"]
+        parts = store.current("values").notes["rows"]["parts"]
         assert len(parts) <= 4 and parts[0] == 1
     assert sorted(tuples(table.read().select("key", "value"))) == sorted(expected.items())
     assert tuples(table.read(only=local_table(spark, [(2,), (2,)], "key int")).select("value")) == [(expected[2],)]
