@@ -1,5 +1,7 @@
 """Expressions on rating rows. None of them depends on the session's time zone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,19 +36,19 @@ def rated_on() -> Column:
     return F.date_from_unix_date(F.floor(F.col("epoch_seconds") / SECONDS_PER_DAY).cast("int"))
 
 
-def split_bucket(seed: int) -> Column:
-    """A number from 0 to 99 that depends only on the seed, the user and the movie.
+def split_bucket(seed: int, by: Sequence[str] = ("user_id", "movie_id")) -> Column:
+    """A number from 0 to 99 that depends only on the seed and some ids, by default the user's and the movie's.
 
     Unlike a random split it survives retries and repartitioning, and it keeps all ratings of one movie by
     one user together, so that a repeated rating can't leak from training into testing.
     """
-    digest = F.md5(F.concat_ws(":", F.lit(seed), "user_id", "movie_id"))
+    digest = F.md5(F.concat_ws(":", F.lit(seed), *by))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100
 
 
-def is_training(split: SplitSettings) -> Column:
-    """Whether the row falls on the training side."""
-    return split_bucket(split.seed) < split.train_percent
+def is_training(split: SplitSettings, by: Sequence[str] = ("user_id", "movie_id")) -> Column:
+    """Whether the row falls on the training side. A split ``by`` one id hides whole users or movies."""
+    return split_bucket(split.seed, by) < split.train_percent
 
 
 def rmse(prediction: Column) -> Column:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.demographics import GENDERS, OCCUPATIONS, is_encodable
@@ -86,10 +86,12 @@ class Segmentation:
         centroids = constant(table, "array<struct<age: double, rest: array<double>>>")
         return F.array_min(F.transform(centroids, measured))
 
+    def centroid_table(self, spark: SparkSession) -> DataFrame:
+        return local_table(spark, list(enumerate(self.centroids)), "segment int, centroid array<double>")
+
     def save(self, version: Version) -> None:
         self.encoding.save(version)
-        rows = list(enumerate(self.centroids))
-        version.write("centroids", local_table(version.spark, rows, "segment int, centroid array<double>"))
+        version.write("centroids", self.centroid_table(version.spark))
 
     @classmethod
     def load(cls, version: Version) -> "Segmentation":

@@ -10,8 +10,8 @@ def pieces(genres):
     return [] if genres is None else genres.split("|")
 
 
-def bucket(user_id, movie_id):
-    return int(hashlib.md5(f"42:{user_id}:{movie_id}".encode()).hexdigest()[:8], 16) % 100
+def bucket(*ids):
+    return int(hashlib.md5(":".join(map(str, (42, *ids))).encode()).hexdigest()[:8], 16) % 100
 
 
 def starred(ratings, buckets=range(100)):
