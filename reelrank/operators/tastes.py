@@ -77,3 +77,9 @@ def liked_genres(ratings: DataFrame, movies: DataFrame, liked_from: int) -> Data
     """The distinct (user_id, genre) of the movies that a user ever liked."""
     liked = join_salted(ratings.where(is_liked(liked_from)), genre_sets(movies), "movie_id")
     return liked.select("user_id", F.explode("genre_set").alias("genre")).distinct()
+
+
+def liked_genre_lists(ratings: DataFrame, movies: DataFrame, liked_from: int) -> DataFrame:
+    """(user_id, preferred_genres): each user's ``liked_genres``, sorted by code point."""
+    liked = liked_genres(ratings, movies, liked_from)
+    return liked.groupBy("user_id").agg(F.sort_array(F.collect_list("genre")).alias("preferred_genres"))

@@ -64,8 +64,7 @@ def recommend_new_movie(
 
 def preferred_genres(spark: SparkSession, input_dir: Folders, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Collect the genres of the movies that each user liked."""
-    liked = tastes.liked_genres(*read_tables(spark, input_dir, "ratings", "movies"), settings.liked_from)
-    return liked.groupBy("user_id").agg(F.sort_array(F.collect_list("genre")).alias("preferred_genres"))
+    return tastes.liked_genre_lists(*read_tables(spark, input_dir, "ratings", "movies"), settings.liked_from)
 
 
 def genre_share_profiles(spark: SparkSession, input_dir: Folders) -> DataFrame:
