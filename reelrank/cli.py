@@ -17,6 +17,8 @@ from reelrank.plans import (
     given_factors,
     ingest,
     patterns,
+    refresh,
+    releases,
     reports,
     reranking,
     warehouse,
@@ -27,7 +29,9 @@ from reelrank.streaming import aggregates, deliveries, serving
 
 JOB_MODULES = (
     end_to_end,
+    releases,
     ingest,
+    refresh,
     warehouse,
     demographics,
     content,

@@ -1,5 +1,7 @@
 """The stages that several jobs need. Jobs that share an output folder share one fit of each model."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 
 from reelrank.concurrency import concurrently
@@ -24,6 +26,9 @@ from reelrank.sources.deliveries import (
 )
 from reelrank.sources.store import Version
 
+# The dataset whose current version says which rating model is ``live``.
+PROMOTIONS = "rating_model_promotions"
+
 
 def loaded_deliveries(work: Workspace, settings: Settings) -> Version:
     """Typed tables ``users``, ``movies`` and ``ratings``, and the ``quarantine``. An id's latest line wins."""
@@ -110,12 +115,24 @@ def saved_rating_model(work: Workspace, settings: Settings) -> Version:
     """A ``RatingModel`` of the training side alone, so that its error can be measured."""
 
     def build(version: Version) -> None:
-        training = training_set(work.table("ratings").where(is_training(settings.split)))
-        fit_factors(training, settings.factors).save(version)
+        fit_training_side(version, work.table("ratings"), settings)
 
     return work.model("rating_model", build, ["ratings"], [settings.split, settings.factors], settings)
 
 
+def fit_training_side(version: Version, ratings: DataFrame, settings: Settings) -> None:
+    """Save a ``RatingModel`` of the training side of these ratings, and note the ``split`` that it obeyed."""
+    fit_factors(training_set(ratings.where(is_training(settings.split))), settings.factors).save(version)
+    version.notes["split"] = asdict(settings.split)
+
+
+def live_rating_model(work: Workspace, settings: Settings) -> Version:
+    """The ``RatingModel`` that serves. Once a promotion was tried, only another one or a restore changes it."""
+    if promotion := work.store.current(PROMOTIONS):
+        return work.store.require(*promotion.notes["live"])
+    return saved_rating_model(work, settings)
+
+
 def saved_full_rating_model(work: Workspace, settings: Settings) -> Version:
     """A ``RatingModel`` of all ratings."""
 

@@ -131,6 +131,7 @@ class Settings(_Checked):
     A rating of ``liked_from`` stars or more is a like, a movie with more than ``popular_above`` ratings is
     popular, and a user with at least ``active_from`` ratings is active. ``encoding`` is that of delivered
     text files. With ``serve_only``, jobs use the newest saved models as they are, and fail rather than fit one.
+    ``release`` is the number of the released models to serve from, by default the newest.
     """
 
     liked_from: int = 4
@@ -140,6 +141,7 @@ class Settings(_Checked):
     n_similar: int = _number(10, at_most=500)
     encoding: str = "UTF-8"
     serve_only: bool = False
+    release: int | None = _number(None)
     split: SplitSettings = SplitSettings()
     factors: FactorSettings = FactorSettings()
     genre_vectors: GenreVectorSettings = GenreVectorSettings()
