@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from reelrank.llm.texts import whole_text
 
 
-
 def _literal(text: str) -> str:
     return f"\\Q{text}\\E"
 
@@ -48,7 +47,7 @@ class ChatTemplate:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
     def format(self, turns: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One row per conversation, with its ``keys``, its ``text`` and its ``loss_mask``.
+        """One row per conversation, with its ``keys``, ``n_turns``, its ``text`` and its ``loss_mask``.
 
         ``turns`` has the keys, a ``position`` that is unique within them, ``role`` and ``text``; nulls count as
         empty. The mask has a span for each trained turn, over its text without the markers: ``start`` and ``end``
@@ -56,10 +55,12 @@ class ChatTemplate:
         """
         head = F.concat(F.lit(self.role_start), self.escape("role"), F.lit(self.role_end))
         is_trained = F.col("role").isin(list(self.trained_roles))
-        parts = turns.select(F.struct(*keys), "position", is_trained, head, self.escape("text"))
-        parts = parts.toDF("keys", "position", "is_trained", "head", "body")
+        # Keys that are only renamed can't clash, and rows that are partitioned by one of them aren't shuffled again.
+        renamed = [f"key_{number}" for number in range(len(keys))]
+        parts = turns.select(*keys, "position", is_trained, head, self.escape("text"))
+        parts = parts.toDF(*renamed, "position", "is_trained", "head", "body")
 
-        so_far = Window.partitionBy("keys").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+        so_far = Window.partitionBy(renamed).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
         bounds = []
         for unit, size in (("", F.length), ("byte_", F.octet_length)):
             closing = size(F.lit(self.turn_end))
@@ -70,8 +71,8 @@ class ChatTemplate:
 
         text = F.array_join(F.sort_array(F.collect_list("turn"))["text"], "").alias("text")
         loss_mask = F.sort_array(F.collect_list("span")).alias("loss_mask")
-        formatted = parts.select("keys", turn, span).groupBy("keys").agg(text, loss_mask)
-        return formatted.select("keys.*", "text", "loss_mask")
+        formatted = parts.select(*renamed, turn, span).groupBy(renamed).agg(F.count("*"), text, loss_mask)
+        return formatted.toDF(*keys, "n_turns", "text", "loss_mask")
 
     def parse(self, text: Column | str) -> Column:
         """The ``role`` and ``text`` of each turn of a formatted conversation, as they were given."""

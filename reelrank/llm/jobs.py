@@ -18,7 +18,7 @@ from reelrank.llm.derivatives import build_derivatives
 from reelrank.llm.embedding_dedup import near_duplicate_vectors
 from reelrank.llm.language import LanguageModel, fit_language_model
 from reelrank.llm.packing import cut_into_pieces, pack_pieces
-from reelrank.llm.reply_trees import as_reply_chains, format_best_branches
+from reelrank.llm.reply_trees import format_turns
 from reelrank.llm.simhash import near_duplicate_groups
 from reelrank.llm.token_files import read_token_files, write_token_files
 from reelrank.llm.tokenizing import token_ids
@@ -98,12 +98,12 @@ def nearest_embeddings(spark: SparkSession, input_dir: Folders, query_every: int
 
 def format_chats(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Format every conversation as training text with a loss mask."""
-    return format_best_branches(as_reply_chains(read_corpus_table(spark, input_dir, "conversations")))
+    return format_turns(read_corpus_table(spark, input_dir, "conversations"))
 
 
 def audit_chat_format(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format conversations, and digest the turns and the trained text that can be read back from the output."""
-    read_back = format_best_branches(as_reply_chains(turns), template=template).select(
+    read_back = format_turns(turns, template).select(
         "conv_id",
         template.parse("text").alias("turns"),
         F.array_join(template.masked_texts("text", "loss_mask"), "").alias("trained"),

@@ -1,13 +1,13 @@
 """Conversations out of reply trees, in built-in Spark functions only.
 
 Self-joins enumerate the path from every leaf up to its root. Each join doubles the distance covered, so a
-thread of a thousand replies takes ten. The paths of a tree are ranked by their messages' scores, and only the
-chosen ones fetch their texts.
+thread of a thousand replies takes ten. The paths of a tree are ranked by their messages' scores. All of that
+runs on ids alone; the texts then meet the chosen paths, and are formatted, behind a single shuffle.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.chat_template import ChatTemplate
@@ -15,20 +15,24 @@ from reelrank.llm.spread import join_spread
 from reelrank.operators.ranking import top_k
 from reelrank.sources.scratch import materialize
 
-MESSAGE_COLUMNS = ("conv_id", "message_id", "parent_id", "role", "text", "score")
+MESSAGE = ["conv_id", "message_id"]
+MESSAGE_COLUMNS = (*MESSAGE, "parent_id", "role", "text", "score")
 
+LARGE_TREE_MESSAGES = 10_000
+MAX_BROADCAST_TREES = 100_000
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages, each replying to the one before.
 
-    No row is lost: turns may have gaps, null turns come last, and rows with the same turn follow each other by
-    role and text. The rows with a null ``conv_id`` are one conversation.
+def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees in which each turn replies to the last.
+
+    The result is that of ``format_best_branches``, with the last turn as ``leaf_id``. No row is lost: turns may have
+    gaps, null turns come last, and rows with the same turn follow each other by role and text. The rows with a
+    null ``conv_id`` are one conversation.
     """
-    order = Window.partitionBy("conv_id").orderBy(*(F.asc_nulls_last(name) for name in ("turn", "role", "text")))
-    number = F.row_number().over(order)
-    unscored = F.lit(None).cast("double")
-    messages = turns.select("conv_id", number, F.when(number > 1, number - 1), "role", "text", unscored)
-    return messages.toDF(*MESSAGE_COLUMNS)
+    texts = turns.select("conv_id", "turn", "role", "text").toDF(*MESSAGE, "role", "text")
+    previous = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("message_id")))
+    links = texts.select(MESSAGE).distinct().withColumns({"parent_id": previous, "score": F.lit(None).cast("double")})
+    return _format_trees(links, texts, 1, template)
 
 
 def format_best_branches(messages: DataFrame, branches: int = 1, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -42,33 +46,67 @@ def format_best_branches(messages: DataFrame, branches: int = 1, template: ChatT
     A message whose parent is null or missing is a root. Messages in or below a cycle have no root, and are left
     out. Of rows that share a message id, the best scored counts. Null is an id like any other, except that
     nothing can reply to it. Null roles and texts are empty, and an empty table gives an empty result. A
-    conversation is one row, so it must fit in a task.
+    conversation is one row, so it must fit in a task; a tree needn't.
     """
     if not 1 <= branches <= 1000:
         raise ValueError("branches must be between 1 and 1000")
-    id_type = messages.select("message_id").schema[0].dataType
-
-    def node(message: str) -> Column:
-        # Fields of a struct join even where they are null.
-        return F.struct("conv_id", F.col(message).cast(id_type).alias("message_id"))
-
     score = F.nanvl(F.col("score").cast("double"), F.lit(None))
-    rows = messages.select(*MESSAGE_COLUMNS).withColumn("score", score)
-    distinct = top_k(rows, ["conv_id", "message_id"], [F.desc("score"), "parent_id", "role", "text"], 1)
-    parent = F.when(F.col("parent_id").isNotNull(), node("parent_id")).alias("parent")
-    nodes = materialize(distinct.select(node("message_id").alias("node"), parent, "score", "role", "text"))
-
+    rows, best_first = messages.select(*MESSAGE_COLUMNS).withColumn("score", score), [F.desc("score"), "parent_id"]
+    links = top_k(rows.drop("role", "text"), MESSAGE, best_first, 1)
+    texts = top_k(rows, MESSAGE, [*best_first, "role", "text"], 1).select(*MESSAGE, "role", "text")
+    return _format_trees(links, texts, branches, template)
+
+
+def _format_trees(links: DataFrame, texts: DataFrame, branches: int, template: ChatTemplate) -> DataFrame:
+    """``links`` has each message once, with its ``parent_id`` and ``score``; ``texts`` has its one or more turns."""
+    # Fields of a struct join even where they are null.
+    parent_id = F.col("parent_id").cast(links.schema["message_id"].dataType)
+    parent = F.when(parent_id.isNotNull(), F.struct("conv_id", parent_id.alias("message_id")))
+    nodes = materialize(links.select(F.struct(*MESSAGE).alias("node"), parent.alias("parent"), "score"))
+    places = _places_on_best_paths(nodes, branches)
+
+    large = _large_trees(nodes)
+    if not large.isEmpty():
+        places = materialize(places)
+        texts = _thinned(texts, large, places)
+
+    # Both windows here, and all of the formatting, keep this partitioning.
+    both = texts.unionByName(places.select("node.*", "place"), allowMissingColumns=True).repartition("conv_id")
+    in_order = Window.partitionBy(MESSAGE).orderBy(F.asc_nulls_last("role"), F.asc_nulls_last("text"))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    met = both.withColumns({"part": F.row_number().over(in_order), "places": F.collect_list("place").over(whole)})
+    turns = met.where(F.col("place").isNull()).select("conv_id", "part", "role", "text", F.inline("places"))
+    position = F.struct((-F.col("height")).alias("depth"), "part")
+    return template.format(turns.withColumn("position", position), ["conv_id", "rank", "leaf_id", "score"])
+
+
+def _places_on_best_paths(nodes: DataFrame, branches: int) -> DataFrame:
+    """Every ``node`` of each tree's best paths with its ``place``: the path's rank, leaf and score, and its height."""
     paths = root_to_leaf_paths(nodes.select("node", "parent"))
     scores = nodes.where(F.col("score").isNotNull()).select("node", "score")
+    if scores.isEmpty():
+        scored = paths.withColumn("score", F.lit(None).cast("double"))
+    else:
+        scored = join_spread(paths, scores, "node", "leaf", "left")
     # Decimals add up alike in any order, so equal branches really tie.
     mean = F.avg(F.col("score").try_cast("decimal(28, 9)")).cast("double").alias("score")
-    totals = join_spread(paths, scores, "node", "leaf", "left").groupBy("leaf").agg(mean, F.count("*").alias("n_turns"))
+    totals = scored.groupBy("leaf").agg(mean, F.count("*").alias("length"))
     named = totals.withColumns({"conv_id": F.col("leaf.conv_id"), "leaf_id": F.col("leaf.message_id")})
-    chosen = top_k(named, ["conv_id"], [F.desc("score"), F.desc("n_turns"), F.asc_nulls_last("leaf_id")], branches)
+    chosen = top_k(named, ["conv_id"], [F.desc("score"), F.desc("length"), F.asc_nulls_last("leaf_id")], branches)
+    return paths.join(chosen, "leaf").select("node", F.struct("rank", "leaf_id", "score", "height").alias("place"))
+
+
+def _large_trees(nodes: DataFrame) -> DataFrame:
+    """A broadcastable list of the largest trees. Any other ``tree`` is small, or a tiny share of all messages."""
+    sizes = nodes.groupBy(F.struct("node.conv_id").alias("tree")).count().where(F.col("count") > LARGE_TREE_MESSAGES)
+    return materialize(sizes.orderBy(F.desc("count")).limit(MAX_BROADCAST_TREES).select("tree"))
+
 
-    turns = paths.join(chosen, "leaf").join(nodes.select("node", "role", "text"), "node")
-    keys = ["conv_id", "rank", "leaf_id", "score", "n_turns"]
-    return template.format(turns.withColumn("position", -F.col("height")), keys)
+def _thinned(texts: DataFrame, large: DataFrame, places: DataFrame) -> DataFrame:
+    """The texts without those of large trees that are on no chosen path, so that no task gets such a tree whole."""
+    keyed = texts.withColumns({"tree": F.struct("conv_id"), "node": F.struct(*MESSAGE)})
+    of_large, of_others = (keyed.join(F.broadcast(large), "tree", how) for how in ("left_semi", "left_anti"))
+    return of_others.unionByName(of_large.join(places, "node", "left_semi")).select(texts.columns)
 
 
 def root_to_leaf_paths(links: DataFrame) -> DataFrame:

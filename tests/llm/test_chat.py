@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.llm import jobs
+from reelrank.llm import jobs, reply_trees
 from reelrank.llm.chat_template import ChatTemplate
 from reelrank.llm.reply_trees import format_best_branches
 from reelrank.sources.scratch import local_table
@@ -76,9 +76,18 @@ def test_no_text_can_pose_as_a_marker(spark, template):
             assert under_mask.replace("\\", "") == text.replace("\\", "")
 
 
-def test_the_best_branches_are_those_of_a_walk_through_every_tree(spark):
+def test_the_texts_of_turns_are_shuffled_once(spark, small_dir, capsys):
+    jobs.format_chats(spark, small_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(text|body|turn|buf)#", columns)) for columns in shuffled) == 1
+
+
+@pytest.mark.parametrize("large_from", [reply_trees.LARGE_TREE_MESSAGES, 20])
+def test_the_best_branches_are_those_of_a_walk_through_every_tree(spark, monkeypatch, large_from):
+    monkeypatch.setattr(reply_trees, "LARGE_TREE_MESSAGES", large_from)
+    monkeypatch.setattr(reply_trees, "MAX_BROADCAST_TREES", 2)
     draw, messages, expected = random.Random(1), [], []
-    for conv_id, size in enumerate([1, 2, 9, 30, 60, 400]):
+    for conv_id, size in [*enumerate([1, 2, 9, 30, 60, 400]), (None, 70)]:
         # In the largest tree, a third of all messages reply to the root.
         parents = [None]
         for at in range(1, size):
