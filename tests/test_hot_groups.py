@@ -11,7 +11,7 @@ from reelrank.operators.co_likes import CoLikeSizes, most_co_liked
 from reelrank.operators.explanations import quotable_likes, with_match_counts
 from reelrank.operators.fold_in import fold_in, fold_in_newcomers
 from reelrank.operators.ranking import number_rows, with_positions
-from reelrank.plans import content
+from reelrank.plans import content, evaluation, refresh
 from reelrank.sources.scratch import local_table
 from reelrank.sources.tables import read_tables
 from reelrank.streaming import aggregates
@@ -102,6 +102,17 @@ def test_streams_can_do_without_broadcasting_the_catalogue(spark, odd_dir, job):
         assert_matches_sql(job(spark, odd_dir), odd_dir, job.__name__)
 
 
+@pytest.mark.parametrize(
+    "job", [refresh.refresh_user_features, evaluation.evaluate_cold_start, evaluation.evaluate_audience]
+)
+def test_salted_joins_give_the_results_of_broadcast_ones(spark, odd_dir, job):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        salted = sorted(tuples(job(spark, odd_dir)))
+    for row, expected in zip(salted, sorted(tuples(job(spark, odd_dir))), strict=True):
+        assert_same_rows([row], [expected])
+    assert salted
+
+
 def test_rows_are_numbered_in_order_across_partitions(spark):
     rows = spark.range(5000).select((F.col("id") * 7919 % 5000 - 99).alias("value"), (F.col("id") % 3 > 0).alias("key"))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
