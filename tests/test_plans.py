@@ -38,8 +38,11 @@ def largest_share(rows):
         "co_liked_movies",
         "content_recommendations",
         "diversity_tradeoff",
+        "evaluate_audience",
+        "evaluate_cold_start",
         "explain_candidates",
         "popular_in_preferred_genres",
+        "refresh_user_features",
         "rerank_hybrid",
         "suggest_genres",
     ],
