@@ -24,6 +24,7 @@ VERSION_LINE = "WARC/1.1\r\n"
 LONGEST_HEAD = 2**20
 
 _GZIP = 16 + zlib.MAX_WBITS
+_UNKNOWN_SIZE = 2**62
 _VERSION = re.compile(rb"WARC/\d\.\d+\r?\n")
 _BLANK_LINE = re.compile(rb"\n(\r?\n)")
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r?\n", re.IGNORECASE)
@@ -97,13 +98,20 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> N
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of a file, or of all ``.gz``, ``.warc``, ``.wat`` and ``.wet`` files in a folder or pattern.
 
-    Each has its ``file``, its ``offset`` in the uncompressed file, ``head`` and ``block``. A compressed file is
-    streamed through one task; a plain one is loaded whole, so it must be under 2 GB. Bytes that belong to no
-    record are skipped, and a record that the end of a plain file cuts off keeps the block that is there.
+    Each has its ``file``, its ``offset`` in the uncompressed file, ``head`` and ``block``. Only the lengths
+    of earlier records tell where one starts, so a file of any size streams through one task, in bounded memory.
+    A plain file costs a shuffle, which puts its splits back in order. Bytes that belong to no record are skipped,
+    and a record that the end of a plain file cuts off keeps the block that is there.
     """
-    lines = spark.read.text(path, lineSep="\n", pathGlobFilter="*.gz")
-    streamed = lines.select("_metadata.file_path", F.concat(F.col("value").cast("binary"), F.lit(b"\n")))
-    plain = spark.read.format("binaryFile").load(path, pathGlobFilter="*.{warc,wat,wet}").select("path", "content")
+
+    def lines(pattern: str, size: Column, *others: Column) -> DataFrame:
+        data = F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("data")
+        text = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern)
+        return text.select(F.col("_metadata.file_path").alias("file"), size.alias("size"), data, *others)
+
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    splits = lines("*.{warc,wat,wet}", F.col("_metadata.file_size"), place)
+    plain = splits.repartition("file").sortWithinPartitions("file", "place").drop("place")
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file, pieces in groupby(_pieces(batches), key=lambda piece: piece[0]):
@@ -112,16 +120,21 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                     columns = [[file] * len(found), *map(list, zip(*found, strict=True))]
                     yield pa.record_batch(columns, names=["file", "offset", "head", "block"])
 
-    pieces = streamed.union(plain).toDF("file", "data")
+    pieces = lines("*.gz", F.lit(_UNKNOWN_SIZE)).union(plain)
     return pieces.mapInArrow(parse, f"file string, offset bigint, {RECORD_SCHEMA}")
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
     """The bytes of the files in a partition, in order and in pieces of a bounded size."""
+    current, unread = None, 0
     for batch in batches:
         runs, start = pc.run_end_encode(batch["file"]), 0
         for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
-            data, start = bytes_of(batch["data"][start:end]), end
+            if file != current:
+                current, unread = file, batch["size"][start].as_py()
+            # Every line was given a line break, which a file's last one may not have had.
+            data = bytes_of(batch["data"][start:end])[:unread]
+            start, unread = end, unread - len(data)
             yield from ((file, data[at : at + SLICE_SIZE]) for at in range(0, len(data), SLICE_SIZE))
 
 

@@ -107,6 +107,19 @@ def test_foreign_files_are_read_by_their_lengths_past_junk_and_up_to_a_cut(spark
     assert [read_warc(spark, str(tmp_path / name)).count() for name in ("a.warc.gz", "b.warc")] == [3, 3]
 
 
+def test_plain_files_are_read_in_splits_that_cut_through_records(spark, tmp_path):
+    random, expected = np.random.default_rng(1), []
+    for name in ("a.warc", "b.wet"):
+        # Each block holds a whole record, which a reader that began inside it would take for a real one.
+        blocks = (random.bytes(size) + serialised(*record(9, b"\n\n")) for size in random.integers(0, 3000, 20))
+        records = [record(number, block) for number, block in enumerate(blocks)]
+        (tmp_path / name).write_bytes(b"".join(serialised(*given) for given in records))
+        expected += records
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        rows = sorted(tuples(read_warc(spark, str(tmp_path))))
+    assert [row[2:] for row in rows] == expected
+
+
 def test_only_responses_are_converted_and_their_faults_are_reported(spark):
     page = HTML.encode() + b"\r\n<p>hello"
     records = [
