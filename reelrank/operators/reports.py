@@ -9,7 +9,7 @@ from reelrank.functions.demographics import has_gender
 from reelrank.functions.ratings import has_plausible_time, has_stars, is_liked, rated_on
 from reelrank.operators.catalogue import genre_sets, rating_counts
 from reelrank.operators.cold_start import with_age_band
-from reelrank.operators.skew import join_lookup, join_salted
+from reelrank.operators.skew import join_salted, total_by
 from reelrank.sources.scratch import materialize
 
 ALL = "all"
@@ -55,15 +55,13 @@ def genre_figures_by_demographics(
     A user belongs to one cell only. So once ratings are totalled per user and genre, distinct users are a
     plain count, and the cube is built from the few cells instead of the ratings.
     """
-    per_user = _per_genre(ratings.where(has_stars()), movies).groupBy("user_id", "genre").agg(
-        F.count("*").alias("n_ratings"),
-        F.lit(1).alias("n_users"),
-        F.sum("rating").alias("stars"),
-        F.count_if(is_liked(liked_from)).alias("n_liked"),
-    )
+    figures = {"n_ratings": F.lit(1), "stars": F.col("rating"), "n_liked": is_liked(liked_from).cast("int")}
+    counted = _per_genre(ratings.where(has_stars()), movies).withColumns(figures)
+    per_user = total_by(counted, ["user_id", "genre"], ratings, **dict.fromkeys(figures, F.sum))
+    per_user = per_user.withColumn("n_users", F.lit(1))
     people = with_age_band(users.where(has_gender())).select("user_id", "gender", F.col("age_band").cast("string"))
     sums = [F.sum(column).alias(column) for column in ("n_ratings", "n_users", "stars", "n_liked")]
-    cells = join_lookup(per_user, people, "user_id").groupBy("genre", "gender", "age_band").agg(*sums)
+    cells = per_user.join(people, "user_id").groupBy("genre", "gender", "age_band").agg(*sums)
     levels = [("genre", "gender", "age_band"), ("genre", "gender"), ("genre", "age_band"), ("genre",)]
     totals = cells.groupingSets(levels, "genre", "gender", "age_band").agg(*sums)
     return totals.fillna(ALL, ["gender", "age_band"]).select(
