@@ -10,7 +10,7 @@ from reelrank.functions.vectors import comparable
 from reelrank.operators import tastes
 from reelrank.operators.catalogue import genre_sets
 from reelrank.operators.merges import OPINION_PRECEDENCE, PAIR, latest_opinions
-from reelrank.operators.skew import join_lookup
+from reelrank.operators.skew import join_lookup, join_salted, total_by
 from reelrank.operators.upserts import WRITTEN_IN, KeyedTable
 from reelrank.plans.workspace import Workspace
 from reelrank.settings import DEFAULTS, Settings
@@ -64,14 +64,14 @@ def stream_preferred_genres(
     """Keep each user's liked genres current, with how often and when they last liked each."""
     work = Workspace(spark, input_dir, output_dir)
     table = KeyedTable(work.store, "liked_genres", ("user_id", "genre"))
-    genres = genre_sets(work.table("movies"))
-
-    def totals(rows: DataFrame, *keys: str) -> DataFrame:
-        last = F.max("last_epoch_seconds").alias("last_epoch_seconds")
-        return rows.groupBy(*keys).agg(F.sum("n_liked").alias("n_liked"), last)
+    genres, totals = genre_sets(work.table("movies")), {"n_liked": F.sum, "last_epoch_seconds": F.max}
 
     def apply(version: Version, batch: DataFrame) -> None:
-        table.upsert(version, _added_by_genre(totals(batch, *PAIR), genres, table, totals))
+        rows = join_salted(batch, genres, "movie_id").withColumn("genre", F.explode("genre_set"))
+        added = total_by(rows, table.keys, batch, **totals)
+        if (stored := table.read(only=added)) is not None:
+            added = total_by(added.unionByName(stored.select(added.columns)), table.keys, batch, **totals)
+        table.upsert(version, added)
 
     likes = _ratings(work, settings).where(is_liked(settings.liked_from))
     counted = likes.withColumns({"n_liked": F.lit(1), "last_epoch_seconds": F.col("epoch_seconds")})
