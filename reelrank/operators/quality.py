@@ -28,6 +28,12 @@ def profile_columns(table: DataFrame) -> DataFrame:
     return totals.select(F.inline(F.array(*reports)), "n_rows", F.lit(len(table.columns)).alias("n_columns"))
 
 
+def without_values(table: DataFrame, *kept: str) -> DataFrame:
+    """The same types and nulls, with 0 for every number or text outside ``kept``, which is cheap to shuffle."""
+    blanks = {name: F.when(F.col(name).isNotNull(), F.lit(0).cast(kind)) for name, kind in table.drop(*kept).dtypes}
+    return table.withColumns(blanks)
+
+
 def audit(ratings: DataFrame, users: DataFrame, movies: DataFrame, active_from: int) -> DataFrame:
     """(check_name, n_failed, n_checked) for each documented rule. A null fails the rule on its column.
 

@@ -56,7 +56,9 @@ def build_rating_facts(spark: SparkSession, input_dir: Folders, *, output_dir: s
 
 def profile_rating_facts(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Report the size, column types and null counts of the joined ratings."""
-    return quality.profile_columns(catalogue.rating_facts(*read_tables(spark, input_dir, *STAR)))
+    ratings, users, movies = read_tables(spark, input_dir, *STAR)
+    ratings, users = quality.without_values(ratings, "user_id", "movie_id"), quality.without_values(users, "user_id")
+    return quality.profile_columns(catalogue.rating_facts(ratings, users, movies))
 
 
 def user_histories(spark: SparkSession, input_dir: Folders, *, settings: Settings = DEFAULTS) -> DataFrame:
