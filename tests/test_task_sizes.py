@@ -40,6 +40,7 @@ def test_totals_of_a_hot_key_are_added_over_its_salts(spark):
         ("stream_preferred_genres", "user_id"),
         ("triage_requests", "movie_id"),
         ("genre_trends", "movie_id"),
+        ("age_band_movie_means", "movie_id"),
     ],
 )
 def test_ratings_are_dealt_to_enough_tasks(spark, sample_dir, monkeypatch, name, key):
