@@ -1,39 +1,55 @@
 """Explain each rating as the overall mean, plus the user's generosity, plus the movie's quality."""
 
+from dataclasses import dataclass
+from typing import ClassVar
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.ratings import has_stars
-from reelrank.operators.skew import join_lookup
-from reelrank.sources.scratch import materialize
+from reelrank.operators.alternating import alternate
+from reelrank.operators.factors import KEYS, training_set
+from reelrank.sources.scratch import local_table
+
+
+@dataclass(frozen=True)
+class BiasSolver:
+    """An id's bias is its summed residual over its damped number of ratings."""
+
+    mean: float
+    damping: float
+    dtype: ClassVar[type] = np.float64
+    rank: ClassVar[int] = 1
+
+    def starting_values(self, ids: np.ndarray) -> np.ndarray:
+        return np.zeros((len(ids), 1))
+
+    def solve_block(self, content: dict, others: np.ndarray, was_positive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        residuals = content["stars"] - content["counts"] * (self.mean + others[content["columns"], 0])
+        starts = content["offsets"][:-1]
+        sums = np.column_stack([np.add.reduceat(part, starts, dtype=float) for part in (residuals, content["counts"])])
+        return self.solve_sums(sums), sums[content["homes"] >= 0]
 
-ITERATIONS_PER_PLAN = 4
+    def solve_sums(self, sums: np.ndarray) -> np.ndarray:
+        return sums[:, :1] / (sums[:, 1:] + self.damping)
 
 
 def fit_biases(ratings: DataFrame, iterations: int, damping: float) -> tuple[DataFrame, DataFrame]:
     """(user_id, n_ratings, adjusted_mean) and the same for movies: the overall mean plus the bias.
 
     Each iteration sets the movie biases and then the user biases to the mean residual, counted as if there
-    were ``damping`` more ratings without one. Repeats are totalled first. Several iterations share one plan,
-    in which Spark shuffles the ratings once by user and once by movie and then reuses both shuffles.
+    were ``damping`` more ratings without one. The ratings are sorted into blocks once, so no step joins them.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    pairs = ratings.where(has_stars()).groupBy("user_id", "movie_id")
-    pairs = materialize(pairs.agg(F.count("*").alias("n"), F.sum("rating").alias("stars")))
-    mean = pairs.agg(F.try_divide(F.sum("stars"), F.sum("n"))).first()[0] or 0.0
-
-    def solve_for(key: str, with_other_bias: DataFrame) -> DataFrame:
-        residual = F.col("stars") - F.col("n") * (mean + F.col("bias"))
-        bias = F.sum(residual) / (F.sum("n") + damping)
-        return with_other_bias.groupBy(key).agg(F.sum("n").alias("n_ratings"), bias.alias("bias"))
-
-    with_user_bias = pairs.withColumn("bias", F.lit(0.0))
-    for remaining in reversed(range(iterations)):
-        movies = solve_for("movie_id", with_user_bias)
-        if remaining % ITERATIONS_PER_PLAN == 0:
-            movies = materialize(movies)
-        users = solve_for("user_id", join_lookup(pairs, movies, "movie_id"))
-        with_user_bias = join_lookup(pairs, users, "user_id")
-    adjusted = (mean + F.col("bias")).alias("adjusted_mean")
-    return users.select("user_id", "n_ratings", adjusted), movies.select("movie_id", "n_ratings", adjusted)
+    training = training_set(ratings.dropna(subset=KEYS))
+    mean = training.mean_rating or 0.0
+    if training.mean_rating is None:
+        fitted = [local_table(ratings.sparkSession, [], "id bigint, factors array<double>") for _ in KEYS]
+    else:
+        fitted = alternate(*training.sides, BiasSolver(mean, damping), iterations)
+    adjusted = (mean + F.col("factors")[0]).alias("adjusted_mean")
+    return tuple(
+        counts.join(biases.withColumnRenamed("id", key), key).select(key, "n_ratings", adjusted)
+        for key, counts, biases in zip(KEYS, training.counts, fitted)
+    )
