@@ -116,7 +116,7 @@ def _store_merged(work: Workspace, version: Version, kind: LineFormat, merged: D
 
 def _affected_users(work: Workspace, version: Version, changes: dict[LineFormat, DataFrame]) -> DataFrame:
     """The distinct ``user_id`` of the changed users and ratings, and of all ratings of the changed movies."""
-    ratings = _merged(work, RATINGS).read(pending=version)
+    ratings = _merged(work, RATINGS).written_keys(pending=version)
     rows = (join_lookup(ratings, keys, "movie_id") if kind is MOVIES else keys for kind, keys in changes.items())
     return materialize(reduce(DataFrame.union, (part.select("user_id") for part in rows)).distinct())
 
