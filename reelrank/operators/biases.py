@@ -28,7 +28,7 @@ class BiasSolver:
         residuals = content["stars"] - content["counts"] * (self.mean + others[content["columns"], 0])
         starts = content["offsets"][:-1]
         sums = np.column_stack([np.add.reduceat(part, starts, dtype=float) for part in (residuals, content["counts"])])
-        return self.solve_sums(sums), sums[content["homes"] >= 0]
+        return self.solve_sums(sums), sums[content["is_split"]]
 
     def solve_sums(self, sums: np.ndarray) -> np.ndarray:
         return sums[:, :1] / (sums[:, 1:] + self.damping)
