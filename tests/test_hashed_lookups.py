@@ -36,3 +36,7 @@ def sorts_by_movie(rows):
 
 def test_genre_weights_sort_no_ratings(tables):
     assert not sorts_by_movie(tastes.genre_weights(*tables))
+
+
+def test_liked_genres_sort_no_ratings(tables):
+    assert not sorts_by_movie(tastes.liked_genres(*tables, liked_from=4))
