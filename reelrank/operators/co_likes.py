@@ -1,7 +1,8 @@
 """For each movie, the movies that are most liked by the same people. The result is exact.
 
 This is a sparse matrix product with a top-k per row. Pairs of likes never become rows: a user's likes travel
-as arrays to the tiles that own their movies, and a tile counts in memory and emits only its best pairs.
+together to the tiles that own their movies, and a tile counts in memory and emits only its best pairs. Movies
+are numbered by falling popularity, so a like travels as a gap of a byte or two, and a number tells its fans.
 
 Two kinds of hot key get their own treatment. A movie with very many fans is counted in several tiles, whose
 counts are added. And the few users who like very many movies, whose pairs would outnumber everyone else's,
@@ -19,16 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.matrices import ranks_within
+from reelrank.functions.varints import pack_lists, unpack_lists
 from reelrank.functions.vectors import SCORE_DECIMALS, comparable, per_axis
 from reelrank.operators.cells import LengthBands
-from reelrank.operators.ranking import top_k
+from reelrank.operators.ranking import number_rows, top_k
 from reelrank.operators.search import best_matches
-from reelrank.operators.skew import deal_out, join_lookup, shard_count, shard_of, task_count
+from reelrank.operators.skew import Spread, deal_out, join_lookup, shard_count, shard_of, task_count
 from reelrank.operators.tiles import Ranking
 from reelrank.sources.scratch import local_table, materialize
 
 _PAIR_COLUMNS = ("movie_id", "n_fans", "other_movie_id", "n_other_fans")
-_COUNT_COLUMNS = (*_PAIR_COLUMNS, "n_counted", "n_masked")
+_NUMBERED_PAIR = ("number", "n_fans", "other_number", "n_other_fans")
+_COUNT_COLUMNS = (*_NUMBERED_PAIR, "n_counted", "n_masked")
 
 
 @dataclass(frozen=True)
@@ -64,12 +67,15 @@ def most_co_liked(likes: DataFrame, k: int, sizes: CoLikeSizes = CoLikeSizes())
         # Where both find a pair, the counted one has the full number.
         pairs = pairs.unionByName(_best_masked_pairs(movies, len(bits), k))
         pairs = pairs.groupBy(*_PAIR_COLUMNS).agg(F.max("n_both").alias("n_both"))
-    similarity = F.col("n_both") / F.sqrt(F.col("n_fans").cast("double") * F.col("n_other_fans"))
     order = [comparable("similarity").desc(), "other_movie_id"]
-    best = top_k(pairs.withColumn("similarity", similarity), ["movie_id"], order, k)
+    best = top_k(pairs.withColumn("similarity", _similarity()), ["movie_id"], order, k)
     return best.select("movie_id", "rank", "other_movie_id", "n_both", "similarity")
 
 
+def _similarity() -> Column:
+    return F.col("n_both") / F.sqrt(F.col("n_fans").cast("double") * F.col("n_other_fans"))
+
+
 def _best_counted_pairs(
     likes: DataFrame, activity: DataFrame, movies: DataFrame, k: int, sizes: CoLikeSizes
 ) -> DataFrame:
@@ -85,71 +91,101 @@ def _best_counted_pairs(
     n_columns = math.ceil(most_likes / sizes.likes_per_array)
     n_rows = math.ceil(max(n_tasks, n_pairs / sizes.pairs_per_tile) / n_columns)
 
-    n_shards = shard_count(F.col("n_fans"), n_likes / n_rows)
-    entries = join_lookup(likes, movies.withColumn("n_shards", n_shards), "movie_id")
-
-    def as_arrays(side: str, block: Column, *fields: str) -> DataFrame:
-        lists = entries.groupBy("user_id", block).agg(F.collect_list(F.struct(*fields)).alias("movies"))
-        return lists.withColumns({f"{side}_{field}": F.col("movies")[field] for field in fields}).drop("movies")
-
-    row = shard_of(F.struct("movie_id", shard_of("user_id")), F.lit(n_rows)).alias("row")
+    numbered, _ = number_rows(movies, "number", [F.desc("n_fans"), "movie_id"])
+    fans = _FanCounts.of(numbered, per_shard=math.ceil(n_likes / n_rows))
+    sharded = numbered.withColumn("n_shards", shard_count(F.col("n_fans"), fans.per_shard))
     column = shard_of("movie_id", F.lit(n_columns)).alias("column")
-    owned = as_arrays("owned", row, "movie_id", "n_fans", "mask", "n_shards")
-    partners = as_arrays("partner", column, "movie_id", "n_fans", "mask")
-    tile = F.col("row").cast("bigint") * n_columns + F.col("column")
-    tiles = join_lookup(owned, partners, "user_id").withColumn("tile", tile).drop("user_id", "row", "column")
+    entries = join_lookup(likes, sharded, "movie_id").select("user_id", column, "number", "mask", "n_shards")
+    lists = (
+        Spread("user_id", n_likes, hot=[])
+        .dealt(entries, "user_id", "column")
+        .groupBy("user_id", "column")
+        .agg(F.sort_array(F.collect_list(F.struct("number", "mask", "n_shards"))).alias("movies"))
+    )
+    pack, numbers = F.arrow_udf(pack_lists, "binary"), F.col("movies.number")
+    partners = lists.withColumns({"gaps": F.arrow_udf(_pack_gaps, "binary")(numbers), "masks": pack("movies.mask")})
+    if n_columns > 1:
+        partners = join_lookup(lists.drop("column"), partners.drop("movies"), "user_id")
+
+    row = shard_of(F.struct("number", shard_of("user_id")), F.lit(n_rows))
+    tile = (row.cast("bigint") * n_columns + F.col("column")).alias("tile")
+    tiles = partners.select("*", F.inline("movies")).select(tile, "number", "mask", "gaps", "masks")
     counts = deal_out(tiles, "tile", n_tasks).applyInArrow(
-        lambda table: _count_in_tile(table, k), ", ".join(f"{name} bigint" for name in _COUNT_COLUMNS)
+        lambda table: _count_in_tile(table, k, fans), ", ".join(f"{name} bigint" for name in _COUNT_COLUMNS)
     )
-    return counts.groupBy(*_PAIR_COLUMNS).agg((F.sum("n_counted") + F.max("n_masked")).alias("n_both"))
+    pairs = counts.groupBy(*_NUMBERED_PAIR).agg((F.sum("n_counted") + F.max("n_masked")).alias("n_both"))
+    best = top_k(pairs, ["number"], [comparable(_similarity()).desc()], k, with_ties=True)
+    ids = numbered.select("number", "movie_id")
+    named = join_lookup(join_lookup(best, ids, "number"), ids.toDF("other_number", "other_movie_id"), "other_number")
+    return named.select(*_PAIR_COLUMNS, "n_both")
 
 
-class _Side(NamedTuple):
-    """The distinct movies on one side of a tile, by ascending id, and each user's likes as numbers among them."""
+class _FanCounts(NamedTuple):
+    """The distinct ``n_fans``, each with the first number that has it. A movie gets a shard ``per_shard`` of them.
 
-    movies: dict[str, np.ndarray]
-    likes: np.ndarray
-    n_likes: np.ndarray
+    Distinct counts add up to at most all likes, so there are fewer than the root of twice the likes.
+    """
+
+    firsts: np.ndarray
+    n_fans: np.ndarray
+    per_shard: int
 
     @classmethod
-    def of(cls, tile: pa.Table, prefix: str) -> "_Side":
-        lists = {name.removeprefix(prefix): tile[name] for name in tile.column_names if name.startswith(prefix)}
-        flat = {field: pc.list_flatten(values).to_numpy() for field, values in lists.items()}
-        ids = np.sort(pc.unique(flat["movie_id"]).to_numpy())
-        likes = pc.index_in(flat["movie_id"], pa.array(ids)).to_numpy().astype(np.int64)
-        one_like_each = np.empty(len(ids), int)
-        one_like_each[likes] = np.arange(len(likes))
-        movies = {field: values[one_like_each] for field, values in flat.items()}
-        return cls(movies, likes, pc.list_value_length(lists["movie_id"]).to_numpy())
-
-
-def _common_fans(owned: _Side, partners: _Side) -> tuple[np.ndarray, ...]:
-    """The tile's matrix of counts as (row, column, count), sorted, without zeros."""
-    # Each owned like meets its user's run of partners. Lay those runs end to end.
-    widths = np.repeat(partners.n_likes, owned.n_likes)
-    run_ends = np.repeat(partners.n_likes.cumsum(), owned.n_likes)
-    places = np.arange(widths.sum()) + np.repeat(run_ends - widths.cumsum(), widths)
-    n_columns = len(partners.movies["movie_id"])
-    cells, counts = np.unique(np.repeat(owned.likes * n_columns, widths) + partners.likes[places], return_counts=True)
-    return *np.divmod(cells, n_columns), counts
-
-
-def _count_in_tile(tile: pa.Table, k: int) -> pa.Table:
+    def of(cls, numbered: DataFrame, per_shard: int) -> "_FanCounts":
+        levels = numbered.groupBy("n_fans").agg(F.min("number").alias("first")).toArrow().sort_by("first")
+        return cls(levels["first"].to_numpy(), levels["n_fans"].to_numpy(), per_shard)
+
+    def at(self, numbers: np.ndarray) -> np.ndarray:
+        return self.n_fans[self.firsts.searchsorted(numbers, side="right") - 1]
+
+
+def _pack_gaps(ascending: pa.Array) -> pa.Array:
+    """Pack each list as its first number and the steps to the following ones."""
+    numbers, sizes = ascending.flatten().to_numpy(), pc.list_value_length(ascending).to_numpy()
+    gaps, offsets = np.diff(numbers, prepend=0), np.append(0, sizes.cumsum())
+    gaps[offsets[:-1]] = numbers[offsets[:-1]]
+    return pack_lists(pa.LargeListArray.from_arrays(offsets, gaps))
+
+
+def _unpack_gaps(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    gaps, sizes = unpack_lists(packed)
+    totals, starts = gaps.cumsum(), sizes.cumsum() - sizes
+    return totals - np.repeat(totals[starts] - gaps[starts], sizes), sizes
+
+
+def _common_fans(tile: pa.Table) -> tuple[np.ndarray, ...]:
+    """The tile's pairs as (number, other number, counted fans, masked fans), sorted, without a movie's own."""
+    partners, sizes = _unpack_gaps(tile["gaps"].combine_chunks())
+    owned, one_like_each, likes = np.unique(tile["number"].to_numpy(), return_index=True, return_inverse=True)
+    n_columns = partners.max() + 1
+    cells = np.repeat(likes * n_columns, sizes) + partners
+    cells, n_counted = np.unique(cells[np.repeat(owned[likes], sizes) != partners], return_counts=True)
+    rows, others = np.divmod(cells, n_columns)
+
+    masks, n_masked = tile["mask"].to_numpy()[one_like_each], np.zeros_like(n_counted)
+    if masks.any():
+        partner_masks, _ = unpack_lists(tile["masks"].combine_chunks())
+        n_masked += np.bitwise_count(masks[rows] & partner_masks[pc.index_in(others, pa.array(partners)).to_numpy()])
+    return owned[rows], others, n_counted, n_masked
+
+
+def _count_in_tile(tile: pa.Table, k: int, fans: _FanCounts) -> pa.Table:
     """The best pairs of the movies that this tile counts alone, and all partial counts of the others."""
-    owned, partners = _Side.of(tile, "owned_"), _Side.of(tile, "partner_")
-    rows, columns, n_counted = _common_fans(owned, partners)
-    movie = {field: values[rows] for field, values in owned.movies.items()}
-    other = {field: values[columns] for field, values in partners.movies.items()}
-    n_masked = np.bitwise_count(movie["mask"] & other["mask"]).astype(np.int64)
-    similarity = (n_counted + n_masked) / np.sqrt(movie["n_fans"] * other["n_fans"].astype(float))
-
-    # One integer key sorts by row and then by falling similarity. Ties stay in the order of the partners' ids.
+    numbers, others, n_counted, n_masked = _common_fans(tile)
+    n_fans, n_other_fans = fans.at(numbers), fans.at(others)
+    similarity = (n_counted + n_masked) / np.sqrt(n_fans * n_other_fans.astype(float))
+
+    # One integer key sorts by movie and then by falling similarity. Ties stay in the order of the partners' numbers.
     scale = 10**SCORE_DECIMALS
-    order = np.argsort(rows * (2 * scale) - np.rint(similarity * scale).astype(np.int64), kind="stable")
-    order = order[(movie["movie_id"] != other["movie_id"])[order]]
-    kept = order[(ranks_within(rows[order]) <= k) | (movie["n_shards"][order] > 1)]
-    figures = movie["movie_id"], movie["n_fans"], other["movie_id"], other["n_fans"], n_counted, n_masked
-    return pa.table([values[kept] for values in figures], names=_COUNT_COLUMNS)
+    keys = (2 * np.sign(np.diff(numbers, prepend=-1)).cumsum()) * scale - np.rint(similarity * scale).astype(np.int64)
+    order = np.argsort(keys, kind="stable")
+    # That is the order of their ids only among equally popular ones, so each such run of a tie may come first.
+    runs = np.logical_or(np.diff(keys[order], prepend=-1), np.diff(n_other_fans[order], prepend=-1)).cumsum()
+    n_better = ranks_within(numbers) - ranks_within(keys[order])
+    is_kept = n_fans > fans.per_shard
+    is_kept[order[n_better + ranks_within(runs) <= k]] = True
+    figures = numbers, n_fans, others, n_other_fans, n_counted, n_masked
+    return pa.table([values[is_kept] for values in figures], names=_COUNT_COLUMNS)
 
 
 def _best_masked_pairs(movies: DataFrame, n_bits: int, k: int) -> DataFrame:
