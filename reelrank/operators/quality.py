@@ -105,7 +105,7 @@ def known_user_status(
     requests: DataFrame, users: DataFrame, ratings: DataFrame, movies: DataFrame
 ) -> DataFrame:
     """(request_id, status): whether the user has given stars to a catalogued movie, and if not, why."""
-    catalogued = join_salted(ratings.where(has_stars()), movies.select("movie_id"), "movie_id")
+    catalogued = join_salted(ratings.where(has_stars()), movies.select("movie_id"), "movie_id", hashed=True)
     raters = catalogued.select("user_id").distinct()
     marked = requests.select("request_id", "user_id").distinct()
     marked = join_lookup(marked, raters.withColumn("has_history", F.lit(True)), "user_id", "left")
