@@ -21,16 +21,16 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 2_000
 
 
-def _per_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def _per_genre(ratings: DataFrame, movies: DataFrame, hashed: bool = False) -> DataFrame:
     """Each rating once for every distinct genre of its movie; ``place`` is 0 for one of them."""
-    rated = join_salted(ratings, genre_sets(movies), "movie_id")
+    rated = join_salted(ratings, genre_sets(movies), "movie_id", hashed=hashed)
     return rated.select(*ratings.columns, F.posexplode("genre_set").alias("place", "genre"))
 
 
 def monthly_genre_figures(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre and month: ratings, their mean, their share of the month, and the month before's ratings."""
     dated = ratings.where(has_stars() & has_plausible_time()).withColumn("month_start", F.trunc(rated_on(), "month"))
-    monthly = _per_genre(dated, movies).groupBy("genre", "month_start").agg(
+    monthly = _per_genre(dated, movies, hashed=True).groupBy("genre", "month_start").agg(
         F.count("*").alias("n_ratings"),
         F.avg("rating").alias("avg_rating"),
         F.count_if(F.col("place") == 0).alias("n_rows"),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelrank.operators import quality, skew, tastes
+from reelrank.operators import quality, reports, skew, tastes
 from reelrank.sources.scratch import materialize
 from tests.disk_use import plan_of
 from tests.support import assert_same_rows, session_settings, tuples
@@ -45,3 +45,7 @@ def test_liked_genres_sort_no_ratings(tables):
 def test_request_statuses_sort_no_ratings(spark, tables):
     requests = spark.range(3).selectExpr("id AS request_id", "id AS user_id")
     assert not sorts_by_movie(quality.known_user_status(requests, spark.range(2).toDF("user_id"), *tables))
+
+
+def test_monthly_figures_sort_no_ratings(tables):
+    assert not sorts_by_movie(reports.monthly_genre_figures(*tables))
