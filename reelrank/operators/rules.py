@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.catalogue import genre_sets
-from reelrank.operators.skew import join_lookup, shuffle_partitions
+from reelrank.operators.skew import Spread, join_lookup, shuffle_partitions
 from reelrank.sources.scratch import local_table, materialize
 
 
@@ -62,8 +62,9 @@ def small_frequent_sets(members: DataFrame, basket_id: str, min_support: float,
     n_baskets = members.select(basket_id).distinct().count()
     is_frequent = F.col("n_holding") / max(n_baskets, 1) >= min_support
     common = members.groupBy("genre").agg(F.count("*").alias("n_holding")).where(is_frequent)
+    spread = Spread(basket_id, members.count(), hot=[])
     baskets = materialize(
-        join_lookup(members, common, "genre", "left_semi")
+        spread.dealt(join_lookup(members, materialize(common), "genre", "left_semi"), basket_id)
         .groupBy(basket_id)
         .agg(F.sort_array(F.collect_list("genre")).alias("later"))
         .groupBy("later")
