@@ -3,13 +3,17 @@
 import time
 from pathlib import Path
 
-from reelrank.sources.scratch import shared_folder
+from reelrank.sources.scratch import SHUFFLE_CLEANUP_SETTING, shared_folder
 
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def frees_shuffles(rows):
+    return rows.sparkSession.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+
+
 def record_writes(spark, monkeypatch, describe=plan_of):
     """A list that gets an entry just before each table is written."""
     entries, table_type = [], type(spark.range(0))
