@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelrank.operators import passes
+from reelrank.operators import factors, passes
 from reelrank.operators.embeddings import all_mean_profiles, mean_profiles
 from tests.disk_use import frees_shuffles, record_writes
 from tests.support import assert_same_rows, tuples
@@ -20,3 +20,16 @@ def test_profiles_are_totalled_for_some_users_at_a_time(spark, ratings, monkeypa
     writes = record_writes(spark, monkeypatch, frees_shuffles)
     assert_same_rows(tuples(all_mean_profiles(ratings, movies, 2)), tuples(mean_profiles(ratings, movies, 2)))
     assert writes == [True] * passes.MAX_PASSES
+
+
+@pytest.mark.parametrize("keep_unknown", [False, True])
+def test_factors_are_copied_to_some_blocks_at_a_time(spark, ratings, monkeypatch, keep_unknown):
+    users = spark.range(50).selectExpr("id AS user_id", "5L AS n_ratings", "array(id, 1D) AS factors")
+    model = factors.RatingModel(users, users.withColumnRenamed("user_id", "movie_id"), 3.0)
+    monkeypatch.setattr(factors, "PREDICTIONS_PER_TASK", 2500 / spark.sparkContext.defaultParallelism)
+    writes = record_writes(spark, monkeypatch, frees_shuffles)
+    rows = tuples(model.predict(ratings, keep_unknown).select("user_id", "movie_id", "prediction"))
+    pairs = [(user, movie, user is not None and max(user, movie) < 50) for user, movie, _ in tuples(ratings)]
+    expected = [(user, movie, user * movie + 1.0 if is_known else None) for user, movie, is_known in pairs]
+    assert_same_rows(rows, [row for row in expected if keep_unknown or row[2] is not None])
+    assert writes.count(True) > 1
