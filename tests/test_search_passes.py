@@ -20,3 +20,13 @@ def test_passes_free_their_copies_and_find_the_same_items(spark, monkeypatch):
     before, passes = shuffles_on_disk(spark), record_writes(spark, monkeypatch)
     assert_same_rows(tuples(tiles.score_in_tiles(*sides, tiles.Ranking(5), 30, excluded)), at_once)
     assert len(passes) == 3 and not shuffles_left(spark, before)
+
+
+def test_copies_for_many_small_cells_count_towards_the_passes(spark, monkeypatch):
+    queries = spark.range(60).selectExpr("id AS query_id", "array(id + 1D) AS vector", "sequence(0, 9) AS cells")
+    items = spark.range(20).selectExpr("id AS item_id", "array(double(id)) AS vector", "array(int(id % 10)) AS cells")
+    monkeypatch.setattr(tiles, "COPIES_PER_PASS", 250)
+    passes = record_writes(spark, monkeypatch)
+    found = tiles.score_in_tiles(tiles.Routed.counted(queries), tiles.Routed.counted(items), tiles.Ranking(1), 1000)
+    assert sorted(tuples(found)) == [(query, 19, 19.0 * (query + 1), 1) for query in range(60)]
+    assert len(passes) == 3
