@@ -3,6 +3,7 @@
 import pytest
 
 from reelrank.operators import factors, passes
+from reelrank.operators.cold_start import best_rated
 from reelrank.operators.embeddings import all_mean_profiles, mean_profiles
 from tests.disk_use import frees_shuffles, record_writes
 from tests.support import assert_same_rows, tuples
@@ -33,3 +34,14 @@ def test_factors_are_copied_to_some_blocks_at_a_time(spark, ratings, monkeypatch
     expected = [(user, movie, user * movie + 1.0 if is_known else None) for user, movie, is_known in pairs]
     assert_same_rows(rows, [row for row in expected if keep_unknown or row[2] is not None])
     assert writes.count(True) > 1
+
+
+def test_group_lists_are_averaged_for_some_movies_at_a_time(spark, ratings, monkeypatch):
+    members = spark.range(50).selectExpr("id AS user_id", "id % 3 AS segment")
+    movies = spark.range(55).selectExpr("id AS movie_id", "string(id) AS title")
+    at_once = tuples(best_rated(ratings, members, movies, "segment", 5, 20))
+    monkeypatch.setattr(passes, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(passes, "MAX_PASSES", 3)
+    writes = record_writes(spark, monkeypatch, frees_shuffles)
+    assert_same_rows(tuples(best_rated(ratings, members, movies, "segment", 5, 20)), at_once)
+    assert len(at_once) == 15 and writes == [True] * 3
